@@ -19,15 +19,15 @@ def pagerank(txns: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
         return nodes.select("address", F.lit(0.0).alias("score"))
 
     # A score is `floor + damping * inflow`. The floor is the same everywhere, so only the inflows are stored.
-    floor = 1 / node_count
+    floor = F.lit(1 / node_count)
     inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     with RepeatedLookup(edges, "node") as outgoing:
         for _ in range(iterations):
             passed_on = F.col("share") * (floor + damping * or_zero("inflow"))
-            received = outgoing.join(inflows, "left").groupBy("target").agg(F.sum(passed_on)).toDF("node", "inflow")
-            previous, (inflows, moved) = inflows, materialize_measured(received, F.sum("inflow"))
+            received = outgoing.join(inflows, "left").groupBy("target").agg(F.sum(passed_on))
+            previous, inflows = inflows, materialize(received.toDF("node", "inflow"))
             discard(previous)
-            floor = (1 - damping * moved) / node_count
+            floor = inflows.agg((1 - damping * F.sum("inflow")) / node_count).scalar()
     discard(edges)
     return nodes.join(inflows, "node", "left").select("address", (floor + damping * or_zero("inflow")).alias("score"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chaintally.plans.jobs import JOBS, RESULTS, Inputs, load_result, run_job
 from chaintally.sources.exports import Exports
+from chaintally.sources.object_store import ObjectStore
 from chaintally.storage.files import HadoopPath
 
 
@@ -56,6 +57,12 @@ def run_reports(spark: SparkSession, exports: Exports, output: str, jobs: Sequen
     return [name for job in chosen.values() for name in job.results]
 
 
+def run_reports_in_store(spark: SparkSession, store: ObjectStore, jobs: Sequence[str] | None = None) -> DataFrame:
+    """Run report jobs from and to the buckets of an object store, and describe what was saved."""
+    store.connect(spark)
+    return describe_results(spark, store.output(), run_reports(spark, store.exports(), store.output(), jobs))
+
+
 def describe_results(spark: SparkSession, output: str, names: Iterable[str]) -> DataFrame:
     """One row per saved result, with its number of pairs and the sum of their (first) values."""
     summaries = (

@@ -4,10 +4,11 @@ A written table cuts lineage, survives the loss of any executor, and tells Spark
 """
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.storage.files import HadoopPath
@@ -36,11 +37,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, int | float | None]:
-    """Like :func:`materialize`, also giving one aggregate of the rows, taken while they are written."""
-    observation = Observation()
-    table = materialize(frame.observe(observation, measure.alias("measure")))
-    return table, observation.get["measure"]
+def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, also giving one aggregate of the rows."""
+    # An Observation would save this short scan, but in Spark 4.1 it leaves the session unable to apply ML models.
+    table = materialize(frame)
+    return table, table.agg(measure).first()[0]
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
