@@ -51,7 +51,7 @@ def check_rules(lines: DataFrame, layout: Layout, rules: Mapping[str, tuple[str,
             *(F.count_if(whole & all_present(*required)).alias(rule) for rule, required in rules.items()),
         )
     )
-    per_rule = files.unpivot(["file_name", "headers", "wrong_field_count", "whole"], list(rules), "rule_name", "accepted")
+    per_rule = files.unpivot(files.drop(*rules).columns, list(rules), "rule_name", "accepted")
     bad_number = (F.col("whole") - F.col("accepted")).alias("bad_number")
     return per_rule.select("rule_name", "file_name", "headers", "wrong_field_count", bad_number, "accepted")
 

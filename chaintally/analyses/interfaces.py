@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import lookup_ends
 from chaintally.operators.set_similarity import similar_sets
 from chaintally.storage.scratch import materialize
 
@@ -24,10 +24,10 @@ def similar_interfaces(contracts: DataFrame, threshold: Fraction = Fraction(4, 5
         .agg(F.count_distinct("address").alias("contracts"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    described = interfaces.select("id", F.struct(F.array_join("items", ",").alias("name"), "contracts"))
-    pairs = materialize(similar_sets(interfaces, threshold))
-    pairs = lookup(lookup(pairs, described.toDF("left", "one"), "left"), described.toDF("right", "other"), "right")
-    first, second = F.least("one", "other"), F.greatest("one", "other")
+    about = F.struct(F.array_join("items", ",").alias("name"), "contracts").alias("about")
+    similar = materialize(similar_sets(interfaces, threshold))
+    pairs = lookup_ends(similar, interfaces.select(F.col("id").alias("node"), about))
+    first, second = F.least("src_about", "dst_about"), F.greatest("src_about", "dst_about")
     return pairs.select(
         first["name"].alias("interface_a"),
         second["name"].alias("interface_b"),

@@ -1,21 +1,24 @@
 """Single scams and their victims. Each transaction counts once, however often it or a listing is repeated."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import TIME, addresses_of, is_transfer, sent_to
+from chaintally.analyses.transactions import TIME, addresses_of, is_transfer, once, sent_to
 from chaintally.functions.amounts import or_zero, sum_or_zero
 from chaintally.functions.calendar import LAST_EPOCH_SECOND
 from chaintally.functions.text import is_address
 from chaintally.operators.as_of import with_next_event
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import fan_out, lookup
+from chaintally.operators.running import running_sum, with_running
 from chaintally.operators.set_unions import union_sizes
-from chaintally.storage.scratch import materialize
+from chaintally.storage.scratch import materialize, materialize_counted, materialize_measured
 
-# Ever shorter spans of time, as powers of two seconds: all time, three days, nine minutes, one second.
-_SPAN_BITS = (LAST_EPOCH_SECOND.bit_length(), 18, 9, 0)
+# Ever shorter spans of time, as powers of two seconds: all time, half a year, three days, an hour, a minute, a second.
+_SMALL_STEPS = (LAST_EPOCH_SECOND.bit_length(), 24, 18, 12, 6, 0)
+_ONE_STEP = (LAST_EPOCH_SECOND.bit_length(), 0)
 
 
 def scam_profiles(txns: DataFrame, scams: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def scam_profiles(txns: DataFrame, scams: DataFrame) -> DataFrame:
     An address that several scams share counts for each. Its payments are summed up before they meet those scams.
     """
     listed = scams.select("id", "address").distinct()
-    payments = materialize(
+    payments, payment_count = materialize_counted(
         sent_to(_timed_payments(txns), scams, "from_address", "value", TIME).select(
             F.col("to_address").alias("address"), "from_address", "value", TIME
         )
@@ -35,7 +38,7 @@ def scam_profiles(txns: DataFrame, scams: DataFrame) -> DataFrame:
         F.min(TIME).alias("first"),
         F.max(TIME).alias("last"),
     )
-    totals = materialize(
+    totals, credited_count = materialize_measured(
         lookup(listed, income, "address", "left")
         .groupBy("id")
         .agg(
@@ -44,13 +47,16 @@ def scam_profiles(txns: DataFrame, scams: DataFrame) -> DataFrame:
             sum_or_zero("value").alias("total_value"),
             F.min("first").alias("first_timestamp"),
             F.max("last").alias("last_timestamp"),
-        )
+        ),
+        sum_or_zero("payment_count"),
     )
+    # One step copies each payment for all its scams, which is cheaper unless busy addresses are widely shared.
+    steps = _ONE_STEP if credited_count <= len(_SMALL_STEPS) * payment_count else _SMALL_STEPS
     senders = payments.where(is_address("from_address")).select("address", "from_address").distinct()
     victims = union_sizes(listed, senders, owner="id", set_key="address", member="from_address")
     return (
         totals.join(victims, "id", "left")
-        .join(_half_way_times(listed, payments, totals), "id", "left")
+        .join(_half_way_times(listed, payments, totals, steps), "id", "left")
         .select(
             "id",
             "address_count",
@@ -103,8 +109,9 @@ def cash_out_delays(txns: DataFrame, scams: DataFrame) -> DataFrame:
     """For every payment to a listed address, the transfer with which that address next moved money on."""
     used = _timed_payments(txns)
     payments = sent_to(used, scams, "value", TIME).withColumnRenamed("to_address", "scam_address")
-    transfers = used.where(is_transfer()).select(F.col("from_address").alias("scam_address"), TIME, "hash", "to_address")
-    cash_outs = lookup(transfers, addresses_of(scams, "scam_address"), "scam_address", "left_semi").distinct()
+    transfers = used.where(is_transfer()).withColumnRenamed("from_address", "scam_address")
+    each = once(transfers, "scam_address", "to_address", TIME)
+    cash_outs = lookup(each, addresses_of(scams, "scam_address"), "scam_address", "left_semi", like=transfers)
     return with_next_event(payments, cash_outs, ["scam_address"], TIME).select(
         "hash",
         "scam_address",
@@ -119,27 +126,28 @@ def _timed_payments(txns: DataFrame) -> DataFrame:
     return txns.where(F.col(TIME).isNotNull() & (F.col("value") > 0))
 
 
-def _half_way_times(listed: DataFrame, payments: DataFrame, totals: DataFrame) -> DataFrame:
+def _half_way_times(listed: DataFrame, payments: DataFrame, totals: DataFrame, span_bits: Sequence[int]) -> DataFrame:
     """The second in which each paid scam's takings reach half of their total.
 
-    The search zooms in: it finds the span of days that holds the point, then the minutes within those days, then
-    the second. At each step a listing meets a few hundred sums, however many payments its address has.
+    The search zooms in: each step sums the payments into shorter spans of time and finds the one that holds the
+    point. With small steps a listing meets only a few sums, however many payments its address has.
     """
-    search = totals.select("id", "total_value", F.lit(0).alias("span"), F.lit(0).alias("earlier_value"))
-    for wide, narrow in pairwise(_SPAN_BITS):
+    search = totals.select("id", F.lit(0).alias("span"), F.col("total_value").alias("lead"))
+    for wide, narrow in pairwise(span_bits):
         sums = payments.groupBy(
             "address", F.shiftright(TIME, wide).alias("span"), F.shiftright(TIME, narrow).alias("part")
         ).agg(F.sum("value").alias("value"))
         parts = (
-            lookup(lookup(listed, search, "id"), sums, ["address", "span"])
-            .groupBy("id", "total_value", "earlier_value", "part")
-            .agg(F.sum("value").alias("value"))
+            fan_out(lookup(listed, search, "id"), sums, ["address", "span"])
+            .groupBy("id", "part")
+            .agg(F.sum("value").alias("value"), F.max("lead").alias("lead"))
         )
-        arrived = F.col("earlier_value") + F.sum("value").over(Window.partitionBy("id").orderBy("part"))
+        # `lead` is how far the value yet to come exceeds the value so far. Half has arrived once it is used up.
+        lead_after = F.col("lead") - F.col("arrived") - F.col("arrived")
         search = materialize(
-            parts.withColumn("arrived", arrived)
-            .where("arrived >= total_value - arrived")
-            .groupBy("id", "total_value")
-            .agg(F.min("part").alias("span"), F.min(F.col("arrived") - F.col("value")).alias("earlier_value"))
+            with_running(parts, by=["id"], order=["part"], arrived=running_sum("value"))
+            .where(lead_after <= 0)
+            .select("id", F.col("part").alias("span"), (lead_after + F.col("value") + F.col("value")).alias("lead"))
+            .where("lead > 0")
         )
     return search.select("id", F.col("span").alias("half_timestamp"))

@@ -7,7 +7,7 @@ from chaintally.analyses.transactions import TIME, WITH_TIME, sent_to
 from chaintally.functions.calendar import SECONDS_PER_DAY, month_label, month_start
 from chaintally.functions.columns import all_present
 from chaintally.operators.as_of import with_latest_event
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import fan_out, lookup
 from chaintally.operators.running import (
     greatest_before,
     group_sum,
@@ -17,7 +17,10 @@ from chaintally.operators.running import (
     with_running,
 )
 from chaintally.sources.feeds import feed_records, parse_feeds
-from chaintally.storage.scratch import materialize
+from chaintally.storage.scratch import materialize_measured
+
+# A payment is copied for at most this many scams.
+FEW_SCAMS = 16
 
 
 def status_history(feeds: DataFrame) -> DataFrame:
@@ -53,31 +56,33 @@ def status_history(feeds: DataFrame) -> DataFrame:
 def value_by_status_at_payment(txns: DataFrame, scams: DataFrame, feeds: DataFrame) -> DataFrame:
     """Monthly scam takings by the status that a scam had when it was paid, null before its first sighting.
 
-    A payment counts for every scam that lists its recipient, but is never copied for each of them. The whole
-    month of an address is booked under the status with which the scam entered that month. Each change of status
-    then moves the rest of the month from the old status to the new one.
+    A payment counts for every scam that lists its recipient. Where those are many it isn't copied for each. Instead
+    the whole month of that address is booked under the status with which the scam entered the month, and each change
+    of status then moves the rest of the month from the old status to the new one.
     """
     listed = scams.select("id", "address").distinct()
-    seconds = materialize(
+    sharing = listed.groupBy("address").agg((F.count("*") > FEW_SCAMS).alias("crowded"))
+    seconds = (
         sent_to(txns.where(all_present(*WITH_TIME)), scams, *WITH_TIME)
         .groupBy(F.col("to_address").alias("address"), month_start(TIME).alias("month"), F.col(TIME).alias("time"))
         .agg(F.count("*").alias("payments"), F.sum("value").alias("value"))
     )
-    changes = materialize(_status_changes(feeds))
+    seconds, any_crowded = materialize_measured(lookup(seconds, sharing, "address"), F.bool_or("crowded"))
+    changes = _status_changes(feeds)
 
-    months = seconds.groupBy("address", "month").agg(F.sum("payments").alias("payments"), F.sum("value").alias("value"))
+    sums = [F.sum(name).alias(name) for name in ("payments", "value")]
     before_month = F.unix_date("month").cast("bigint") * SECONDS_PER_DAY - 1
-    openings = with_latest_event(
-        lookup(listed, months, "address").withColumn("time", before_month), changes.drop("old_status"), ["id"], "time"
-    ).select("id", "month", "event.status", "payments", "value")
-
-    changes_by_address = lookup(listed, changes, "id").withColumn("month", month_start("time"))
-    per_scam = (
-        openings.unionByName(_rebookings(seconds, changes_by_address))
-        .groupBy("month", "status", "id")
-        .agg(F.sum("payments").alias("payments"), F.sum("value").alias("value"))
-        .where("payments > 0")
+    whole_months = seconds.where("crowded").groupBy("address", "month", before_month.alias("time")).agg(*sums)
+    amounts = fan_out(seconds.where("NOT crowded").drop("crowded").unionByName(whole_months), listed, "address")
+    bookings = with_latest_event(amounts, changes.drop("old_status"), ["id"], "time").select(
+        "id", "month", "event.status", "payments", "value"
     )
+    if any_crowded:
+        crowded_listings = lookup(listed, sharing.where("crowded"), "address", "left_semi")
+        crowded_changes = fan_out(changes, crowded_listings, "id").withColumn("month", month_start("time"))
+        bookings = bookings.unionByName(_rebookings(seconds.where("crowded"), crowded_changes))
+
+    per_scam = bookings.groupBy("month", "status", "id").agg(*sums).where("payments > 0")
     totals = per_scam.groupBy("month", "status").agg(
         F.sum("payments").alias("payment_count"), F.count("*").alias("scam_count"), F.sum("value").alias("total_value")
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import WITH_TIME, addresses_of, paired, usable
+from chaintally.analyses.transactions import TIME, WITH_TIME, condense_for, paired, usable
 from chaintally.functions.amounts import ratio
 from chaintally.operators.joins import lookup
 from chaintally.operators.periods import per_month
@@ -23,7 +23,7 @@ def scam_takings(txns: DataFrame, scams: DataFrame) -> DataFrame:
 
     The functions that take ``takings`` roll these sums up further.
     """
-    payments = paired(usable(txns, WITH_TIME), scams, "category", "status")
+    payments = paired(condense_for(usable(txns, WITH_TIME), scams), scams, "category", "status")
     return per_month(payments, F.sum("value").alias("total_value"), by=["category", "status"])
 
 
@@ -45,7 +45,7 @@ def monthly_value(takings: DataFrame) -> DataFrame:
 def top_scams_by_value(txns: DataFrame, scams: DataFrame, k: int = 1) -> DataFrame:
     """The scams that took the most over all their addresses."""
     # Payments are summed per address before they meet the ids, of which one address can have many.
-    income = paired(usable(txns, WITH_TIME), addresses_of(scams)).groupBy("address").agg(F.sum("value").alias("value"))
+    income = condense_for(usable(txns, WITH_TIME).drop(TIME), scams).withColumnRenamed("to_address", "address")
     listings = scams.groupBy("address", "id").agg(F.count("*").alias("copies"))
     total = F.sum(F.col("value") * F.col("copies")).alias("total_value")
     return top_k(lookup(listings, income, "address").groupBy("id").agg(total), "total_value", "id", k)

@@ -5,6 +5,7 @@ WITH judged AS (
             AND back.block_timestamp - t.block_timestamp BETWEEN 0 AND 604800
     ) AS returned
     FROM distinct_transfers t
+    WHERE t.block_timestamp IS NOT NULL
 )
 SELECT from_address, to_address, count(*) AS transfer_count,
     count(*) FILTER (returned) AS returned_count, sum(value) FILTER (returned) AS returned_value

@@ -46,6 +46,11 @@ def condense(txns: DataFrame) -> DataFrame:
     return txns.groupBy("to_address", *keys).agg(*totals).select(*txns.columns)
 
 
+def condense_for(txns: DataFrame, listed: DataFrame) -> DataFrame:
+    """:func:`condense` ahead of matching with a list, leaving other recipients out where that is cheap."""
+    return condense(prefilter(txns, addresses_of(listed, "to_address"), "to_address"))
+
+
 def match_recipients(txns: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
     """Join :func:`usable` transactions to a table on ``to_address``, for summing afterwards.
 
@@ -69,8 +74,9 @@ def paired(txns: DataFrame, listed: DataFrame, *labels: str) -> DataFrame:
 
 def once(txns: DataFrame, *columns: Column | str) -> DataFrame:
     """Each transaction once, with its ``hash`` and the given columns."""
-    # Rows with one hash are copies, so this equals dropDuplicates, which would sort where this can hash.
-    return txns.select("hash", *columns).distinct()
+    rows = txns.select("hash", *columns)
+    # Rows with one hash are copies, so more keys change nothing. Text that isn't a key would make Spark sort.
+    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind == "string"])
 
 
 def addresses_of(listed: DataFrame, name: str = "address") -> DataFrame:
@@ -80,7 +86,8 @@ def addresses_of(listed: DataFrame, name: str = "address") -> DataFrame:
 
 def sent_to(txns: DataFrame, listed: DataFrame, *columns: Column | str) -> DataFrame:
     """Each transaction to a listed address once, with ``hash``, ``to_address`` and the given columns."""
-    return lookup(once(txns, "to_address", *columns), addresses_of(listed, "to_address"), "to_address", "left_semi")
+    addresses = addresses_of(listed, "to_address")
+    return lookup(once(txns, "to_address", *columns), addresses, "to_address", "left_semi", like=txns)
 
 
 def received_by(txns: DataFrame, listed: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:

@@ -14,9 +14,8 @@ SKETCH_BITS = 14
 
 def monthly_active_addresses(txns: DataFrame) -> DataFrame:
     """Estimates of each month's distinct senders, recipients and addresses in either role."""
-    sketches = per_month(
-        txns.where(F.col(TIME).isNotNull()), _sketch("from_address").alias("sending"), _sketch("to_address").alias("paid")
-    )
+    timed = txns.where(F.col(TIME).isNotNull())
+    sketches = per_month(timed, _sketch("from_address").alias("sending"), _sketch("to_address").alias("paid"))
     return sketches.select(
         "month",
         F.hll_sketch_estimate("sending").alias("senders"),

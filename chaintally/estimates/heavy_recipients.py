@@ -13,7 +13,8 @@ def heavy_recipients(txns: DataFrame, min_share: float = 0.002) -> DataFrame:
     counts just those, so the broadcast and the window below are bounded by that number.
     """
     recipients = txns.where(is_address("to_address")).select(F.col("to_address").alias("address"))
-    candidates = recipients.freqItems(["address"], min_share / 2).select(F.explode("address_freqItems").alias("candidate"))
+    summary = recipients.freqItems(["address"], min_share / 2)
+    candidates = summary.select(F.explode("address_freqItems").alias("candidate"))
     return (
         recipients.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("address"))

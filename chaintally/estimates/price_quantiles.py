@@ -19,9 +19,12 @@ ACCURACY = 1_000
 _EXACT_AS_DOUBLE = 2**53
 
 
-def monthly_price_quantiles(txns: DataFrame, contracts: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+def monthly_price_quantiles(
+    txns: DataFrame, contracts: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)
+) -> DataFrame:
     """Per month: the number of contract calls, and for each percent a price that was really offered near that rank."""
-    priced = txns.where(all_present("gas_price", TIME)).select("to_address", month_start(TIME).alias("month"), "gas_price")
+    month = month_start(TIME).alias("month")
+    priced = txns.where(all_present("gas_price", TIME)).select("to_address", month, "gas_price")
     calls = lookup(priced, addresses_of(contracts, "to_address"), "to_address", "left_semi")
 
     sketch = F.percentile_approx(F.col("gas_price").cast("double"), [percent / 100 for percent in percents], ACCURACY)

@@ -21,9 +21,8 @@ def monthly_sample(txns: DataFrame, one_in: int = 100, at_least: int = 30, seed:
     lots per bin shows which bins are needed, and only those are ranked, each on its own.
     """
     lot = F.xxhash64("hash", F.lit(seed))
-    lots = txns.where(F.col(TIME).isNotNull()).select(
-        "hash", month_start(TIME).alias("month"), F.shiftright(lot, 64 - _BIN_BITS).alias("bin"), "to_address", *MEASURES
-    )
+    place = [month_start(TIME).alias("month"), F.shiftright(lot, 64 - _BIN_BITS).alias("bin")]
+    lots = txns.where(F.col(TIME).isNotNull()).select("hash", *place, "to_address", *MEASURES)
     month = Window.partitionBy("month")
     needed_bins = materialize(
         once(lots, "month", "bin")

@@ -7,7 +7,7 @@ from chaintally.analyses.transactions import addresses_of, received_by
 from chaintally.functions.amounts import AMOUNT, ratio, sum_or_zero
 from chaintally.graph.flows import flows, transfers
 from chaintally.operators.components import connected_components, name_by_smallest
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import lookup, lookup_ends
 from chaintally.operators.modularity import louvain
 from chaintally.operators.strong_components import strong_components
 from chaintally.storage.scratch import materialize
@@ -15,8 +15,10 @@ from chaintally.storage.scratch import materialize
 
 def wallet_components(txns: DataFrame, contracts: DataFrame) -> DataFrame:
     """The groups of non-contract addresses that transfers connect. Small ones are circles that pay only each other."""
-    from_wallets = lookup(flows(txns), addresses_of(contracts, "src"), "src", "left_anti")
-    edges = materialize(lookup(from_wallets, addresses_of(contracts, "dst"), "dst", "left_anti").drop("transfers"))
+    edges = all_flows = flows(txns).drop("transfers")
+    for end in ("src", "dst"):
+        edges = lookup(edges, addresses_of(contracts, end), end, "left_anti", like=all_flows)
+    edges = materialize(edges)
     sent = edges.groupBy(F.col("src").alias("node")).agg(F.sum("value").alias("sent"))
     members = materialize(connected_components(edges).join(sent, "node", "left"))
     totals = members.groupBy("component").agg(F.count("*").alias("member_count"), F.sum("sent").alias("inner_value"))
@@ -50,12 +52,12 @@ def circular_flows(txns: DataFrame) -> DataFrame:
     # Each amount has a graph of its own, so a node is `<amount>:<address>`.
     part = F.col("value").cast("string")
     src, dst = (F.concat_ws(":", part, end).alias(end) for end in ("src", "dst"))
-    edges = materialize(transfers(txns).groupBy("value", "src", "dst").count().select(part.alias("part"), src, dst, "count"))
+    routes = transfers(txns).groupBy("value", "src", "dst").count()
+    edges = materialize(routes.select(part.alias("part"), src, dst, "count"))
     members = materialize(strong_components(edges))
 
-    leaving = lookup(edges, members.toDF("src", "component"), "src")
-    inner = lookup(leaving, members.toDF("dst", "component"), ["dst", "component"], "left_semi")
-    totals = inner.groupBy("component").agg(
+    inner = lookup_ends(edges, members).where("src_component = dst_component")
+    totals = inner.groupBy(F.col("src_component").alias("component")).agg(
         F.count_distinct("src").alias("member_count"), F.sum("count").alias("transfer_count")
     )
     return lookup(members, materialize(totals), "component").select(
@@ -78,12 +80,14 @@ def address_communities(txns: DataFrame, scams: DataFrame) -> DataFrame:
     # Hashes stand in for the addresses. A collision would merely put two addresses into one community.
     found = louvain(edges.withColumns({end: F.xxhash64(end) for end in ("src", "dst")}))
     addresses = sides.select("src").distinct().withColumn("node", F.xxhash64("src"))
-    members = materialize(name_by_smallest(addresses.join(found, "node").select("src", "community").toDF("node", "root")))
+    placed = materialize(addresses.join(found, "node").select("src", "community").toDF("node", "root"))
+    members = materialize(name_by_smallest(placed))
 
+    inner = F.when(F.col("src_component") == F.col("dst_component"), F.col("weight"))
     activity = (
-        lookup(lookup(sides, members.toDF("src", "community"), "src"), members.toDF("dst", "other"), "dst")
-        .groupBy(F.col("src").alias("address"), "community")
-        .agg(F.sum("weight").alias("all"), F.sum(F.when(F.expr("other = community"), F.col("weight"))).alias("inner"))
+        lookup_ends(sides, members)
+        .groupBy(F.col("src").alias("address"), F.col("src_component").alias("community"))
+        .agg(F.sum("weight").alias("all"), F.sum(inner).alias("inner"))
     )
     listed = addresses_of(scams).withColumn("listed", F.lit(True))
     flagged = materialize(activity.join(listed, "address", "left").fillna(False, "listed"))

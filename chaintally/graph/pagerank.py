@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import or_zero, ratio
 from chaintally.graph.flows import flows
-from chaintally.operators.joins import RepeatedLookup, lookup
-from chaintally.storage.scratch import discard, materialize, materialize_counted, materialize_measured
+from chaintally.operators.joins import RepeatedLookup, lookup_ends
+from chaintally.storage.scratch import discard, materialize, materialize_counted
 
 
 def pagerank(txns: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -16,31 +16,33 @@ def pagerank(txns: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
     """
     nodes, node_count, edges = _numbered(materialize(flows(txns)))
     if not node_count:
-        return nodes.select("address", F.lit(0.0).alias("score"))
+        return nodes.select(F.col("node").alias("address"), F.lit(0.0).alias("score"))
 
     # A score is `floor + damping * inflow`. The floor is the same everywhere, so only the inflows are stored.
     floor = F.lit(1 / node_count)
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    with RepeatedLookup(edges, "node") as outgoing:
+    inflows = nodes.select("number", F.lit(0.0).alias("inflow")).limit(0)
+    with RepeatedLookup(edges, "number") as outgoing:
         for _ in range(iterations):
             passed_on = F.col("share") * (floor + damping * or_zero("inflow"))
-            received = outgoing.join(inflows, "left").groupBy("target").agg(F.sum(passed_on))
-            previous, inflows = inflows, materialize(received.toDF("node", "inflow"))
+            received = outgoing.join(inflows, "left").groupBy("dst_number").agg(F.sum(passed_on))
+            previous, inflows = inflows, materialize(received.toDF("number", "inflow"))
             discard(previous)
             floor = inflows.agg((1 - damping * F.sum("inflow")) / node_count).scalar()
     discard(edges)
-    return nodes.join(inflows, "node", "left").select("address", (floor + damping * or_zero("inflow")).alias("score"))
+    score = (floor + damping * or_zero("inflow")).alias("score")
+    return nodes.join(inflows, "number", "left").select(F.col("node").alias("address"), score)
 
 
 def _numbered(edges: DataFrame) -> tuple[DataFrame, int, DataFrame]:
     """Number the addresses, as every iteration shuffles them, and give each edge its share of its sender's value."""
-    sides = edges.select(F.col("src").alias("address"), "value").union(edges.select("dst", F.lit(None)))
+    sides = edges.select(F.col("src").alias("node"), "value").union(edges.select("dst", F.lit(None)))
     nodes, node_count = materialize_counted(
-        sides.groupBy("address").agg(F.sum("value").alias("sent")).withColumn("node", F.monotonically_increasing_id())
+        sides.groupBy("node").agg(F.sum("value").alias("sent")).withColumn("number", F.monotonically_increasing_id())
+    )
+    numbered = materialize(
+        lookup_ends(edges, nodes).select(
+            F.col("src_number").alias("number"), "dst_number", ratio("value", "src_sent").alias("share")
+        )
     )
-    senders = nodes.withColumnRenamed("address", "src")
-    recipients = nodes.select(F.col("address").alias("dst"), F.col("node").alias("target"))
-    joined = lookup(lookup(edges, senders, "src"), recipients, "dst")
-    numbered = materialize(joined.select("node", "target", ratio("value", "sent").alias("share")))
     discard(edges)
     return nodes, node_count, numbered

@@ -62,9 +62,10 @@ def exposure_scores(txns: DataFrame, scams: DataFrame, steps: int = 5) -> DataFr
                 outgoing.join(listed.union(exposed.select("dst", "exposure")))
                 .groupBy("dst")
                 .agg(F.sum(F.col("value").cast("double") * F.col("exposure")).alias("tainted_value"))
+                .join(incomes, "dst")
             )
             exposure = ratio("tainted_value", "received_value").alias("exposure")
-            previous, exposed = exposed, materialize(tainted.join(incomes, "dst").select("dst", "received_value", exposure))
+            previous, exposed = exposed, materialize(tainted.select("dst", "received_value", exposure))
             discard(previous)
     discard(edges)
     return exposed.withColumnRenamed("dst", "address")

@@ -37,7 +37,9 @@ def anomaly_scores(txns: DataFrame, contracts: DataFrame, review_from: float = 5
     each = lookup(each.withColumn("recipient", F.coalesce("to_address", F.lit(""))), known, "recipient", "left")
     deviations = _against_recipient(_against_month(materialize(each.fillna(False, "is_contract"))))
 
-    sizes = (F.struct(F.col(f"{name}_off") ** 2 / _covariance(name, name), F.lit(name).alias("name")) for name in MEASURES)
+    sizes = [
+        F.struct(F.col(f"{name}_off") ** 2 / _covariance(name, name), F.lit(name).alias("name")) for name in MEASURES
+    ]
     return deviations.select(
         "hash",
         "to_address",
@@ -97,8 +99,8 @@ def _mahalanobis() -> Column:
         squared += off[name] ** 2 / covariance[name, name]
         later = MEASURES[index + 1 :]
         slope = {other: covariance[name, other] / covariance[name, name] for other in later}
-        off |= {other: off[other] - slope[other] * off[name] for other in later}
-        covariance |= {
-            (a, b): covariance[a, b] - slope[a] * covariance[name, b] for a, b in combinations_with_replacement(later, 2)
-        }
+        for other in later:
+            off[other] -= slope[other] * off[name]
+        for a, b in combinations_with_replacement(later, 2):
+            covariance[a, b] -= slope[a] * covariance[name, b]
     return F.sqrt(squared)

@@ -35,7 +35,9 @@ class GasModel:
     @classmethod
     def fit(cls, calls: DataFrame) -> GasModel:
         """Learn from calls with ``to_address``, ``selector`` and a ``gas`` above 0. Each level fits what is left."""
-        cells = calls.groupBy("to_address", "selector").agg(F.count("*").alias("calls"), F.avg(F.log("gas")).alias("rest"))
+        cells = calls.groupBy("to_address", "selector").agg(
+            F.count("*").alias("calls"), F.avg(F.log("gas")).alias("rest")
+        )
         rest = F.sum(F.col("rest") * F.col("calls"))
         cells, overall = materialize_measured(cells, rest / F.sum("calls"))
         effects = calls.sparkSession.range(1).select(
@@ -59,7 +61,7 @@ class GasModel:
         """Add ``predicted_gas`` to calls with ``to_address`` and ``selector``. It is null if nothing was learned."""
         scored = calls.withColumn("log_gas", F.lit(0.0))
         for level, key in LEVELS.items():
-            scored = lookup(scored, self._level(level).select(*key, "effect"), key, "left")
+            scored = lookup(scored, self._level(level).select(*key, "effect"), key, "left", like=calls)
             scored = scored.withColumn("log_gas", F.col("log_gas") + or_zero("effect")).drop("effect")
         overall = self._level("overall").select("effect").scalar()
         return scored.select(*calls.columns, F.exp(overall + F.col("log_gas")).alias("predicted_gas"))

@@ -22,14 +22,15 @@ def forecast_prices(txns: DataFrame, last_days: int = 90) -> DataFrame:
     The forecast is an exponentially smoothed level plus a weekday effect. Both, and the choice of smoother, are
     learned anew for every day from earlier days alone. All windows work on one row per day.
     """
-    priced = once(txns.where(F.col(TIME).isNotNull() & (F.col("gas_price") > 0)), utc_day(TIME).alias("day"), "gas_price")
-    days = priced.groupBy("day").agg(F.avg(F.log("gas_price")).alias("price"))
+    priced = txns.where(F.col(TIME).isNotNull() & (F.col("gas_price") > 0))
+    logs = once(priced, utc_day(TIME).alias("day"), F.log("gas_price").alias("price"))
+    days = logs.groupBy("day").agg(F.avg("price").alias("price"))
 
     by_day = Window.orderBy("day")
     same_weekday = Window.partitionBy(F.dayofweek("day")).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     weekday_effect = or_zero(F.sum("swing").over(same_weekday)) / (F.count("swing").over(same_weekday) + PRIOR_WEEKS)
     levels = F.collect_list(F.col("price") - F.col("weekday_effect")).over(by_day.rowsBetween(-SMOOTHED_DAYS, -1))
-    guesses = {f"guess_{index}": _smoothed("levels", decay) + F.col("weekday_effect") for index, decay in enumerate(DECAYS)}
+    guesses = {f"guess_{n}": _smoothed("levels", decay) + F.col("weekday_effect") for n, decay in enumerate(DECAYS)}
 
     def with_past_error(guess: str) -> Column:
         error = F.sum(F.abs(F.col(guess) - F.col("price"))).over(by_day.rowsBetween(-JUDGED_DAYS, -1))

@@ -45,7 +45,7 @@ def name_by_smallest(roots: DataFrame) -> DataFrame:
 def _contract(stars: DataFrame, merge: DataFrame) -> DataFrame:
     """The links that remain between different merged nodes."""
     links = stars.where("node != root").join(merge.toDF("node", "left"), "node").select("left", "root").distinct()
-    links = lookup(links, merge.toDF("root", "right"), "root").where("left != right")
+    links = lookup(links, merge.toDF("root", "right"), "root", like=stars).where("left != right")
     return links.select(F.least("left", "right").alias("src"), F.greatest("left", "right").alias("dst")).distinct()
 
 

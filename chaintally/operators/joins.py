@@ -4,20 +4,22 @@ Spark's own skew handling doesn't apply when one side is an aggregate, when the
 same key, or in a stateful stream. Those are the usual cases here, so busy keys are split explicitly.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.storage.scratch import materialize
 
-# A busy key is split into shares of about this many rows, or into larger ones once every task has a few.
-ROWS_PER_SHARE = 2_000
-SHARES_PER_TASK = 4
+# Keys are hashed into this many buckets per task, and a bucket is cut into shares of at most half a task's rows.
+BUCKETS_PER_TASK = 16
+SHARES_PER_TASK = 2
 
-SHARE = "_share"
-_SHARES = "_shares"
+_SHARE = "_share"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -26,17 +28,43 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join facts, however skewed, to a table with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that is small enough is broadcast.
     Otherwise the facts of each busy key are dealt out to several tasks, and each gets a copy of that key's rows.
+    Finding those keys takes a pass over the facts, or over rows ``like`` them that are cheaper to read.
     """
-    key = [on] if isinstance(on, str) else list(on)
+    key = _as_list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    busy = busy_keys(facts, key)
-    return deal_out(facts, busy, key).join(copy_to_shares(table, busy, key), [*key, SHARE], how).drop(SHARE)
+    split = _Split.of(facts if like is None else like, key)
+    return split.deal(facts).join(split.copy(table), [*key, _SHARE], how).drop(_SHARE)
+
+
+def lookup_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges ``src, dst`` with both ends among the ``node`` rows, and those rows' columns as ``src_*, dst_*``."""
+    details = [name for name in nodes.columns if name != "node"]
+    joined = edges
+    for end in ("src", "dst"):
+        table = nodes.select(F.col("node").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in details))
+        joined = lookup(joined, table, end, like=edges)
+    return joined
+
+
+def fan_out(facts: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` in a table with many rows per key.
+
+    Spark sizes tasks by their input, and would leave a large result to a few of them. This always uses all.
+    """
+    key, tasks = _as_list(on), _task_count(facts)
+    if fits_broadcast(table):
+        return facts.repartition(tasks, *facts.columns).join(F.broadcast(table), key)
+    split = _Split.of(facts, key)
+    dealt = split.deal(facts).repartition(tasks, *key, _SHARE)
+    return dealt.join(split.copy(table).hint("merge"), [*key, _SHARE]).drop(_SHARE)
 
 
 def prefilter(facts: DataFrame, table: DataFrame, on: str) -> DataFrame:
@@ -57,51 +85,62 @@ class RepeatedLookup(AbstractContextManager):
     def __init__(self, facts: DataFrame, on: str):
         self._facts = facts
         self._key = [on]
-        self._busy: DataFrame | None = None
+        self._split: _Split | None = None
         self._dealt: DataFrame | None = None
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         if fits_broadcast(table):
             return self._facts.join(F.broadcast(table), self._key, how)
-        on = [*self._key, SHARE]
-        if self._dealt is None:
-            self._busy = materialize(busy_keys(self._facts, self._key))
-            dealt = deal_out(self._facts, self._busy, self._key)
-            self._dealt = dealt.repartition(*on).sortWithinPartitions(*on).persist()
-        return self._dealt.join(copy_to_shares(table, self._busy, self._key), on, how).drop(SHARE)
+        on = [*self._key, _SHARE]
+        if self._split is None:
+            split = _Split.of(self._facts, self._key)
+            self._split = replace(split, busy=materialize(split.busy))
+            self._dealt = self._split.deal(self._facts).repartition(*on).sortWithinPartitions(*on).persist()
+        return self._dealt.join(self._split.copy(table), on, how).drop(_SHARE)
 
     def __exit__(self, *error) -> None:
         if self._dealt is not None:
             self._dealt.unpersist()
 
 
-def busy_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys worth splitting, with their numbers of shares.
+@dataclass(frozen=True)
+class _Split:
+    """Into how many shares each ``busy`` bucket of keys is cut.
 
-    There is at most one row per shuffle partition, so the result can be broadcast, and a key that is left out
-    holds no more than an average partition does.
+    There are fewer busy buckets than shares, so their list can be broadcast whatever the size of the data. Copying
+    a table to all the shares makes it at most a quarter larger.
     """
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = facts.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SHARE)
-    shares = F.least(F.ceil(F.col("_rows") / ROWS_PER_SHARE), F.lit(tasks * SHARES_PER_TASK)).cast("int")
-    # As a struct, a null key matches itself and is split like any other.
-    return sizes.orderBy(F.desc("_rows"), *key).limit(tasks).select(F.struct(*key).alias("_key"), shares.alias(_SHARES))
 
+    bucket: Column
+    busy: DataFrame
 
-def deal_out(facts: DataFrame, busy: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each fact one share of its key.
+    @classmethod
+    def of(cls, facts: DataFrame, key: list[str]) -> _Split:
+        tasks = _task_count(facts)
+        # Equal keys of different types hash differently, so both sides are hashed in the types of the facts.
+        typed_key = (F.col(name).try_cast(facts.schema[name].dataType) for name in key)
+        bucket = F.pmod(F.xxhash64(*typed_key), F.lit(tasks * BUCKETS_PER_TASK))
+        all_rows = F.sum("count").over(Window.partitionBy())
+        shares = F.ceil(F.col("count") / all_rows * tasks * SHARES_PER_TASK).cast("int").alias("_shares")
+        sizes = facts.groupBy(bucket.alias("_bucket")).count()
+        return cls(bucket, sizes.select("_bucket", shares).where("_shares > 1"))
 
-    The share follows from the row and its partition: a retried task deals the same, and equal rows still spread.
-    """
-    share = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.col(_SHARES))
-    return _with_shares(facts, busy, key).select(*facts.columns, share.alias(SHARE))
+    def deal(self, facts: DataFrame) -> DataFrame:
+        """Give each fact one share, by its row and partition: a retried task deals the same, yet equal rows spread."""
+        return self._with_share(facts, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.col("_shares")))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of a table for every share of its key."""
+        return self._with_share(table, F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+
+    def _with_share(self, rows: DataFrame, share: Column) -> DataFrame:
+        bucketed = rows.withColumn("_bucket", self.bucket).join(F.broadcast(self.busy), "_bucket", "left")
+        return bucketed.fillna(1, "_shares").select(*rows.columns, share.alias(_SHARE))
 
 
-def copy_to_shares(table: DataFrame, busy: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Repeat each row of the table for every share of its key."""
-    share = F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1))
-    return _with_shares(table, busy, key).select(*table.columns, share.alias(SHARE))
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _with_shares(rows: DataFrame, busy: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_key", F.struct(*key)).join(F.broadcast(busy), "_key", "left").fillna(1, _SHARES)
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -4,23 +4,29 @@ Nodes move to the neighbouring community that raises modularity most. Then each
 same is done again. Unlike label propagation, this doesn't let a few hubs pull the whole graph into one community.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.joins import RepeatedLookup, lookup
+from chaintally.operators.joins import RepeatedLookup, lookup, lookup_ends
 from chaintally.storage.scratch import discard, materialize, materialize_measured
 
+# The sweeps of each level: how many let half of the nodes move freely, and how many then gather small communities.
+SCHEDULE = ((4, 1), (2, 1), (0, 2))
+
 
-def louvain(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
+def louvain(edges: DataFrame, schedule: Sequence[tuple[int, int]] = SCHEDULE) -> DataFrame:
     """Each ``node`` of the undirected edges ``src, dst, weight`` (all integers), with its ``community``."""
     both_ways = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
     links, total_weight = materialize_measured(_merged(both_ways), F.sum("weight"))
     nodes, modularity = _singletons(links, total_weight or 1)
     communities = nodes.select("node", "community")
-    for _ in range(levels if total_weight else 0):
+    for free, gathering in schedule if total_weight else ():
         with RepeatedLookup(links.where("src != dst"), "dst") as neighbours:
-            for sweep in range(sweeps):
-                previous, nodes = nodes, materialize(_move(nodes, neighbours, total_weight, sweep))
+            for sweep in range(free + gathering):
+                moved = _move(nodes, neighbours, total_weight, turn=sweep if sweep < free else None)
+                previous, nodes = nodes, materialize(moved)
                 if sweep:
                     discard(previous)
         moves = nodes.select("node", "community")
@@ -49,10 +55,14 @@ def _singletons(links: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     return materialize_measured(nodes.withColumn("community", F.col("node")), modularity)
 
 
-def _move(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, sweep: int) -> DataFrame:
-    """Let half of the nodes choose their best community. If all chose at once, neighbours would just swap places."""
+def _move(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, turn: int | None) -> DataFrame:
+    """Let nodes choose their best community.
+
+    If all chose freely at once, neighbours would just swap places. So either it is one half's ``turn``, or, without
+    one, all may move but only to a larger community.
+    """
     nodes = nodes.select("node", "degree", "community")
-    has_turn = F.pmod(F.hash("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+    has_turn = F.lit(True) if turn is None else F.pmod(F.hash("node", F.lit(turn // 2)), F.lit(2)) == turn % 2
     volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
 
     ties = neighbours.join(nodes.select(F.col("node").alias("dst"), F.col("community").alias("option")))
@@ -63,18 +73,19 @@ def _move(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, sweep
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
+    choices = lookup(lookup(options, volumes, "option"), nodes, "node", like=options)
+    if turn is None:
+        choices = lookup(choices, volumes.toDF("community", "own_volume"), "community")
+        choices = choices.where("volume > own_volume OR volume = own_volume AND option >= community")
+
     stays = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total_weight)
-    chosen = (
-        lookup(lookup(options, volumes, "option"), nodes, "node")
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("community"))
-    )
+    chosen = choices.groupBy("node", "degree").agg(F.max(F.struct(gain, stays, "option"))["option"].alias("community"))
     return chosen.union(nodes.where(~has_turn))
 
 
 def _collapse(links: DataFrame, moves: DataFrame) -> DataFrame:
     """The links between communities. Those inside one become its loop."""
-    moved = lookup(lookup(links, moves.toDF("src", "new_src"), "src"), moves.toDF("dst", "new_dst"), "dst")
-    return _merged(moved.select("new_src", "new_dst", "weight").toDF("src", "dst", "weight"))
+    moved = lookup_ends(links, moves).select("src_community", "dst_community", "weight")
+    return _merged(moved.toDF("src", "dst", "weight"))

@@ -10,14 +10,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.joins import SHARE, busy_keys, copy_to_shares, deal_out, lookup
+from chaintally.operators.joins import fan_out, lookup, lookup_ends
 from chaintally.storage.scratch import materialize
 
-_KEY = ["item", "smaller", "larger"]
-
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair ``left, right`` of the sets ``id, items`` whose ``jaccard`` similarity reaches the threshold.
+    """Every pair ``src, dst`` of the sets ``id, items`` whose ``jaccard`` similarity reaches the threshold.
 
     Ids must be unique, and the items of a set distinct. Each pair comes once, in either order.
     """
@@ -25,27 +23,20 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.size("items")
     smallest_partner = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
     largest_partner = F.floor(size * threshold.denominator / threshold.numerator).cast("int")
-    as_smaller = _signatures(ordered, F.sequence(size, largest_partner), threshold).withColumnRenamed("id", "left")
-    as_larger = _signatures(ordered, F.sequence(smallest_partner, size), threshold).withColumnRenamed("id", "right")
-
-    # A crowded signature yields far more rows than it has, so it is always split, and into a fixed number of tasks.
-    busy = busy_keys(as_smaller, _KEY)
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    as_smaller = _signatures(ordered, F.sequence(size, largest_partner), threshold).withColumnRenamed("id", "src")
+    as_larger = _signatures(ordered, F.sequence(smallest_partner, size), threshold).withColumnRenamed("id", "dst")
     candidates = materialize(
-        deal_out(as_smaller, busy, _KEY)
-        .repartition(tasks, *_KEY, SHARE)
-        .join(copy_to_shares(as_larger, busy, _KEY).hint("merge"), [*_KEY, SHARE])
-        .where("smaller < larger OR left < right")
-        .select("left", "right")
+        fan_out(as_smaller, as_larger, ["item", "smaller", "larger"])
+        .where("smaller < larger OR src < dst")
+        .select("src", "dst")
         .distinct()
     )
 
-    contents = ordered.select("id", "items")
-    pairs = lookup(lookup(candidates, contents.toDF("left", "ours"), "left"), contents.toDF("right", "theirs"), "right")
-    shared = F.size(F.array_intersect("ours", "theirs"))
-    either = F.size("ours") + F.size("theirs") - shared
+    pairs = lookup_ends(candidates, ordered.select(F.col("id").alias("node"), "items"))
+    shared = F.size(F.array_intersect("src_items", "dst_items"))
+    either = F.size("src_items") + F.size("dst_items") - shared
     similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
-    return similar.select("left", "right", (shared / either).alias("jaccard"))
+    return similar.select("src", "dst", (shared / either).alias("jaccard"))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import fan_out, lookup
 from chaintally.storage.scratch import materialize
 
 
@@ -23,8 +23,8 @@ def union_sizes(holdings: DataFrame, members: DataFrame, owner: str, set_key: st
     largest_set = F.col(f"largest.{set_key}")
 
     other_sets = lookup(holdings, largest, owner).where(F.col(set_key) != largest_set)
-    other_members = lookup(members, other_sets, set_key).select(owner, largest_set.alias(set_key), member).distinct()
-    added = lookup(other_members, members, [set_key, member], "left_anti")
+    other_members = fan_out(members, materialize(other_sets), set_key).select(owner, largest_set.alias(set_key), member)
+    added = lookup(other_members.distinct(), members, [set_key, member], "left_anti")
 
     parts = largest.select(owner, "largest.size").union(added.select(owner, F.lit(1)))
     return parts.groupBy(owner).agg(F.sum("size").alias("union_size"))

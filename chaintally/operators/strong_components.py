@@ -11,9 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.amounts import sum_or_zero
 from chaintally.operators import local_graphs
 from chaintally.operators.components import EDGES_IN_MEMORY, name_by_smallest
-from chaintally.operators.joins import RepeatedLookup, lookup
+from chaintally.operators.joins import RepeatedLookup, lookup, lookup_ends
 from chaintally.storage.scratch import discard, materialize, materialize_counted, materialize_measured
 
 
@@ -26,13 +27,13 @@ def strong_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY)
     edges = edges.select("part", "src", "dst")
     for step in count():
         is_small = F.col("count") <= edges_in_memory
-        sizes, totals = materialize_measured(
-            edges.groupBy("part").count().where("count > 1"),
-            F.struct(F.sum(F.when(is_small, F.col("count"))).alias("small_edges"), F.count_if(~is_small).alias("large")),
+        totals = F.struct(sum_or_zero(F.when(is_small, F.col("count"))), F.count_if(~is_small))
+        sizes, (small_edges, large_parts) = materialize_measured(
+            edges.groupBy("part").count().where("count > 1"), totals
         )
         small = lookup(edges, sizes.where(is_small), "part", "left_semi")
-        found.append(materialize(_solve_in_tasks(small, (totals.small_edges or 0) // edges_in_memory)))
-        if not totals.large:
+        found.append(materialize(_solve_in_tasks(small, small_edges // edges_in_memory)))
+        if not large_parts:
             break
         core, remaining = _trim(lookup(edges, sizes.where(~is_small), "part", "left_semi"))
         if remaining <= edges_in_memory:
@@ -56,8 +57,7 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     while True:
         entered = edges.select(F.col("dst").alias("node"))
         passed = materialize(entered.intersect(edges.select("src")))
-        inner = lookup(lookup(edges, passed.toDF("src"), "src", "left_semi"), passed.toDF("dst"), "dst", "left_semi")
-        trimmed, remaining = materialize_counted(inner)
+        trimmed, remaining = materialize_counted(lookup_ends(edges, passed))
         discard(edges, passed)
         if remaining >= 0.75 * size or not remaining:
             return trimmed, remaining
@@ -74,9 +74,9 @@ def _divide(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     members = labels.where("up = down AND node != up.node").select("node", F.col("up.node").alias("root"))
     roots = members.union(members.select("root", "root").distinct())
 
-    parts = labels.where("up != down").select("node", F.xxhash64("up", "down").cast("string"))
-    tagged = lookup(edges.drop("part"), parts.toDF("src", "part"), "src")
-    return roots, materialize(lookup(tagged, parts.toDF("dst", "part"), ["dst", "part"], "left_semi"))
+    parts = labels.where("up != down").select("node", F.xxhash64("up", "down").cast("string").alias("part"))
+    inner = lookup_ends(edges, parts).where("src_part = dst_part")
+    return roots, materialize(inner.select(F.col("src_part").alias("part"), "src", "dst"))
 
 
 def _lowest_source(edges: DataFrame, seed: int) -> DataFrame:

@@ -10,17 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.analyses import activity, contracts, gas, miners, overhead, scam_value
-from chaintally.analyses.transactions import (
-    TIME,
-    WITH_GAS,
-    WITH_TIME,
-    WITH_VALUE,
-    addresses_of,
-    condense,
-    usable,
-)
+from chaintally.analyses.transactions import TIME, WITH_GAS, WITH_TIME, WITH_VALUE, condense, condense_for, usable
 from chaintally.functions.amounts import AMOUNT
-from chaintally.operators.joins import prefilter
 from chaintally.sources.exports import Exports, parse_lines, read_lines
 from chaintally.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS
 from chaintally.storage.pairs import PairLayout, load_pairs, save_pairs
@@ -104,8 +95,7 @@ def _contract_gas(inputs: Inputs) -> dict[str, DataFrame]:
 
 def _scam_value(inputs: Inputs) -> dict[str, DataFrame]:
     scams = inputs.scams()
-    timed = usable(inputs.txns(WITH_TIME), WITH_TIME)
-    payments = materialize(condense(prefilter(timed, addresses_of(scams, "to_address"), "to_address")))
+    payments = materialize(condense_for(usable(inputs.txns(WITH_TIME), WITH_TIME), scams))
     takings = materialize(scam_value.scam_takings(payments, scams))
     return {
         "scam_value_by_category": scam_value.value_by_category(takings),

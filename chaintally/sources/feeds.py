@@ -9,8 +9,8 @@ from chaintally.sources.exports import is_table
 FEED_SCHEMA = "feed_id bigint, fetched_at timestamp, body string"
 
 _RECORD = "struct<id: string, addresses: array<string>, category: string, status: string>"
-_ENVELOPE = f"document struct<result: map<string, {_RECORD}>>, end_of_document boolean"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = f"documents array<struct<result: map<string, {_RECORD}>>>, closed boolean, error string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def read_feeds(spark: SparkSession, location: str) -> DataFrame:
@@ -30,17 +30,21 @@ def read_feeds(spark: SparkSession, location: str) -> DataFrame:
 def parse_feeds(feeds: DataFrame) -> DataFrame:
     """Each download as a document: either its ``result``, or the ``problem`` that makes it unreadable."""
     # Spark stops reading after the first JSON value and would overlook anything behind it. Inside an envelope,
-    # the closing field is reached only if the whole body is one valid value.
-    wrapped = F.concat(F.lit('{"document": '), "body", F.lit(', "end_of_document": true}'))
+    # the closing field is reached only if all of the body is valid.
+    wrapped = F.concat(F.lit('{"documents": ['), "body", F.lit('], "closed": true}'))
+    result = F.get("envelope.documents", 0)["result"]
+    one_value = F.col("envelope.closed").isNotNull() & (F.coalesce(F.array_size("envelope.documents"), F.lit(1)) == 1)
+    # Spark also reads on after an error. A second look tells bad syntax from a field of the wrong type, which is null.
+    bad_syntax = F.when(F.col("envelope.error").isNotNull(), F.try_parse_json(wrapped).isNull())
     problem = (
         F.when(F.col("body").isNull(), "no_body")
-        .when(F.col("envelope.end_of_document").isNull(), "invalid_json")
-        .when(F.col("envelope.document.result").isNull(), "no_result")
+        .when(~one_value | bad_syntax, "invalid_json")
+        .when(result.isNull(), "no_result")
     )
     return feeds.withColumn("envelope", computed_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))).select(
         "feed_id",
         "fetched_at",
-        F.when(problem.isNull(), F.col("envelope.document.result")).alias("result"),
+        F.when(problem.isNull(), result).alias("result"),
         problem.alias("problem"),
     )
 
