@@ -10,6 +10,7 @@ from chaintally.analyses.transactions import (
     addresses_of,
     paired,
     received_by,
+    recipient,
     usable,
 )
 from chaintally.functions.amounts import or_zero, ratio, sum_or_zero
@@ -23,7 +24,7 @@ from chaintally.storage.scratch import materialize
 
 def contract_values(txns: DataFrame, contracts: DataFrame) -> DataFrame:
     """The ``total_value`` of every contract ``address`` that has been called."""
-    return paired(usable(txns, WITH_VALUE), contracts).groupBy("address").agg(F.sum("value").alias("total_value"))
+    return paired(usable(txns, WITH_VALUE), contracts).groupBy(recipient()).agg(F.sum("value").alias("total_value"))
 
 
 def top_contracts_by_value(txns: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
@@ -49,7 +50,7 @@ def monthly_top_contracts(txns: DataFrame, contracts: DataFrame, k: int = 10) ->
     """The leading contracts of each month by value, with their place, however low, in the month before."""
     values = (
         paired(usable(txns, WITH_TIME), contracts)
-        .groupBy(month_start(TIME).alias("month"), "address")
+        .groupBy(month_start(TIME).alias("month"), recipient())
         .agg(F.sum("value").alias("total_value"))
     )
     places = with_running(values, by=["month"], order=[F.desc("total_value"), "address"], place=row_position())

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import WITH_GAS, WITH_TIME, WITH_VALUE, condense, usable
+from chaintally.analyses.transactions import WITH_GAS, WITH_TIME, WITH_VALUE, condense, recipient, usable
 from chaintally.functions.amounts import or_zero
 from chaintally.functions.columns import all_present
 from chaintally.operators.joins import prefilter
@@ -69,7 +69,7 @@ def recover_quoted_contracts(contract_lines: DataFrame, txn_lines: DataFrame) ->
     )
     valued = usable(parse_lines(txn_lines, TRANSACTIONS, "to_address", "value"), WITH_VALUE)
     return lost.join(condense(prefilter(valued, lost, "to_address")), "to_address", "left").select(
-        F.col("to_address").alias("address"),
+        recipient(),
         "selector_count",
         or_zero("txn_count").alias("txn_count"),
         or_zero("value").alias("total_value"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import MEASURES, TIME, WITH_GAS, once, paired, sent_to, usable
+from chaintally.analyses.transactions import TIME, WITH_GAS, condense, once, paired, recipient, sent_to, usable
 from chaintally.functions.amounts import ratio
 from chaintally.functions.calendar import utc_day
 from chaintally.functions.columns import all_present
@@ -16,27 +16,26 @@ from chaintally.storage.scratch import materialize
 
 
 def contract_calls(txns: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The sums of ``value, gas, gas_price, txn_count`` per contract ``address`` and ``month``.
+    """The transactions that have all their numbers, counted once for each contract row of their recipient.
 
-    The functions that take ``calls`` roll these sums up further.
+    The functions that take ``calls`` sum these up. To run several of them, condense and store the calls first.
     """
-    sums = [F.sum(name).alias(name) for name in (*MEASURES, "txn_count")]
-    return per_month(paired(usable(txns, WITH_GAS), contracts), *sums, by=["address"])
+    return paired(usable(txns, WITH_GAS), contracts)
 
 
 def monthly_avg_gas_price(calls: DataFrame) -> DataFrame:
     """The plain mean gas price of contract calls per month."""
-    return calls.groupBy("month").agg(_mean("gas_price"))
+    return per_month(calls, _mean("gas_price"))
 
 
 def monthly_gas(calls: DataFrame) -> DataFrame:
     """The gas given to contract calls per month."""
-    return calls.groupBy("month").agg(_total("gas"))
+    return per_month(calls, _total("gas"))
 
 
 def monthly_value(calls: DataFrame) -> DataFrame:
     """The value sent to contracts per month, largest first."""
-    return calls.groupBy("month").agg(_total("value")).orderBy(F.desc("total_value"), "month")
+    return per_month(calls, _total("value")).orderBy(F.desc("total_value"), "month")
 
 
 def avg_gas(calls: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def top_contracts_avg_gas(calls: DataFrame, k: int = 10) -> DataFrame:
 
 def top_contracts_vs_avg_gas(calls: DataFrame, k: int = 10) -> DataFrame:
     """The mean gas of the contracts that received the most value, beside the mean over all contract calls."""
-    calls = materialize(calls.select("address", "value", "gas", "txn_count"))
+    calls = materialize(condense(calls.drop("gas_price", TIME)))
     leaders = leaderboard(_per_contract(calls), "total_value", "address", k)
     return leaders.withColumn("overall_avg_gas", avg_gas(calls).scalar())
 
@@ -60,7 +59,7 @@ def method_gas(txns: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each contract's gas by the method called, which shows the costly methods."""
     selector = method_selector("input").alias("selector")
     calls = sent_to(txns.where(F.col("gas").isNotNull()), contracts, selector, "gas")
-    histogram = calls.groupBy(F.col("to_address").alias("address"), "selector", "gas").agg(F.count("*").alias("calls"))
+    histogram = calls.groupBy(recipient(), "selector", "gas").agg(F.count("*").alias("calls"))
     methods = materialize(
         rank_histogram(histogram, ["address", "selector"], "gas", "calls")
         .groupBy("address", "selector")
@@ -141,7 +140,7 @@ def _overpays(price: str, factor: int) -> Column:
 
 
 def _per_contract(calls: DataFrame) -> DataFrame:
-    return calls.groupBy("address").agg(_total("value"), _mean("gas"))
+    return calls.groupBy(recipient()).agg(_total("value"), _mean("gas"))
 
 
 def _total(measure: str) -> Column:

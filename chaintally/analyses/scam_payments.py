@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import TIME, addresses_of, is_transfer, once, sent_to
+from chaintally.analyses.transactions import TIME, addresses_of, is_transfer, once, recipient, sent_to
 from chaintally.functions.amounts import or_zero, sum_or_zero
 from chaintally.functions.calendar import LAST_EPOCH_SECOND
 from chaintally.functions.text import is_address
@@ -29,7 +29,7 @@ def scam_profiles(txns: DataFrame, scams: DataFrame) -> DataFrame:
     listed = scams.select("id", "address").distinct()
     payments, payment_count = materialize_counted(
         sent_to(_timed_payments(txns), scams, "from_address", "value", TIME).select(
-            F.col("to_address").alias("address"), "from_address", "value", TIME
+            recipient(), "from_address", "value", TIME
         )
     )
     income = payments.groupBy("address").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import TIME, WITH_TIME, sent_to
+from chaintally.analyses.transactions import TIME, WITH_TIME, recipient, sent_to
 from chaintally.functions.calendar import SECONDS_PER_DAY, month_label, month_start
 from chaintally.functions.columns import all_present
 from chaintally.operators.as_of import with_latest_event
@@ -64,7 +64,7 @@ def value_by_status_at_payment(txns: DataFrame, scams: DataFrame, feeds: DataFra
     sharing = listed.groupBy("address").agg((F.count("*") > FEW_SCAMS).alias("crowded"))
     seconds = (
         sent_to(txns.where(all_present(*WITH_TIME)), scams, *WITH_TIME)
-        .groupBy(F.col("to_address").alias("address"), month_start(TIME).alias("month"), F.col(TIME).alias("time"))
+        .groupBy(recipient(), month_start(TIME).alias("month"), F.col(TIME).alias("time"))
         .agg(F.count("*").alias("payments"), F.sum("value").alias("value"))
     )
     seconds, any_crowded = materialize_measured(lookup(seconds, sharing, "address"), F.bool_or("crowded"))

@@ -69,7 +69,12 @@ def paired(txns: DataFrame, listed: DataFrame, *labels: str) -> DataFrame:
     """
     copies = listed.groupBy(F.col("address").alias("to_address"), *labels).agg(F.count("*").alias("copies"))
     scaled = {name: F.col(name) * F.col("copies") for name in (*MEASURES, "txn_count") if name in txns.columns}
-    return match_recipients(txns, copies).withColumns(scaled).withColumnRenamed("to_address", "address").drop("copies")
+    return match_recipients(txns, copies).withColumns(scaled).drop("copies")
+
+
+def recipient() -> Column:
+    """The recipient under the name that reports give it."""
+    return F.col("to_address").alias("address")
 
 
 def once(txns: DataFrame, *columns: Column | str) -> DataFrame:

@@ -37,17 +37,18 @@ _LOADS = {
     "contracts": loads.load_contracts,
     "scams": loads.load_scams,
 }
-# For each stream: its table, the options that name what arrives, and the option that names its fixed list.
+# For each stream: its table, and the option that names its fixed list.
 _STREAMS = {
-    "transaction-ingest": (TransactionIngest, ["lines"], None),
-    "monthly-avg-value": (MonthlyAvgValue, ["lines"], None),
-    "top-contracts": (TopContracts, ["txns"], "contracts"),
-    "miner-totals": (MinerTotals, ["blocks"], None),
-    "scam-alerts": (ScamAlerts, ["txns"], "scams"),
-    "gas-price-windows": (GasPriceWindows, ["txns"], None),
-    "block-completion": (BlockCompletion, ["blocks", "txns"], None),
-    "sender-sessions": (SenderSessions, ["txns"], None),
+    "transaction-ingest": (TransactionIngest, None),
+    "monthly-avg-value": (MonthlyAvgValue, None),
+    "top-contracts": (TopContracts, "contracts"),
+    "miner-totals": (MinerTotals, None),
+    "scam-alerts": (ScamAlerts, "scams"),
+    "gas-price-windows": (GasPriceWindows, None),
+    "block-completion": (BlockCompletion, None),
+    "sender-sessions": (SenderSessions, None),
 }
+_SOURCE_OPTIONS = {"txn_lines": "lines", "ledger_txns": "txns", "ledger_blocks": "blocks"}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -119,13 +120,13 @@ def _slim_blocks(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    table, arrivals, fixed = _STREAMS[options.stream]
+    table, fixed = _STREAMS[options.stream]
     live = table(_table(spark, getattr(options, fixed)) if fixed else spark, options.output)
     streams = [
         stream_lines(spark, options.lines, options.files_per_batch)
-        if kind == "lines"
-        else stream_table(spark, getattr(options, kind), SCHEMAS[f"ledger_{kind}"], options.files_per_batch)
-        for kind in arrivals
+        if source == "txn_lines"
+        else stream_table(spark, getattr(options, _SOURCE_OPTIONS[source]), SCHEMAS[source], options.files_per_batch)
+        for source in table.sources
     ]
     live.start(*streams, every=options.every).awaitTermination()
 
@@ -172,9 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     streams = commands.add_parser("stream", help="Keep a table current while files arrive.")
     streams.set_defaults(run=_stream)
     tables = streams.add_subparsers(dest="stream", required=True, metavar="table")
-    for name, (table, arrivals, fixed) in _STREAMS.items():
+    for name, (table, fixed) in _STREAMS.items():
         stream = tables.add_parser(name, help=table.__doc__.splitlines()[0])
-        for option in filter(None, [*arrivals, fixed, "output"]):
+        for option in filter(None, [*map(_SOURCE_OPTIONS.get, table.sources), fixed, "output"]):
             stream.add_argument(f"--{option}", required=True, metavar="LOCATION")
         stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default stop when caught up")
         stream.add_argument("--files-per-batch", type=int, metavar="N")

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,10 @@ def all_present(*values: Column | str) -> Column:
     return reduce(and_, (as_column(value).isNotNull() for value in values), F.lit(True))
 
 
-def computed_once(value: Column) -> Column:
-    """The value, shielded from being computed again by every filter that uses it.
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column in such a way that later filters don't compute it again.
 
-    Spark copies a projection into later filters, which makes parsing several times slower. It doesn't copy a
-    generator, and this one yields exactly one row.
+    Spark copies a projection into every filter that uses it, which makes parsing several times slower. It doesn't
+    look through a generator, and the one here just hands the value on.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -1,36 +1,38 @@
-"""An exact Jaccard similarity join by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
+"""An exact Jaccard similarity join by prefix filtering (Xiao et al., WWW 2008; Wang, Li and Feng, SIGMOD 2012).
 
-With the items of each set ordered from rare to common, two similar sets must share one of their first few items.
-How few follows from the two sizes. Sets are therefore compared only if they agree in such a rare item and their sizes
-fit, and the items that nearly every set has bring no sets together.
+With the items of each set ordered from rare to common, two similar sets must share one of their first few items. How
+few follows from the two sizes. Sets are therefore compared only if they agree in such a rare item and their sizes
+fit, and the items that nearly every set has bring no sets together. Where one item still brings many together, they
+must also agree in the next item that they share, and so on.
 """
 
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.joins import fan_out, lookup, lookup_ends
-from chaintally.storage.scratch import materialize
+from chaintally.storage.scratch import materialize, materialize_counted
 
+# A signature is made longer while it yields more than so many pairs per set, up to so many items.
+PAIRS_PER_SET = 32
+LONGEST_SIGNATURE = 4
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+_SIGNATURE = ["smaller", "larger", "shared_items"]
+
+
+def similar_sets(sets: DataFrame, threshold: Fraction, pairs_per_set: int = PAIRS_PER_SET) -> DataFrame:
     """Every pair ``src, dst`` of the sets ``id, items`` whose ``jaccard`` similarity reaches the threshold.
 
     Ids must be unique, and the items of a set distinct. Each pair comes once, in either order.
     """
     ordered = materialize(_rarest_first(sets))
-    size = F.size("items")
-    smallest_partner = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
-    largest_partner = F.floor(size * threshold.denominator / threshold.numerator).cast("int")
-    as_smaller = _signatures(ordered, F.sequence(size, largest_partner), threshold).withColumnRenamed("id", "src")
-    as_larger = _signatures(ordered, F.sequence(smallest_partner, size), threshold).withColumnRenamed("id", "dst")
-    candidates = materialize(
-        fan_out(as_smaller, as_larger, ["item", "smaller", "larger"])
-        .where("smaller < larger OR src < dst")
-        .select("src", "dst")
-        .distinct()
-    )
+    signatures = _signatures(ordered, threshold, pairs_per_set)
+    as_smaller = signatures.where("size = smaller").select(*_SIGNATURE, F.col("id").alias("src"))
+    as_larger = signatures.where("size = larger").select(*_SIGNATURE, F.col("id").alias("dst"))
+    meetings = fan_out(as_smaller, as_larger, _SIGNATURE).where("smaller < larger OR src < dst")
+    candidates = materialize(meetings.select("src", "dst").distinct())
 
     pairs = lookup_ends(candidates, ordered.select(F.col("id").alias("node"), "items"))
     shared = F.size(F.array_intersect("src_items", "dst_items"))
@@ -49,14 +51,50 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(ordered: DataFrame, partner_sizes: Column, threshold: Fraction) -> DataFrame:
-    """For each size that a partner could have, the items that could be the first one shared with it."""
+def _signatures(ordered: DataFrame, threshold: Fraction, pairs_per_set: int) -> DataFrame:
+    """For each set and size of partner, the items that could be the first that the two share."""
+    pairs = F.count_if(F.col("size") == F.col("smaller")) * F.count_if(F.col("size") == F.col("larger"))
+    settled = []
+    signatures = _lengthen(_empty_signatures(ordered, threshold))
+    for _ in range(LONGEST_SIGNATURE - 1):
+        crowding = signatures.groupBy(*_SIGNATURE).agg((pairs > F.count("*") * pairs_per_set).alias("crowded"))
+        crowded, count = materialize_counted(crowding.where("crowded"))
+        if not count:
+            break
+        settled.append(lookup(signatures, crowded, _SIGNATURE, "left_anti"))
+        signatures = materialize(_lengthen(lookup(signatures, crowded, _SIGNATURE, "left_semi")))
+    return materialize(reduce(DataFrame.unionByName, settled, signatures).select("id", "size", *_SIGNATURE))
+
+
+def _empty_signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per set and size of partner: the items ``ahead``, and how many of them the partner may lack."""
     size, partner = F.size("items"), F.col("partner")
-    least_overlap = F.ceil((size + partner) * threshold.numerator / (threshold.numerator + threshold.denominator))
-    shareable = F.greatest(size - least_overlap.cast("int") + 1 - F.col("unique"), F.lit(0))
-    return ordered.withColumn("partner", F.explode(partner_sizes)).select(
-        "id",
-        F.least(size, partner).alias("smaller"),
-        F.greatest(size, partner).alias("larger"),
-        F.explode(F.slice("items", F.col("unique") + 1, shareable)).alias("item"),
+    smallest = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+    largest = F.floor(size * threshold.denominator / threshold.numerator).cast("int")
+    overlap = F.ceil((size + partner) * threshold.numerator / (threshold.numerator + threshold.denominator)).cast("int")
+    may_lack = size - overlap - F.col("unique")
+    return (
+        ordered.withColumn("partner", F.explode(F.sequence(smallest, largest)))
+        .where(may_lack >= 0)
+        .select(
+            "id",
+            size.alias("size"),
+            F.least(size, partner).alias("smaller"),
+            F.greatest(size, partner).alias("larger"),
+            F.slice("items", 1, 0).alias("shared_items"),
+            F.slice("items", F.col("unique") + 1, may_lack + LONGEST_SIGNATURE).alias("ahead"),
+            may_lack.alias("may_lack"),
+        )
+    )
+
+
+def _lengthen(signatures: DataFrame) -> DataFrame:
+    """Add each item that could be the next shared one. Passing all the items ahead means that no more are shared."""
+    passed = F.col("passed")
+    return (
+        signatures.withColumn("passed", F.explode(F.sequence(F.lit(0), "may_lack")))
+        .withColumn("shared_items", F.concat("shared_items", F.slice("ahead", passed + 1, 1)))
+        .withColumn("ahead", F.slice("ahead", passed + 2, F.size("ahead")))
+        .withColumn("may_lack", F.col("may_lack") - passed)
+        .drop("passed")
     )

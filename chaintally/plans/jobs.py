@@ -83,7 +83,7 @@ def _block_overhead(inputs: Inputs) -> dict[str, DataFrame]:
 
 
 def _contract_gas(inputs: Inputs) -> dict[str, DataFrame]:
-    calls = materialize(gas.contract_calls(inputs.txns(WITH_GAS), inputs.contracts()))
+    calls = materialize(condense(gas.contract_calls(inputs.txns(WITH_GAS), inputs.contracts())))
     return {
         "contract_monthly_avg_gas_price": gas.monthly_avg_gas_price(calls),
         "contract_monthly_gas": gas.monthly_gas(calls),

@@ -15,6 +15,7 @@ def build_session(name: str = "chaintally", settings: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         # Recording the Python call site of every expression costs more than many short jobs do.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

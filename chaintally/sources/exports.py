@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.functions.columns import computed_once
+from chaintally.functions.columns import with_computed_once
 from chaintally.sources.layouts import Layout
 from chaintally.storage.files import HadoopPath
 from chaintally.storage.tables import current_files
@@ -91,7 +91,7 @@ def file_names(spark: SparkSession, location: str) -> DataFrame:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the array ``fields``."""
-    return lines.withColumn("fields", computed_once(F.split("line", ",")))
+    return with_computed_once(lines, "fields", F.split("line", ","))
 
 
 def is_header(layout: Layout) -> Column:
@@ -112,12 +112,9 @@ def inspect_lines(lines: DataFrame, layout: Layout, *columns: str) -> DataFrame:
     """
     shape = F.when(is_header(layout), HEADER).when(has_all_fields(layout), WHOLE).otherwise(MALFORMED)
     typed = F.struct(*(layout.column(F.col("fields"), name).alias(name) for name in columns or layout.columns))
-    return (
-        split_lines(lines)
-        .withColumn("shape", shape)
-        .withColumn("typed", computed_once(F.when(F.col("shape") == WHOLE, typed)))
-        .select(*lines.columns, "shape", "typed.*")
-    )
+    shaped = split_lines(lines).withColumn("shape", shape)
+    whole_fields = shaped.withColumn("fields", F.when(F.col("shape") == WHOLE, F.col("fields")))
+    return with_computed_once(whole_fields, "typed", typed).select(*lines.columns, "shape", "typed.*")
 
 
 def parse_lines(lines: DataFrame, layout: Layout, *columns: str) -> DataFrame:

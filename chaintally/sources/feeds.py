@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.functions.columns import computed_once
+from chaintally.functions.columns import with_computed_once
 from chaintally.sources.exports import is_table
 
 FEED_SCHEMA = "feed_id bigint, fetched_at timestamp, body string"
@@ -41,7 +41,7 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
         .when(~one_value | bad_syntax, "invalid_json")
         .when(result.isNull(), "no_result")
     )
-    return feeds.withColumn("envelope", computed_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))).select(
+    return with_computed_once(feeds, "envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)).select(
         "feed_id",
         "fetched_at",
         F.when(problem.isNull(), result).alias("result"),

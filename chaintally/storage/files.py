@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -50,23 +51,22 @@ class HadoopPath:
 
     def publish_as(self, target: HadoopPath) -> None:
         """Give this finished file its final name, taking the place of an earlier file of that name."""
-        rename = getattr(self._hadoop, "Options$Rename")
+        rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._hadoop.FileUtil.rename(self._file_system, self._path, target._path, options)
+        self._hadoop("FileUtil").rename(self._file_system, self._path, target._path, options)
 
     def remove(self) -> None:
         """Delete this folder. The library calls it only on uniquely named folders that it has just made."""
         self._file_system.delete(self._path, True)
 
-    @property
-    def _hadoop(self):
-        return self.spark._jvm.org.apache.hadoop.fs
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
-    @property
+    @cached_property
     def _path(self):
-        return self._hadoop.Path(self.location)
+        return self._hadoop("Path")(self.location)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.analyses.transactions import TIME
 from chaintally.operators.joins import lookup, prefilter
@@ -14,7 +13,8 @@ from chaintally.streaming.live_table import LiveTable
 class ScamAlerts(LiveTable):
     """Exactly one alert for each payment to a listed address, naming the scams that list it."""
 
-    columns = ("hash", "from_address", "to_address", "value", TIME)
+    sources = {"ledger_txns": ("hash", "from_address", "to_address", "value", TIME)}
+    mode = "append"
 
     def __init__(self, scams: DataFrame, location: str):
         super().__init__(scams.sparkSession, location)
@@ -30,10 +30,10 @@ class ScamAlerts(LiveTable):
         )
         return StoredTable(self.spark, location, schema)
 
-    def start(self, txns: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _transform(self, txns: DataFrame) -> DataFrame:
         # Filtering before the repeats are dropped keeps all other hashes out of the stream's state.
-        payments = prefilter(txns.select(*self.columns).where(F.col("value") > 0), self._watch_list, "to_address")
-        return self._start(payments.dropDuplicates(["hash"]), "append", every)
+        payments = prefilter(txns.where(F.col("value") > 0), self._watch_list, "to_address")
+        return payments.dropDuplicates(["hash"])
 
     def _store(self, batch: DataFrame, number: int) -> None:
         payments = materialize(batch)

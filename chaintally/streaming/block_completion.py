@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.functions.amounts import sum_or_zero
 from chaintally.storage.tables import KeyedTable
@@ -16,8 +15,11 @@ class BlockCompletion(LiveTable):
     the hashes seen and one row for each block, and it makes no difference which side comes first.
     """
 
-    block_columns = ("number", "miner", "transaction_count")
-    txn_columns = ("hash", "block_number", "value", "gas")
+    sources = {
+        "ledger_blocks": ("number", "miner", "transaction_count"),
+        "ledger_txns": ("hash", "block_number", "value", "gas"),
+    }
+    mode = "update"
 
     def _open(self, location: str) -> KeyedTable:
         schema = (
@@ -29,9 +31,9 @@ class BlockCompletion(LiveTable):
     def read(self) -> DataFrame:
         return self.table.read().where("arrived = transaction_count").drop("arrived")
 
-    def start(self, blocks: DataFrame, txns: DataFrame, every: str | None = None) -> StreamingQuery:
-        declarations = blocks.select(*self.block_columns).withColumnRenamed("number", "block_number")
-        placed = txns.select(*self.txn_columns).where(F.col("block_number").isNotNull())
+    def _transform(self, blocks: DataFrame, txns: DataFrame) -> DataFrame:
+        declarations = blocks.withColumnRenamed("number", "block_number")
+        placed = txns.where(F.col("block_number").isNotNull())
         progress = (
             declarations.unionByName(placed, allowMissingColumns=True)
             .dropDuplicates(["block_number", "hash"])
@@ -44,4 +46,4 @@ class BlockCompletion(LiveTable):
                 F.count("hash").alias("arrived"),
             )
         )
-        return self._start(progress.where("arrived >= transaction_count"), "update", every)
+        return progress.where("arrived >= transaction_count")

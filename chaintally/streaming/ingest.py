@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.analyses.transactions import WITH_TIME
 from chaintally.functions.columns import all_present
@@ -19,7 +18,8 @@ class TransactionIngest(LiveTable):
     The table itself knows which line takes precedence, so the stream keeps no state and never reads the table.
     """
 
-    columns = ("line_id", "file_name", "received_at", "line")
+    sources = {"txn_lines": ("line_id", "file_name", "received_at", "line")}
+    mode = "append"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -32,8 +32,8 @@ class TransactionIngest(LiveTable):
     def read(self) -> DataFrame:
         return self.table.read().select("hash", "line_id", *COLUMNS[1:])
 
-    def start(self, txn_lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self._start(txn_lines.select(*self.columns), "append", every)
+    def _transform(self, txn_lines: DataFrame) -> DataFrame:
+        return txn_lines
 
     def _store(self, batch: DataFrame, number: int) -> None:
         reason = (

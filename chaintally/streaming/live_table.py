@@ -1,13 +1,18 @@
 """What all streams share: a checkpoint, a stored table, and writing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from chaintally.sources.ledger import Ledger
+from chaintally.storage.files import HadoopPath
 from chaintally.storage.tables import StoredTable
+from chaintally.streaming.sources import replay
 
 # Without a watermark the state grows with the ledger, so it belongs on disk and not on the executors' heaps.
 _STATE_ON_DISK = {
@@ -17,26 +22,50 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
 
-
-def start_stream(spark: SparkSession, writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
-    """Start a stream where it last stopped, by its checkpoint under ``location``.
-
-    It ends once it has caught up, unless ``every`` gives an interval such as ``"1 minute"`` at which to go on.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _unless_configured(spark, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger).start()
+_starting = Lock()
 
 
 class LiveTable(ABC):
     """A stored table under ``location`` that a stream keeps current. Its versions are the stream's batch numbers."""
 
+    # The ledger tables that arrive, each with the columns that are needed, and the output mode of the stream.
+    sources: ClassVar[Mapping[str, Sequence[str]]]
+    mode: ClassVar[str]
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
         self.table = self._open(f"{location}/table")
 
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start on one stream for each of the ``sources``, from where the last run stopped.
+
+        The run ends once it has caught up, unless ``every`` gives an interval such as ``"1 minute"`` at which to go
+        on. The first run fixes the number of state ``partitions`` for good, by default the session's.
+        """
+        needed = (stream.select(*columns) for stream, columns in zip(streams, self.sources.values(), strict=True))
+        writer = (
+            self._transform(*needed)
+            .writeStream.outputMode(self.mode)
+            .foreachBatch(self._store_once)
+            .option("checkpointLocation", f"{self.location}/checkpoint")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        )
+        with _while_starting(self.spark, _STATE_ON_DISK, fixed={_PARTITIONS: partitions} if partitions else {}):
+            return writer.start()
+
+    def backfill(self, ledger: Ledger) -> DataFrame:
+        """Fill a new table by streaming a whole ledger through it in several batches, and return the result."""
+        # Every partition commits its state in every batch, so a small ledger gets no more than there are cores.
+        size = sum(HadoopPath(self.spark, ledger.location(name)).size() for name in self.sources)
+        useful = max(self.spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
+        streams = [replay(ledger, name, columns) for name, columns in self.sources.items()]
+        self.start(*streams, partitions=min(useful, int(self.spark.conf.get(_PARTITIONS)))).awaitTermination()
+        return self.read()
+
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self.table.read()
@@ -45,12 +74,13 @@ class LiveTable(ABC):
     def _open(self, location: str) -> StoredTable:
         """The table that holds the result."""
 
-    def _store(self, batch: DataFrame, number: int) -> None:
-        self.table.append(batch, number)
+    @abstractmethod
+    def _transform(self, *streams: DataFrame) -> DataFrame:
+        """The stream whose batches are stored."""
 
-    def _start(self, stream: DataFrame, mode: str, every: str | None) -> StreamingQuery:
-        writer = stream.writeStream.outputMode(mode).foreachBatch(self._store_once)
-        return start_stream(self.spark, writer, self.location, every)
+    def _store(self, batch: DataFrame, number: int) -> None:
+        write = self.table.replace if self.mode == "complete" else self.table.append
+        write(batch, number)
 
     def _store_once(self, batch: DataFrame, number: int) -> None:
         stored = self.table.version()
@@ -64,13 +94,18 @@ class LiveTable(ABC):
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just while a stream starts and takes its copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _while_starting(spark: SparkSession, defaults: Mapping[str, str], fixed: Mapping[str, int]) -> Iterator[None]:
+    """Change settings just while a stream starts and takes its copy of them. Defaults yield to the session's own."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in (*defaults, *fixed)}
+        changes = {name: value for name, value in defaults.items() if before[name] is None} | dict(fixed)
+        try:
+            for name, value in changes.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in changes:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])

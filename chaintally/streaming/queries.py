@@ -8,65 +8,46 @@ from chaintally.streaming.alerts import ScamAlerts
 from chaintally.streaming.block_completion import BlockCompletion
 from chaintally.streaming.ingest import TransactionIngest
 from chaintally.streaming.sessions import SenderSessions
-from chaintally.streaming.sources import replay
 from chaintally.streaming.totals import GasPriceWindows, MinerTotals, MonthlyAvgValue, TopContracts
 
 
 def stream_transaction_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The validated table of transactions, each from its latest line."""
-    live = TransactionIngest(spark, scratch_folder(spark, "stream"))
-    live.start(replay(Ledger(spark, folder), "txn_lines", live.columns)).awaitTermination()
-    return live.read()
+    return TransactionIngest(spark, scratch_folder(spark, "stream")).backfill(Ledger(spark, folder))
 
 
 def stream_monthly_avg_value(spark: SparkSession, folder: str) -> DataFrame:
     """The live mean transaction value per month."""
-    live = MonthlyAvgValue(spark, scratch_folder(spark, "stream"))
-    live.start(replay(Ledger(spark, folder), "txn_lines", live.columns)).awaitTermination()
-    return live.read()
+    return MonthlyAvgValue(spark, scratch_folder(spark, "stream")).backfill(Ledger(spark, folder))
 
 
 def stream_top_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """The live ranking of the ten contracts with most value received."""
     ledger = Ledger(spark, folder)
-    live = TopContracts(ledger.contracts, scratch_folder(spark, "stream"))
-    live.start(replay(ledger, "ledger_txns", live.columns)).awaitTermination()
-    return live.read()
+    return TopContracts(ledger.contracts, scratch_folder(spark, "stream")).backfill(ledger)
 
 
 def stream_miner_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The live block count and total size of every miner."""
-    live = MinerTotals(spark, scratch_folder(spark, "stream"))
-    live.start(replay(Ledger(spark, folder), "ledger_blocks", live.columns)).awaitTermination()
-    return live.read()
+    return MinerTotals(spark, scratch_folder(spark, "stream")).backfill(Ledger(spark, folder))
 
 
 def stream_scam_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each payment to a listed scam address."""
     ledger = Ledger(spark, folder)
-    live = ScamAlerts(ledger.scams, scratch_folder(spark, "stream"))
-    live.start(replay(ledger, "ledger_txns", live.columns)).awaitTermination()
-    return live.read()
+    return ScamAlerts(ledger.scams, scratch_folder(spark, "stream")).backfill(ledger)
 
 
 def stream_gas_price_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Gas prices over sliding 24-hour windows."""
-    live = GasPriceWindows(spark, scratch_folder(spark, "stream"))
-    live.start(replay(Ledger(spark, folder), "ledger_txns", live.columns)).awaitTermination()
-    return live.read()
+    return GasPriceWindows(spark, scratch_folder(spark, "stream")).backfill(Ledger(spark, folder))
 
 
 def stream_block_completion(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks whose transactions have all arrived."""
-    ledger = Ledger(spark, folder)
-    live = BlockCompletion(spark, scratch_folder(spark, "stream"))
-    blocks = replay(ledger, "ledger_blocks", live.block_columns)
-    live.start(blocks, replay(ledger, "ledger_txns", live.txn_columns)).awaitTermination()
-    return live.read()
+    return BlockCompletion(spark, scratch_folder(spark, "stream")).backfill(Ledger(spark, folder))
 
 
 def stream_sender_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each sender's bursts of activity."""
-    live = SenderSessions(spark, scratch_folder(spark, "stream"))
-    live.start(replay(Ledger(spark, folder), "ledger_txns", live.columns)).awaitTermination()
-    return live.read()
+    return SenderSessions(spark, scratch_folder(spark, "stream")).backfill(Ledger(spark, folder))

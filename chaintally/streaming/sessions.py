@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.analyses.transactions import TIME
 from chaintally.functions.amounts import sum_or_zero
@@ -23,7 +22,8 @@ class SenderSessions(LiveTable):
     earlier one stays in the table with a count of 0.
     """
 
-    columns = ("hash", "from_address", "value", "gas", TIME)
+    sources = {"ledger_txns": ("hash", "from_address", "value", "gas", TIME)}
+    mode = "append"
 
     def __init__(self, spark: SparkSession, location: str, gap: int = 1800):
         super().__init__(spark, location)
@@ -39,9 +39,9 @@ class SenderSessions(LiveTable):
     def read(self) -> DataFrame:
         return self.table.read().where("txn_count > 0")
 
-    def start(self, txns: DataFrame, every: str | None = None) -> StreamingQuery:
-        sent = txns.select(*self.columns).where(F.col(TIME).isNotNull() & is_address("from_address"))
-        return self._start(sent.dropDuplicates(["hash"]), "append", every)
+    def _transform(self, txns: DataFrame) -> DataFrame:
+        sent = txns.where(F.col(TIME).isNotNull() & is_address("from_address"))
+        return sent.dropDuplicates(["hash"])
 
     def _store(self, batch: DataFrame, number: int) -> None:
         slots, earliest = materialize_measured(self._slots(batch), F.min("first_timestamp"))

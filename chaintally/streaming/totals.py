@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from chaintally.analyses.transactions import TIME, WITH_GAS, WITH_TIME, paired, usable
+from chaintally.analyses.transactions import TIME, WITH_GAS, WITH_TIME, paired, recipient, usable
 from chaintally.functions.amounts import ratio
 from chaintally.functions.columns import all_present
 from chaintally.operators.periods import per_month
@@ -18,25 +17,24 @@ from chaintally.streaming.live_table import LiveTable
 class MonthlyAvgValue(LiveTable):
     """The mean transaction value per month, from arriving export lines. A late line changes its own old month."""
 
-    columns = ("line",)
+    sources = {"txn_lines": ("line",)}
+    mode = "complete"
 
     def _open(self, location: str) -> StoredTable:
         schema = "month string, line_count bigint, total_value decimal(38,0), avg_value double"
         return StoredTable(self.spark, location, schema)
 
-    def start(self, txn_lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _transform(self, txn_lines: DataFrame) -> DataFrame:
         txns = parse_lines(txn_lines, TRANSACTIONS, *WITH_TIME).where(all_present(*WITH_TIME))
         months = per_month(txns, F.count("*").alias("line_count"), F.sum("value").alias("total_value"))
-        return self._start(months.withColumn("avg_value", ratio("total_value", "line_count")), "complete", every)
-
-    def _store(self, batch: DataFrame, number: int) -> None:
-        self.table.replace(batch, number)
+        return months.withColumn("avg_value", ratio("total_value", "line_count"))
 
 
 class GasPriceWindows(LiveTable):
     """Gas prices over windows of 24 hours of block time that start every 6 hours. Repeated rows count again."""
 
-    columns = ("gas", "gas_price", TIME)
+    sources = {"ledger_txns": ("gas", "gas_price", TIME)}
+    mode = "update"
 
     def _open(self, location: str) -> KeyedTable:
         schema = (
@@ -45,9 +43,9 @@ class GasPriceWindows(LiveTable):
         )
         return KeyedTable(self.spark, location, schema, key=["window_start"])
 
-    def start(self, txns: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _transform(self, txns: DataFrame) -> DataFrame:
         windows = (
-            txns.where(all_present(*self.columns))
+            txns.where(all_present(*txns.columns))
             .groupBy(F.window(F.timestamp_seconds(TIME), "24 hours", "6 hours"))
             .agg(
                 F.count("*").alias("txn_count"),
@@ -57,22 +55,22 @@ class GasPriceWindows(LiveTable):
                 F.max("gas_price").alias("max_gas_price"),
             )
         )
-        return self._start(windows.withColumn("window_start", F.unix_seconds("window.start")), "update", every)
+        return windows.withColumn("window_start", F.unix_seconds("window.start"))
 
 
 class MinerTotals(LiveTable):
     """Every miner's blocks and their total size. A block that is delivered again is ignored."""
 
-    columns = ("number", "miner", "size", "timestamp")
+    sources = {"ledger_blocks": ("number", "miner", "size", "timestamp")}
+    mode = "update"
 
     def _open(self, location: str) -> KeyedTable:
         schema = "miner string, block_count bigint, total_size bigint, last_timestamp bigint"
         return KeyedTable(self.spark, location, schema, key=["miner"])
 
-    def start(self, blocks: DataFrame, every: str | None = None) -> StreamingQuery:
-        miners = (
-            blocks.select(*self.columns)
-            .where(all_present("miner", "size"))
+    def _transform(self, blocks: DataFrame) -> DataFrame:
+        return (
+            blocks.where(all_present("miner", "size"))
             .dropDuplicates(["number"])
             .groupBy("miner")
             .agg(
@@ -81,13 +79,13 @@ class MinerTotals(LiveTable):
                 F.max("timestamp").alias("last_timestamp"),
             )
         )
-        return self._start(miners, "update", every)
 
 
 class TopContracts(LiveTable):
     """The contracts that have received the most value so far, counted as in the gas job."""
 
-    columns = ("to_address", *WITH_GAS)
+    sources = {"ledger_txns": ("to_address", *WITH_GAS)}
+    mode = "update"
 
     def __init__(self, contracts: DataFrame, location: str, k: int = 10):
         super().__init__(contracts.sparkSession, location)
@@ -98,14 +96,14 @@ class TopContracts(LiveTable):
         schema = "position int, address string, total_value decimal(38,0), pair_count bigint, avg_gas double"
         return StoredTable(self.spark, location, schema)
 
-    def start(self, txns: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _transform(self, txns: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("value", "gas", "txn_count")]
-        return self._start(usable(txns, WITH_GAS).groupBy("to_address").agg(*sums), "update", every)
+        return usable(txns, WITH_GAS).groupBy("to_address").agg(*sums)
 
     def _store(self, batch: DataFrame, number: int) -> None:
         """Totals only grow, so the new leaders are among the old ones and the recipients that just changed."""
         changed = paired(batch, self._contracts).select(
-            "address",
+            recipient(),
             F.col("value").alias("total_value"),
             F.col("txn_count").alias("pair_count"),
             ratio("gas", "txn_count").alias("avg_gas"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chaintally.functions.calendar import LAST_EPOCH_SECOND
 from chaintally.sources.layouts import BLOCKS, CONTRACTS, HEX_COLUMNS, SCAMS, TRANSACTIONS, Layout
 from chaintally.sources.ledger import SCHEMAS
 
@@ -137,6 +138,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         for _ in range(60)
     ]
     txns.append(txn("0xa1", "0xidle", time=max(times) - 180 * DAY, hash="0xidle"))
+    txns.append(txn("0xrich", "0xheir", 10**36 + 1, LAST_EPOCH_SECOND, hash="0xlast"))
     listed = [(pick([*plain[10:22], "0xa1", "0xa2 ", "0xÉ", ""]), random.randrange(20)) for _ in range(30)]
     listings = [
         {"address": address, "id": str(scam), "category": pick(categories), "status": pick(statuses)}

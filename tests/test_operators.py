@@ -154,15 +154,17 @@ def test_union_sizes_are_exact(wide_spark):
     assert_rows(result, [(owner, size) for owner, size in sizes.items() if size])
 
 
+@pytest.mark.parametrize("pairs_per_set", [0, 1000], ids=["long signatures", "short signatures"])
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
-def test_the_similarity_join_finds_every_pair(wide_spark, threshold):
+def test_the_similarity_join_finds_every_pair(wide_spark, threshold, pairs_per_set):
     random = Random(6)
     templates = [set(random.sample(range(50), size)) for size in (1, 4, 5, 9, 20, 33)]
     variants = {
         frozenset(random.choice(templates) ^ set(random.sample(range(200), random.randint(0, 3)))) for _ in range(200)
     }
     sets = list(enumerate(variants - {frozenset()}))
-    pairs = similar_sets(frame(wide_spark, "id int, items array<int>", [(n, list(s)) for n, s in sets]), threshold)
+    table = frame(wide_spark, "id int, items array<int>", [(number, list(items)) for number, items in sets])
+    pairs = similar_sets(table, threshold, pairs_per_set)
 
     similarities = [(m, n, Fraction(len(a & b), len(a | b))) for (m, a), (n, b) in combinations(sets, 2)]
     assert_rows(

@@ -14,21 +14,21 @@ from chaintally.streaming.alerts import ScamAlerts
 from chaintally.streaming.block_completion import BlockCompletion
 from chaintally.streaming.ingest import TransactionIngest
 from chaintally.streaming.sessions import SenderSessions
-from chaintally.streaming.sources import replay, stream_lines, stream_table
+from chaintally.streaming.sources import stream_lines, stream_table
 from chaintally.streaming.totals import GasPriceWindows, MinerTotals, MonthlyAvgValue, TopContracts
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.ledgers import arrow_table, line, txn
 
-# For each stream: its table, the fixed list that it needs, and the ledger tables that arrive.
+# For each stream: its table, and the fixed list that it needs.
 STREAMS = {
-    "stream_transaction_ingest": (TransactionIngest, None, ["txn_lines"]),
-    "stream_monthly_avg_value": (MonthlyAvgValue, None, ["txn_lines"]),
-    "stream_top_contracts": (TopContracts, "ledger_contracts", ["ledger_txns"]),
-    "stream_miner_totals": (MinerTotals, None, ["ledger_blocks"]),
-    "stream_scam_alerts": (ScamAlerts, "scam_listings", ["ledger_txns"]),
-    "stream_gas_price_windows": (GasPriceWindows, None, ["ledger_txns"]),
-    "stream_block_completion": (BlockCompletion, None, ["ledger_blocks", "ledger_txns"]),
-    "stream_sender_sessions": (SenderSessions, None, ["ledger_txns"]),
+    "stream_transaction_ingest": (TransactionIngest, None),
+    "stream_monthly_avg_value": (MonthlyAvgValue, None),
+    "stream_top_contracts": (TopContracts, "ledger_contracts"),
+    "stream_miner_totals": (MinerTotals, None),
+    "stream_scam_alerts": (ScamAlerts, "scam_listings"),
+    "stream_gas_price_windows": (GasPriceWindows, None),
+    "stream_block_completion": (BlockCompletion, None),
+    "stream_sender_sessions": (SenderSessions, None),
 }
 
 
@@ -63,14 +63,14 @@ def stopping_after_storing(live):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stopped_stream_neither_loses_nor_doubles_anything(wide_spark, odd, odd_folder, tmp_path, name):
-    table, fixed, arriving = STREAMS[name]
-    inbox = Inbox(tmp_path, *arriving)
+    table, fixed = STREAMS[name]
+    inbox = Inbox(tmp_path, *table.sources)
 
     def restarted():
         return table(Ledger(wide_spark, odd_folder).table(fixed) if fixed else wide_spark, str(tmp_path / "live"))
 
     def deliver(third):
-        for source in arriving:
+        for source in table.sources:
             inbox.deliver(source, odd[source][third::3])
 
     deliver(2)
@@ -127,9 +127,9 @@ def test_ingest_reads_text_files_and_quarantines_with_a_reason(spark, tmp_path):
     assert_rows(live.quarantine.read().select("line", "reason"), invalid.items())
 
 
-def test_a_replay_has_several_batches_and_leaves_the_session_as_it_was(spark, odd_folder, tmp_path):
+def test_a_backfill_has_several_batches_and_leaves_the_session_as_it_was(spark, odd_folder, tmp_path):
     settings = spark.conf.getAll
     live = MinerTotals(spark, str(tmp_path))
-    live.start(replay(Ledger(spark, odd_folder), "ledger_blocks", live.columns)).awaitTermination()
+    live.backfill(Ledger(spark, odd_folder))
     assert live.table.version() == 2
     assert spark.conf.getAll == settings
