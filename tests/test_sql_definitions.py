@@ -33,3 +33,8 @@ def comparisons(request, spark, wide_spark, data_dir, odd_folder, empty_folder)
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql(comparisons, name, ledger):
     comparisons[name, ledger].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
+def test_the_other_queries_give_no_rows_on_an_empty_ledger(spark, empty_folder, name):
+    assert QUERIES[name](spark, empty_folder).collect() == []
