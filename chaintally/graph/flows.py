@@ -13,5 +13,5 @@ def transfers(txns: DataFrame) -> DataFrame:
 
 
 def flows(txns: DataFrame) -> DataFrame:
-    """One edge ``src, dst`` per sender and recipient, with its summed ``value`` and number of ``transfers``."""
-    return transfers(txns).groupBy("src", "dst").agg(F.sum("value").alias("value"), F.count("*").alias("transfers"))
+    """One edge ``src, dst`` per sender and recipient, with its summed ``value``."""
+    return transfers(txns).groupBy("src", "dst").agg(F.sum("value").alias("value"))

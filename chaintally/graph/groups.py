@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import addresses_of, received_by
+from chaintally.analyses.transactions import addresses_of, is_transfer, once, received_by
 from chaintally.functions.amounts import AMOUNT, ratio, sum_or_zero
 from chaintally.graph.flows import flows, transfers
-from chaintally.operators.components import connected_components, name_by_smallest
+from chaintally.operators.components import connected_components
 from chaintally.operators.joins import lookup, lookup_ends
 from chaintally.operators.modularity import louvain
 from chaintally.operators.strong_components import strong_components
@@ -15,7 +15,7 @@ from chaintally.storage.scratch import materialize
 
 def wallet_components(txns: DataFrame, contracts: DataFrame) -> DataFrame:
     """The groups of non-contract addresses that transfers connect. Small ones are circles that pay only each other."""
-    edges = all_flows = flows(txns).drop("transfers")
+    edges = all_flows = flows(txns)
     for end in ("src", "dst"):
         edges = lookup(edges, addresses_of(contracts, end), end, "left_anti", like=all_flows)
     edges = materialize(edges)
@@ -75,25 +75,26 @@ def address_communities(txns: DataFrame, scams: DataFrame) -> DataFrame:
     ``listed_count`` is the community's number of listed scam addresses, and ``inner_share`` the share of its members'
     transfers that stay inside it.
     """
-    edges = materialize(flows(txns).select("src", "dst", F.col("transfers").alias("weight")))
-    sides = edges.union(edges.select("dst", "src", "weight"))
+    moving = txns.where(is_transfer())
     # Hashes stand in for the addresses. A collision would merely put two addresses into one community.
-    found = louvain(edges.withColumns({end: F.xxhash64(end) for end in ("src", "dst")}))
-    addresses = sides.select("src").distinct().withColumn("node", F.xxhash64("src"))
-    placed = materialize(addresses.join(found, "node").select("src", "community").toDF("node", "root"))
-    members = materialize(name_by_smallest(placed))
+    edges = once(moving, F.xxhash64("from_address").alias("src"), F.xxhash64("to_address").alias("dst"))
+    places, communities = louvain(edges.withColumn("weight", F.lit(1)))
 
-    inner = F.when(F.col("src_component") == F.col("dst_component"), F.col("weight"))
-    activity = (
-        lookup_ends(sides, members)
-        .groupBy(F.col("src").alias("address"), F.col("src_component").alias("community"))
-        .agg(F.sum("weight").alias("all"), F.sum(inner).alias("inner"))
+    members = materialize(
+        moving.select(F.explode(F.array("from_address", "to_address")).alias("address"))
+        .distinct()
+        .join(addresses_of(scams).withColumn("listed", F.lit(True)), "address", "left")
+        .join(places, F.xxhash64("address") == F.col("node"))
+        .select("address", F.col("listed").isNotNull().alias("listed"), "community")
     )
-    listed = addresses_of(scams).withColumn("listed", F.lit(True))
-    flagged = materialize(activity.join(listed, "address", "left").fillna(False, "listed"))
-    totals = flagged.groupBy("community").agg(
-        F.count("*").alias("member_count"),
-        F.count_if("listed").alias("listed_count"),
-        ratio(sum_or_zero("inner"), F.sum("all")).alias("inner_share"),
+    totals = members.groupBy("community").agg(
+        F.min("address").alias("name"), F.count("*").alias("member_count"), F.count_if("listed").alias("listed_count")
+    )
+    return lookup(members, materialize(totals.join(communities, "community")), "community").select(
+        "address",
+        "listed",
+        F.col("name").alias("community"),
+        "member_count",
+        "listed_count",
+        ratio("inner", "degree").alias("inner_share"),
     )
-    return lookup(flagged, totals, "community").select("address", "listed", "community", *totals.columns[1:])

@@ -51,7 +51,7 @@ def exposure_scores(txns: DataFrame, scams: DataFrame, steps: int = 5) -> DataFr
     Listed addresses have exposure 1. In each step every other address takes the value-weighted mean of its senders.
     """
     listed = addresses_of(scams, "src").withColumn("exposure", F.lit(1.0))
-    edges = materialize(flows(txns).drop("transfers"))
+    edges = materialize(flows(txns))
     incomes = materialize(
         edges.groupBy("dst").agg(F.sum("value").alias("received_value")).join(addresses_of(scams, "dst"), "dst", "anti")
     )

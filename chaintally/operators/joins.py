@@ -61,7 +61,7 @@ def fan_out(facts: DataFrame, table: DataFrame, on: str | Sequence[str]) -> Data
     """
     key, tasks = _as_list(on), _task_count(facts)
     if fits_broadcast(table):
-        return facts.repartition(tasks, *facts.columns).join(F.broadcast(table), key)
+        return facts.repartition(tasks, *_exact_columns(facts)).join(F.broadcast(table), key)
     split = _Split.of(facts, key)
     dealt = split.deal(facts).repartition(tasks, *key, _SHARE)
     return dealt.join(split.copy(table).hint("merge"), [*key, _SHARE]).drop(_SHARE)
@@ -126,8 +126,8 @@ class _Split:
         return cls(bucket, sizes.select("_bucket", shares).where("_shares > 1"))
 
     def deal(self, facts: DataFrame) -> DataFrame:
-        """Give each fact one share, by its row and partition: a retried task deals the same, yet equal rows spread."""
-        return self._with_share(facts, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.col("_shares")))
+        """Give each fact one share, by its content and its partition, so that even equal rows spread."""
+        return self._with_share(facts, F.pmod(F.hash(*_exact_columns(facts), F.spark_partition_id()), F.col("_shares")))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row of a table for every share of its key."""
@@ -138,6 +138,11 @@ class _Split:
         return bucketed.fillna(1, "_shares").select(*rows.columns, share.alias(_SHARE))
 
 
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """The columns that a retried task is sure to compute alike, and by which rows can therefore be routed."""
+    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+
+
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -14,78 +14,91 @@ from chaintally.storage.scratch import discard, materialize, materialize_measure
 
 # The sweeps of each level: how many let half of the nodes move freely, and how many then gather small communities.
 SCHEDULE = ((4, 1), (2, 1), (0, 2))
+# Gains that are closer than this count as equal.
+_TIE = 1e-9
 
 
-def louvain(edges: DataFrame, schedule: Sequence[tuple[int, int]] = SCHEDULE) -> DataFrame:
-    """Each ``node`` of the undirected edges ``src, dst, weight`` (all integers), with its ``community``."""
+def louvain(edges: DataFrame, schedule: Sequence[tuple[int, int]] = SCHEDULE) -> tuple[DataFrame, DataFrame]:
+    """Divide the undirected edges ``src, dst, weight`` (all integers) into communities.
+
+    Returns each ``node`` with its ``community``, and each ``community`` with the summed ``degree`` of its members and
+    the part of that which is ``inner``.
+    """
     both_ways = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
     links, total_weight = materialize_measured(_merged(both_ways), F.sum("weight"))
-    nodes, modularity = _singletons(links, total_weight or 1)
-    communities = nodes.select("node", "community")
+    communities, modularity = _degrees(links, total_weight or 1)
+    members = communities.select(F.col("community").alias("node"), "community")
     for free, gathering in schedule if total_weight else ():
-        with RepeatedLookup(links.where("src != dst"), "dst") as neighbours:
-            for sweep in range(free + gathering):
-                moved = _move(nodes, neighbours, total_weight, turn=sweep if sweep < free else None)
-                previous, nodes = nodes, materialize(moved)
-                if sweep:
-                    discard(previous)
-        moves = nodes.select("node", "community")
-        links = materialize(_collapse(links, moves))
-        nodes, reached = _singletons(links, total_weight)
+        moves = _level(links, communities, total_weight, turns=[*range(free), *[None] * gathering])
+        collapsed = lookup_ends(links, moves).select("src_community", "dst_community", "weight")
+        previous, links = links, materialize(_merged(collapsed.toDF(*links.columns)))
+        discard(previous)
+        merged, reached = _degrees(links, total_weight)
         # Nodes move at the same time and can get in each other's way, so a level counts only if it helped.
         if reached <= modularity:
             break
-        modularity = reached
-        onward = lookup(communities, moves.toDF("community", "next"), "community")
-        communities = materialize(onward.select("node", F.col("next").alias("community")))
-    return communities
+        communities, modularity = merged, reached
+        onward = lookup(members, moves.toDF("community", "next"), "community")
+        members = materialize(onward.select("node", F.col("next").alias("community")))
+    discard(links)
+    return members, communities
 
 
 def _merged(links: DataFrame) -> DataFrame:
     return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _singletons(links: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
-    """Every node with its ``degree`` as a community of its own, and the modularity of that division."""
-    nodes = links.groupBy(F.col("src").alias("node")).agg(
+def _degrees(links: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
+    """Every node as a community of its own, and the modularity of that division."""
+    communities = links.groupBy(F.col("src").alias("community")).agg(
         F.sum("weight").alias("degree"),
         F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)).alias("inner"),
     )
     modularity = F.sum(F.col("inner") / total_weight - (F.col("degree") / total_weight) ** 2)
-    return materialize_measured(nodes.withColumn("community", F.col("node")), modularity)
+    return materialize_measured(communities, modularity)
+
+
+def _level(links: DataFrame, singletons: DataFrame, total_weight: int, turns: Sequence[int | None]) -> DataFrame:
+    """The ``community`` that each ``node`` is in after one sweep per turn."""
+    nodes = singletons.select(F.col("community").alias("node"), "degree", "community", F.col("degree").alias("volume"))
+    degrees = singletons.select(F.col("community").alias("src"), "degree")
+    ties = materialize(lookup(links.where("src != dst"), degrees, "src"))
+    with RepeatedLookup(ties, "dst") as neighbours:
+        for turn in turns:
+            moved = materialize(_sweep(nodes, neighbours, total_weight, turn))
+            volumes = moved.groupBy("community").agg(F.sum("degree").alias("volume"))
+            previous, nodes = nodes, materialize(lookup(moved, volumes, "community"))
+            discard(previous, moved)
+    discard(ties)
+    return nodes.select("node", "community")
 
 
-def _move(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, turn: int | None) -> DataFrame:
-    """Let nodes choose their best community.
+def _sweep(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, turn: int | None) -> DataFrame:
+    """Let nodes move to their best community.
 
-    If all chose freely at once, neighbours would just swap places. So either it is one half's ``turn``, or, without
+    If all moved freely at once, neighbours would just swap places. So either it is one half's ``turn``, or, without
     one, all may move but only to a larger community.
     """
-    nodes = nodes.select("node", "degree", "community")
     has_turn = F.lit(True) if turn is None else F.pmod(F.hash("node", F.lit(turn // 2)), F.lit(2)) == turn % 2
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-
-    ties = neighbours.join(nodes.select(F.col("node").alias("dst"), F.col("community").alias("option")))
+    offers = neighbours.join(nodes.select(F.col("node").alias("dst"), "community", "volume"))
     options = (
-        ties.select(F.col("src").alias("node"), "option", "weight")
-        .union(nodes.select("node", "community", F.lit(0)))
+        offers.withColumnRenamed("src", "node")
+        .unionByName(nodes.withColumns({"weight": F.lit(0), "own": F.lit(True)}), allowMissingColumns=True)
         .where(has_turn)
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
+    )
+
+    own = F.col("own")
+    others = F.col("volume") - F.when(own, F.col("degree")).otherwise(0)
+    # A tie goes to staying, or else to a fixed choice that looks random.
+    tie_break = F.when(own, 1.0).otherwise(F.hash("node", "community") / 2**32)
+    gain = F.col("weight") - F.col("degree") * (others / total_weight) + _TIE * tie_break
+    choices = options.groupBy("node", "degree").agg(
+        *(F.max_by(name, gain).alias(f"best_{name}") for name in ("volume", "community")),
+        *(F.max(F.when(own, F.col(name))).alias(name) for name in ("volume", "community")),
     )
-    choices = lookup(lookup(options, volumes, "option"), nodes, "node", like=options)
-    if turn is None:
-        choices = lookup(choices, volumes.toDF("community", "own_volume"), "community")
-        choices = choices.where("volume > own_volume OR volume = own_volume AND option >= community")
-
-    stays = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total_weight)
-    chosen = choices.groupBy("node", "degree").agg(F.max(F.struct(gain, stays, "option"))["option"].alias("community"))
-    return chosen.union(nodes.where(~has_turn))
-
-
-def _collapse(links: DataFrame, moves: DataFrame) -> DataFrame:
-    """The links between communities. Those inside one become its loop."""
-    moved = lookup_ends(links, moves).select("src_community", "dst_community", "weight")
-    return _merged(moved.toDF("src", "dst", "weight"))
+    upward = F.array("best_volume", "best_community") > F.array("volume", "community")
+    chosen = F.when(upward if turn is None else F.lit(True), F.col("best_community")).otherwise(F.col("community"))
+    moved = choices.select("node", "degree", chosen.alias("community"))
+    return moved.unionByName(nodes.where(~has_turn).drop("volume"))

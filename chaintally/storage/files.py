@@ -56,6 +56,13 @@ class HadoopPath:
         options[0] = rename.OVERWRITE
         self._hadoop("FileUtil").rename(self._file_system, self._path, target._path, options)
 
+    def create_temporary(self) -> None:
+        """Make a new folder that Hadoop removes again when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
     def remove(self) -> None:
         """Delete this folder. The library calls it only on uniquely named folders that it has just made."""
         self._file_system.delete(self._path, True)

@@ -4,6 +4,7 @@ A written table cuts lineage, survives the loss of any executor, and tells Spark
 """
 
 import tempfile
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -16,15 +17,20 @@ from chaintally.storage.files import HadoopPath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Only folders recorded here, each made under a fresh name by this process, are ever removed.
-_session_folders: WeakKeyDictionary[SparkSession, HadoopPath] = WeakKeyDictionary()
+_application_folders: dict[str, HadoopPath] = {}
 _table_folders: WeakKeyDictionary[DataFrame, HadoopPath] = WeakKeyDictionary()
+_creating = Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A location in the shared folder that nothing has used yet."""
-    if spark not in _session_folders:
-        _session_folders.setdefault(spark, HadoopPath(spark, _shared_folder(spark)) / f"chaintally-{uuid4().hex}")
-    return (_session_folders[spark] / f"{purpose}-{uuid4().hex}").location
+    """A location in the shared folder that nothing has used yet. It lasts until the Spark application ends."""
+    application = spark.sparkContext.applicationId
+    with _creating:
+        if application not in _application_folders:
+            folder = HadoopPath(spark, _shared_folder(spark)) / f"chaintally-{uuid4().hex}"
+            folder.create_temporary()
+            _application_folders[application] = folder
+    return (_application_folders[application] / f"{purpose}-{uuid4().hex}").location
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -57,9 +63,9 @@ def discard(*tables: DataFrame) -> None:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove all scratch data of this session. Results that were built on it can't be read afterwards."""
-    if spark in _session_folders:
-        _session_folders.pop(spark).remove()
+    """Remove the application's scratch data ahead of its end. Results that were built on it can't be read any more."""
+    if folder := _application_folders.pop(spark.sparkContext.applicationId, None):
+        folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -22,7 +22,7 @@ _VERSION = "_version"
 
 
 class Part(NamedTuple):
-    """One finished write, which stands for the versions ``first`` to ``last``."""
+    """One write, which stands for the versions ``first`` to ``last``."""
 
     first: int
     last: int
@@ -43,18 +43,24 @@ class VersionedFolder:
     def parts(self) -> list[Part]:
         """The writes that make up the current state, oldest first."""
         current: list[Part] = []
-        for part in sorted(self._finished(), key=lambda part: (-part.last, part.first)):
-            if not current or part.last < current[-1].first:
+        for part in sorted(self._attempts(), key=lambda part: (-part.last, part.first)):
+            needed = not current or part.last < current[-1].first
+            if needed and (HadoopPath(self.spark, part.location) / "_SUCCESS").exists():
                 current.append(part)
         return current[::-1]
 
     def version(self) -> int:
         """The current version. The first is 0, and a folder that was never written has -1."""
-        return max((part.last for part in self._finished()), default=-1)
+        return max((part.last for part in self.parts()), default=-1)
 
     def superseded(self) -> list[str]:
-        """The subfolders of earlier states."""
-        return sorted(part.location for part in set(self._finished()) - set(self.parts()))
+        """The subfolders of earlier states, and of stopped writes that have since been made up for."""
+        current = self.parts()
+        return [
+            part.location
+            for part in self._attempts()
+            if any(part != later and later.first <= part.first and part.last <= later.last for later in current)
+        ]
 
     def write(self, writer: DataFrameWriter, first: int, last: int) -> str:
         """Save a part for the given versions and return its location. Starting at 0 replaces all before it."""
@@ -62,9 +68,8 @@ class VersionedFolder:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(location)
         return location
 
-    def _finished(self) -> list[Part]:
-        folders = (marker.parent for marker in (self._folder / "v*" / "_SUCCESS").matches())
-        named = ((_PART_NAME.fullmatch(folder.name), folder.location) for folder in folders)
+    def _attempts(self) -> list[Part]:
+        named = ((_PART_NAME.fullmatch(folder.name), folder.location) for folder in (self._folder / "v*").matches())
         return [Part(int(name[1]), int(name[2]), location) for name, location in named if name]
 
 
@@ -80,14 +85,13 @@ class StoredTable(VersionedFolder):
     so a batch that is delivered again after a restart is not stored twice.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         super().__init__(spark, location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
 
     def read(self) -> DataFrame:
+        """The current rows. Later writes don't change the DataFrame."""
         return self._combine(self._scan(self.parts()))
 
     def last_write(self) -> DataFrame:
@@ -95,10 +99,12 @@ class StoredTable(VersionedFolder):
         return self._scan(self.parts()[-1:]).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make these rows the whole table."""
         if (version := self._due(version)) is not None:
             self._save(rows, 0, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add these rows to the table."""
         if (version := self._due(version)) is not None:
             self._fold_small_parts()
             self._save(rows, version, version)
@@ -184,6 +190,7 @@ class KeyedTable(StoredTable):
         return self._combine(rows) if len(parts) > 1 else rows.drop(_VERSION)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add the rows with new keys, and merge the others into the rows that have their keys."""
         self.append(rows, version)
 
     def compact(self) -> None:

@@ -8,6 +8,7 @@ from chaintally.operators.joins import lookup, prefilter
 from chaintally.storage.scratch import discard, materialize
 from chaintally.storage.tables import StoredTable
 from chaintally.streaming.live_table import LiveTable
+from chaintally.streaming.repeats import without_repeats
 
 
 class ScamAlerts(LiveTable):
@@ -33,7 +34,7 @@ class ScamAlerts(LiveTable):
     def _transform(self, txns: DataFrame) -> DataFrame:
         # Filtering before the repeats are dropped keeps all other hashes out of the stream's state.
         payments = prefilter(txns.where(F.col("value") > 0), self._watch_list, "to_address")
-        return payments.dropDuplicates(["hash"])
+        return without_repeats(payments, "hash")
 
     def _store(self, batch: DataFrame, number: int) -> None:
         payments = materialize(batch)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.amounts import sum_or_zero
 from chaintally.storage.tables import KeyedTable
 from chaintally.streaming.live_table import LiveTable
+from chaintally.streaming.repeats import without_repeats
 
 
 class BlockCompletion(LiveTable):
@@ -35,8 +36,7 @@ class BlockCompletion(LiveTable):
         declarations = blocks.withColumnRenamed("number", "block_number")
         placed = txns.where(F.col("block_number").isNotNull())
         progress = (
-            declarations.unionByName(placed, allowMissingColumns=True)
-            .dropDuplicates(["block_number", "hash"])
+            without_repeats(declarations.unionByName(placed, allowMissingColumns=True), "block_number", "hash")
             .groupBy("block_number")
             .agg(
                 F.max("miner").alias("miner"),

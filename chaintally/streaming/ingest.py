@@ -42,15 +42,7 @@ class TransactionIngest(LiveTable):
             .when(~all_present(*WITH_TIME), "bad_number")
         )
         numbered = batch.withColumn("line_id", F.coalesce("line_id", F.monotonically_increasing_id()))
-        lines = (
-            inspect_lines(numbered, TRANSACTIONS, *COLUMNS)
-            .where(F.col("shape") != HEADER)
-            .withColumns({"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))})
-            .persist()
-        )
-        try:
-            # The table goes last, because its version is what marks the batch as done.
-            self.quarantine.append(lines.where(F.col("reason").isNotNull()), number)
-            self.table.append(latest_lines(lines.where(F.col("reason").isNull())), number)
-        finally:
-            lines.unpersist()
+        lines = inspect_lines(numbered, TRANSACTIONS, *COLUMNS).where(F.col("shape") != HEADER)
+        # Parsing twice is cheaper than caching. The table goes last, as its version marks the batch as done.
+        self.quarantine.append(lines.withColumn("reason", reason).dropna(subset="reason"), number)
+        self.table.append(latest_lines(lines.where(reason.isNull())), number)

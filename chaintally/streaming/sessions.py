@@ -9,6 +9,7 @@ from chaintally.functions.text import is_address
 from chaintally.storage.scratch import discard, materialize_measured
 from chaintally.storage.tables import KeyedTable
 from chaintally.streaming.live_table import LiveTable
+from chaintally.streaming.repeats import without_repeats
 
 _TOTALS = ("txn_count", "total_value", "total_gas")
 
@@ -41,7 +42,7 @@ class SenderSessions(LiveTable):
 
     def _transform(self, txns: DataFrame) -> DataFrame:
         sent = txns.where(F.col(TIME).isNotNull() & is_address("from_address"))
-        return sent.dropDuplicates(["hash"])
+        return without_repeats(sent, "hash")
 
     def _store(self, batch: DataFrame, number: int) -> None:
         slots, earliest = materialize_measured(self._slots(batch), F.min("first_timestamp"))

@@ -12,6 +12,7 @@ from chaintally.sources.exports import parse_lines
 from chaintally.sources.layouts import TRANSACTIONS
 from chaintally.storage.tables import KeyedTable, StoredTable
 from chaintally.streaming.live_table import LiveTable
+from chaintally.streaming.repeats import without_repeats
 
 
 class MonthlyAvgValue(LiveTable):
@@ -69,15 +70,11 @@ class MinerTotals(LiveTable):
         return KeyedTable(self.spark, location, schema, key=["miner"])
 
     def _transform(self, blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.where(all_present("miner", "size"))
-            .dropDuplicates(["number"])
-            .groupBy("miner")
-            .agg(
-                F.count("*").alias("block_count"),
-                F.sum("size").alias("total_size"),
-                F.max("timestamp").alias("last_timestamp"),
-            )
+        mined = without_repeats(blocks.where(all_present("miner", "size")), "number")
+        return mined.groupBy("miner").agg(
+            F.count("*").alias("block_count"),
+            F.sum("size").alias("total_size"),
+            F.max("timestamp").alias("last_timestamp"),
         )
 
 

@@ -68,7 +68,8 @@ def test_a_stopped_write_leaves_the_old_table_and_nothing_is_deleted(spark, tmp_
 
     table.replace(frame(spark, SCHEMA, [("new", 2)]))
     assert (rows_of(table.read()), rows_of(before)) == ([("new", 2)], [("old", 1)])
-    assert len(table.superseded()) == 1
+    assert len(table.superseded()) == len(list(tmp_path.glob("v*"))) - 1
+    assert table.parts()[0].location not in table.superseded()
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
@@ -118,7 +119,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
 def test_a_cluster_must_name_its_shared_folder(master):
     class Session:
         conf = {}
-        sparkContext = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        sparkContext = SimpleNamespace(master=master, applicationId="other", getCheckpointDir=lambda: None)
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(Session(), "table")
