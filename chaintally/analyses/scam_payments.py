@@ -27,11 +27,8 @@ def scam_profiles(txns: DataFrame, scams: DataFrame) -> DataFrame:
     An address that several scams share counts for each. Its payments are summed up before they meet those scams.
     """
     listed = scams.select("id", "address").distinct()
-    payments, payment_count = materialize_counted(
-        sent_to(_timed_payments(txns), scams, "from_address", "value", TIME).select(
-            recipient(), "from_address", "value", TIME
-        )
-    )
+    paid = sent_to(_timed_payments(txns), scams, "from_address", "value", TIME)
+    payments, payment_count = materialize_counted(paid.select(recipient(), "from_address", "value", TIME))
     income = payments.groupBy("address").agg(
         F.count("*").alias("payments"),
         F.sum("value").alias("value"),
@@ -73,12 +70,11 @@ def scam_profiles(txns: DataFrame, scams: DataFrame) -> DataFrame:
 def repeat_victims(txns: DataFrame, scams: DataFrame) -> DataFrame:
     """The unlisted senders who paid at least two listed addresses, what they lost, and to which kinds of scam."""
     paying = txns.where((F.col("value") > 0) & is_address("from_address"))
-    relations = (
+    relations = materialize(
         sent_to(paying, scams, "from_address", "value")
-        .groupBy("from_address", F.col("to_address").alias("address"))
+        .groupBy("from_address", recipient())
         .agg(F.count("*").alias("payments"), F.sum("value").alias("value"))
     )
-    relations = materialize(lookup(relations, addresses_of(scams, "from_address"), "from_address", "left_anti"))
     victims = materialize(
         relations.groupBy("from_address")
         .agg(
@@ -87,13 +83,14 @@ def repeat_victims(txns: DataFrame, scams: DataFrame) -> DataFrame:
             F.sum("value").alias("lost_value"),
         )
         .where("address_count > 1")
+        .join(addresses_of(scams, "from_address"), "from_address", "left_anti")
     )
     paid = lookup(relations.select("from_address", "address"), victims, "from_address", "left_semi")
     scam_counts = union_sizes(
         paid, scams.select("address", "id").distinct(), owner="from_address", set_key="address", member="id"
     )
     categories = (
-        lookup(paid, scams.select("address", "category").distinct(), "address")
+        lookup(paid, scams.select("address", "category").distinct(), "address", like=relations)
         .groupBy("from_address")
         .agg(F.sort_array(F.collect_set("category")).alias("categories"))
     )

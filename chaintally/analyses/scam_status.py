@@ -67,7 +67,8 @@ def value_by_status_at_payment(txns: DataFrame, scams: DataFrame, feeds: DataFra
         .groupBy(recipient(), month_start(TIME).alias("month"), F.col(TIME).alias("time"))
         .agg(F.count("*").alias("payments"), F.sum("value").alias("value"))
     )
-    seconds, any_crowded = materialize_measured(lookup(seconds, sharing, "address"), F.bool_or("crowded"))
+    seconds = lookup(seconds, sharing, "address", like=txns.select(recipient()))
+    seconds, any_crowded = materialize_measured(seconds, F.bool_or("crowded"))
     changes = _status_changes(feeds)
 
     sums = [F.sum(name).alias(name) for name in ("payments", "value")]

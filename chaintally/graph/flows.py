@@ -1,4 +1,4 @@
-"""The transfer graph."""
+"""The transfer graph, whose edges lead from ``src`` to ``dst``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from chaintally.analyses.transactions import is_transfer, once
 
 
+def transfer_rows(txns: DataFrame) -> DataFrame:
+    """The rows that move value between two addresses, repeats included."""
+    return txns.where(is_transfer()).withColumnsRenamed({"from_address": "src", "to_address": "dst"})
+
+
 def transfers(txns: DataFrame) -> DataFrame:
-    """Each transaction that moves value between two addresses, once, as ``src, dst, value``."""
-    each = once(txns.where(is_transfer()), "from_address", "to_address", "value")
-    return each.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"), "value")
+    """Each transfer once, as ``src, dst, value``."""
+    return once(transfer_rows(txns), "src", "dst", "value").drop("hash")
 
 
 def flows(txns: DataFrame) -> DataFrame:
-    """One edge ``src, dst`` per sender and recipient, with its summed ``value``."""
+    """One edge per sender and recipient, with its summed ``value``."""
     return transfers(txns).groupBy("src", "dst").agg(F.sum("value").alias("value"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import addresses_of, is_transfer, once, received_by
+from chaintally.analyses.transactions import addresses_of, once, received_by
 from chaintally.functions.amounts import AMOUNT, ratio, sum_or_zero
-from chaintally.graph.flows import flows, transfers
+from chaintally.graph.flows import flows, transfer_rows, transfers
 from chaintally.operators.components import connected_components
 from chaintally.operators.joins import lookup, lookup_ends
 from chaintally.operators.modularity import louvain
@@ -15,9 +15,9 @@ from chaintally.storage.scratch import materialize
 
 def wallet_components(txns: DataFrame, contracts: DataFrame) -> DataFrame:
     """The groups of non-contract addresses that transfers connect. Small ones are circles that pay only each other."""
-    edges = all_flows = flows(txns)
+    edges = flows(txns)
     for end in ("src", "dst"):
-        edges = lookup(edges, addresses_of(contracts, end), end, "left_anti", like=all_flows)
+        edges = lookup(edges, addresses_of(contracts, end), end, "left_anti", like=transfer_rows(txns))
     edges = materialize(edges)
     sent = edges.groupBy(F.col("src").alias("node")).agg(F.sum("value").alias("sent"))
     members = materialize(connected_components(edges).join(sent, "node", "left"))
@@ -75,13 +75,13 @@ def address_communities(txns: DataFrame, scams: DataFrame) -> DataFrame:
     ``listed_count`` is the community's number of listed scam addresses, and ``inner_share`` the share of its members'
     transfers that stay inside it.
     """
-    moving = txns.where(is_transfer())
+    moving = transfer_rows(txns)
     # Hashes stand in for the addresses. A collision would merely put two addresses into one community.
-    edges = once(moving, F.xxhash64("from_address").alias("src"), F.xxhash64("to_address").alias("dst"))
+    edges = once(moving, F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
     places, communities = louvain(edges.withColumn("weight", F.lit(1)))
 
     members = materialize(
-        moving.select(F.explode(F.array("from_address", "to_address")).alias("address"))
+        moving.select(F.explode(F.array("src", "dst")).alias("address"))
         .distinct()
         .join(addresses_of(scams).withColumn("listed", F.lit(True)), "address", "left")
         .join(places, F.xxhash64("address") == F.col("node"))

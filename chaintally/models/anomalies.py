@@ -32,9 +32,10 @@ def anomaly_scores(txns: DataFrame, contracts: DataFrame, review_from: float = 5
     The score is the Mahalanobis distance from what is usual, so it reads like a number of standard deviations, and it
     also catches fields that are each ordinary but don't go together.
     """
-    each = once(txns.where(all_present(*WITH_GAS)), "to_address", month_start(TIME).alias("month"), *MEASURES)
+    complete = txns.where(all_present(*WITH_GAS)).withColumn("recipient", F.coalesce("to_address", F.lit("")))
     known = addresses_of(contracts, "recipient").withColumn("is_contract", F.lit(True))
-    each = lookup(each.withColumn("recipient", F.coalesce("to_address", F.lit(""))), known, "recipient", "left")
+    each = once(complete, "to_address", "recipient", month_start(TIME).alias("month"), *MEASURES)
+    each = lookup(each, known, "recipient", "left", like=complete)
     deviations = _against_recipient(_against_month(materialize(each.fillna(False, "is_contract"))))
 
     sizes = [

@@ -15,6 +15,7 @@ from chaintally.operators import local_graphs
 from chaintally.operators.joins import lookup
 from chaintally.storage.scratch import discard, materialize, materialize_counted
 
+# About how many edges a task links up at a time.
 EDGES_IN_MEMORY = 500_000
 
 

@@ -54,17 +54,18 @@ def lookup_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined
 
 
-def fan_out(facts: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """An inner :func:`lookup` in a table with many rows per key.
+def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on either side.
 
-    Spark sizes tasks by their input, and would leave a large result to a few of them. This always uses all.
+    Where a key is busy, the side with more rows is dealt out and the other copied. Spark sizes tasks by their input,
+    and would leave a large result to a few of them, so this always uses all.
     """
-    key, tasks = _as_list(on), _task_count(facts)
-    if fits_broadcast(table):
-        return facts.repartition(tasks, *_exact_columns(facts)).join(F.broadcast(table), key)
-    split = _Split.of(facts, key)
-    dealt = split.deal(facts).repartition(tasks, *key, _SHARE)
-    return dealt.join(split.copy(table).hint("merge"), [*key, _SHARE]).drop(_SHARE)
+    key, tasks = _as_list(on), _task_count(left)
+    if fits_broadcast(right):
+        return left.repartition(tasks, *_exact_columns(left)).join(F.broadcast(right), key)
+    split = _Split.of(left, key, other_side=right)
+    left, right = split.deal_or_copy(left, ~F.col("_outnumbered")), split.deal_or_copy(right, F.col("_outnumbered"))
+    return left.repartition(tasks, *key, _SHARE).join(right.hint("merge"), [*key, _SHARE]).drop(_SHARE)
 
 
 def prefilter(facts: DataFrame, table: DataFrame, on: str) -> DataFrame:
@@ -115,29 +116,44 @@ class _Split:
     busy: DataFrame
 
     @classmethod
-    def of(cls, facts: DataFrame, key: list[str]) -> _Split:
+    def of(cls, facts: DataFrame, key: list[str], other_side: DataFrame | None = None) -> _Split:
         tasks = _task_count(facts)
         # Equal keys of different types hash differently, so both sides are hashed in the types of the facts.
         typed_key = (F.col(name).try_cast(facts.schema[name].dataType) for name in key)
         bucket = F.pmod(F.xxhash64(*typed_key), F.lit(tasks * BUCKETS_PER_TASK))
-        all_rows = F.sum("count").over(Window.partitionBy())
-        shares = F.ceil(F.col("count") / all_rows * tasks * SHARES_PER_TASK).cast("int").alias("_shares")
-        sizes = facts.groupBy(bucket.alias("_bucket")).count()
-        return cls(bucket, sizes.select("_bucket", shares).where("_shares > 1"))
+        rows = facts.select(bucket.alias("_bucket"), F.lit(1).alias("side"))
+        if other_side is not None:
+            rows = rows.union(other_side.select(bucket, F.lit(-1)))
+        sizes = rows.groupBy("_bucket").agg(F.count("*").alias("size"), (F.sum("side") < 0).alias("_outnumbered"))
+        fraction = F.col("size") / F.sum("size").over(Window.partitionBy())
+        shares = F.ceil(fraction * tasks * SHARES_PER_TASK).cast("int").alias("_shares")
+        return cls(bucket, sizes.select("_bucket", "_outnumbered", shares).where("_shares > 1"))
 
     def deal(self, facts: DataFrame) -> DataFrame:
-        """Give each fact one share, by its content and its partition, so that even equal rows spread."""
-        return self._with_share(facts, F.pmod(F.hash(*_exact_columns(facts), F.spark_partition_id()), F.col("_shares")))
+        """Give each fact one share of its key."""
+        return self._with_share(facts, _one_share(facts))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row of a table for every share of its key."""
-        return self._with_share(table, F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+        return self._with_share(table, F.explode(_all_shares()))
+
+    def deal_or_copy(self, rows: DataFrame, deal: Column) -> DataFrame:
+        return self._with_share(rows, F.explode(F.when(deal, F.array(_one_share(rows))).otherwise(_all_shares())))
 
     def _with_share(self, rows: DataFrame, share: Column) -> DataFrame:
         bucketed = rows.withColumn("_bucket", self.bucket).join(F.broadcast(self.busy), "_bucket", "left")
         return bucketed.fillna(1, "_shares").select(*rows.columns, share.alias(_SHARE))
 
 
+def _one_share(rows: DataFrame) -> Column:
+    """A share chosen by the row's content and its partition, so that even equal rows spread."""
+    return F.pmod(F.hash(*_exact_columns(rows), F.spark_partition_id()), F.col("_shares"))
+
+
+def _all_shares() -> Column:
+    return F.sequence(F.lit(0), F.col("_shares") - 1)
+
+
 def _exact_columns(rows: DataFrame) -> list[str]:
     """The columns that a retried task is sure to compute alike, and by which rows can therefore be routed."""
     return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]

@@ -59,7 +59,6 @@ def with_running(
     """
     # Range bounds come from a sample, so the slices are written down before two plans rely on them.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_piece", F.struct("_slice", *by))
 
     within = Window.partitionBy("_slice", *by).orderBy(*order)
     results = []
@@ -67,7 +66,10 @@ def with_running(
         own = column.aggregate(column.value).over(within.rowsBetween(Window.unboundedPreceding, column.end))
         results.append(column.combine(F.col(f"_carried.{name}"), own).alias(name))
     carried = F.broadcast(_carried(sliced, by, columns))
-    return sliced.join(carried, "_piece", "left").select(*rows.columns, *results)
+    # Each slice gets a task of its own. Hashing them to tasks would give some several slices and others none.
+    placed = sliced.repartitionById(len(sliced.inputFiles()) + 1, "_slice")
+    joined = placed.withColumn("_piece", F.struct("_slice", *by)).join(carried, "_piece", "left")
+    return joined.select(*rows.columns, *results)
 
 
 def _carried(sliced: DataFrame, by: Sequence[str], columns: dict[str, Running]) -> DataFrame:

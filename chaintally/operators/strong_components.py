@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import sum_or_zero
 from chaintally.operators import local_graphs
-from chaintally.operators.components import EDGES_IN_MEMORY, name_by_smallest
+from chaintally.operators.components import name_by_smallest
 from chaintally.operators.joins import RepeatedLookup, lookup, lookup_ends
 from chaintally.storage.scratch import discard, materialize, materialize_counted, materialize_measured
 
+# The most edges that one task searches at a time.
+EDGES_IN_MEMORY = 50_000
+
 
 def strong_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Each ``node`` that lies on a cycle of two or more, with the smallest node of its ``component``.
@@ -46,7 +49,7 @@ def strong_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY)
 
 def _solve_in_tasks(edges: DataFrame, full_groups: int) -> DataFrame:
     """Pack whole parts into enough groups to fit memory and to occupy the cluster."""
-    groups = max(2 * full_groups, edges.sparkSession.sparkContext.defaultParallelism)
+    groups = max(2 * full_groups, 4 * edges.sparkSession.sparkContext.defaultParallelism)
     grouped = edges.select(F.pmod(F.xxhash64("part"), F.lit(groups)).alias("group"), "src", "dst").groupBy("group")
     return grouped.applyInPandas(local_graphs.cycles, "node string, root string")
 

@@ -52,6 +52,7 @@ def test_lookups_equal_a_plain_join_even_across_key_types(request, session, how)
         assert_rows(prepared.join(table, how), expected)
     if how == "inner":
         assert_rows(fan_out(facts, table, "key"), expected)
+        assert_rows(fan_out(table, facts, "key").select("key", "fact", "label"), expected)
 
 
 @pytest.mark.parametrize("busy_key", [7, None])
@@ -65,6 +66,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(wide_spark, bus
 
     assert largest_task_share(facts.join(table, "key", "left")) > 1 / 3
     assert largest_task_share(lookup(facts, table, "key", "left")) < 0.1
+    assert largest_task_share(fan_out(facts, table, "key")) < 0.1
+    assert largest_task_share(fan_out(table, facts, "key")) < 0.1
 
 
 def test_running_aggregates_carry_across_slices(wide_spark):
@@ -97,7 +100,7 @@ def test_running_aggregates_carry_across_slices(wide_spark):
 def test_a_single_group_is_scanned_by_several_tasks(wide_spark):
     numbered = with_running(wide_spark.range(4000), order=["id"], position=row_position())
     assert numbered.where("position != id + 1").isEmpty()
-    assert largest_task_share(numbered.where("position > 0")) < 0.8
+    assert largest_task_share(numbered.where("position > 0")) < 0.35
 
 
 def test_quantiles_are_exact(wide_spark):
