@@ -1,7 +1,7 @@
 """Scoring recipients by how much they behave like the listed scam addresses."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +35,10 @@ def score_recipients(txns: DataFrame, scams: DataFrame) -> DataFrame:
         return recipients.select("address", "listed", "held_out", F.lit(listed_share or 0.0).alias("score"))
 
     examples = recipients.withColumns({"features": array_to_vector("features"), "label": label})
-    model = LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-5).fit(examples.where("NOT held_out"))
-    score = vector_to_array("probability")[1].alias("score")
-    return model.transform(examples).select("address", "listed", "held_out", score)
+    # With so few features, Newton steps need far fewer passes over the data than LogisticRegression's solver.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3, predictionCol="score")
+    model = regression.fit(examples.where("NOT held_out"))
+    return model.transform(examples).select("address", "listed", "held_out", "score")
 
 
 def _behaviour(txns: DataFrame) -> DataFrame:

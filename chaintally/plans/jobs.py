@@ -1,17 +1,16 @@
 """The six report jobs and the sixteen results that they save, each as ``<name>.json``."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.analyses import activity, contracts, gas, miners, overhead, scam_value
 from chaintally.analyses.transactions import TIME, WITH_GAS, WITH_TIME, WITH_VALUE, condense, condense_for, usable
 from chaintally.functions.amounts import AMOUNT
+from chaintally.plans.concurrency import side_by_side
 from chaintally.sources.exports import Exports, parse_lines, read_lines
 from chaintally.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS
 from chaintally.storage.pairs import PairLayout, load_pairs, save_pairs
@@ -28,6 +27,8 @@ class Inputs:
         self.spark = spark
         self._exports = exports
         self._share_transactions = share_transactions
+        self._condensed: DataFrame | None = None
+        self._condensing = Lock()
 
     def lines(self, export: str) -> DataFrame:
         return read_lines(self.spark, self._exports.location(export))
@@ -42,15 +43,18 @@ class Inputs:
         return parse_lines(self.lines("scams"), SCAMS)
 
     def txns(self, columns: tuple[str, ...]) -> DataFrame:
-        return self._condensed_txns if self._share_transactions else self._parsed_txns(columns)
+        """The transactions with their recipient and at least these columns."""
+        if not self._share_transactions:
+            return self._parsed_txns(columns)
+        with self._condensing:
+            if self._condensed is None:
+                valued = usable(self._parsed_txns(WITH_GAS), WITH_VALUE, "gas", "gas_price", TIME)
+                self._condensed = materialize(condense(valued))
+        return self._condensed
 
     def _parsed_txns(self, columns: tuple[str, ...]) -> DataFrame:
         return parse_lines(self.lines("transactions"), TRANSACTIONS, "to_address", *columns)
 
-    @cached_property
-    def _condensed_txns(self) -> DataFrame:
-        return materialize(condense(usable(self._parsed_txns(WITH_GAS), WITH_VALUE, "gas", "gas_price", TIME)))
-
 
 @dataclass(frozen=True)
 class Job:
@@ -183,11 +187,7 @@ def run_job(
         if on_saved:
             on_saved(name)
 
-    # The last steps of a result are too small to fill a cluster, so the results are saved side by side.
-    with ThreadPoolExecutor(len(job.results)) as pool:
-        inherit = inheritable_thread_target(inputs.spark)
-        for saving in [pool.submit(inherit(save), name) for name in (job.results if only is None else only)]:
-            saving.result()
+    side_by_side(inputs.spark, save, job.results if only is None else only)
     return results
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.plans.concurrency import side_by_side
 from chaintally.plans.jobs import JOBS, RESULTS, Inputs, load_result, run_job
 from chaintally.sources.exports import Exports
 from chaintally.sources.object_store import ObjectStore
@@ -44,15 +45,14 @@ def run_reports(spark: SparkSession, exports: Exports, output: str, jobs: Sequen
     """
     chosen = {name: JOBS[name] for name in jobs or JOBS}
     journal = Journal(HadoopPath(spark, output), _fingerprint(spark, exports, chosen))
-    pending = [
-        (job, unfinished)
-        for job in chosen.values()
-        if (unfinished := [name for name in job.results if not journal.has(name)])
-    ]
-    readers = sum("transactions" in job.exports for job, _ in pending)
+    pending = {
+        name: unfinished
+        for name, job in chosen.items()
+        if (unfinished := [result for result in job.results if not journal.has(result)])
+    }
+    readers = sum("transactions" in JOBS[name].exports for name in pending)
     inputs = Inputs(spark, exports, share_transactions=readers > 1)
-    for job, unfinished in pending:
-        run_job(job, inputs, output, only=unfinished, on_saved=journal.note)
+    side_by_side(spark, lambda name: run_job(JOBS[name], inputs, output, pending[name], journal.note), pending)
     journal.note("finished")
     return [name for job in chosen.values() for name in job.results]
 

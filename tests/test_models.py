@@ -57,6 +57,14 @@ def test_the_classifier_scores_even_without_a_known_scam(spark):
     assert rows_of(scores) == [("b", False, False, 0.0)]
 
 
+@pytest.mark.parametrize("victims", [1, 9], ids=["alike", "fully separated"])
+def test_the_classifier_learns_from_two_examples(spark, victims):
+    txns = [txn("a", "honest"), *(txn(f"victim {number}", "scam") for number in range(victims))]
+    scores = score_recipients(frame(spark, "ledger_txns", txns), frame(spark, "scam_listings", [("scam", "1")]))
+    score = {row.address: row.score for row in scores.collect()}
+    assert score == pytest.approx({"honest": 0.5, "scam": 0.5} if victims == 1 else {"honest": 0, "scam": 1}, abs=0.05)
+
+
 def test_the_gas_model_beats_the_overall_mean_on_the_latest_calls(spark, sample):
     contracts = {row["address"] for row in read_table(sample, "ledger_contracts")}
     calls = [
