@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.analyses.transactions import TIME, WITH_GAS, condense, once, paired, recipient, sent_to, usable
-from chaintally.functions.amounts import ratio
+from chaintally.functions.amounts import AMOUNT, ratio, sum_or_zero
 from chaintally.functions.calendar import utc_day
 from chaintally.functions.columns import all_present
 from chaintally.functions.text import method_selector
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import lookup, prefilter
 from chaintally.operators.periods import per_month
 from chaintally.operators.quantiles import lower_median, rank_histogram
 from chaintally.operators.ranking import leaderboard, top_k
@@ -84,6 +84,46 @@ def method_gas(txns: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_gas_by_kind(txns: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each month's gas of contract calls, split among collectibles, other tokens and all other contracts."""
+    kind = F.when(F.bool_or("is_erc721"), "collectible").when(F.bool_or("is_erc20"), "token").otherwise("other")
+    kinds = contracts.groupBy(F.col("address").alias("to_address")).agg(kind.alias("kind"))
+    calls = once(prefilter(txns, kinds, "to_address"), "to_address", "gas", TIME)
+    split = per_month(
+        condense(usable(calls, ("gas", TIME))).join(kinds, "to_address"),
+        F.count("*").alias("contract_count"),
+        F.sum("txn_count").alias("call_count"),
+        _total("gas"),
+        by=["kind"],
+    )
+    share = ratio("total_gas", F.sum("total_gas").over(Window.partitionBy("month")))
+    return split.select("month", "kind", "contract_count", "call_count", "total_gas", share.alias("gas_share"))
+
+
+def price_by_block_fullness(blocks: DataFrame, txns: DataFrame) -> DataFrame:
+    """The mean gas price per month and by how full the blocks were, which shows whether crowding raises it.
+
+    ``full_percent`` is the lower end of a band of ten percent of the gas limit; the last band has no upper end.
+    """
+    prices = (
+        once(txns.where(all_present("block_number", "gas_price")), "block_number", "gas_price")
+        .groupBy(F.col("block_number").alias("number"))
+        .agg(F.count("*").alias("txn_count"), F.sum("gas_price").alias("gas_price"))
+    )
+    tenths = F.expr(f"CAST(gas_used AS {AMOUNT}) * 10 DIV gas_limit")
+    bands = blocks.where(all_present("timestamp", "gas_used") & (F.col("gas_limit") > 0)).select(
+        "number", "timestamp", (F.least(tenths, F.lit(9)) * 10).cast("int").alias("full_percent")
+    )
+    return per_month(
+        bands.distinct().join(prices, "number", "left"),
+        F.count("*").alias("block_count"),
+        sum_or_zero("txn_count").alias("txn_count"),
+        _mean("gas_price"),
+        by=["full_percent"],
+        time="timestamp",
+    ).select("month", "full_percent", "block_count", "txn_count", "avg_gas_price")
+
+
 def daily_price_trend(txns: DataFrame) -> DataFrame:
     """The gas price per day: its mean, exact median, gas-weighted mean and mean over seven calendar days."""
     priced = once(txns.where(all_present("gas", "gas_price", TIME)), utc_day(TIME).alias("day"), "gas", "gas_price")

@@ -7,7 +7,7 @@ from chaintally.analyses.transactions import TIME, WITH_TIME, addresses_of, once
 from chaintally.functions.amounts import or_zero, sum_or_zero
 from chaintally.functions.calendar import month_label, month_start
 from chaintally.functions.columns import all_present
-from chaintally.functions.text import normal_address
+from chaintally.functions.text import is_address, normal_address
 from chaintally.operators.joins import prefilter
 from chaintally.operators.running import greatest_before, with_running
 
@@ -38,6 +38,23 @@ def missing_block_ranges(blocks: DataFrame, txns: DataFrame) -> DataFrame:
     return gaps.select("first_missing", "last_missing", missing_count, "txn_count").where("missing_count > 0")
 
 
+def nonce_gaps(txns: DataFrame) -> DataFrame:
+    """The runs of nonces that each sender skips.
+
+    A sender numbers its transactions without gaps, so these are transactions that the export lacks, even where their
+    blocks are missing too.
+    """
+    nonces = txns.where(is_address("from_address") & F.col("nonce").isNotNull()).select("from_address", "nonce")
+    steps = with_running(nonces.distinct(), by=["from_address"], order=["nonce"], before=greatest_before("nonce"))
+    nonce, before = F.col("nonce"), F.col("before")
+    return steps.where(nonce - before > 1).select(
+        "from_address",
+        (before + 1).alias("first_missing"),
+        (nonce - 1).alias("last_missing"),
+        (nonce - before - 1).alias("missing_count"),
+    )
+
+
 def repeat_inflation(txns: DataFrame, contracts: DataFrame, scams: DataFrame) -> DataFrame:
     """The monthly contract and scam totals as the standard reports count them, and with every repeat removed."""
     entries = contracts.select("address", F.lit("contracts").alias("list_name")).union(

@@ -119,6 +119,18 @@ def contract_method_gas(spark: SparkSession, folder: str) -> DataFrame:
     return gas.method_gas(ledger.txns, ledger.contracts)
 
 
+def monthly_gas_by_contract_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's gas split among tokens, collectibles and other contracts."""
+    ledger = Ledger(spark, folder)
+    return gas.monthly_gas_by_kind(ledger.txns, ledger.contracts)
+
+
+def gas_price_by_block_fullness(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean gas price per month and by how full the blocks were."""
+    ledger = Ledger(spark, folder)
+    return gas.price_by_block_fullness(ledger.blocks, ledger.txns)
+
+
 def daily_gas_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The mean, median, weighted and seven-day gas price per day."""
     return gas.daily_price_trend(Ledger(spark, folder).txns)
@@ -258,6 +270,11 @@ def missing_block_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_audits.missing_block_ranges(ledger.blocks, ledger.txns)
 
 
+def sender_nonce_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The nonces that each sender skips, which are transactions to fetch again."""
+    return ledger_audits.nonce_gaps(Ledger(spark, folder).txns)
+
+
 def repeat_inflation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much repeated rows inflate the monthly contract and scam totals."""
     ledger = Ledger(spark, folder)

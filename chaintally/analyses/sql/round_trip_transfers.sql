@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT t.from_address, t.to_address, t.value, EXISTS (
         SELECT 1 FROM distinct_transfers back
         WHERE back.from_address = t.to_address AND back.to_address = t.from_address AND back.value = t.value
@@ -9,6 +9,6 @@ WITH judged AS (
 )
 SELECT from_address, to_address, count(*) AS transfer_count,
     count(*) FILTER (returned) AS returned_count, sum(value) FILTER (returned) AS returned_value
-FROM judged
+FROM marked
 GROUP BY ALL
 HAVING returned_count > 0

@@ -18,7 +18,7 @@ from chaintally.sources.exports import Exports, read_lines
 from chaintally.sources.feeds import read_feeds
 from chaintally.sources.ledger import SCHEMAS
 from chaintally.sources.object_store import ObjectStore
-from chaintally.storage.tables import current_files, store
+from chaintally.storage.tables import VersionedFolder, current_files
 from chaintally.streaming.alerts import ScamAlerts
 from chaintally.streaming.block_completion import BlockCompletion
 from chaintally.streaming.ingest import TransactionIngest
@@ -48,6 +48,7 @@ _STREAMS = {
     "sender-sessions": (SenderSessions, None),
 }
 _SOURCE_OPTIONS = {"txn_lines": "lines", "ledger_txns": "txns", "ledger_blocks": "blocks"}
+_FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -131,7 +132,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query on a folder of ledger tables, and show its first rows or store all of them."""
     result = all_queries()[options.name](spark, options.input)
     if options.output:
-        store(result, options.output)
+        writer = result.write.format(options.format).options(**_FORMAT_OPTIONS[options.format])
+        VersionedFolder(spark, options.output).publish(writer)
     else:
         result.show(truncate=False)
 
@@ -179,5 +181,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, required=["--input"])
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", metavar="LOCATION")
+    query.add_argument("--format", choices=_FORMAT_OPTIONS, default="parquet")
     commands.add_parser("list", help="List the queries.")
     return parser

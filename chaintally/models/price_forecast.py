@@ -11,7 +11,7 @@ from chaintally.functions.calendar import utc_day
 DECAYS = (0.1, 0.3, 0.45, 0.6, 0.75, 0.9)
 SMOOTHED_DAYS = 28
 # The smoother with the least error over so many earlier days makes the forecast.
-JUDGED_DAYS = 180
+TRACK_RECORD_DAYS = 180
 # A weekday's effect is shrunk as if so many further weeks had shown none.
 PRIOR_WEEKS = 4
 
@@ -33,7 +33,7 @@ def forecast_prices(txns: DataFrame, last_days: int = 90) -> DataFrame:
     guesses = {f"guess_{n}": _smoothed("levels", decay) + F.col("weekday_effect") for n, decay in enumerate(DECAYS)}
 
     def with_past_error(guess: str) -> Column:
-        error = F.sum(F.abs(F.col(guess) - F.col("price"))).over(by_day.rowsBetween(-JUDGED_DAYS, -1))
+        error = F.sum(F.abs(F.col(guess) - F.col("price"))).over(by_day.rowsBetween(-TRACK_RECORD_DAYS, -1))
         return F.struct(F.round(error, 9).alias("error"), F.lit(guess).alias("name"), F.col(guess).alias("guess"))
 
     forecasts = (

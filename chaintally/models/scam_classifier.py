@@ -11,7 +11,7 @@ from chaintally.functions.amounts import BASE_UNITS_PER_COIN, or_zero, ratio
 from chaintally.functions.calendar import SECONDS_PER_DAY
 from chaintally.storage.scratch import materialize_measured
 
-# Addresses that end in one of these are kept out of training, so that the scores can be judged on them.
+# Addresses that end in one of these are kept out of training, so that the scores can be checked on them.
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 
 

@@ -34,9 +34,8 @@ def convert_feeds(feeds: DataFrame, output: str) -> DataFrame:
 
 def write_scam_csv(scams: DataFrame, location: str) -> None:
     """Replace the scam CSV, a folder of files that each start with the header. The scam job can read it as it is."""
-    folder = VersionedFolder(scams.sparkSession, location)
     titled = scams.select(*SCAMS.fields).toDF(*SCAMS.titles)
-    folder.write(titled.write.format("csv").options(**_CSV_FORMAT), first=0, last=folder.version() + 1)
+    VersionedFolder(scams.sparkSession, location).publish(titled.write.format("csv").options(**_CSV_FORMAT))
 
 
 def read_scam_csv(spark: SparkSession, location: str) -> DataFrame:

@@ -62,6 +62,10 @@ class VersionedFolder:
             if any(part != later and later.first <= part.first and part.last <= later.last for later in current)
         ]
 
+    def publish(self, writer: DataFrameWriter) -> None:
+        """Save what the writer holds in place of the current state."""
+        self.write(writer, first=0, last=self.version() + 1)
+
     def write(self, writer: DataFrameWriter, first: int, last: int) -> str:
         """Save a part for the given versions and return its location. Starting at 0 replaces all before it."""
         location = (self._folder / f"v{first:08d}-{last:08d}-{uuid4().hex[:12]}").location

@@ -46,12 +46,15 @@ class LiveTable(ABC):
         The run ends once it has caught up, unless ``every`` gives an interval such as ``"1 minute"`` at which to go
         on. The first run fixes the number of state ``partitions`` for good, by default the session's.
         """
+        checkpoint = HadoopPath(self.spark, self.location) / "checkpoint"
+        if self.table.parts() and not checkpoint.exists():
+            raise FileNotFoundError(f"the table in {self.location} has lost its checkpoint and can't be continued")
         needed = (stream.select(*columns) for stream, columns in zip(streams, self.sources.values(), strict=True))
         writer = (
             self._transform(*needed)
             .writeStream.outputMode(self.mode)
             .foreachBatch(self._store_once)
-            .option("checkpointLocation", f"{self.location}/checkpoint")
+            .option("checkpointLocation", checkpoint.location)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with _while_starting(self.spark, _STATE_ON_DISK, fixed={_PARTITIONS: partitions} if partitions else {}):
@@ -83,14 +86,11 @@ class LiveTable(ABC):
         write(batch, number)
 
     def _store_once(self, batch: DataFrame, number: int) -> None:
-        stored = self.table.version()
-        if number > stored:
+        if number > self.table.version():
             self._store(batch, number)
-        elif number == stored:
+        else:
             # A stop came between storing and checkpointing. Spark still needs the batch to run, to commit its state.
             batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"the table in {self.location} is ahead of the stream's checkpoint")
 
 
 @contextmanager

@@ -108,6 +108,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             maybe(pick(amounts)),
             maybe(pick(times)),
             hash=f"0x{random.getrandbits(48):x}",
+            nonce=maybe(pick([random.randrange(300), 2**63 - 1])),
             block_number=maybe(pick([1, 1, pick(numbers), pick([3, 4, 10, 2**40 + 1, 2**41])])),
             gas=maybe(pick([0, 21_000, 21_000, 50_000, 90_001])),
             gas_price=maybe(pick([0, 10, 10, 10, 10, 11, 100, 10**20 + 1])),
@@ -121,7 +122,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             "hash": f"0x{number:x}",
             "miner": maybe(pick(addresses)),
             "size": maybe(pick([0, 500, 500, 1000])),
-            "timestamp": maybe(pick(times)),
+            "timestamp": maybe(pick(times[:7])),
+            "gas_limit": maybe(pick([0, 100, 100, 2**62])),
+            "gas_used": maybe(pick([0, 29, 30, 100, 120, 2**61 - 1])),
             "transaction_count": maybe(max(0, sum(t["block_number"] == number for t in txns) + pick([0, 0, 1, -1]))),
             **{name: maybe(pick(hex_texts)) for name in HEX_COLUMNS},
         }

@@ -1,5 +1,6 @@
 """Every command runs from its arguments to its stored result."""
 
+import json
 import shutil
 
 import pytest
@@ -9,7 +10,7 @@ from chaintally.cli import main
 from chaintally.plans.recipient_rollup import RecipientRollup
 from chaintally.plans.transaction_merge import transaction_table
 from chaintally.storage.tables import current_files
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, ledger_database
 
 DEFINITIONS = sql_definitions()
 
@@ -42,6 +43,13 @@ def test_a_command_stores_its_table(spark, run, odd_folder, tmp_path, command, t
     assert_matches_sql(stored, DEFINITIONS[query], odd_folder)
 
 
+def test_a_query_can_be_stored_as_json_lines(run, odd_folder, tmp_path):
+    run(f"query scam_value_by_category --input {odd_folder} --format json")
+    rows = [json.loads(text) for file in tmp_path.glob("out/*/*.json") for text in file.read_bytes().splitlines()]
+    expected = ledger_database(odd_folder).sql(DEFINITIONS["scam_value_by_category"]).fetchall()
+    assert {row["category"]: row["total_value"] for row in rows} == dict(expected)
+
+
 def test_merge_transactions(spark, run, odd_folder, tmp_path):
     run("merge-transactions --input @txn_lines --initial @ledger_txns")
     expected = f"SELECT * EXCLUDE (action) FROM ({DEFINITIONS['merge_transactions']})"

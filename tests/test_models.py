@@ -142,7 +142,7 @@ def test_fewer_contracts_than_segments(spark, addresses):
     assert {row.segment for row in result.collect()} == set(range(len(expected)))
 
 
-def test_anomalies_are_judged_by_recipient_month_and_combination(wide_spark):
+def test_anomalies_depend_on_recipient_month_and_combination(wide_spark):
     random = Random(0)
 
     def usual(recipient, least_gas, month, size=None, **unusual):

@@ -2,6 +2,7 @@
 
 from itertools import count
 from pathlib import Path
+from shutil import copytree
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,7 +43,9 @@ class Inbox:
             inbox.mkdir()
 
     def deliver(self, table, rows):
-        pq.write_table(arrow_table(table, rows), self._folders[table] / f"{next(self._numbers)}.parquet")
+        unfinished = self._folders[table] / "_unfinished"
+        pq.write_table(arrow_table(table, rows), unfinished)
+        unfinished.rename(unfinished.with_name(f"{next(self._numbers)}.parquet"))
 
     def catch_up(self, live):
         streams = [stream_table(live.spark, str(inbox), SCHEMAS[table]) for table, inbox in self._folders.items()]
@@ -127,6 +130,23 @@ def test_ingest_reads_text_files_and_quarantines_with_a_reason(spark, tmp_path):
     assert_rows(live.quarantine.read().select("line", "reason"), invalid.items())
 
 
+def test_a_running_stream_follows_new_files_and_a_lost_checkpoint_is_refused(spark, tmp_path):
+    inbox, live = Inbox(tmp_path, "ledger_blocks"), MinerTotals(spark, str(tmp_path / "live"))
+    query = live.start(stream_table(spark, str(tmp_path / "ledger_blocks"), SCHEMAS["ledger_blocks"]), every="1 second")
+    try:
+        for number in (1, 2):
+            inbox.deliver("ledger_blocks", [{"number": number, "miner": "m", "size": 10}] * 3)
+            while live.table.version() < number - 1:
+                query.processAllAvailable()
+            assert rows_of(live.read()) == [("m", number, 10 * number, None)]
+    finally:
+        query.stop()
+
+    copytree(tmp_path / "live" / "table", tmp_path / "copy" / "table")
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        inbox.catch_up(MinerTotals(spark, str(tmp_path / "copy")))
+
+
 def test_a_backfill_has_several_batches_and_leaves_the_session_as_it_was(spark, odd_folder, tmp_path):
     settings = spark.conf.getAll
     live = MinerTotals(spark, str(tmp_path))
