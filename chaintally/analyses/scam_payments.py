@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import TIME, addresses_of, is_transfer, once, recipient, sent_to
+from chaintally.analyses.transactions import TIME, addresses_of, is_transfer, recipient, sent_from, sent_to
 from chaintally.functions.amounts import or_zero, sum_or_zero
 from chaintally.functions.calendar import LAST_EPOCH_SECOND
 from chaintally.functions.text import is_address
@@ -106,9 +106,8 @@ def cash_out_delays(txns: DataFrame, scams: DataFrame) -> DataFrame:
     """For every payment to a listed address, the transfer with which that address next moved money on."""
     used = _timed_payments(txns)
     payments = sent_to(used, scams, "value", TIME).withColumnRenamed("to_address", "scam_address")
-    transfers = used.where(is_transfer()).withColumnRenamed("from_address", "scam_address")
-    each = once(transfers, "scam_address", "to_address", TIME)
-    cash_outs = lookup(each, addresses_of(scams, "scam_address"), "scam_address", "left_semi", like=transfers)
+    transfers = sent_from(used.where(is_transfer()), scams, "to_address", TIME)
+    cash_outs = transfers.withColumnRenamed("from_address", "scam_address")
     return with_next_event(payments, cash_outs, ["scam_address"], TIME).select(
         "hash",
         "scam_address",

@@ -91,8 +91,12 @@ def addresses_of(listed: DataFrame, name: str = "address") -> DataFrame:
 
 def sent_to(txns: DataFrame, listed: DataFrame, *columns: Column | str) -> DataFrame:
     """Each transaction to a listed address once, with ``hash``, ``to_address`` and the given columns."""
-    addresses = addresses_of(listed, "to_address")
-    return lookup(once(txns, "to_address", *columns), addresses, "to_address", "left_semi", like=txns)
+    return _listed_at("to_address", txns, listed, *columns)
+
+
+def sent_from(txns: DataFrame, listed: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each transaction from a listed address once, with ``hash``, ``from_address`` and the given columns."""
+    return _listed_at("from_address", txns, listed, *columns)
 
 
 def received_by(txns: DataFrame, listed: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
@@ -106,3 +110,8 @@ def is_transfer() -> Column:
     """Whether a transaction moves some value from one address to another."""
     both_named = is_address("from_address") & is_address("to_address")
     return both_named & (F.col("from_address") != F.col("to_address")) & (F.col("value") > 0)
+
+
+def _listed_at(side: str, txns: DataFrame, listed: DataFrame, *columns: Column | str) -> DataFrame:
+    matches = lookup(txns.select("hash", side, *columns), addresses_of(listed, side), side, "left_semi")
+    return once(matches, *matches.drop("hash").columns)

@@ -20,7 +20,7 @@ def pagerank(txns: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
 
     # A score is `floor + damping * inflow`. The floor is the same everywhere, so only the inflows are stored.
     floor = F.lit(1 / node_count)
-    inflows = nodes.select("number", F.lit(0.0).alias("inflow")).limit(0)
+    inflows = nodes.select("number", F.lit(0.0).alias("inflow")).where(F.lit(False))
     with RepeatedLookup(edges, "number") as outgoing:
         for _ in range(iterations):
             passed_on = F.col("share") * (floor + damping * or_zero("inflow"))

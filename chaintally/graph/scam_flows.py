@@ -55,7 +55,7 @@ def exposure_scores(txns: DataFrame, scams: DataFrame, steps: int = 5) -> DataFr
     incomes = materialize(
         edges.groupBy("dst").agg(F.sum("value").alias("received_value")).join(addresses_of(scams, "dst"), "dst", "anti")
     )
-    exposed = incomes.withColumn("exposure", F.lit(0.0)).limit(0)
+    exposed = incomes.withColumn("exposure", F.lit(0.0)).where(F.lit(False))
     with RepeatedLookup(edges, "src") as outgoing:
         for _ in range(steps):
             tainted = (

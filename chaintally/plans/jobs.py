@@ -16,19 +16,23 @@ from chaintally.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS
 from chaintally.storage.pairs import PairLayout, load_pairs, save_pairs
 from chaintally.storage.scratch import materialize
 
+# The keys under which the two single figures are saved.
+OVERHEAD_KEY = "Key"
+AVG_GAS_KEY = "key"
+
 
 class Inputs:
     """The exports as jobs read them.
 
-    With ``share_transactions``, the transaction export is parsed only once, into sums that serve every job.
+    If the transactions or contracts are named as ``shared``, they are parsed only once, into a small table that serves
+    every job.
     """
 
-    def __init__(self, spark: SparkSession, exports: Exports, share_transactions: bool = False):
+    def __init__(self, spark: SparkSession, exports: Exports, shared: Iterable[str] = ()):
         self.spark = spark
         self._exports = exports
-        self._share_transactions = share_transactions
-        self._condensed: DataFrame | None = None
-        self._condensing = Lock()
+        self._locks = {export: Lock() for export in shared}
+        self._tables: dict[str, DataFrame] = {}
 
     def lines(self, export: str) -> DataFrame:
         return read_lines(self.spark, self._exports.location(export))
@@ -36,24 +40,26 @@ class Inputs:
     def blocks(self, *columns: str) -> DataFrame:
         return parse_lines(self.lines("blocks"), BLOCKS, *columns)
 
-    def contracts(self) -> DataFrame:
-        return parse_lines(self.lines("contracts"), CONTRACTS, "address")
-
     def scams(self) -> DataFrame:
         return parse_lines(self.lines("scams"), SCAMS)
 
+    def contracts(self) -> DataFrame:
+        addresses = parse_lines(self.lines("contracts"), CONTRACTS, "address")
+        return self._stored_once("contracts", addresses) if "contracts" in self._locks else addresses
+
     def txns(self, columns: tuple[str, ...]) -> DataFrame:
         """The transactions with their recipient and at least these columns."""
-        if not self._share_transactions:
-            return self._parsed_txns(columns)
-        with self._condensing:
-            if self._condensed is None:
-                valued = usable(self._parsed_txns(WITH_GAS), WITH_VALUE, "gas", "gas_price", TIME)
-                self._condensed = materialize(condense(valued))
-        return self._condensed
+        lines = self.lines("transactions")
+        if "transactions" not in self._locks:
+            return parse_lines(lines, TRANSACTIONS, "to_address", *columns)
+        txns = parse_lines(lines, TRANSACTIONS, "to_address", *WITH_GAS)
+        return self._stored_once("transactions", condense(usable(txns, WITH_VALUE, "gas", "gas_price", TIME)))
 
-    def _parsed_txns(self, columns: tuple[str, ...]) -> DataFrame:
-        return parse_lines(self.lines("transactions"), TRANSACTIONS, "to_address", *columns)
+    def _stored_once(self, export: str, rows: DataFrame) -> DataFrame:
+        with self._locks[export]:
+            if export not in self._tables:
+                self._tables[export] = materialize(rows)
+        return self._tables[export]
 
 
 @dataclass(frozen=True)
@@ -98,7 +104,7 @@ def _contract_gas(inputs: Inputs) -> dict[str, DataFrame]:
 
 
 def _scam_value(inputs: Inputs) -> dict[str, DataFrame]:
-    scams = inputs.scams()
+    scams = materialize(inputs.scams())
     payments = materialize(condense_for(usable(inputs.txns(WITH_TIME), WITH_TIME), scams))
     takings = materialize(scam_value.scam_takings(payments, scams))
     return {
@@ -111,11 +117,6 @@ def _scam_value(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
-# The keys under which the two single figures are saved.
-OVERHEAD_KEY = "Key"
-AVG_GAS_KEY = "key"
-
-
 def _layout(*key: str, ranked: bool = False, **value: str) -> PairLayout:
     return PairLayout(dict.fromkeys(key, "string"), value, ranked)
 

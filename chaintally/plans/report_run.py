@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -50,8 +51,8 @@ def run_reports(spark: SparkSession, exports: Exports, output: str, jobs: Sequen
         for name, job in chosen.items()
         if (unfinished := [result for result in job.results if not journal.has(result)])
     }
-    readers = sum("transactions" in JOBS[name].exports for name in pending)
-    inputs = Inputs(spark, exports, share_transactions=readers > 1)
+    readers = Counter(export for name in pending for export in JOBS[name].exports)
+    inputs = Inputs(spark, exports, shared=[export for export, count in readers.items() if count > 1])
     side_by_side(spark, lambda name: run_job(JOBS[name], inputs, output, pending[name], journal.note), pending)
     journal.note("finished")
     return [name for job in chosen.values() for name in job.results]
