@@ -23,7 +23,11 @@ _SHARE = "_share"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, taken from its files, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Its size is the one that Spark derives from the files behind it, so the check reads no data. Where Spark can't
+    tell, as after a join, it assumes the worst and the answer is no.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

@@ -29,9 +29,11 @@ class RecipientRollup:
         self._table = KeyedTable(spark, location, _SCHEMA, key=["to_address", "month", "file_name"], merge=add_up)
 
     def totals(self) -> DataFrame:
+        """The count and sums per ``to_address`` and ``month`` over all added files. Repeated lines count again."""
         return self._table.read().where(F.col("file_name").isNull()).drop("file_name")
 
     def added_files(self) -> DataFrame:
+        """The ``file_name`` of each file that the totals cover."""
         return self._table.read().where(F.col("file_name").isNotNull()).select("file_name")
 
     def new_files(self, export: str) -> DataFrame:

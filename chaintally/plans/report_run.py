@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -15,6 +16,8 @@ from chaintally.sources.exports import Exports
 from chaintally.sources.object_store import ObjectStore
 from chaintally.storage.files import HadoopPath
 
+logger = logging.getLogger(__name__)
+
 
 class Journal:
     """Notes, in the output folder, which results the present run has saved.
@@ -26,12 +29,14 @@ class Journal:
         runs = (output / "_runs" / "*").matches()
         if runs and runs[-1].name.endswith(fingerprint) and not (runs[-1] / "finished").exists():
             self._folder = runs[-1]
+            logger.info("continuing the stopped run %s", self._folder.name)
         else:
             number = int(runs[-1].name.partition("-")[0]) + 1 if runs else 1
             self._folder = output / "_runs" / f"{number:08d}-{fingerprint}"
             self.note("started")
 
     def note(self, event: str) -> None:
+        """Record a saved result by its name, or that the run has ``started`` or ``finished``."""
         (self._folder / event).write_text("")
 
     def has(self, event: str) -> bool:

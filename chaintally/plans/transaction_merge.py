@@ -20,6 +20,7 @@ LINE_PRECEDENCE = ("received_at", "line_id")
 
 
 def transaction_table(spark: SparkSession, location: str) -> KeyedTable:
+    """The stored transactions, one row per hash."""
     return KeyedTable(spark, location, SCHEMA, key=["hash"])
 
 

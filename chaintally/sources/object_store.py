@@ -79,6 +79,7 @@ class ObjectStore:
             spark.conf.set(name, value)
 
     def exports(self) -> Exports:
+        """Where the four exports lie in the two buckets."""
         shared = f"s3a://{self.data_bucket}/{self.data_prefix.strip('/')}".rstrip("/")
         return Exports(
             blocks=f"{shared}/blocks.csv",
@@ -88,4 +89,5 @@ class ObjectStore:
         )
 
     def output(self) -> str:
+        """Where the reports go."""
         return f"s3a://{self.own_bucket}/reports"
