@@ -21,20 +21,22 @@ EDGES_IN_MEMORY = 500_000
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Each ``node`` of the undirected edges ``src, dst`` (text), with the smallest node of its ``component``."""
+    link_locally = partial(local_graphs.stars, edges_at_once=edges_in_memory)
     merges = []
-    edges = edges.select("src", "dst")
+    edges = contracted = edges.select("src", "dst")
     for step in count():
         prioritized = edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")})
-        link_locally = partial(local_graphs.stars, edges_at_once=edges_in_memory)
         stars = materialize(prioritized.mapInPandas(link_locally, "node string, root string"))
+        discard(contracted)
 
         lowest_root = F.min_by("root", F.xxhash64("root", F.lit(step))).alias("root")
         merges.append(materialize(stars.groupBy("node").agg(lowest_root)))
         contracted, remaining = materialize_counted(_contract(stars, merges[-1]))
-        discard(edges, stars)
-        edges = contracted
+        discard(stars)
         if not remaining:
             return name_by_smallest(_follow(merges))
+        # A task links up more the more edges it sees, so a shrinking graph is left to fewer of them.
+        edges = contracted.coalesce(1 + 5 * remaining // edges_in_memory)
 
 
 def name_by_smallest(roots: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ so is the lowest that they reach. Where those two are one node, they are its com
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from chaintally.operators.components import name_by_smallest
 from chaintally.operators.joins import RepeatedLookup, lookup, lookup_ends
 from chaintally.storage.scratch import discard, materialize, materialize_counted, materialize_measured
 
-# The most edges that one task searches at a time.
-EDGES_IN_MEMORY = 50_000
+# The most edges of one part that a task searches.
+EDGES_IN_MEMORY = 500_000
 
 
 def strong_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -26,44 +25,45 @@ def strong_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY)
 
     ``edges`` has the text columns ``part, src, dst``, and no node belongs to two parts.
     """
-    found = []
-    edges = edges.select("part", "src", "dst")
-    for step in count():
-        is_small = F.col("count") <= edges_in_memory
-        totals = F.struct(sum_or_zero(F.when(is_small, F.col("count"))), F.count_if(~is_small))
-        sizes, (small_edges, large_parts) = materialize_measured(
-            edges.groupBy("part").count().where("count > 1"), totals
-        )
-        small = lookup(edges, sizes.where(is_small), "part", "left_semi")
-        found.append(materialize(_solve_in_tasks(small, small_edges // edges_in_memory)))
-        if not large_parts:
-            break
-        core, remaining = _trim(lookup(edges, sizes.where(~is_small), "part", "left_semi"))
-        if remaining <= edges_in_memory:
-            found.append(materialize(_solve_in_tasks(core, 1)))
-            break
-        roots, edges = _divide(core, seed=step)
+    # Parts that would be a heavy load for a task are trimmed first, which mostly leaves little of them.
+    roots, rest = _solve_small_parts(edges.select("part", "src", "dst"), max(1, edges_in_memory // 10))
+    found = [roots]
+    while rest is not None:
+        roots, rest = _solve_small_parts(_trim(rest), edges_in_memory)
         found.append(roots)
+        if rest is not None:
+            roots, rest = _divide(rest, seed=len(found))
+            found.append(roots)
     return name_by_smallest(reduce(DataFrame.union, found))
 
 
-def _solve_in_tasks(edges: DataFrame, full_groups: int) -> DataFrame:
-    """Pack whole parts into enough groups to fit memory and to occupy the cluster."""
-    groups = max(2 * full_groups, 4 * edges.sparkSession.sparkContext.defaultParallelism)
-    grouped = edges.select(F.pmod(F.xxhash64("part"), F.lit(groups)).alias("group"), "src", "dst").groupBy("group")
-    return grouped.applyInPandas(local_graphs.cycles, "node string, root string")
+def _solve_small_parts(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The components of the parts with at most ``limit`` edges as ``node, root``, and the other edges, if any."""
+    is_small = F.col("count") <= limit
+    totals = F.struct(sum_or_zero(F.when(is_small, F.col("count"))), F.count_if(~is_small))
+    sizes, (small_edges, large_parts) = materialize_measured(edges.groupBy("part").count().where("count > 1"), totals)
 
+    # Whole parts are packed into enough groups to fit memory and to occupy the cluster.
+    groups = max(2 * small_edges // limit, 4 * edges.sparkSession.sparkContext.defaultParallelism)
+    roots = materialize(
+        lookup(edges, sizes.where(is_small), "part", "left_semi")
+        .select(F.pmod(F.xxhash64("part"), F.lit(groups)).alias("group"), "src", "dst")
+        .groupBy("group")
+        .applyInPandas(local_graphs.cycles, "node string, root string")
+    )
+    return roots, materialize(lookup(edges, sizes.where(~is_small), "part", "left_semi")) if large_parts else None
 
-def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
+
+def _trim(edges: DataFrame) -> DataFrame:
     """Drop edges that no other edge leads to or follows, for as long as that shrinks the graph markedly."""
-    edges, size = materialize_counted(edges)
+    size = edges.count()
     while True:
         entered = edges.select(F.col("dst").alias("node"))
         passed = materialize(entered.intersect(edges.select("src")))
         trimmed, remaining = materialize_counted(lookup_ends(edges, passed))
         discard(edges, passed)
         if remaining >= 0.75 * size or not remaining:
-            return trimmed, remaining
+            return trimmed
         edges, size = trimmed, remaining
 
 
