@@ -35,13 +35,15 @@ def ledger_database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
-    """The same column names, types and rows as the SQL gives on the ledger folder."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
+    """The same column names, types and rows as the SQL gives on the ledger folder. Returns the number of rows."""
     with ledger_database(folder) as database:
         expected = database.sql(sql)
         columns = [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in frame.dtypes]
         assert columns == [(name, str(kind).lower()) for name, kind in zip(expected.columns, expected.types)]
-        assert_rows(frame, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(frame, rows)
+    return len(rows)
 
 
 def _in_utc(value):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chaintally.session import build_session
-from tests.ledgers import odd_tables, write_ledger
+from tests.ledgers import write_ledger
+from tests.odd_ledger import odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 

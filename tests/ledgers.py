@@ -1,11 +1,10 @@
-"""Small ledgers for tests. Every address, report and corrupted line in them is made up."""
+"""Building small ledgers for tests. Every address, report and corrupted line in them is made up."""
 
 import json
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
-from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chaintally.functions.calendar import LAST_EPOCH_SECOND
-from chaintally.sources.layouts import BLOCKS, CONTRACTS, HEX_COLUMNS, SCAMS, TRANSACTIONS, Layout
+from chaintally.sources.layouts import Layout
 from chaintally.sources.ledger import SCHEMAS
 
 # 2015-09-01 00:00:00 UTC
@@ -76,111 +74,3 @@ def read_table(folder: str | Path, name: str) -> list[dict]:
 
 def each_once(txns: Iterable[dict]) -> list[dict]:
     return list({row["hash"]: row for row in txns}.values())
-
-
-def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """A ledger drawn from so few values that it is full of ties, repeats, nulls, borders and busy keys."""
-    random = Random(seed)
-    pick = random.choice
-
-    def maybe(value):
-        return None if random.random() < 0.06 else value
-
-    def repeated(rows: list[dict]) -> list[dict]:
-        rows = rows + random.choices(rows, k=len(rows) // 8) + rows[:1] * 20
-        return random.sample(rows, len(rows))
-
-    plain = [f"0x{number:02x}" for number in range(160, 196)]
-    addresses = [*plain, "", "0xA1", " 0xa1", "0xa2 ", "0xÉ", "0xé", "a:b", *["0xa0"] * 20]
-    starts = [SEPTEMBER + days * DAY for days in (0, 0, 7, 8, 30, 61, 122, 302, 303)]
-    times = [0, *(start + offset for start in starts for offset in (-1, 0, 1, 1800, 3601, 21_600))]
-    amounts = [0, 1, 5, 5, 5, 7, 2**63, 10**30 + 1]
-    numbers = [0, 1, 2, 5, 6, 9, *range(20, 60), 2**40, 2**40 + 2]
-    categories = ["Phishing", "Scamming", "phishing", "Fake, ICO", 'a "b"', " é", "", None]
-    statuses = ["Active", "Offline", "Suspended", "Inactive", "offline", "", None]
-    selectors = [f"0x{number:08x}" for number in range(8)]
-    hex_texts = ["0xaa", "0xaa", "0xbbbb", "0x", "", "f", "0xé😀"]
-
-    txns = [
-        txn(
-            maybe(pick(addresses)),
-            maybe(pick(addresses)),
-            maybe(pick(amounts)),
-            maybe(pick(times)),
-            hash=f"0x{random.getrandbits(48):x}",
-            nonce=maybe(pick([random.randrange(300), 2**63 - 1])),
-            block_number=maybe(pick([1, 1, pick(numbers), pick([3, 4, 10, 2**40 + 1, 2**41])])),
-            gas=maybe(pick([0, 21_000, 21_000, 50_000, 90_001])),
-            gas_price=maybe(pick([0, 10, 10, 10, 10, 11, 100, 10**20 + 1])),
-            input=maybe(pick(["0x", "0x1234567", selectors[0], selectors[1] + "ff"])),
-        )
-        for _ in range(700)
-    ]
-    blocks = [
-        {
-            "number": number,
-            "hash": f"0x{number:x}",
-            "miner": maybe(pick(addresses)),
-            "size": maybe(pick([0, 500, 500, 1000])),
-            "timestamp": maybe(pick(times[:7])),
-            "gas_limit": maybe(pick([0, 100, 100, 2**62])),
-            "gas_used": maybe(pick([0, 29, 30, 100, 120, 2**61 - 1])),
-            "transaction_count": maybe(max(0, sum(t["block_number"] == number for t in txns) + pick([0, 0, 1, -1]))),
-            **{name: maybe(pick(hex_texts)) for name in HEX_COLUMNS},
-        }
-        for number in [*numbers[1:], 70, 71]
-    ]
-    contracts = [
-        {
-            "address": pick([*plain[:16], "0xa0", "0xa0", "", "0xnever", "0xidle"]),
-            "bytecode": maybe(pick(hex_texts)),
-            "function_sighashes": maybe([maybe(item) for item in random.choices(selectors, k=pick([0, 1, 9, 14]))]),
-            "is_erc20": maybe(pick([True, False])),
-            "block_number": maybe(pick(numbers)),
-        }
-        for _ in range(60)
-    ]
-    txns.append(txn("0xa1", "0xidle", time=max(times) - 180 * DAY, hash="0xidle"))
-    txns.append(txn("0xrich", "0xheir", 10**36 + 1, LAST_EPOCH_SECOND, hash="0xlast"))
-    listed = [(pick([*plain[10:22], "0xa1", "0xa2 ", "0xÉ", ""]), random.randrange(20)) for _ in range(30)]
-    listings = [
-        {"address": address, "id": str(scam), "category": pick(categories), "status": pick(statuses)}
-        for address, scam in [*listed, *(("0xa0", scam) for scam in range(14, 34)), ("0xunpaid", 99)]
-    ]
-
-    def record() -> dict:
-        fields = {
-            "id": maybe(pick([str, int])(random.randrange(8, 24))),
-            "addresses": maybe([maybe(pick(addresses)) for _ in range(pick([0, 1, 3]))]),
-            "category": pick(categories),
-            "status": pick(statuses),
-        }
-        return {name: value for name, value in fields.items() if maybe(True)}
-
-    feeds = [feed(n, pick(times) + pick([0, 0, 0.5]), *(maybe(record()) for _ in range(4))) for n in range(60)]
-    broken = [None, "", "[]", '{"success": false}', feeds[0]["body"][:-1], feeds[1]["body"] + " and more"]
-    feeds += [{**feed(100 + n, max(times)), "body": body} for n, body in enumerate(broken)]
-
-    def export(layout: Layout, rows: list[dict]) -> list[dict]:
-        noise = ["", "nan", "1e3", " 7 ", "+5", "2.5", ".5", "5.", "1_000", "0x4e20", "9" * 39, "\t5", '"a,b"']
-        texts = [
-            line(layout, **{name: pick(noise) if random.random() < 0.05 else value for name, value in row.items()})
-            for row in repeated(rows)
-        ]
-        texts += [layout.header, layout.header, "", texts[0][:9], texts[1] + texts[2]]
-        random.shuffle(texts)
-        return [row for n in range(4) for row in delivery(texts[n::4], f"{n}.csv", n % 2, first_id=n * 1000)]
-
-    lists = ["", selectors[0], f'"{selectors[0]}"', '"a,b"', '"a,b,,c"', '"a,"b"']
-    raw_contracts = [{**row, "address": pick(addresses), "function_sighashes": pick(lists)} for row in contracts]
-    return {
-        "ledger_txns": repeated(txns),
-        "ledger_blocks": repeated(blocks),
-        "ledger_contracts": repeated(contracts),
-        "scam_listings": repeated(listings),
-        "scam_feeds": feeds,
-        "txn_lines": export(TRANSACTIONS, txns[400:] + [{**row, "hash": row["hash"] + "0"} for row in txns[:100]]),
-        "block_lines": export(BLOCKS, blocks),
-        "contract_lines": export(CONTRACTS, raw_contracts),
-        "scam_lines": export(SCAMS, listings),
-    }

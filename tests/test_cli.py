@@ -76,6 +76,11 @@ def test_list_describes_every_query(capsys):
     assert listed == {name: query.__doc__ for name, query in all_queries().items()}
 
 
+def test_the_readme_lists_every_query(request):
+    readme = (request.config.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"- `{name}`: " not in readme] == []
+
+
 def test_reports_need_an_output(spark, odd_folder, monkeypatch):
     for variable in ("CHAINTALLY_OUTPUT", "S3_ENDPOINT_URL"):
         monkeypatch.delenv(variable, raising=False)

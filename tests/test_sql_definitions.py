@@ -22,7 +22,8 @@ def comparisons(request, spark, wide_spark, data_dir, odd_folder, empty_folder)
 
     def compare(name: str, ledger: str) -> None:
         session, folder = ledgers[ledger]
-        assert_matches_sql(QUERIES[name](session, folder), DEFINITIONS[name], folder)
+        row_count = assert_matches_sql(QUERIES[name](session, folder), DEFINITIONS[name], folder)
+        assert row_count or ledger == "empty", "the ledger gives this query nothing to find"
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:

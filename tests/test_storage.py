@@ -101,6 +101,7 @@ def test_upserts_merge_by_key_while_small_parts_are_folded(spark, tmp_path, merg
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
+    scratch.release_scratch(spark)
     session = spark.newSession()
     session.range(3).write.parquet(str(tmp_path / "input"))
     foreign = session.read.parquet(str(tmp_path / "input"))
