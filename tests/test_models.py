@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally.models import queries
-from chaintally.models.anomalies import anomaly_scores
+from chaintally.models.anomalies import MIN_VARIANCE, PRIOR_TXNS, UNITS, anomaly_scores
 from chaintally.models.call_gas import GasModel, backtest
 from chaintally.models.price_forecast import forecast_prices
 from chaintally.models.scam_classifier import score_recipients
@@ -133,6 +133,22 @@ def test_segments_are_tight_and_stable(spark, sample):
     assert distances[usage.index, usage.segment].sum() <= 0.4 * (points**2).sum()
 
 
+def test_the_measures_of_use_are_exact(wide_spark, odd, odd_folder):
+    usable = [row for row in each_once(odd["ledger_txns"]) if None not in (row["value"], row["gas"])]
+    expected = [
+        (
+            address,
+            len(calls),
+            len({call["from_address"] for call in calls} - {None, ""}),
+            fmean(call["gas"] for call in calls),
+            sum(call["value"] for call in calls),
+        )
+        for address in {row["address"] for row in odd["ledger_contracts"]}
+        if (calls := [row for row in usable if row["to_address"] == address])
+    ]
+    assert_rows(queries.contract_usage_segments(wide_spark, odd_folder).drop("segment"), expected)
+
+
 @pytest.mark.parametrize("addresses", [["x"], ["x", "y"], ["x", "y", "z"]])
 def test_fewer_contracts_than_segments(spark, addresses):
     txns = [txn(sender, "x", 2) for sender in ("a", "a", "", None)] + [txn("a", "x", None), txn("a", "y", 0)]
@@ -142,6 +158,26 @@ def test_fewer_contracts_than_segments(spark, addresses):
     assert {row.segment for row in result.collect()} == set(range(len(expected)))
 
 
+def test_anomaly_scores_equal_a_direct_computation(spark, odd, odd_folder):
+    txns = [row for row in each_once(odd["ledger_txns"]) if None not in map(row.get, [*UNITS, "block_timestamp"])]
+    contracts = {row["address"] for row in odd["ledger_contracts"]}
+    recipients = np.array([row["to_address"] or "" for row in txns])
+    periods = np.array([f"{at(row['block_timestamp']):%Y-%m} {to in contracts}" for row, to in zip(txns, recipients)])
+    points = np.log1p([[row[name] / unit for name, unit in UNITS.items()] for row in txns])
+    offsets = points - [points[periods == period].mean(axis=0) for period in periods]
+
+    expected = []
+    for index, row in enumerate(txns):
+        others = offsets[(recipients == recipients[index]) & (np.arange(len(txns)) != index)]
+        weight = len(others) + PRIOR_TXNS
+        shift = others.sum(axis=0) / weight
+        prior = PRIOR_TXNS * np.diag(points[periods == periods[index]].var(axis=0) + MIN_VARIANCE)
+        covariance = (others.T @ others + prior) / weight - np.outer(shift, shift) + MIN_VARIANCE * np.eye(3)
+        deviation = offsets[index] - shift
+        expected.append((row["hash"], float(np.sqrt(deviation @ np.linalg.solve(covariance, deviation)))))
+    assert_rows(queries.transaction_anomaly_scores(spark, odd_folder).select("hash", "score"), expected)
+
+
 def test_anomalies_depend_on_recipient_month_and_combination(wide_spark):
     random = Random(0)
 

@@ -117,6 +117,27 @@ def test_one_run_saves_all_results_with_locations_from_the_environment(spark, fo
     assert rows_of(summary) == [("top_contracts_avg_gas", 2, 900.0), ("contract_avg_gas", 1, 36000.0)]
 
 
+def test_reports_go_from_bucket_to_bucket_as_the_environment_says(spark, folder, monkeypatch):
+    # The store is made up: Hadoop's mount table maps both buckets to the local folder.
+    environment = {"S3_ENDPOINT_URL": "store.invalid", "DATA_REPOSITORY_BUCKET": "shared", "BUCKET_NAME": "team"}
+    mounts = {
+        "fs.s3a.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
+        "fs.viewfs.mounttable.shared.linkFallback": folder.as_uri(),
+        "fs.viewfs.mounttable.team.linkFallback": folder.as_uri(),
+        "mapreduce.outputcommitter.factory.scheme.s3a": (
+            "org.apache.hadoop.mapreduce.lib.output.FileOutputCommitterFactory"
+        ),
+    }
+    session = spark.newSession()
+    for name, value in environment.items():
+        monkeypatch.setenv(name, value)
+    for name, value in mounts.items():
+        session.conf.set(name, value)
+
+    main(["reports", "--jobs", "scam_value"], session)
+    assert saved(folder / "reports") == {name: EXPECTED[name] for name in jobs.JOBS["scam_value"].results}
+
+
 def test_the_bits_of_headers_are_told_apart(spark, folder):
     inputs = jobs.Inputs(spark, Exports.in_folder(spark, str(folder)))
     bits = jobs.JOBS["block_overhead"].compute(inputs)["block_overhead_bits"]
