@@ -20,13 +20,14 @@ EDGES_IN_MEMORY = 500_000
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """Each ``node`` of the undirected edges ``src, dst`` (text), with the smallest node of its ``component``."""
+    """Each ``node`` of the undirected edges ``src, dst``, with the smallest node of its ``component``."""
+    kind = edges.schema["src"].dataType.simpleString()
     link_locally = partial(local_graphs.stars, edges_at_once=edges_in_memory)
     merges = []
     edges = contracted = edges.select("src", "dst")
     for step in count():
         prioritized = edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")})
-        stars = materialize(prioritized.mapInPandas(link_locally, "node string, root string"))
+        stars = materialize(prioritized.mapInPandas(link_locally, f"node {kind}, root {kind}"))
         discard(contracted)
 
         lowest_root = F.min_by("root", F.xxhash64("root", F.lit(step))).alias("root")
