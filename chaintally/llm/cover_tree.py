@@ -59,7 +59,7 @@ class CoverTree:
             centres.append(members[farthest])
 
         sizes = np.bincount(nearest)
-        # Equal points can't be split, and points that all lie nearest to the centre would only be peeled off one by one.
+        # Equal points can't be split, and points that all lie nearest to the centre would only be peeled off slowly.
         if len(centres) == 1 or (distances.max() > scale and sizes.max() > 0.9 * len(members)):
             return []
         by_child = np.argsort(nearest, kind="stable")

@@ -16,7 +16,7 @@ CACHED_PAIRS = 1 << 18
 
 
 class PrefixTableEncoder:
-    """Encodes by the rule that the adjacent pair whose union scores highest merges first, and the leftmost of equals."""
+    """Encodes as if the adjacent pair whose union scores highest merged first, and the leftmost of equals."""
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
@@ -63,7 +63,7 @@ class PrefixTableEncoder:
                 done_right += 1
 
     def _merges(self, piece: str) -> list[tuple[str, str, float]] | None:
-        """The first symbol, last symbol and next merge's score at each step to a piece; None if merges never get there."""
+        """The first symbol, last symbol and next merge's score at each step to a piece, if merges lead there."""
         symbols, steps = list(piece), []
         while True:
             scores = [self._scores.get(first + second, -inf) for first, second in zip(symbols, symbols[1:])]

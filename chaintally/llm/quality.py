@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chaintally.llm.arrays import list_array, reduce_each, run_heads, sigmoid
 from chaintally.llm.frames import binary_labels, from_texts
-from chaintally.llm.texts import DIGIT, OTHER, SPACE, UPPER, RangeHasher, Spans, Texts
+from chaintally.llm.texts import DIGIT, OTHER, SPACE, UPPER, RangeHasher, Texts
 from chaintally.operators.joins import lookup
 from chaintally.storage.scratch import discard, materialize
 
@@ -27,17 +27,19 @@ SENTENCE_MARKS = ".,;:?'\"()-"
 STATISTICS = (
     "words",
     "word_length",
-    "shortness",
     "upper_case",
     "digits",
     "sentence_marks",
     "symbols",
     "short_words",
-    "distinct_words",
+    "repeated_words",
     "commonest_word",
-    "repeated_lines",
+    "stutter",
 )
 
+# Every text is measured as if it had so many more plain five-letter words, which steadies the shares of short ones.
+PLAIN_WORDS = 20
+
 THRESHOLD = 0.3
 
 
@@ -98,44 +100,39 @@ def keep_good(docs: DataFrame, model: Discriminant, threshold: float = THRESHOLD
 def statistics_of(column: pa.Array) -> np.ndarray:
     """The :data:`STATISTICS` of each text: logarithms of sizes, and arcsine roots of shares to even their variance."""
     texts = Texts.of_characters(column)
-    classes, hasher = texts.classes(), RangeHasher(texts.codes)
-    words, lines = texts.runs(classes != SPACE), texts.runs(texts.codes != ord("\n"))
+    classes = texts.classes()
+    words = texts.runs(classes != SPACE)
     ink = reduce_each(np.add, words.lengths, words.bounds)
     is_mark = np.isin(texts.codes, [ord(mark) for mark in SENTENCE_MARKS], kind="sort")
-    distinct_words, commonest_word = _repetition(words, hasher)
-    distinct_lines, _ = _repetition(lines, hasher)
+
+    hashes = RangeHasher(texts.codes)(words.starts, words.ends)
+    keys = (words.owners.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24))
+    firsts = np.flatnonzero(run_heads(np.sort(keys)))
+    repeats, distinct_bounds = np.diff(firsts, append=len(keys)) - 1, np.searchsorted(firsts, words.bounds)
+
+    padded_words, padded_ink = words.counts + PLAIN_WORDS, ink + 5 * PLAIN_WORDS
+
+    def share_of_words(count: np.ndarray) -> np.ndarray:
+        return np.arcsin(np.sqrt(count / padded_words))
 
     def share_of_ink(marked: np.ndarray) -> np.ndarray:
-        return _share(np.diff(np.searchsorted(np.flatnonzero(marked), texts.bounds)), ink)
+        return np.arcsin(np.sqrt(np.diff(np.searchsorted(np.flatnonzero(marked), texts.bounds)) / padded_ink))
 
     values = {
-        "words": np.log1p(words.counts),
-        "word_length": np.log1p(ink / np.maximum(words.counts, 1)),
-        "shortness": np.exp(-words.counts / 20),
+        "words": np.log(padded_words),
+        "word_length": np.log(padded_ink / padded_words),
         "upper_case": share_of_ink(classes == UPPER),
         "digits": share_of_ink(classes == DIGIT),
         "sentence_marks": share_of_ink(is_mark),
         "symbols": share_of_ink((classes == OTHER) & ~is_mark),
-        "short_words": _share(reduce_each(np.add, words.lengths <= 3, words.bounds), words.counts),
-        "distinct_words": _share(distinct_words, words.counts),
-        "commonest_word": _share(commonest_word, words.counts),
-        "repeated_lines": _share(lines.counts - distinct_lines, lines.counts),
+        "short_words": share_of_words(reduce_each(np.add, words.lengths <= 3, words.bounds)),
+        "repeated_words": share_of_words(reduce_each(np.add, repeats, distinct_bounds)),
+        "commonest_word": share_of_words(reduce_each(np.maximum, repeats, distinct_bounds)),
+        "stutter": share_of_words(reduce_each(np.add, ~run_heads(keys), words.bounds)),
     }
     return np.column_stack([values[name] for name in STATISTICS])
 
 
-def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return np.arcsin(np.sqrt(part / np.maximum(whole, 1)))
-
-
-def _repetition(spans: Spans, hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, how many different spans it has and how often the commonest occurs."""
-    keys = (spans.owners.astype(np.uint64) << np.uint64(40)) | (hasher(spans.starts, spans.ends) >> np.uint64(24))
-    heads = np.flatnonzero(run_heads(np.sort(keys)))
-    bounds = np.searchsorted(heads, spans.bounds)
-    return np.diff(bounds), reduce_each(np.maximum, np.diff(heads, append=len(keys)), bounds)
-
-
 def _measure(docs: DataFrame) -> DataFrame:
     def as_lists(texts: pa.Array) -> list[pa.Array]:
         return [list_array(np.arange(len(texts) + 1) * len(STATISTICS), statistics_of(texts).ravel())]

@@ -3,8 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.llm import chat, decontamination, quality, tokenization, vector_search
+from chaintally.llm import (
+    chat,
+    decontamination,
+    language,
+    language_model,
+    near_duplicates,
+    personal_data,
+    quality,
+    tokenization,
+    toxicity,
+    vector_search,
+)
 from chaintally.llm.corpus import Corpus, in_fold, label_fold
+from chaintally.llm.minhash import Likeness
+from chaintally.llm.patterns import PATTERN_KINDS
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +46,54 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     return chat.rotate_perspectives(Corpus(spark, folder).conversations)
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of what patterns find, and all spans as text."""
+    docs = Corpus(spark, folder).documents
+    return personal_data.find_personal_data(docs, personal_data.fit_tagger(docs)).select(
+        "doc_id",
+        *(_count_of(F.col("pattern_spans.kind"), kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _digest(_span_names("pattern_spans"), ",").alias("base_sha256"),
+        F.array_join(_span_names("spans"), ",").alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest language of each document, and whether it is too far to trust. A quarter is held out."""
+    held_out = in_fold(2, 4)
+    docs = Corpus(spark, folder).documents.withColumn("lang", F.when(~held_out, F.col("lang")))
+    return language.identify_languages(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest").alias("lang_pred"),
+        "score",
+        (F.col("language") == language.UNDETERMINED).alias("rejected"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic. A fifth of the labels is held out."""
+    corpus = Corpus(spark, folder)
+    return _predictions(toxicity.score_toxicity(corpus.documents, corpus.training_labels("toxic")), 0.5)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well models of the corpus predict each document. A tenth is held out."""
+    held_out = in_fold(0, 10)
+    scores = language_model.score_texts(Corpus(spark, folder).documents, training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty highest inner products of every twentieth embedding with all the others, in steps of 1/64."""
     vectors = Corpus(spark, folder).embeddings.select("vec_id", vector_search.quantize("embedding", 64).alias("vector"))
     return vector_search.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share 80% of their four-word shingles, and the one kept of each."""
+    return near_duplicates.find_near_duplicates(Corpus(spark, folder).documents, Likeness(shingle_words=4))
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     return tokenization.round_trip(Corpus(spark, folder).documents, tokenization.default_model()).select(
@@ -57,3 +112,11 @@ def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
 
 def _digest(values: Column, separator: str) -> Column:
     return F.sha2(F.array_join(values, separator), 256)
+
+
+def _count_of(values: Column, wanted: str) -> Column:
+    return F.size(F.filter(values, lambda value: value == wanted)).cast("long")
+
+
+def _span_names(spans: str) -> Column:
+    return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))

@@ -76,9 +76,9 @@ class Texts:
     def classes(self) -> np.ndarray:
         """The class of each code point."""
         characters = np.arange(self.codes.max() + 1, dtype=np.uint32).view("U1")
-        tests = [np.char.isupper, np.char.isalpha, np.char.isdigit, np.char.isspace]
-        table = np.select([test(characters) for test in tests], [UPPER, LOWER, DIGIT, SPACE], OTHER)
-        return table.astype(np.uint8).take(self.codes)
+        letter = np.char.isalpha(characters)
+        tests = [letter & np.char.isupper(characters), letter, np.char.isdigit(characters), np.char.isspace(characters)]
+        return np.select(tests, [UPPER, LOWER, DIGIT, SPACE], OTHER).astype(np.uint8).take(self.codes)
 
 
 class RangeHasher:
