@@ -19,32 +19,44 @@ from chaintally.storage.scratch import materialize
 BUCKETS_PER_TASK = 16
 SHARES_PER_TASK = 2
 
+# A broadcast row takes at least so much memory, however well its files are compressed.
+LEAST_ROW_BYTES = 16
+# Files that are this many times smaller than the broadcast limit aren't worth a job to count their rows.
+NEGLIGIBLE = 256
+
 _SHARE = "_share"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Its size is the one that Spark derives from the files behind it, so the check reads no data. Where Spark can't
-    tell, as after a join, it assumes the worst and the answer is no.
+    Spark derives a size from the files behind it. Where it can't tell, as after a join, it assumes the worst and the
+    answer is no. Since compression can hide a large table in small files, the rows are then counted too.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= limit and (estimate * NEGLIGIBLE <= limit or table.count() * LEAST_ROW_BYTES <= limit)
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join facts, however skewed, to a table with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that is small enough is broadcast.
     Otherwise the facts of each busy key are dealt out to several tasks, and each gets a copy of that key's rows.
-    Finding those keys takes a pass over the facts, or over rows ``like`` them that are cheaper to read.
+    Finding those keys takes a pass over the facts, or over rows ``like`` them that are cheaper to read, each of which
+    may stand for ``weight`` facts.
     """
     key = _as_list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    split = _Split.of(facts if like is None else like, key)
+    split = _Split.of(facts if like is None else like, key, weight=weight)
     return split.deal(facts).join(split.copy(table), [*key, _SHARE], how).drop(_SHARE)
 
 
@@ -120,15 +132,19 @@ class _Split:
     busy: DataFrame
 
     @classmethod
-    def of(cls, facts: DataFrame, key: list[str], other_side: DataFrame | None = None) -> _Split:
+    def of(
+        cls, facts: DataFrame, key: list[str], other_side: DataFrame | None = None, weight: str | None = None
+    ) -> _Split:
         tasks = _task_count(facts)
         # Equal keys of different types hash differently, so both sides are hashed in the types of the facts.
         typed_key = (F.col(name).try_cast(facts.schema[name].dataType) for name in key)
         bucket = F.pmod(F.xxhash64(*typed_key), F.lit(tasks * BUCKETS_PER_TASK))
-        rows = facts.select(bucket.alias("_bucket"), F.lit(1).alias("side"))
+        rows = facts.select(bucket.alias("_bucket"), (F.col(weight) if weight else F.lit(1)).alias("side"))
         if other_side is not None:
             rows = rows.union(other_side.select(bucket, F.lit(-1)))
-        sizes = rows.groupBy("_bucket").agg(F.count("*").alias("size"), (F.sum("side") < 0).alias("_outnumbered"))
+        sizes = rows.groupBy("_bucket").agg(
+            F.sum(F.abs("side")).alias("size"), (F.sum("side") < 0).alias("_outnumbered")
+        )
         fraction = F.col("size") / F.sum("size").over(Window.partitionBy())
         shares = F.ceil(fraction * tasks * SHARES_PER_TASK).cast("int").alias("_shares")
         return cls(bucket, sizes.select("_bucket", "_outnumbered", shares).where("_shares > 1"))

@@ -77,6 +77,10 @@ def _carried(sliced: DataFrame, by: Sequence[str], columns: dict[str, Running])
 
     Only the first and the last group of a slice can reach into another, so there are at most two rows per slice.
     """
+    if by:
+        group = F.struct(*by)
+        ends = sliced.groupBy("_slice").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+        sliced = sliced.join(F.broadcast(ends), "_slice").where((group == F.col("_first")) | (group == F.col("_last")))
     pieces = sliced.groupBy("_slice", *by).agg(
         *(column.aggregate(column.value).alias(name) for name, column in columns.items())
     )
