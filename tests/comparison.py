@@ -27,17 +27,17 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
             assert got == tuple(pytest.approx(x, rel=1e-9, abs=0) if isinstance(x, float) else x for x in wanted)
 
 
-def ledger_database(folder: str | Path) -> duckdb.DuckDBPyConnection:
+def ledger_database(folder: str | Path, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table of a ledger folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return database
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path, tables: Iterable[str] = SCHEMAS) -> int:
     """The same column names, types and rows as the SQL gives on the ledger folder. Returns the number of rows."""
-    with ledger_database(folder) as database:
+    with ledger_database(folder, tables) as database:
         expected = database.sql(sql)
         columns = [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in frame.dtypes]
         assert columns == [(name, str(kind).lower()) for name, kind in zip(expected.columns, expected.types)]
