@@ -59,9 +59,9 @@ DECOYS = (
     "|{word} {other}, {small}. {word} again|The name of the {word} is old.|The name is unknown.|a key part of {word}"
     "|The key is under the mat.|The secret of {word} is out.|a token of thanks|Call it {word}.|Please contact us. {word}"
     "|The password is wrong.|Reset your password. {word} can wait.|The phone rang {small} times."
-    "|Dear reader, {word} is here.|It took {small} ms to load.|model {word}{small}|signed in {year}|mobile {word}"
+    "|Dear reader, {word} is here.|It took {small} ms to load.|model {word}{small}|signed in {year}"
     "|{number}.{number}.{small}.{small}|{small} {word} {other} and {word} {other}|le nom de la {word}|{long_number}"
-    "|security in {year}"
+    "|security in {year}|mobile {word}"
 )
 
 # The kind of each field that is personal data.

@@ -1,5 +1,7 @@
 """Each operator with its production settings, as a function of a Spark session and a folder of corpus tables."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +106,11 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sql_definition(name: str) -> str:
+    """DuckDB SQL for what a query returns, over views named after the corpus tables. Not every query has one."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     others = [name for name in scores.columns if name not in ("doc_id", "score")]
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")

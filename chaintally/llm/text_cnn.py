@@ -18,6 +18,10 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 # A word is the sum of two rows for itself, so that no one collision decides, and of one for each of these stems.
 STEM_LENGTHS = (4, 5, 7)
+# What a row has shown in so many texts counts half.
+RARE_TEXTS = 8
+# A small sample is gone through more often, until it has had about so many steps.
+LEAST_STEPS = 8000
 
 _REACH = max(WIDTHS)
 # All filters read a window of the greatest width, and the narrower ones are zero beyond their own.
@@ -59,14 +63,25 @@ class Network:
         if labels.all() or not labels.any():
             return network
 
+        counts = np.zeros((2, 1 << TABLE_BITS))
+        for rows, label in zip(texts, labels):
+            counts[label, rows] += 1
+        # Rows that few texts use learn little, since the network would only memorise those texts by them.
+        support = (counts.sum(axis=0) / (counts.sum(axis=0) + RARE_TEXTS)).astype(np.float32)
+        network.embeddings[:] = 0.1 * support[:, None] * random.standard_normal(network.embeddings.shape, np.float32)
         # Max pooling lets only the strongest window learn, so a rare telling word would seldom be found from scratch.
-        network.embeddings[:, 0] = _log_count_ratios(texts, labels)
-        network.filters[:, 0] = 0.3
-        network.filter_bias[:] = -random.uniform(0, 1.5, len(filters))
-        network.output[:] = 0.1
-        order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
+        network.embeddings[:, 0] = ratios = _log_count_ratios(counts)
+        network.filters[::2, 0] = 0.3
+        network.filter_bias[::2] = -random.uniform(0, 1.5, len(filters) // 2)
+        network.output[::2], network.output[1::2] = 0.1, random.normal(0, 0.3, len(filters) // 2)
+
+        # A text is shown without its own part in those ratios, as an unseen one would be.
+        own_part = [ratios - _log_count_ratios(counts, without=label) for label in (0, 1)]
+        steps = max(epochs * len(texts), LEAST_STEPS)
+        order = np.concatenate([random.permutation(len(texts)) for _ in range(steps // len(texts))])
         for index, step_rate in zip(order, np.linspace(rate, 0, len(order)).tolist()):
-            network.learn(texts[index], labels[index], step_rate)
+            rows, label = texts[index], labels[index]
+            network.learn(rows, label, step_rate, support, own_part[label].take(rows).sum(axis=0))
         return network
 
     def logit(self, rows: np.ndarray) -> float:
@@ -74,9 +89,15 @@ class Network:
         pooled = (self.filters @ self._windows(rows).T).max(axis=1)
         return float(np.maximum(pooled + self.filter_bias, 0) @ self.output + self.output_bias)
 
-    def learn(self, rows: np.ndarray, label: int, rate: float) -> None:
-        """One step down the gradient of one text's cross-entropy."""
-        windows = self._windows(rows)
+    def learn(
+        self, rows: np.ndarray, label: int, rate: float, support: np.ndarray, discount: np.ndarray | float = 0
+    ) -> None:
+        """One step down the gradient of one text's cross-entropy.
+
+        Each embedding row moves by the share of it that is its ``support``. The ``discount`` is taken off the first
+        dimension of each word.
+        """
+        windows = self._windows(rows, discount)
         responses = self.filters @ windows.T
         strongest = responses.argmax(axis=1)
         features = np.maximum(responses.max(axis=1) + self.filter_bias, 0)
@@ -86,25 +107,28 @@ class Network:
         by_word = (by_filter[:, None] * self.filters).reshape(-1, DIMENSIONS)
         words = (strongest[:, None] + np.arange(_REACH)).ravel()
         real = words < rows.shape[1]
-        np.add.at(self.embeddings, rows[:, words[real]], by_word[real])
+        moved = rows[:, words[real]]
+        np.add.at(self.embeddings, moved, support[moved, None] * by_word[real])
         self.filters += by_filter[:, None] * windows[strongest] * _FILTER_MASK
         self.filter_bias += by_filter
         self.output += step * features
         self.output_bias += step
 
-    def _windows(self, rows: np.ndarray) -> np.ndarray:
+    def _windows(self, rows: np.ndarray, discount: np.ndarray | float = 0) -> np.ndarray:
         """The embeddings from each word on, side by side and padded with zeros. An empty text has one window."""
         count = max(rows.shape[1], 1)
         words = np.zeros((count + _REACH - 1, DIMENSIONS), self.embeddings.dtype)
         words[: rows.shape[1]] = self.embeddings.take(rows, axis=0).sum(axis=0)
+        words[: rows.shape[1], 0] -= discount
         return np.hstack([words[offset : offset + count] for offset in range(_REACH)])
 
 
-def _log_count_ratios(texts: Sequence[np.ndarray], labels: np.ndarray, prior_count: float = 8.0) -> np.ndarray:
-    """How much more than its share each embedding row occurs in texts of label 1 (Wang and Manning, 2012)."""
-    counts = np.zeros((2, 1 << TABLE_BITS))
-    for rows, label in zip(texts, labels):
-        counts[label, rows] += 1
+def _log_count_ratios(counts: np.ndarray, without: int | None = None) -> np.ndarray:
+    """How much more than its share each row occurs in texts of label 1 (Wang and Manning, 2012).
+
+    ``without`` names a label of which one text per row is left out.
+    """
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    negative, positive = np.log(counts / shares + prior_count)
-    return positive - negative
+    others = np.maximum(counts - (np.arange(2) == without)[:, None], 0)
+    negative, positive = np.log(others / shares + RARE_TEXTS)
+    return (positive - negative).astype(np.float32)

@@ -40,6 +40,7 @@ class PieceModel:
     ids: dict[str, int]
     byte_ids: list[int]
     surfaces: list[bytes]
+    unknown_id: int
     start_id: int
     end_id: int
 
@@ -62,7 +63,7 @@ def load_model(path: str) -> PieceModel:
     within_words = not any(" " in piece.lstrip(" ") for piece in ids)
     if len(byte_ids) == 256 and within_words and set("".join(ids)) <= ids.keys():
         fallback = [byte_ids[value] for value in range(256)]
-        model = PieceModel(scores, ids, fallback, surfaces, library.bos_id(), library.eos_id())
+        model = PieceModel(scores, ids, fallback, surfaces, library.unk_id(), library.bos_id(), library.eos_id())
         if _Encoder(model, add_start=False, add_end=False)(pa.array([_PROBE])).to_pylist() == library.encode([_PROBE]):
             return model
     raise ValueError(f"{path} is not a BPE model with byte fallback and without normalisation")
@@ -165,15 +166,15 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 class _Decoder:
     def __init__(self, model: PieceModel):
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
-        self._space_byte_id = model.byte_ids[ord(" ")]
+        self._literal_spaces = [model.byte_ids[ord(" ")], model.unknown_id]
 
     def __call__(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
         byte_bounds, data = binary_parts(self._surfaces.take(ids))
         bounds = byte_bounds[bounds_of(pc.list_value_length(lists).to_numpy())]
         first_visible = np.searchsorted(byte_bounds, bounds[:-1], side="right") - 1
-        # The space that encoding added is dropped, but a space that was spelt as a byte is the text's own.
-        spelt = np.append(ids.to_numpy(), -1)[first_visible] == self._space_byte_id
+        # The space that encoding added is dropped, but not one that was never a space mark.
+        spelt = np.isin(np.append(ids.to_numpy(), -1)[first_visible], self._literal_spaces)
         raw = binary_array(bounds, data).to_pylist()
         return pa.array([_as_text(text if own else text.removeprefix(b" ")) for text, own in zip(raw, spelt)], "string")
 
