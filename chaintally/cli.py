@@ -18,7 +18,7 @@ from chaintally.sources.exports import Exports, read_lines
 from chaintally.sources.feeds import read_feeds
 from chaintally.sources.ledger import SCHEMAS
 from chaintally.sources.object_store import ObjectStore
-from chaintally.storage.tables import VersionedFolder, current_files
+from chaintally.storage.tables import VersionedFolder, read_table
 from chaintally.streaming.alerts import ScamAlerts
 from chaintally.streaming.block_completion import BlockCompletion
 from chaintally.streaming.ingest import TransactionIngest
@@ -97,7 +97,8 @@ def _merge_scams(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge_transactions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a raw transaction export into a stored table."""
-    transaction_merge.merge_delivery(read_lines(spark, options.input), options.output, _table(spark, options.initial))
+    lines = read_lines(spark, options.input, numbered=False)
+    transaction_merge.merge_delivery(lines, options.output, _table(spark, options.initial))
 
 
 def _roll_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -139,7 +140,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _table(spark: SparkSession, location: str | None) -> DataFrame | None:
-    return spark.read.parquet(*current_files(spark, location)) if location else None
+    return read_table(spark, location) if location else None
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,6 +1,7 @@
 """Jobs that store a table derived from the ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chaintally.analyses.overhead import monthly_column_overhead
 from chaintally.analyses.scam_status import status_history
@@ -9,7 +10,14 @@ from chaintally.storage.tables import store
 
 
 def export_slim_blocks(blocks: DataFrame, output: str) -> DataFrame:
-    """Store each block once without its five hex columns, and return what that saves per month and column."""
+    """Store each block once without its five hex columns, and return what that saves per month and column.
+
+    Loaded lines with one block number may differ, so the last of them holds, and those without a number are left out.
+    """
+    if "line_id" in blocks.columns:
+        place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("line_id")))
+        latest = blocks.where("number IS NOT NULL").withColumn("place", place).where("place = 1")
+        blocks = latest.drop("place", "line_id")
     store(blocks.drop(*HEX_COLUMNS).distinct(), output)
     return monthly_column_overhead(blocks)
 

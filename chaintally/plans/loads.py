@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.calendar import month_label, utc_day
-from chaintally.sources.exports import HEADER, MALFORMED, WHOLE, inspect_lines
+from chaintally.sources.exports import HEADER, MALFORMED, inspect_lines
 from chaintally.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS, Layout
-from chaintally.storage.tables import store
+from chaintally.storage.tables import ASIDE, store, without_notes
 
 
 class Loaded(NamedTuple):
@@ -39,23 +39,22 @@ def load_scams(lines: DataFrame, output: str) -> Loaded:
 
 
 def _load(lines: DataFrame, layout: Layout, output: str, time: str | None = None, by_month: bool = False) -> Loaded:
-    """Write rows and quarantine as two partitions of one table: one scan fills both, and both appear together."""
-    columns = ["line_id", *layout.columns]
+    """Write rows and quarantine as two partitions of one table: one scan fills both, and both appear together.
+
+    The quarantine is marked as set aside, so readers of the table see the typed rows alone.
+    """
+    malformed = F.col("shape") == MALFORMED
+    month = [month_label(utc_day(time)).alias("month")] if time else []
+    source = F.when(malformed, F.struct(*lines.columns)).alias("_line")
     rows = (
         inspect_lines(lines, layout)
         .where(F.col("shape") != HEADER)
-        .withColumn("line", F.when(F.col("shape") == MALFORMED, F.col("line")))
+        .select("line_id", *layout.columns, *month, source, malformed.alias(ASIDE))
     )
-    if time:
-        columns.append("month")
-        rows = rows.withColumn("month", month_label(utc_day(time)))
-    partitions = ["shape", "month"] if by_month else ["shape"]
+    partitions = [ASIDE, "month"] if by_month else [ASIDE]
     if by_month:
         # Late lines would leave a tiny file per task and month. Rebalancing gathers them, and splits a large month.
         rows = rows.hint("rebalance", *partitions)
 
     stored = store(rows, output, partitions)
-    return Loaded(
-        rows=stored.where(F.col("shape") == WHOLE).select(*columns),
-        quarantine=stored.where(F.col("shape") == MALFORMED).select(*lines.columns),
-    )
+    return Loaded(rows=without_notes(stored), quarantine=stored.where(ASIDE).select("_line.*"))

@@ -13,9 +13,10 @@ from chaintally.functions.amounts import AMOUNT
 from chaintally.plans import derived_tables, loads, scam_list, transaction_merge
 from chaintally.plans.jobs import JOBS, RESULTS, Inputs, load_result, result_location, run_job
 from chaintally.plans.recipient_rollup import FILES_PER_UPDATE, RecipientRollup
-from chaintally.plans.report_run import describe_results, run_reports
+from chaintally.plans.report_run import describe_results, run_reports, run_reports_in_store
 from chaintally.sources.exports import Exports, read_lines
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.object_store import ObjectStore
 from chaintally.storage.pairs import PairLayout, load_pairs, save_pairs
 from chaintally.storage.scratch import scratch_folder
 
@@ -68,6 +69,12 @@ def all_reports_run(spark: SparkSession, folder: str, output: str | None = None)
     return describe_results(spark, output, run_reports(spark, Exports.in_folder(spark, folder), output))
 
 
+def object_store_access(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run all six report jobs between the buckets that the environment names, or on the folder if it names none."""
+    store = ObjectStore.from_environment()
+    return run_reports_in_store(spark, store) if store else all_reports_run(spark, folder, output)
+
+
 def result_json_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save three reports, with a plain key, a nested key and a nested value, and load them back as one table."""
     output = _output(spark, output)
@@ -129,7 +136,7 @@ def merge_scam_feed(spark: SparkSession, folder: str, output: str | None = None)
 
 def merge_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the raw transaction export into a table that starts as the typed ledger."""
-    delivery = _lines(spark, folder, "transactions")
+    delivery = read_lines(spark, Exports.in_folder(spark, folder).location("transactions"), numbered=False)
     return transaction_merge.merge_delivery(delivery, _output(spark, output), initial=Ledger(spark, folder).txns)
 
 

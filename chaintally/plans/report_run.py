@@ -83,10 +83,10 @@ def describe_results(spark: SparkSession, output: str, names: Iterable[str]) ->
 
 
 def _fingerprint(spark: SparkSession, exports: Exports, jobs: Iterable[str]) -> str:
-    """A digest that changes with the jobs, or with the names, sizes or times of what they read."""
+    """A digest that changes with the jobs, or with the names, sizes or times of the files that they read."""
     locations = {export: exports.location(export) for name in jobs for export in JOBS[name].exports}
     inputs = {
-        export: [(path.location, path.size(), path.modified()) for path in HadoopPath(spark, location).matches()]
+        export: [path.files() for path in HadoopPath(spark, location).matches()]
         for export, location in locations.items()
     }
     return hashlib.sha256(json.dumps([sorted(jobs), inputs], sort_keys=True).encode()).hexdigest()[:16]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chaintally.operators.joins import lookup
 from chaintally.sources.feeds import feed_records, flatten_reports, parse_feeds, unreadable
 from chaintally.sources.layouts import SCAMS
-from chaintally.storage.scratch import materialize_measured
-from chaintally.storage.tables import StoredTable, VersionedFolder, current_files, store
+from chaintally.storage.scratch import discard, materialize, materialize_measured
+from chaintally.storage.tables import ASIDE, StoredTable, VersionedFolder, current_files, store, without_notes
 
 logger = logging.getLogger(__name__)
 
@@ -50,29 +50,34 @@ def merge_feeds(feeds: DataFrame, output: str, initial: DataFrame | None = None)
 
     A scam's newest record replaces all its listings, so an empty address list removes the scam. Scams that are not
     reported stay. A list that doesn't exist yet starts from the listings ``initial``.
+
+    For every reported scam, removed ones included, a row that is set aside notes which record holds. An older download
+    therefore changes nothing, whenever it comes.
     """
-    table = StoredTable(feeds.sparkSession, f"{output}/list", LIST_SCHEMA)
+    noted = f"{LIST_SCHEMA}, {ASIDE} boolean, _source struct<fetched_at: timestamp, feed_id: bigint, key: string>"
+    table = StoredTable(feeds.sparkSession, f"{output}/list", noted)
+    current = table.read()
     if table.version() < 0 and initial is not None:
-        current = initial.select(*SCAMS.fields, F.lit("list").alias("origin")).distinct()
-    else:
-        current = table.read()
+        listed = initial.select(*SCAMS.fields, F.lit("list").alias("origin")).distinct()
+        current = current.unionByName(listed, allowMissingColumns=True)
 
-    record = F.struct("fetched_at", "feed_id", "key", "addresses", "category", "status")
-    newest = (
+    record = F.struct(F.struct("fetched_at", "feed_id", "key").alias("source"), "addresses", "category", "status")
+    newer = materialize(
         feed_records(_read_documents(feeds, output))
         .dropna(subset=["id", "addresses"])
         .groupBy("id")
         .agg(F.max(record).alias("record"))
+        .join(current.where(ASIDE).select("id", "_source"), "id", "left")
+        .where("_source IS NULL OR record.source > _source")
+        .select("id", "record.*")
     )
-    reported = newest.select(
-        "id",
-        F.explode(F.array_distinct(F.array_compact("record.addresses"))).alias("address"),
-        "record.category",
-        "record.status",
-        F.lit("feed").alias("origin"),
-    )
-    table.replace(lookup(current, newest.select("id"), "id", "left_anti").unionByName(reported))
-    return table.read()
+    address = F.explode(F.array_distinct(F.array_compact("addresses"))).alias("address")
+    listings = newer.select("id", address, "category", "status", F.lit("feed").alias("origin"))
+    notes = newer.select("id", F.lit(True).alias(ASIDE), F.col("source").alias("_source"))
+    unchanged = lookup(current, newer.select("id"), "id", "left_anti")
+    table.replace(unchanged.unionByName(listings.unionByName(notes, allowMissingColumns=True)))
+    discard(newer)
+    return without_notes(table.read())
 
 
 def _read_documents(feeds: DataFrame, output: str) -> DataFrame:

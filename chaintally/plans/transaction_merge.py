@@ -1,5 +1,7 @@
 """Upserting delivered transaction exports into a stored table with one row per transaction."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from chaintally.analyses.transactions import WITH_GAS
 from chaintally.functions.columns import all_present
 from chaintally.sources.exports import inspect_lines
 from chaintally.sources.layouts import TRANSACTIONS
-from chaintally.storage.tables import KeyedTable
+from chaintally.storage.tables import KeyedTable, keep_greatest, without_notes
 
 COLUMNS = ("hash", "from_address", "to_address", *WITH_GAS)
 SCHEMA = (
@@ -15,38 +17,66 @@ SCHEMA = (
     "value decimal(38,0), gas bigint, gas_price decimal(38,0), block_timestamp bigint"
 )
 
-# Of several lines with one hash, the one that is greatest in these columns holds.
-LINE_PRECEDENCE = ("received_at", "line_id")
+# Of several lines with one hash, the one with the greatest value in this column holds.
+PRECEDENCE = "_precedence"
+
+
+class TransactionTable(KeyedTable):
+    """One row per hash, stored with the precedence of its line so that an older line can never take its place."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str = SCHEMA):
+        noted = f"{schema}, {PRECEDENCE} struct<received_at: timestamp, file: string, place: bigint>"
+        super().__init__(spark, location, noted, key=["hash"], merge=keep_greatest(PRECEDENCE))
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        return without_notes(super().read(narrow))
 
+    def read_with_precedence(self) -> DataFrame:
+        return super().read()
 
-def transaction_table(spark: SparkSession, location: str) -> KeyedTable:
+
+def transaction_table(spark: SparkSession, location: str) -> TransactionTable:
     """The stored transactions, one row per hash."""
-    return KeyedTable(spark, location, SCHEMA, key=["hash"])
+    return TransactionTable(spark, location)
+
+
+def with_precedence(lines: DataFrame) -> DataFrame:
+    """Rank lines by ``received_at`` and then ``line_id``, or, without one, by their file and their place in it.
+
+    A file is always read whole, so places that were counted in different runs never decide between different lines.
+    """
+    file = F.when(F.col("line_id").isNull(), F.col("file_name")).alias("file")
+    place = F.coalesce("line_id", F.monotonically_increasing_id()).alias("place")
+    return lines.withColumn(PRECEDENCE, F.struct("received_at", file, place))
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
-    """For each hash, the :data:`COLUMNS` and :data:`LINE_PRECEDENCE` of the parsed line that came last."""
-    latest = F.max(F.struct(*LINE_PRECEDENCE, *COLUMNS[1:])).alias("latest")
+    """For each hash, the :data:`COLUMNS`, ``line_id`` and precedence of the parsed line that came last."""
+    latest = F.max(F.struct(PRECEDENCE, "line_id", *COLUMNS[1:])).alias("latest")
     return lines.groupBy("hash").agg(latest).select("hash", "latest.*")
 
 
 def merge_delivery(txn_lines: DataFrame, location: str, initial: DataFrame | None = None) -> DataFrame:
     """Upsert the usable lines, and return every stored transaction with its ``action``: inserted, replaced or kept.
 
-    A table that doesn't exist yet starts from the transactions ``initial``. Only the delivery is written, and it
-    takes effect at once or not at all, so a stopped merge is finished by running it again.
+    A table that doesn't exist yet starts from the transactions ``initial``, which any line replaces. A row that came
+    from a later line is kept, so deliveries can be replayed in any order. Only the delivery is written, and it takes
+    effect at once or not at all, so a stopped merge is finished by running it again.
     """
     table = transaction_table(txn_lines.sparkSession, location)
     if initial is not None:
-        table.replace(initial.select(*COLUMNS).distinct(), version=0)
-    before = table.read()
+        table.replace(initial.select(*COLUMNS).distinct().withColumn(PRECEDENCE, F.lit(None)), version=0)
+    before = table.read_with_precedence()
 
-    parsed = inspect_lines(txn_lines, TRANSACTIONS, *COLUMNS)
+    parsed = inspect_lines(with_precedence(txn_lines), TRANSACTIONS, *COLUMNS)
     table.upsert(latest_lines(parsed.where((F.col("hash") != "") & all_present(*WITH_GAS))))
 
-    details = F.struct(*COLUMNS[1:])
+    details = F.struct(PRECEDENCE, *COLUMNS[1:])
     both = before.select("hash", details.alias("old")).join(
         table.last_write().select("hash", details.alias("new")), "hash", "full"
     )
-    action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("replaced")
-    return both.withColumn("row", F.coalesce("new", "old")).select("hash", "row.*", action.alias("action"))
+    old, new = F.col("old"), F.col("new")
+    kept = new.isNull() | (old[PRECEDENCE] > new[PRECEDENCE])
+    action = F.when(kept, "kept").when(old.isNull(), "inserted").otherwise("replaced")
+    merged = both.withColumn("row", F.when(kept, old).otherwise(new))
+    return without_notes(merged.select("hash", "row.*", action.alias("action")))

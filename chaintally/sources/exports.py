@@ -65,17 +65,23 @@ def is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, numbered: bool = True) -> DataFrame:
     """The lines of an export, in the columns of :data:`LINE_SCHEMA`.
 
     ``location`` is a line table ending in ``.parquet``, a text file, a folder or glob of text files, or the output
-    folder of a job that writes CSV. Lines of text files count as received when their file was last changed.
+    folder of a job that writes CSV. The ids that lines of text files are given hold only within one run, so a job that
+    compares lines across runs doesn't have them ``numbered``.
     """
     if is_table(location):
         return spark.read.schema(LINE_SCHEMA).parquet(location)
-    return spark.read.text(current_files(spark, location)).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+    return text_as_lines(spark.read.text(current_files(spark, location)), numbered)
+
+
+def text_as_lines(text: DataFrame, numbered: bool) -> DataFrame:
+    """A scan of text files as lines. A file is known by its whole path, and was received when it was last changed."""
+    return text.select(
+        (F.monotonically_increasing_id() if numbered else F.lit(None).cast("bigint")).alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
     )
@@ -86,7 +92,7 @@ def file_names(spark: SparkSession, location: str) -> DataFrame:
     if is_table(location):
         return read_lines(spark, location).select("file_name").distinct()
     listing = spark.read.format("binaryFile").load(current_files(spark, location))
-    return listing.select(F.col("_metadata.file_name").alias("file_name")).distinct()
+    return listing.select(F.col("_metadata.file_path").alias("file_name")).distinct()
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

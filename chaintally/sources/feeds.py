@@ -9,7 +9,7 @@ from chaintally.sources.exports import is_table
 FEED_SCHEMA = "feed_id bigint, fetched_at timestamp, body string"
 
 _RECORD = "struct<id: string, addresses: array<string>, category: string, status: string>"
-_ENVELOPE = f"documents array<struct<result: map<string, {_RECORD}>>>, closed boolean, error string"
+_ENVELOPE = f"documents array<struct<result: map<string, {_RECORD}>>>, seal bigint, error string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -29,13 +29,20 @@ def read_feeds(spark: SparkSession, location: str) -> DataFrame:
 
 def parse_feeds(feeds: DataFrame) -> DataFrame:
     """Each download as a document: either its ``result``, or the ``problem`` that makes it unreadable."""
-    # Spark stops reading after the first JSON value and would overlook anything behind it. Inside an envelope,
-    # the closing field is reached only if all of the body is valid.
-    wrapped = F.concat(F.lit('{"documents": ['), "body", F.lit('], "closed": true}'))
-    result = F.get("envelope.documents", 0)["result"]
-    one_value = F.col("envelope.closed").isNotNull() & (F.coalesce(F.array_size("envelope.documents"), F.lit(1)) == 1)
-    # Spark also reads on after an error. A second look tells bad syntax from a field of the wrong type, which is null.
-    bad_syntax = F.when(F.col("envelope.error").isNotNull(), F.try_parse_json(wrapped).isNull())
+    # Spark stops reading after the first JSON value and would overlook anything behind it. So the body is put into an
+    # envelope that closes with its hash, which the body can't forge, and that must hold nothing else.
+    seal = F.xxhash64("body")
+    wrapped = F.concat(F.lit('{"documents": ['), "body", F.lit('], "seal": '), seal.cast("string"), F.lit("}"))
+    intact = F.col("envelope.seal").eqNullSafe(seal) & F.array_size(F.json_object_keys(wrapped)).eqNullSafe(2)
+    one_value = intact & (F.coalesce(F.array_size("envelope.documents"), F.lit(1)) == 1)
+    # Spark also reads on after an error. A second look tells bad syntax from a field of the wrong type, which is null,
+    # and saves the other records of a document in which one isn't an object.
+    second_look = F.when(F.col("envelope.error").isNotNull(), F.try_parse_json(wrapped))
+    bad_syntax = F.col("envelope.error").isNotNull() & second_look.isNull()
+    result = F.coalesce(
+        F.get("envelope.documents", 0)["result"],
+        F.try_variant_get(second_look, "$.documents[0].result", f"map<string, {_RECORD}>"),
+    )
     problem = (
         F.when(F.col("body").isNull(), "no_body")
         .when(~one_value | bad_syntax, "invalid_json")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.sources.exports import LINE_SCHEMA
 from chaintally.sources.feeds import FEED_SCHEMA
+from chaintally.storage.tables import read_table
 
 SCHEMAS = {
     "ledger_txns": (
@@ -34,7 +35,7 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Ledger:
-    """The tables ``<name>.parquet`` of a folder, each a file or a folder of files.
+    """The tables ``<name>.parquet`` of a folder, each a file, a folder of files, or the output of a load.
 
     Transactions with one hash are copies of each other, and so are blocks with one number.
     """
@@ -46,7 +47,7 @@ class Ledger:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        return read_table(self.spark, self.location(name), SCHEMAS[name])
 
     @property
     def txns(self) -> DataFrame:

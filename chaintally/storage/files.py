@@ -33,15 +33,26 @@ class HadoopPath:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def modified(self) -> int:
-        """The time of the last change, in epoch milliseconds."""
-        return self._file_system.getFileStatus(self._path).getModificationTime()
+    def files(self) -> list[tuple[str, int, int]]:
+        """The path, bytes and time of change (epoch milliseconds) of this file, or of all below this folder, sorted."""
+        found, listing = [], self._file_system.listFiles(self._path, True)
+        while listing.hasNext():
+            status = listing.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
 
     def matches(self) -> list[HadoopPath]:
         """The existing paths that this one names when read as a glob pattern, sorted."""
         found = self._file_system.globStatus(self._path) or []
         return [HadoopPath(self.spark, name) for name in sorted(status.getPath().toString() for status in found)]
 
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         stream = self._file_system.create(self._path, True)
         try:

@@ -20,6 +20,10 @@ from chaintally.storage.files import HadoopPath
 _PART_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 _VERSION = "_version"
 
+# Columns that start with an underscore are a job's own notes. This one marks rows that aren't part of the table but
+# must be written together with it, such as quarantined lines.
+ASIDE = "_aside"
+
 
 class Part(NamedTuple):
     """One write, which stands for the versions ``first`` to ``last``."""
@@ -39,11 +43,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = HadoopPath(spark, location)
+        self._recent = self._folder / "_recent"
 
     def parts(self) -> list[Part]:
         """The writes that make up the current state, oldest first."""
         current: list[Part] = []
-        for part in sorted(self._attempts(), key=lambda part: (-part.last, part.first)):
+        for part in sorted(self._recent_attempts(), key=lambda part: (-part.last, part.first)):
             needed = not current or part.last < current[-1].first
             if needed and (HadoopPath(self.spark, part.location) / "_SUCCESS").exists():
                 current.append(part)
@@ -68,13 +73,27 @@ class VersionedFolder:
 
     def write(self, writer: DataFrameWriter, first: int, last: int) -> str:
         """Save a part for the given versions and return its location. Starting at 0 replaces all before it."""
-        location = (self._folder / f"v{first:08d}-{last:08d}-{uuid4().hex[:12]}").location
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(location)
-        return location
+        attempt = self._folder / f"v{first:08d}-{last:08d}-{uuid4().hex[:12]}"
+        names = [HadoopPath(self.spark, part.location).name for part in self.parts()]
+        note = self._folder / f"_{attempt.name}"
+        note.write_text("\n".join([*names, attempt.name]))
+        note.publish_as(self._recent)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(attempt.location)
+        return attempt.location
 
     def _attempts(self) -> list[Part]:
-        named = ((_PART_NAME.fullmatch(folder.name), folder.location) for folder in (self._folder / "v*").matches())
-        return [Part(int(name[1]), int(name[2]), location) for name, location in named if name]
+        return _as_parts((self._folder / "v*").matches())
+
+    def _recent_attempts(self) -> list[Part]:
+        """The state before the last write, and that write. Noting them spares readers a listing of all history."""
+        if not self._recent.exists():
+            return self._attempts()
+        return _as_parts([self._folder / name for name in self._recent.read_text().split()])
+
+
+def _as_parts(folders: Sequence[HadoopPath]) -> list[Part]:
+    named = ((_PART_NAME.fullmatch(folder.name), folder.location) for folder in folders)
+    return [Part(int(name[1]), int(name[2]), location) for name, location in named if name]
 
 
 def current_files(spark: SparkSession, location: str) -> list[str]:
@@ -82,6 +101,26 @@ def current_files(spark: SparkSession, location: str) -> list[str]:
     return [part.location for part in VersionedFolder(spark, location).parts()] or [location]
 
 
+def read_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """The rows of plain Parquet, or the current rows of any stored table that isn't upserted, without the job's notes.
+
+    Columns of the ``schema`` that the table lacks are null.
+    """
+    parts = VersionedFolder(spark, location).parts()
+    if not parts:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(location)
+    reader = spark.read.schema(f"{schema}, {ASIDE} string") if schema else spark.read
+    rows = reduce(DataFrame.union, (reader.parquet(part.location) for part in parts))
+    return without_notes(rows)
+
+
+def without_notes(rows: DataFrame) -> DataFrame:
+    """Stored rows as their readers should see them."""
+    if ASIDE in rows.columns:
+        rows = rows.where(~F.col(ASIDE).cast("boolean").eqNullSafe(True))
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+
 class StoredTable(VersionedFolder):
     """A Parquet table that is replaced or appended to.
 
@@ -179,8 +218,9 @@ class KeyedTable(StoredTable):
         schema: StructType | str,
         key: Sequence[str],
         merge: Merge | None = None,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, partition_by)
         self.key = key
         self._merge = merge or keep_greatest()
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from chaintally.analyses.transactions import WITH_TIME
 from chaintally.functions.columns import all_present
-from chaintally.plans.transaction_merge import COLUMNS, LINE_PRECEDENCE, SCHEMA, latest_lines
+from chaintally.plans.transaction_merge import COLUMNS, SCHEMA, TransactionTable, latest_lines, with_precedence
 from chaintally.sources.exports import HEADER, LINE_SCHEMA, MALFORMED, inspect_lines
 from chaintally.sources.layouts import TRANSACTIONS
-from chaintally.storage.tables import KeyedTable, StoredTable, keep_greatest
+from chaintally.storage.tables import StoredTable
 from chaintally.streaming.live_table import LiveTable
 
 
@@ -25,9 +25,8 @@ class TransactionIngest(LiveTable):
         super().__init__(spark, location)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", f"{LINE_SCHEMA}, reason string")
 
-    def _open(self, location: str) -> KeyedTable:
-        schema = f"{SCHEMA}, received_at timestamp, line_id bigint"
-        return KeyedTable(self.spark, location, schema, key=["hash"], merge=keep_greatest(*LINE_PRECEDENCE))
+    def _open(self, location: str) -> TransactionTable:
+        return TransactionTable(self.spark, location, f"{SCHEMA}, line_id bigint")
 
     def read(self) -> DataFrame:
         return self.table.read().select("hash", "line_id", *COLUMNS[1:])
@@ -41,8 +40,7 @@ class TransactionIngest(LiveTable):
             .when(F.col("hash") == "", "no_hash")
             .when(~all_present(*WITH_TIME), "bad_number")
         )
-        numbered = batch.withColumn("line_id", F.coalesce("line_id", F.monotonically_increasing_id()))
-        lines = inspect_lines(numbered, TRANSACTIONS, *COLUMNS).where(F.col("shape") != HEADER)
+        lines = inspect_lines(with_precedence(batch), TRANSACTIONS, *COLUMNS).where(F.col("shape") != HEADER)
         # Parsing twice is cheaper than caching. The table goes last, as its version marks the batch as done.
         self.quarantine.append(lines.withColumn("reason", reason).dropna(subset="reason"), number)
         self.table.append(latest_lines(lines.where(reason.isNull())), number)

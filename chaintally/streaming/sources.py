@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from chaintally.sources.exports import LINE_SCHEMA, is_table
+from chaintally.sources.exports import LINE_SCHEMA, is_table, text_as_lines
 from chaintally.sources.ledger import Ledger
 from chaintally.storage.scratch import scratch_folder
+from chaintally.storage.tables import VersionedFolder
 
 
 def stream_table(
@@ -23,27 +23,19 @@ def stream_lines(spark: SparkSession, location: str, files_per_batch: int | None
     """The lines arriving in a line table or in a folder of text files. Lines of text files have no ``line_id``."""
     if is_table(location):
         return stream_table(spark, location, LINE_SCHEMA, files_per_batch)
-    return (
-        _reader(spark, files_per_batch)
-        .text(location)
-        .select(
-            F.lit(None).cast("bigint").alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value").alias("line"),
-        )
-    )
+    return text_as_lines(_reader(spark, files_per_batch).text(location), numbered=False)
 
 
 def replay(ledger: Ledger, name: str, columns: Sequence[str], batches: int = 3) -> DataFrame:
     """Some columns of a whole ledger table as a stream of about ``batches`` batches.
 
-    A table of many files is read in place. One with too few to divide is first copied into smaller scratch files.
+    A plain table of many files is read in place. A stored table, or one with too few files to divide, is first copied
+    into smaller scratch files.
     """
     spark, location = ledger.spark, ledger.location(name)
     rows = ledger.table(name).select(*columns)
     files = len(rows.inputFiles())
-    if files < batches:
+    if files < batches or VersionedFolder(spark, location).parts():
         location = scratch_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", rows.count() // batches + 1).parquet(location)
         files = len(spark.read.schema(rows.schema).parquet(location).inputFiles())

@@ -9,7 +9,7 @@ from chaintally.catalog import all_queries, sql_definitions
 from chaintally.cli import main
 from chaintally.plans.recipient_rollup import RecipientRollup
 from chaintally.plans.transaction_merge import transaction_table
-from chaintally.storage.tables import current_files
+from chaintally.storage.tables import read_table
 from tests.comparison import assert_matches_sql, ledger_database
 
 DEFINITIONS = sql_definitions()
@@ -39,7 +39,7 @@ def test_a_command_stores_its_table(spark, run, odd_folder, tmp_path, command, t
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd_folder}/ledger_txns.parquet", tmp_path / "inbox")
     run(command.format(ledger=odd_folder, inbox=tmp_path / "inbox"))
-    stored = spark.read.parquet(*current_files(spark, str(tmp_path / "out" / table)))
+    stored = read_table(spark, str(tmp_path / "out" / table))
     assert_matches_sql(stored, DEFINITIONS[query], odd_folder)
 
 

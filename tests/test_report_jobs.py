@@ -1,12 +1,13 @@
 """The report jobs on tiny text exports whose results were worked out by hand. The dirty lines are made up."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 
 from chaintally.cli import main
-from chaintally.plans import jobs
+from chaintally.plans import jobs, queries
 from chaintally.plans.report_run import describe_results, run_reports
 from chaintally.sources.exports import Exports
 from chaintally.sources.layouts import BLOCKS, CONTRACTS, TRANSACTIONS
@@ -136,6 +137,8 @@ def test_reports_go_from_bucket_to_bucket_as_the_environment_says(spark, folder,
 
     main(["reports", "--jobs", "scam_value"], session)
     assert saved(folder / "reports") == {name: EXPECTED[name] for name in jobs.JOBS["scam_value"].results}
+    assert queries.object_store_access(session, "unused").count() == len(EXPECTED)
+    assert saved(folder / "reports") == EXPECTED
 
 
 def test_the_bits_of_headers_are_told_apart(spark, folder):
@@ -169,3 +172,18 @@ def test_a_finished_run_or_changed_input_starts_anew(spark, folder, saves):
     run_reports(*arguments)
     assert saves.done.count("top_miners_by_size") == 3
     assert saved(folder / "out") == {"top_miners_by_size": [["0x01", 500]], "block_overhead_bits": [["Key", 56]]}
+
+
+def test_a_file_corrected_in_place_restarts_a_stopped_run(spark, folder, saves):
+    (folder / "parts").mkdir()
+    part = (folder / "blocks.csv").rename(folder / "parts" / "1.csv")
+    exports = Exports(blocks=str(folder / "parts"), transactions=str(folder / "transactions.csv"))
+    arguments = spark, exports, str(folder / "out"), ["monthly_activity"]
+    saves.failing = {"monthly_avg_value"}
+    with pytest.raises(InterruptedError):
+        run_reports(*arguments)
+
+    saves.failing = set()
+    os.utime(part, (10**9, 10**9))
+    run_reports(*arguments)
+    assert len(list(folder.glob("out/_runs/*"))) == 2

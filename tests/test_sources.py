@@ -51,8 +51,9 @@ def test_text_files_give_unique_line_ids_that_rise_within_a_file(spark, tmp_path
     lines = read_lines(session, str(tmp_path)).collect()
 
     assert len({row.line_id for row in lines}) == len(lines)
-    assert {name: [row.line for row in sorted(lines) if row.file_name == name] for name in contents} == contents
-    assert_rows(file_names(session, str(tmp_path)), [(name,) for name in contents])
+    paths = {name: f"file:{tmp_path / name}" for name in contents}
+    assert {name: [row.line for row in sorted(lines) if row.file_name == paths[name]] for name in contents} == contents
+    assert_rows(file_names(session, str(tmp_path)), [(path,) for path in paths.values()])
 
 
 def test_a_folder_offers_line_tables_before_text(spark, tmp_path):
@@ -78,6 +79,9 @@ def test_broken_downloads_give_no_rows_and_are_reported(spark):
         None: "no_body",
         good + "}": "invalid_json",
         good + good: "invalid_json",
+        good + '],"x":[1': "invalid_json",
+        good + f'],"documents":[{good}': "invalid_json",
+        good + '],"seal":1}': "invalid_json",
         good + ', "more": 1': "invalid_json",
         good.replace('"', "'"): "invalid_json",
         good.replace("true", "NaN"): "invalid_json",

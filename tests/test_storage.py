@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally.storage import scratch
+from chaintally.storage.files import HadoopPath
 from chaintally.storage.pairs import PairLayout, load_pairs, save_pairs
 from chaintally.storage.tables import KeyedTable, StoredTable, add_up, keep_greatest
 from tests.comparison import assert_rows, rows_of
@@ -73,6 +74,17 @@ def test_a_stopped_write_leaves_the_old_table_and_nothing_is_deleted(spark, tmp_
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_the_current_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table.replace(frame(spark, SCHEMA, [("old", 1)]))
+    with monkeypatch.context() as patch:
+        patch.delattr(HadoopPath, "matches")
+        table.append(frame(spark, SCHEMA, [("new", 2)]))
+        assert (table.version(), table.read().count()) == (1, 2)
+    (tmp_path / "_recent").unlink()
+    assert (table.version(), table.read().count()) == (1, 2)
+
+
 def test_a_version_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     for version in (0, 0, 2, 1, 2):

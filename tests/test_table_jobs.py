@@ -6,18 +6,21 @@ from urllib.parse import urlparse
 
 import pytest
 
+from chaintally.analyses.queries import top_miners_by_size
+from chaintally.cli import main
 from chaintally.plans import derived_tables, loads, scam_list
+from chaintally.plans.queries import top_miners_job
 from chaintally.plans.recipient_rollup import RecipientRollup
 from chaintally.plans.transaction_merge import merge_delivery, transaction_table
 from chaintally.sources.layouts import BLOCKS, CONTRACTS, HEX_COLUMNS, SCAMS, TRANSACTIONS
 from chaintally.sources.ledger import Ledger
-from chaintally.storage.tables import VersionedFolder, current_files
+from chaintally.storage.tables import VersionedFolder, current_files, read_table
 from tests.comparison import assert_rows, rows_of
 from tests.ledgers import SEPTEMBER, at, delivery, feed, frame, line, txn
 
 
 def stored(spark, location):
-    return spark.read.parquet(*current_files(spark, str(location)))
+    return read_table(spark, str(location))
 
 
 @contextmanager
@@ -145,3 +148,48 @@ def test_slim_blocks_hold_each_block_once_without_the_hex_columns(spark, odd_fol
     kept = [name for name in blocks.columns if name not in HEX_COLUMNS]
     assert stored(spark, tmp_path).columns == kept
     assert_rows(stored(spark, tmp_path), set(rows_of(blocks.select(kept))))
+
+
+def test_files_of_one_name_in_different_folders_both_count(spark, tmp_path):
+    rollup = RecipientRollup(spark, str(tmp_path / "rollup"))
+    for day, value in (("d1", 1), ("d2", 10)):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "transactions.csv").write_text(line(TRANSACTIONS, **txn("a", "b", value)))
+        rollup.catch_up(f"{tmp_path}/d*/transactions.csv")
+    assert rows_of(rollup.totals().select("total_value")) == [(11,)]
+
+
+def test_an_old_download_neither_restores_nor_revives_a_scam(spark, tmp_path):
+    old = feed(1, 10, {"id": 1, "addresses": ["0xa"], "status": "Active"}, {"id": 2, "addresses": ["0xc"]})
+    new = feed(2, 20, {"id": 1, "addresses": ["0xb"], "status": "Offline"}, {"id": 2, "addresses": []})
+    for download in (old, new, old):
+        scam_list.merge_feeds(frame(spark, "scam_feeds", [download]), str(tmp_path))
+    assert rows_of(stored(spark, tmp_path / "list")) == [("1", "0xb", None, "Offline", "feed")]
+
+
+def test_an_old_delivery_does_not_roll_a_transaction_back(spark, tmp_path):
+    def merge(value):
+        lines = delivery([line(TRANSACTIONS, **txn("a", "b", value, hash="0x1"))], received=value)
+        return rows_of(merge_delivery(frame(spark, "txn_lines", lines), str(tmp_path)).select("value", "action"))
+
+    assert [merge(value) for value in (1, 2, 1)] == [[(1, "inserted")], [(2, "replaced")], [(2, "kept")]]
+    assert rows_of(transaction_table(spark, str(tmp_path)).read().select("value")) == [(2,)]
+
+
+def test_loaded_tables_serve_later_jobs_without_their_quarantine(spark, odd, odd_folder, tmp_path):
+    def run(command):
+        main(command.format(odd=odd_folder, out=tmp_path).split(), spark)
+
+    for _ in range(2):
+        run("load blocks --input {odd}/block_lines.parquet --output {out}/ledger_blocks.parquet")
+        run("load scams --input {odd}/scam_lines.parquet --output {out}/scam_listings.parquet")
+    run("slim-blocks --input {out}/ledger_blocks.parquet --output {out}/slim")
+    run("merge-scams --input {odd}/scam_feeds.parquet --initial {out}/scam_listings.parquet --output {out}/merged")
+
+    ledger = Ledger(spark, str(tmp_path))
+    assert_rows(top_miners_by_size(spark, str(tmp_path)), rows_of(top_miners_job(spark, odd_folder).drop("position")))
+    whole = [row["line"] for row in odd["scam_lines"] if row["line"].count(",") == 3 and row["line"] != SCAMS.header]
+    assert_rows(ledger.scams, [text.split(",") for text in whole])
+    numbers = ledger.blocks.select("number").dropna().distinct()
+    assert_rows(stored(spark, tmp_path / "slim").select("number"), rows_of(numbers))
+    assert stored(spark, tmp_path / "merged" / "list").where("id IS NULL OR address IS NULL").isEmpty()
