@@ -67,7 +67,16 @@ def paired(txns: DataFrame, listed: DataFrame, *labels: str) -> DataFrame:
 
     Repeated list rows multiply the measures and ``txn_count``; the pairs themselves are never spelled out.
     """
-    copies = listed.groupBy(F.col("address").alias("to_address"), *labels).agg(F.count("*").alias("copies"))
+    return times_copies(txns, count_copies(listed, *labels))
+
+
+def count_copies(listed: DataFrame, *labels: str) -> DataFrame:
+    """How many ``copies`` a list has of each ``to_address`` and its labels."""
+    return listed.groupBy(F.col("address").alias("to_address"), *labels).agg(F.count("*").alias("copies"))
+
+
+def times_copies(txns: DataFrame, copies: DataFrame) -> DataFrame:
+    """:func:`paired`, with a list whose copies have been counted before."""
     scaled = {name: F.col(name) * F.col("copies") for name in (*MEASURES, "txn_count") if name in txns.columns}
     return match_recipients(txns, copies).withColumns(scaled).drop("copies")
 

@@ -1,10 +1,13 @@
 """Alerts on payments to listed scam addresses."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.analyses.transactions import TIME
-from chaintally.operators.joins import lookup, prefilter
+from chaintally.operators.joins import fits_broadcast, lookup
+from chaintally.operators.key_filter import KeyFilter
 from chaintally.storage.scratch import discard, materialize
 from chaintally.storage.tables import StoredTable
 from chaintally.streaming.live_table import LiveTable
@@ -19,11 +22,22 @@ class ScamAlerts(LiveTable):
 
     def __init__(self, scams: DataFrame, location: str):
         super().__init__(scams.sparkSession, location)
-        self._watch_list = scams.groupBy(F.col("address").alias("to_address")).agg(
-            F.sort_array(F.collect_set("id")).alias("scam_ids"),
-            F.sort_array(F.collect_set("category")).alias("categories"),
+        self._scams = scams
+
+    @cached_property
+    def _watch_list(self) -> DataFrame:
+        """Grouped and stored once, when the stream first starts."""
+        return materialize(
+            self._scams.groupBy(F.col("address").alias("to_address")).agg(
+                F.sort_array(F.collect_set("id")).alias("scam_ids"),
+                F.sort_array(F.collect_set("category")).alias("categories"),
+            )
         )
 
+    @cached_property
+    def _is_short(self) -> bool:
+        return fits_broadcast(self._watch_list)
+
     def _open(self, location: str) -> StoredTable:
         schema = (
             "hash string, from_address string, to_address string, value decimal(38,0), block_timestamp bigint, "
@@ -32,11 +46,15 @@ class ScamAlerts(LiveTable):
         return StoredTable(self.spark, location, schema)
 
     def _transform(self, txns: DataFrame) -> DataFrame:
-        # Filtering before the repeats are dropped keeps all other hashes out of the stream's state.
-        payments = prefilter(txns.where(F.col("value") > 0), self._watch_list, "to_address")
-        return without_repeats(payments, "hash")
+        # Filtering before the repeats are dropped keeps the other hashes out of the stream's state.
+        candidates = KeyFilter(self._watch_list, "to_address").possible(txns.where(F.col("value") > 0))
+        return without_repeats(candidates, "hash")
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        payments = materialize(batch)
-        self.table.append(lookup(payments, self._watch_list, "to_address"), number)
-        discard(payments)
+        if self._is_short:
+            self.table.append(batch.join(F.broadcast(self._watch_list), "to_address"), number)
+        else:
+            # Splitting busy addresses reads the candidates twice, and a batch with state can be read only once.
+            candidates = materialize(batch)
+            self.table.append(lookup(candidates, self._watch_list, "to_address"), number)
+            discard(candidates)

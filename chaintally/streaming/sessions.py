@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chaintally.analyses.transactions import TIME
 from chaintally.functions.amounts import sum_or_zero
+from chaintally.functions.calendar import SECONDS_PER_DAY
 from chaintally.functions.text import is_address
 from chaintally.storage.scratch import discard, materialize_measured
 from chaintally.storage.tables import KeyedTable
@@ -21,39 +22,54 @@ class SenderSessions(LiveTable):
     each sender's rows to one task. Here a batch is first summed into time slots, then joined up with the stored
     sessions near it, and only the sessions that changed are written. A session that a late row has merged into an
     earlier one stays in the table with a count of 0.
+
+    Sessions are stored by periods of ``period`` seconds and cut at their borders, so a batch reads only the periods
+    that it has rows in, however late they are. :meth:`read` joins the cut sessions again.
     """
 
     sources = {"ledger_txns": ("hash", "from_address", "value", "gas", TIME)}
     mode = "append"
 
-    def __init__(self, spark: SparkSession, location: str, gap: int = 1800):
+    def __init__(self, spark: SparkSession, location: str, gap: int = 1800, period: int = 42 * SECONDS_PER_DAY):
         super().__init__(spark, location)
         self._gap = gap
+        self._period = period
 
     def _open(self, location: str) -> KeyedTable:
         schema = (
             "from_address string, first_timestamp bigint, last_timestamp bigint, "
-            "txn_count bigint, total_value decimal(38,0), total_gas bigint"
+            "txn_count bigint, total_value decimal(38,0), total_gas bigint, period bigint"
         )
-        return KeyedTable(self.spark, location, schema, key=["from_address", "first_timestamp"])
+        return KeyedTable(self.spark, location, schema, ["from_address", "first_timestamp"], partition_by=["period"])
 
     def read(self) -> DataFrame:
-        return self.table.read().where("txn_count > 0")
+        stored = self.table.read().where("txn_count > 0").drop("period")
+        at_a_border = (F.col("first_timestamp") % self._period < self._gap) | (
+            F.col("last_timestamp") % self._period >= self._period - self._gap
+        )
+        rejoined = (
+            self._in_sessions(stored.where(at_a_border), "from_address")
+            .groupBy("from_address", "session")
+            .agg(F.max("last_timestamp"), *map(F.sum, _TOTALS))
+        )
+        return stored.where(~at_a_border).union(rejoined)
 
     def _transform(self, txns: DataFrame) -> DataFrame:
         sent = txns.where(F.col(TIME).isNotNull() & is_address("from_address"))
         return without_repeats(sent, "hash")
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        slots, earliest = materialize_measured(self._slots(batch), F.min("first_timestamp"))
-        if earliest is not None:
-            stored = self._stored_near(slots, earliest).withColumn("is_new", F.lit(False))
-            self.table.append(self._changes(stored.unionByName(slots.withColumn("is_new", F.lit(True)))), number)
+        slots, periods = materialize_measured(self._slots(batch), F.collect_set("period"))
+        if periods:
+            stored = self._stored_near(slots, periods).withColumn("is_new", F.lit(False))
+            changes = self._changes(stored.unionByName(slots.withColumn("is_new", F.lit(True))))
+            self.table.append(changes.hint("rebalance", "period"), number)
         discard(slots)
 
     def _slots(self, txns: DataFrame) -> DataFrame:
-        """Sums per sender and slot of ``gap`` seconds. What shares a slot is certain to share a session."""
-        slots = txns.groupBy("from_address", F.floor(F.col(TIME) / self._gap).alias("slot")).agg(
+        """Sums per sender, period and slot of ``gap`` seconds. What shares a slot is certain to share a session."""
+        period, slot = F.floor(F.col(TIME) / self._period), F.floor(F.col(TIME) / self._gap)
+        slots = txns.groupBy("from_address", period.alias("period"), slot.alias("slot")).agg(
             F.min(TIME).alias("first_timestamp"),
             F.max(TIME).alias("last_timestamp"),
             F.count("*").alias("txn_count"),
@@ -62,24 +78,31 @@ class SenderSessions(LiveTable):
         )
         return slots.drop("slot")
 
-    def _stored_near(self, slots: DataFrame, earliest: int) -> DataFrame:
-        """The stored sessions that the new slots might touch. The plain time bound lets the scan skip old files."""
-        reach = slots.groupBy(F.col("from_address").alias("sender")).agg(
+    def _stored_near(self, slots: DataFrame, periods: list[int]) -> DataFrame:
+        """The stored sessions that the new slots might touch."""
+        reach = slots.groupBy(F.col("from_address").alias("sender"), F.col("period").alias("touched")).agg(
             (F.min("first_timestamp") - self._gap).alias("since"), (F.max("last_timestamp") + self._gap).alias("until")
         )
-        within_reach = F.expr("from_address = sender AND last_timestamp >= since AND first_timestamp <= until")
-        recent = F.col("last_timestamp") >= earliest - self._gap
-        near = self.table.read(lambda rows: rows.where(recent).join(reach, within_reach, "left_semi"))
+        within_reach = F.expr(
+            "from_address = sender AND period = touched AND last_timestamp >= since AND first_timestamp <= until"
+        )
+        touched = F.col("period").isin(periods)
+        near = self.table.read(lambda rows: rows.where(touched).join(reach, within_reach, "left_semi"))
         return near.where("txn_count > 0")
 
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """Join up slots and stored sessions, and return the sessions that are new, longer or merged away."""
+    def _in_sessions(self, pieces: DataFrame, *by: str) -> DataFrame:
+        """Give stretches of activity the start of the ``session`` that they add up to."""
         first = F.col("first_timestamp")
         # However busy a sender is, this window holds at most two rows for each slot of time.
-        in_time = Window.partitionBy("from_address").orderBy(first, "is_new")
+        in_time = Window.partitionBy(*by).orderBy(first)
         covered_until = F.max("last_timestamp").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.when(covered_until.isNull() | (first - covered_until > self._gap), first)
-        placed = pieces.withColumn("opens", opens).withColumn("session", F.max("opens").over(in_time))
+        return pieces.withColumn("opens", opens).withColumn("session", F.max("opens").over(in_time))
+
+    def _changes(self, pieces: DataFrame) -> DataFrame:
+        """Join up slots and stored sessions, and return the sessions that are new, longer or merged away."""
+        first = F.col("first_timestamp")
+        placed = self._in_sessions(pieces, "from_address", "period")
 
         # A piece adds to its session. One that was itself a stored session also leaves an empty row under its old key.
         merged_away = ~F.col("is_new") & (first != F.col("session"))
@@ -87,7 +110,7 @@ class SenderSessions(LiveTable):
         counts = F.col("key") == F.col("session")
         return (
             placed.withColumn("key", F.explode(keys))
-            .groupBy("from_address", "key")
+            .groupBy("from_address", "period", "key")
             .agg(
                 F.max("last_timestamp").alias("last_timestamp"),
                 *(sum_or_zero(F.when(counts, F.col(name))).alias(name) for name in _TOTALS),

@@ -1,15 +1,18 @@
 """Live totals and rankings. Each batch is summed within its tasks before the shuffle, so busy keys cost nothing."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.analyses.transactions import TIME, WITH_GAS, WITH_TIME, paired, recipient, usable
+from chaintally.analyses.transactions import TIME, WITH_GAS, WITH_TIME, count_copies, recipient, times_copies, usable
 from chaintally.functions.amounts import ratio
 from chaintally.functions.columns import all_present
 from chaintally.operators.periods import per_month
 from chaintally.operators.ranking import leaderboard, top_k
 from chaintally.sources.exports import parse_lines
 from chaintally.sources.layouts import TRANSACTIONS
+from chaintally.storage.scratch import materialize
 from chaintally.storage.tables import KeyedTable, StoredTable
 from chaintally.streaming.live_table import LiveTable
 from chaintally.streaming.repeats import without_repeats
@@ -89,6 +92,11 @@ class TopContracts(LiveTable):
         self._contracts = contracts
         self._k = k
 
+    @cached_property
+    def _copies(self) -> DataFrame:
+        """Grouped and stored once, for the first batch."""
+        return materialize(count_copies(self._contracts))
+
     def _open(self, location: str) -> StoredTable:
         schema = "position int, address string, total_value decimal(38,0), pair_count bigint, avg_gas double"
         return StoredTable(self.spark, location, schema)
@@ -99,7 +107,7 @@ class TopContracts(LiveTable):
 
     def _store(self, batch: DataFrame, number: int) -> None:
         """Totals only grow, so the new leaders are among the old ones and the recipients that just changed."""
-        changed = paired(batch, self._contracts).select(
+        changed = times_copies(batch, self._copies).select(
             recipient(),
             F.col("value").alias("total_value"),
             F.col("txn_count").alias("pair_count"),

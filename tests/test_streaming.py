@@ -1,5 +1,6 @@
 """Streams give the same result however their input arrives and wherever they are stopped."""
 
+import os
 from itertools import count
 from pathlib import Path
 from shutil import copytree
@@ -18,7 +19,7 @@ from chaintally.streaming.sessions import SenderSessions
 from chaintally.streaming.sources import stream_lines, stream_table
 from chaintally.streaming.totals import GasPriceWindows, MinerTotals, MonthlyAvgValue, TopContracts
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.ledgers import arrow_table, line, txn
+from tests.ledgers import arrow_table, frame, line, txn
 
 # For each stream: its table, and the fixed list that it needs.
 STREAMS = {
@@ -85,8 +86,9 @@ def test_a_stopped_stream_neither_loses_nor_doubles_anything(wide_spark, odd, od
     assert_matches_sql(inbox.catch_up(restarted()), sql_definitions()[name], odd_folder)
 
 
-def test_late_rows_unite_and_extend_sessions(spark, tmp_path):
-    inbox, live = Inbox(tmp_path, "ledger_txns"), SenderSessions(spark, str(tmp_path / "live"))
+@pytest.mark.parametrize("period", [10**6, 3800], ids=["one period", "across periods"])
+def test_late_rows_unite_and_extend_sessions(spark, tmp_path, period):
+    inbox, live = Inbox(tmp_path, "ledger_txns"), SenderSessions(spark, str(tmp_path / "live"), period=period)
 
     def sessions_after(*times):
         inbox.deliver("ledger_txns", [txn("a", "b", time=time) for time in times])
@@ -153,3 +155,44 @@ def test_a_backfill_has_several_batches_and_leaves_the_session_as_it_was(spark,
     live.backfill(Ledger(spark, odd_folder))
     assert live.table.version() == 2
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_files_of_one_time_rank_by_path_whatever_the_batch_size(spark, tmp_path, files_per_batch):
+    (tmp_path / "inbox").mkdir()
+    for name, values in {"a.csv": [1], "b.csv": [3, 3, 2]}.items():
+        lines = (line(TRANSACTIONS, hash="0x1", value=value, block_timestamp=1) for value in values)
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+        os.utime(tmp_path / "inbox" / name, (10**9, 10**9))
+    live = TransactionIngest(spark, str(tmp_path / "live"))
+    live.start(stream_lines(spark, str(tmp_path / "inbox"), files_per_batch)).awaitTermination()
+    assert rows_of(live.read().select("line_id", "value")) == [(None, 2)]
+
+
+def test_a_late_row_reads_only_the_sessions_of_its_period(spark, tmp_path):
+    inbox, live = Inbox(tmp_path, "ledger_txns"), SenderSessions(spark, str(tmp_path / "live"), period=10_000)
+    inbox.deliver("ledger_txns", [txn("a", "b", time=time) for time in (5000, 15_000, 25_000)])
+    inbox.catch_up(live)
+    (untouched,) = tmp_path.glob("live/table/*/period=1/*.parquet")
+    content = untouched.read_bytes()
+
+    untouched.write_bytes(b"unreadable")
+    inbox.deliver("ledger_txns", [txn("a", "b", time=time) for time in (5001, 25_001)])
+    inbox.catch_up(live)
+
+    untouched.write_bytes(content)
+    assert_rows(live.read().select("first_timestamp", "txn_count"), [(5000, 2), (15_000, 1), (25_000, 2)])
+
+
+def test_alerts_read_their_list_once_and_remember_only_candidates(wide_spark, tmp_path):
+    frame(wide_spark, "scam_listings", [("s", "1")]).coalesce(1).write.parquet(str(tmp_path / "scams"))
+    inbox = Inbox(tmp_path, "ledger_txns")
+    live = ScamAlerts(wide_spark.read.parquet(str(tmp_path / "scams")), str(tmp_path / "live"))
+    inbox.catch_up(live)
+    (listings,) = tmp_path.glob("scams/*.parquet")
+    listings.write_bytes(b"unreadable")
+
+    inbox.deliver("ledger_txns", [txn("a", "s"), *(txn("a", f"other {number}") for number in range(500))])
+    query = live.start(stream_table(wide_spark, str(tmp_path / "ledger_txns"), SCHEMAS["ledger_txns"]))
+    query.awaitTermination()
+    assert (live.read().count(), query.recentProgress[0].stateOperators[0].numRowsUpdated) == (1, 1)
