@@ -1,25 +1,22 @@
 """An exact Jaccard similarity join by prefix filtering (Xiao et al., WWW 2008; Wang, Li and Feng, SIGMOD 2012).
 
-With the items of each set ordered from rare to common, two similar sets must share one of their first few items. How
-few follows from the two sizes. Sets are therefore compared only if they agree in such a rare item and their sizes
-fit, and the items that nearly every set has bring no sets together. Where one item still brings many together, they
-must also agree in the next item that they share, and so on.
+With the items of each set ordered from rare to common, two similar sets must share one of their first few items. Sets
+are therefore compared only if they agree in such a rare item, and if their sizes and the item's positions leave room
+for enough more. Where one item still brings many sets together they must also agree in the next item that they share,
+and so on, but only for as long as that at least halves the work.
 """
 
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.joins import fan_out, lookup, lookup_ends
-from chaintally.storage.scratch import materialize, materialize_counted
+from chaintally.storage.scratch import discard, materialize, materialize_counted
 
-# A signature is made longer while it yields more than so many pairs per set, up to so many items.
-PAIRS_PER_SET = 32
-LONGEST_SIGNATURE = 4
-
-_SIGNATURE = ["smaller", "larger", "shared_items"]
+# A longer signature is tried if the present one yields more than so many pairs for each row that trying takes.
+PAIRS_PER_SET = 16
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction, pairs_per_set: int = PAIRS_PER_SET) -> DataFrame:
@@ -29,10 +26,15 @@ def similar_sets(sets: DataFrame, threshold: Fraction, pairs_per_set: int = PAIR
     """
     ordered = materialize(_rarest_first(sets))
     signatures = _signatures(ordered, threshold, pairs_per_set)
-    as_smaller = signatures.where("size = smaller").select(*_SIGNATURE, F.col("id").alias("src"))
-    as_larger = signatures.where("size = larger").select(*_SIGNATURE, F.col("id").alias("dst"))
-    meetings = fan_out(as_smaller, as_larger, _SIGNATURE).where("smaller < larger OR src < dst")
-    candidates = materialize(meetings.select("src", "dst").distinct())
+    about = F.struct("size", "id", "passed")
+    as_smaller = signatures.where(_suits_smaller(threshold)).select("shared", about.alias("smaller"))
+    meetings = fan_out(signatures.select("shared", about.alias("larger")), as_smaller, "shared")
+
+    smaller, larger = F.col("smaller"), F.col("larger")
+    room = F.least(smaller["size"] - smaller["passed"], larger["size"] - larger["passed"])
+    possible = (smaller < larger) & (room >= _least_overlap(smaller["size"], larger["size"], threshold))
+    candidates = materialize(meetings.where(possible).select("smaller.id", "larger.id").toDF("src", "dst").distinct())
+    discard(signatures)
 
     pairs = lookup_ends(candidates, ordered.select(F.col("id").alias("node"), "items"))
     shared = F.size(F.array_intersect("src_items", "dst_items"))
@@ -51,50 +53,58 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
+def _least_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
+    return F.ceil((size + other_size) * threshold.numerator / (threshold.numerator + threshold.denominator))
+
+
+def _may_pass(threshold: Fraction) -> Column:
+    """How many more of a set's items even its smallest partner may lack."""
+    size = F.col("size")
+    return size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int") - F.col("passed")
+
+
+def _suits_smaller(threshold: Fraction) -> Column:
+    """Whether a signature leaves room for a partner that is at least as large."""
+    return F.col("size") - F.col("passed") >= _least_overlap(F.col("size"), F.col("size"), threshold)
+
+
 def _signatures(ordered: DataFrame, threshold: Fraction, pairs_per_set: int) -> DataFrame:
-    """For each set and size of partner, the items that could be the first that the two share."""
-    pairs = F.count_if(F.col("size") == F.col("smaller")) * F.count_if(F.col("size") == F.col("larger"))
-    settled = []
-    signatures = _lengthen(_empty_signatures(ordered, threshold))
-    for _ in range(LONGEST_SIGNATURE - 1):
-        crowding = signatures.groupBy(*_SIGNATURE).agg((pairs > F.count("*") * pairs_per_set).alias("crowded"))
-        crowded, count = materialize_counted(crowding.where("crowded"))
+    """For each set, the items that could be the first ``shared`` with a partner, and how many others are ``passed``."""
+    pairs = (F.count("*") - 1) * F.count_if(_suits_smaller(threshold))
+    blank = {"size": F.size("items"), "shared": F.slice("items", 1, 0), "passed": F.col("unique")}
+    signatures = materialize(_lengthen(ordered.withColumns(blank), threshold).drop("before"))
+    settled, stored = [], [signatures]
+    while True:
+        crowding = signatures.groupBy("shared").agg(pairs.alias("pairs"), F.sum(_may_pass(threshold) + 1).alias("rows"))
+        crowded, count = materialize_counted(crowding.where(F.col("pairs") > F.col("rows") * pairs_per_set))
+        stored.append(crowded)
         if not count:
             break
-        settled.append(lookup(signatures, crowded, _SIGNATURE, "left_anti"))
-        signatures = materialize(_lengthen(lookup(signatures, crowded, _SIGNATURE, "left_semi")))
-    return materialize(reduce(DataFrame.unionByName, settled, signatures).select("id", "size", *_SIGNATURE))
-
-
-def _empty_signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per set and size of partner: the items ``ahead``, and how many of them the partner may lack."""
-    size, partner = F.size("items"), F.col("partner")
-    smallest = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
-    largest = F.floor(size * threshold.denominator / threshold.numerator).cast("int")
-    overlap = F.ceil((size + partner) * threshold.numerator / (threshold.numerator + threshold.denominator)).cast("int")
-    may_lack = size - overlap - F.col("unique")
+        too_short = lookup(signatures, crowded, "shared", "left_semi")
+        trial = materialize(_lengthen(too_short.join(ordered, "id"), threshold))
+        work = trial.groupBy("before", "shared").agg((pairs + F.count("*")).alias("work")).groupBy("before").sum("work")
+        compared = work.toDF("shared", "work").join(crowded, "shared")
+        helped = materialize(compared.where("2 * work <= pairs").select("shared"))
+        settled.append(lookup(signatures, helped, "shared", "left_anti"))
+        signatures = lookup(trial, helped.toDF("before"), "before", "left_semi").drop("before")
+        stored += [trial, helped]
+    signatures = materialize(reduce(DataFrame.unionByName, settled, signatures))
+    discard(*stored)
+    return signatures
+
+
+def _lengthen(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add each item that could be the next shared one. Passing all the remaining items means that none is."""
+    behind = F.col("passed") + F.size("shared")
+    skips = F.explode(F.sequence(F.lit(0), F.least(_may_pass(threshold), F.col("size") - behind)))
     return (
-        ordered.withColumn("partner", F.explode(F.sequence(smallest, largest)))
-        .where(may_lack >= 0)
+        signatures.where(_may_pass(threshold) >= 0)
+        .withColumn("skip", skips)
         .select(
             "id",
-            size.alias("size"),
-            F.least(size, partner).alias("smaller"),
-            F.greatest(size, partner).alias("larger"),
-            F.slice("items", 1, 0).alias("shared_items"),
-            F.slice("items", F.col("unique") + 1, may_lack + LONGEST_SIGNATURE).alias("ahead"),
-            may_lack.alias("may_lack"),
+            "size",
+            F.col("shared").alias("before"),
+            F.concat("shared", F.slice("items", behind + F.col("skip") + 1, 1)).alias("shared"),
+            (F.col("passed") + F.col("skip")).alias("passed"),
         )
     )
-
-
-def _lengthen(signatures: DataFrame) -> DataFrame:
-    """Add each item that could be the next shared one. Passing all the items ahead means that no more are shared."""
-    passed = F.col("passed")
-    return (
-        signatures.withColumn("passed", F.explode(F.sequence(F.lit(0), "may_lack")))
-        .withColumn("shared_items", F.concat("shared_items", F.slice("ahead", passed + 1, 1)))
-        .withColumn("ahead", F.slice("ahead", passed + 2, F.size("ahead")))
-        .withColumn("may_lack", F.col("may_lack") - passed)
-        .drop("passed")
-    )

@@ -1,30 +1,60 @@
-"""Exact sizes of unions of shared sets."""
+"""Exact sizes of unions of shared sets.
+
+Joining owners to the members of their sets would copy a large set once for each of its owners. So the *busy* sets,
+which have both many members and many owners, are treated apart. Owners that hold the same busy sets share a *profile*,
+whose union is worked out once, and only the members of an owner's other sets are looked up in it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.joins import fan_out, lookup
-from chaintally.storage.scratch import materialize
+from chaintally.storage.scratch import materialize, materialize_counted
+
+# A set is busy if it has more members and more owners than this. Joining any other grows it by at most this factor.
+FEW = 8
 
 
-def union_sizes(holdings: DataFrame, members: DataFrame, owner: str, set_key: str, member: str) -> DataFrame:
+def union_sizes(
+    holdings: DataFrame, members: DataFrame, owner: str, set_key: str, member: str, few: int = FEW
+) -> DataFrame:
     """Per owner with any members, the ``union_size`` of the sets that it holds.
 
-    ``holdings`` has distinct rows of owner and set, and ``members`` distinct rows of set and member. Joining them
-    would copy a large set once for each of its owners. Instead, an owner's largest set is only counted, and just
-    the members of its other sets are looked up in it.
+    ``holdings`` has distinct rows of owner and set, and ``members`` distinct rows of set and member.
     """
-    holdings = holdings.select(owner, set_key)
-    members = members.select(set_key, member)
-    sizes = members.groupBy(set_key).agg(F.count("*").alias("size"))
-    largest = materialize(
-        lookup(holdings, sizes, set_key).groupBy(owner).agg(F.max(F.struct("size", set_key)).alias("largest"))
+    holdings = holdings.select(owner, set_key).toDF("owner", "set")
+    members = members.select(set_key, member).toDF("set", "member")
+    both = members.unionByName(holdings, allowMissingColumns=True)
+    counts = both.groupBy("set").agg(F.count("member").alias("size"), F.count("owner").alias("owners"))
+    busy, any_busy = materialize_counted(counts.where(F.least("size", "owners") > few).drop("owners"))
+
+    modest = lookup(holdings, busy, "set", "left_anti") if any_busy else holdings
+    reached = fan_out(members, modest, "set").select("owner", "member").distinct()
+    if any_busy:
+        parts = _with_busy_sets(materialize(reached), lookup(holdings, busy, "set"), lookup(members, busy, "set"))
+    else:
+        parts = reached.withColumn("size", F.lit(1))
+    return parts.groupBy("owner").agg(F.sum("size")).toDF(owner, "union_size")
+
+
+def _with_busy_sets(reached: DataFrame, holdings: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows ``owner, size`` that add up to the union of an owner's busy sets and the members that it has ``reached``."""
+    holdings, members = materialize(holdings), materialize(members.select("set", "member"))
+    # 128 bits that don't depend on the order of the sets, and need no list of them.
+    profile = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "set")).alias(half) for half in ("high", "low")))
+    largest = F.max(F.struct("size", "set")).alias("largest")
+    owners = materialize(
+        holdings.groupBy("owner").agg(profile.alias("profile"), largest).select("owner", "profile", "largest.*")
     )
-    largest_set = F.col(f"largest.{set_key}")
 
-    other_sets = lookup(holdings, largest, owner).where(F.col(set_key) != largest_set)
-    other_members = fan_out(members, materialize(other_sets), set_key).select(owner, largest_set.alias(set_key), member)
-    added = lookup(other_members.distinct(), members, [set_key, member], "left_anti")
+    # One owner stands for each profile. Its largest set is only counted, and the others are spelt out.
+    examples = owners.groupBy("profile", F.col("set").alias("largest")).agg(F.min("owner").alias("owner"))
+    other_sets = materialize(lookup(holdings, examples, "owner").where("set != largest").drop("owner", "size"))
+    other_members = fan_out(members, other_sets, "set").select("profile", F.col("largest").alias("set"), "member")
+    added = materialize(lookup(other_members.distinct(), members, ["set", "member"], "left_anti").drop("set"))
 
-    parts = largest.select(owner, "largest.size").union(added.select(owner, F.lit(1)))
-    return parts.groupBy(owner).agg(F.sum("size").alias("union_size"))
+    placed = lookup(reached, owners.drop("size"), "owner", "left")
+    beyond_largest = lookup(placed, members, ["set", "member"], "left_anti")
+    own = lookup(beyond_largest, added, ["profile", "member"], "left_anti", like=placed)
+    shared = lookup(owners, added.groupBy("profile").count(), "profile")
+    return owners.select("owner", "size").union(shared.select("owner", "count")).union(own.select("owner", F.lit(1)))

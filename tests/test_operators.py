@@ -9,8 +9,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from chaintally.operators import set_similarity, set_unions
 from chaintally.operators.as_of import with_latest_event, with_next_event
 from chaintally.operators.joins import RepeatedLookup, fan_out, fits_broadcast, lookup
+from chaintally.operators.key_filter import KeyFilter
 from chaintally.operators.quantiles import lower_median, lower_quantile, rank_histogram
 from chaintally.operators.ranking import leaderboard
 from chaintally.operators.running import (
@@ -142,7 +144,8 @@ def test_a_leaderboard_breaks_ties_by_key(spark):
     assert rows_of(leaderboard(totals, "total", "name", 3)) == [(1, "z", 9), (2, "a", 5), (3, "b", 5)]
 
 
-def test_union_sizes_are_exact(wide_spark):
+@pytest.mark.parametrize("few", [3, 100], ids=["busy sets", "no busy sets"])
+def test_union_sizes_are_exact(wide_spark, few):
     random = Random(5)
     sets = {name: set(random.sample(range(60), random.choice([0, 1, 4, 4, 50]))) for name in range(15)}
     held = {owner: random.sample(list(sets), random.randint(1, 4)) for owner in range(40)}
@@ -152,6 +155,7 @@ def test_union_sizes_are_exact(wide_spark):
         "owner",
         "name",
         "member",
+        few,
     )
     sizes = {owner: len(set().union(*map(sets.get, names))) for owner, names in held.items()}
     assert_rows(result, [(owner, size) for owner, size in sizes.items() if size])
@@ -174,3 +178,54 @@ def test_the_similarity_join_finds_every_pair(wide_spark, threshold, pairs_per_s
         pairs.select(F.least("src", "dst"), F.greatest("src", "dst"), "jaccard"),
         [(m, n, float(jaccard)) for m, n, jaccard in similarities if jaccard >= threshold],
     )
+
+
+def counting_rows(monkeypatch, module, name):
+    """The numbers of rows that a function of a module returns from now on."""
+    counts, original = [], getattr(module, name)
+
+    def counted(*arguments):
+        rows = original(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, name, counted)
+    return counts
+
+
+def test_owners_of_the_same_busy_sets_share_one_union(spark, monkeypatch):
+    joined = counting_rows(monkeypatch, set_unions, "fan_out")
+    members = [(-1, n) for n in range(10_000)] + [(-2, n) for n in range(5000, 15_000)]
+    members += [(owner, member) for owner in range(300) for member in (0, 14_999, -5)]
+    holdings = frame(spark, "owner int, name int", [(owner, name) for owner in range(300) for name in (-1, -2, owner)])
+    result = union_sizes(holdings, frame(spark, "name int, member int", members), "owner", "name", "member")
+    assert_rows(result, [(owner, 15_001) for owner in range(300)])
+    assert sum(joined) <= len(members)
+
+
+def test_large_near_copies_keep_one_signature_per_prefix_item(spark, monkeypatch):
+    signatures = counting_rows(monkeypatch, set_similarity, "_lengthen")
+    family = [(number, [item for item in range(101) if item != number]) for number in range(60)]
+    assert similar_sets(frame(spark, "id int, items array<int>", family), Fraction(4, 5)).count() == 60 * 59 / 2
+    assert sum(signatures) <= 60 * 21
+
+
+def test_signatures_are_lengthened_where_that_saves_comparisons(spark, monkeypatch):
+    meetings = counting_rows(monkeypatch, set_similarity, "fan_out")
+    sets = {frozenset(Random(number).sample(range(30), 10 + number % 3)) for number in range(1000)}
+    table = frame(spark, "id int, items array<int>", enumerate(map(list, sets)))
+    expected = sum(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(sets, 2))
+    assert [similar_sets(table, Fraction(4, 5), limit).count() for limit in (10**6, 4)] == [expected] * 2
+    assert meetings[1] < meetings[0] / 2
+
+
+def test_a_key_filter_never_holds_back_a_key_even_when_full(spark):
+    keys, rows = spark.range(0, 3000, 3), frame(spark, "id int", [(None,), *((n,) for n in range(3000))])
+    roomy, full = KeyFilter(keys, "id"), KeyFilter(keys, "id", words=2)
+    assert_rows(roomy.possible(rows), rows_of(keys))
+    assert (roomy.excluded(rows).count(), full.possible(rows).count()) == (2001, 3000)
+
+
+def test_many_rows_in_small_files_are_not_broadcast(spark, tmp_path):
+    spark.range(4_000_000, numPartitions=1).select(F.col("id") % 1000).write.parquet(str(tmp_path / "many"))
+    assert not fits_broadcast(spark.read.parquet(str(tmp_path / "many")))
