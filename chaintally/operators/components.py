@@ -2,7 +2,7 @@
 
 In each step every node merges into the node of lowest random priority that any task sees it connected to. That
 shrinks the graph by a constant factor on average, so the steps grow with the logarithm of its size and not with
-the length of its chains.
+the length of its chains. Once it is small enough, a single task finishes it.
 """
 
 from functools import partial
@@ -21,24 +21,30 @@ EDGES_IN_MEMORY = 500_000
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Each ``node`` of the undirected edges ``src, dst``, with the smallest node of its ``component``."""
-    kind = edges.schema["src"].dataType.simpleString()
+    schema = "node {0}, root {0}".format(edges.schema["src"].dataType.simpleString())
     link_locally = partial(local_graphs.stars, edges_at_once=edges_in_memory)
     merges = []
     edges = contracted = edges.select("src", "dst")
     for step in count():
         prioritized = edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")})
-        stars = materialize(prioritized.mapInPandas(link_locally, f"node {kind}, root {kind}"))
+        stars, size = materialize_counted(prioritized.mapInPandas(link_locally, schema))
         discard(contracted)
+        if size <= edges_in_memory:
+            break
 
         lowest_root = F.min_by("root", F.xxhash64("root", F.lit(step))).alias("root")
         merges.append(materialize(stars.groupBy("node").agg(lowest_root)))
         contracted, remaining = materialize_counted(_contract(stars, merges[-1]))
         discard(stars)
-        if not remaining:
-            return name_by_smallest(_follow(merges))
         # A task links up more the more edges it sees, so a shrinking graph is left to fewer of them.
         edges = contracted.coalesce(1 + 5 * remaining // edges_in_memory)
 
+    # What is left fits one task. With the nodes as their own priorities, it finds the smallest of each component.
+    rest = stars.coalesce(1).select("node", "root", "node", "root").toDF("src", "dst", "src_priority", "dst_priority")
+    last = materialize(rest.mapInPandas(link_locally, schema))
+    discard(stars)
+    return name_by_smallest(_follow([*merges, last])) if merges else last.toDF("node", "component")
+
 
 def name_by_smallest(roots: DataFrame) -> DataFrame:
     """Turn rows of ``node, root`` into ``node, component``, naming each group after its smallest node."""
