@@ -9,8 +9,9 @@ from chaintally.graph.flows import flows, transfer_rows, transfers
 from chaintally.operators.components import connected_components
 from chaintally.operators.joins import lookup, lookup_ends
 from chaintally.operators.modularity import louvain
+from chaintally.operators.running import row_position, with_running
 from chaintally.operators.strong_components import strong_components
-from chaintally.storage.scratch import materialize
+from chaintally.storage.scratch import discard, materialize
 
 
 def wallet_components(txns: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -49,23 +50,24 @@ def scam_campaigns(txns: DataFrame, scams: DataFrame) -> DataFrame:
 
 def circular_flows(txns: DataFrame) -> DataFrame:
     """The rings of addresses that can all reach each other by transfers of one and the same amount."""
-    # Each amount has a graph of its own, so a node is `<amount>:<address>`.
-    part = F.col("value").cast("string")
-    src, dst = (F.concat_ws(":", part, end).alias(end) for end in ("src", "dst"))
-    routes = transfers(txns).groupBy("value", "src", "dst").count()
-    edges = materialize(routes.select(part.alias("part"), src, dst, "count"))
-    members = materialize(strong_components(edges))
+    # Each amount has a graph of its own, and only an address that both receives and sends the amount is a node in it.
+    ends = [F.struct("value", F.col(end).alias("address")).alias(end) for end in ("src", "dst")]
+    routes = materialize(transfers(txns).groupBy("value", "src", "dst").count().select(*ends, "count"))
+    passing = routes.select(F.col("src").alias("node")).intersect(routes.select("dst"))
+    nodes = materialize(passing.withColumn("number", F.monotonically_increasing_id()))
+    numbered = lookup_ends(routes, nodes).select(F.xxhash64("src.value"), "src_number", "dst_number", "count")
+    edges = materialize(numbered.toDF("part", "src", "dst", "count"))
+    discard(routes)
+    rings = materialize(strong_components(edges))
+    members = rings.join(nodes.select("node.*", F.col("number").alias("node")), "node")
 
-    inner = lookup_ends(edges, members).where("src_component = dst_component")
-    totals = inner.groupBy(F.col("src_component").alias("component")).agg(
-        F.count_distinct("src").alias("member_count"), F.sum("count").alias("transfer_count")
-    )
-    return lookup(members, materialize(totals), "component").select(
-        F.split("node", ":", 2)[0].cast(AMOUNT).alias("amount"),
-        F.split("node", ":", 2)[1].alias("address"),
-        F.split("component", ":", 2)[1].alias("ring"),
-        "member_count",
-        "transfer_count",
+    inner = lookup_ends(edges, rings).where("src_component = dst_component")
+    traffic = inner.groupBy(F.col("src_component").alias("component")).agg(F.sum("count").alias("transfer_count"))
+    sizes = members.groupBy("component").agg(F.min("address").alias("ring"), F.count("*").alias("member_count"))
+    totals = materialize(sizes.join(traffic, "component"))
+    discard(edges)
+    return lookup(members, totals, "component", like=rings).select(
+        F.col("value").cast(AMOUNT).alias("amount"), "address", "ring", "member_count", "transfer_count"
     )
 
 
@@ -76,17 +78,20 @@ def address_communities(txns: DataFrame, scams: DataFrame) -> DataFrame:
     transfers that stay inside it.
     """
     moving = transfer_rows(txns)
-    # Hashes stand in for the addresses. A collision would merely put two addresses into one community.
-    edges = once(moving, F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
-    places, communities = louvain(edges.withColumn("weight", F.lit(1)))
+    addresses = moving.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # Numbering the addresses in order makes the division independent of how the ledger is partitioned.
+    nodes = materialize(with_running(addresses, order=["node"], number=row_position()))
+    edges = materialize(once(moving, "src", "dst").groupBy("src", "dst").count())
+    numbered = materialize(lookup_ends(edges, nodes).select("src_number", "dst_number", "count"))
+    places, communities = louvain(numbered.toDF("src", "dst", "weight"))
 
     members = materialize(
-        moving.select(F.explode(F.array("src", "dst")).alias("address"))
-        .distinct()
+        nodes.toDF("address", "node")
         .join(addresses_of(scams).withColumn("listed", F.lit(True)), "address", "left")
-        .join(places, F.xxhash64("address") == F.col("node"))
+        .join(places, "node")
         .select("address", F.col("listed").isNotNull().alias("listed"), "community")
     )
+    discard(nodes, edges, numbered)
     totals = members.groupBy("community").agg(
         F.min("address").alias("name"), F.count("*").alias("member_count"), F.count_if("listed").alias("listed_count")
     )

@@ -1,10 +1,11 @@
 """Communities by a parallel form of the Louvain method (Blondel et al., 2008).
 
 Nodes move to the neighbouring community that raises modularity most. Then each community becomes one node and the
-same is done again. Unlike label propagation, this doesn't let a few hubs pull the whole graph into one community.
+same is done again, until modularity stops rising. Unlike label propagation, this doesn't let a few hubs pull the whole
+graph into one community.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from chaintally.operators.joins import RepeatedLookup, lookup, lookup_ends
 from chaintally.storage.scratch import discard, materialize, materialize_measured
 
-# The sweeps of each level: how many let half of the nodes move freely, and how many then gather small communities.
-SCHEDULE = ((4, 1), (2, 1), (0, 2))
+# A level ends when a whole cycle of sweeps raises modularity by less than this.
+TOLERANCE = 0.005
+# In a cycle, each half of the nodes first has a turn to move freely, and then small communities gather.
+_CYCLE = 3
 # Gains that are closer than this count as equal.
 _TIE = 1e-9
 
 
-def louvain(edges: DataFrame, schedule: Sequence[tuple[int, int]] = SCHEDULE) -> tuple[DataFrame, DataFrame]:
+def louvain(edges: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
     """Divide the undirected edges ``src, dst, weight`` (all integers) into communities.
 
     Returns each ``node`` with its ``community``, and each ``community`` with the summed ``degree`` of its members and
@@ -28,8 +31,8 @@ def louvain(edges: DataFrame, schedule: Sequence[tuple[int, int]] = SCHEDULE) ->
     links, total_weight = materialize_measured(_merged(both_ways), F.sum("weight"))
     communities, modularity = _degrees(links, total_weight or 1)
     members = communities.select(F.col("community").alias("node"), "community")
-    for free, gathering in schedule if total_weight else ():
-        moves = _level(links, communities, total_weight, turns=[*range(free), *[None] * gathering])
+    while total_weight:
+        moves = _level(links, communities, total_weight, tolerance)
         collapsed = lookup_ends(links, moves).select("src_community", "dst_community", "weight")
         previous, links = links, materialize(_merged(collapsed.toDF(*links.columns)))
         discard(previous)
@@ -58,33 +61,38 @@ def _degrees(links: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     return materialize_measured(communities, modularity)
 
 
-def _level(links: DataFrame, singletons: DataFrame, total_weight: int, turns: Sequence[int | None]) -> DataFrame:
-    """The ``community`` that each ``node`` is in after one sweep per turn."""
+def _level(links: DataFrame, singletons: DataFrame, total_weight: int, tolerance: float) -> DataFrame:
+    """The ``community`` of each ``node`` in the best division that the sweeps reach."""
     nodes = singletons.select(F.col("community").alias("node"), "degree", "community", F.col("degree").alias("volume"))
     degrees = singletons.select(F.col("community").alias("src"), "degree")
     ties = materialize(lookup(links.where("src != dst"), degrees, "src"))
+    state = F.struct(F.sum("modularity"), F.bool_or("restless"))
+    best, history = nodes, []
     with RepeatedLookup(ties, "dst") as neighbours:
-        for turn in turns:
-            moved = materialize(_sweep(nodes, neighbours, total_weight, turn))
+        for sweep in count():
+            moved, (modularity, restless) = materialize_measured(_sweep(nodes, neighbours, total_weight, sweep), state)
+            best, beaten = (nodes, best) if all(modularity > earlier for earlier in history) else (best, nodes)
+            discard(beaten)
+            history.append(modularity)
+            if not restless or (sweep >= _CYCLE and max(history) < max(history[:-_CYCLE]) + tolerance):
+                discard(ties, moved)
+                return best.select("node", "community")
             volumes = moved.groupBy("community").agg(F.sum("degree").alias("volume"))
-            previous, nodes = nodes, materialize(lookup(moved, volumes, "community"))
-            discard(previous, moved)
-    discard(ties)
-    return nodes.select("node", "community")
+            nodes = materialize(lookup(moved.select("node", "degree", "community"), volumes, "community"))
+            discard(moved)
 
 
-def _sweep(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, turn: int | None) -> DataFrame:
-    """Let nodes move to their best community.
+def _sweep(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, sweep: int) -> DataFrame:
+    """Let nodes move to their best ``community``.
 
-    If all moved freely at once, neighbours would just swap places. So either it is one half's ``turn``, or, without
-    one, all may move but only to a larger community.
+    If all moved freely at once, neighbours would just swap places. So either it is one half's turn, or all may move but
+    only to a larger community. Of the division before the move, a node also tells its part in the ``modularity`` (less
+    that of its loops, which never changes) and whether it was ``restless`` to leave.
     """
-    has_turn = F.lit(True) if turn is None else F.pmod(F.hash("node", F.lit(turn // 2)), F.lit(2)) == turn % 2
     offers = neighbours.join(nodes.select(F.col("node").alias("dst"), "community", "volume"))
     options = (
         offers.withColumnRenamed("src", "node")
         .unionByName(nodes.withColumns({"weight": F.lit(0), "own": F.lit(True)}), allowMissingColumns=True)
-        .where(has_turn)
         .groupBy("node", "degree", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
     )
@@ -96,9 +104,17 @@ def _sweep(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, turn
     gain = F.col("weight") - F.col("degree") * (others / total_weight) + _TIE * tie_break
     choices = options.groupBy("node", "degree").agg(
         *(F.max_by(name, gain).alias(f"best_{name}") for name in ("volume", "community")),
-        *(F.max(F.when(own, F.col(name))).alias(name) for name in ("volume", "community")),
+        *(F.max(F.when(own, F.col(name))).alias(name) for name in ("volume", "community", "weight")),
     )
+
+    cycle, turn = divmod(sweep, _CYCLE)
+    has_turn = F.pmod(F.hash("node", F.lit(cycle)), F.lit(2)) == turn
     upward = F.array("best_volume", "best_community") > F.array("volume", "community")
-    chosen = F.when(upward if turn is None else F.lit(True), F.col("best_community")).otherwise(F.col("community"))
-    moved = choices.select("node", "degree", chosen.alias("community"))
-    return moved.unionByName(nodes.where(~has_turn).drop("volume"))
+    chosen = F.when(has_turn if turn < 2 else upward, F.col("best_community")).otherwise(F.col("community"))
+    return choices.select(
+        "node",
+        "degree",
+        chosen.alias("community"),
+        ((F.col("weight") - F.col("degree") * (F.col("volume") / total_weight)) / total_weight).alias("modularity"),
+        (F.col("best_community") != F.col("community")).alias("restless"),
+    )

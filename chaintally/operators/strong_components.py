@@ -1,8 +1,9 @@
 """Strongly connected components of a directed graph that falls into many separate parts.
 
-A part that is small enough is solved inside one task. A larger one is divided with joins (after Fleischer,
-Hendrickson and Pınar, 2000): nodes can only share a component if the lowest node that reaches them is the same, and
-so is the lowest that they reach. Where those two are one node, they are its component. The rest form smaller parts.
+Joins first trim the edges that plainly lie on no cycle, which mostly leaves little. A part that is then small enough
+is solved inside one task. A larger one is divided with joins (after Fleischer, Hendrickson and Pınar, 2000): nodes
+can only share a component if the lowest node that reaches them is the same, and so is the lowest that they reach.
+Where those two are one node, they are its component. The rest form smaller parts.
 """
 
 from functools import reduce
@@ -23,11 +24,9 @@ EDGES_IN_MEMORY = 500_000
 def strong_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Each ``node`` that lies on a cycle of two or more, with the smallest node of its ``component``.
 
-    ``edges`` has the text columns ``part, src, dst``, and no node belongs to two parts.
+    ``edges`` has the columns ``part, src, dst``, and no node belongs to two parts.
     """
-    # Parts that would be a heavy load for a task are trimmed first, which mostly leaves little of them.
-    roots, rest = _solve_small_parts(edges.select("part", "src", "dst"), max(1, edges_in_memory // 10))
-    found = [roots]
+    found, rest = [], edges.select("part", "src", "dst")
     while rest is not None:
         roots, rest = _solve_small_parts(_trim(rest), edges_in_memory)
         found.append(roots)
@@ -39,6 +38,7 @@ def strong_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY)
 
 def _solve_small_parts(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The components of the parts with at most ``limit`` edges as ``node, root``, and the other edges, if any."""
+    kind = edges.schema["src"].dataType.simpleString()
     is_small = F.col("count") <= limit
     totals = F.struct(sum_or_zero(F.when(is_small, F.col("count"))), F.count_if(~is_small))
     sizes, (small_edges, large_parts) = materialize_measured(edges.groupBy("part").count().where("count > 1"), totals)
@@ -49,7 +49,7 @@ def _solve_small_parts(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFra
         lookup(edges, sizes.where(is_small), "part", "left_semi")
         .select(F.pmod(F.xxhash64("part"), F.lit(groups)).alias("group"), "src", "dst")
         .groupBy("group")
-        .applyInPandas(local_graphs.cycles, "node string, root string")
+        .applyInPandas(local_graphs.cycles, f"node {kind}, root {kind}")
     )
     return roots, materialize(lookup(edges, sizes.where(~is_small), "part", "left_semi")) if large_parts else None
 
@@ -77,7 +77,7 @@ def _divide(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     members = labels.where("up = down AND node != up.node").select("node", F.col("up.node").alias("root"))
     roots = members.union(members.select("root", "root").distinct())
 
-    parts = labels.where("up != down").select("node", F.xxhash64("up", "down").cast("string").alias("part"))
+    parts = labels.where("up != down").select("node", F.xxhash64("up", "down").alias("part"))
     inner = lookup_ends(edges, parts).where("src_part = dst_part")
     return roots, materialize(inner.select(F.col("src_part").alias("part"), "src", "dst"))
 

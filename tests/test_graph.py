@@ -7,7 +7,9 @@ from random import Random
 import pytest
 
 from chaintally.graph import groups, queries, scam_flows
+from chaintally.operators import strong_components as strong
 from chaintally.operators.components import connected_components
+from chaintally.operators.modularity import louvain
 from chaintally.operators.strong_components import strong_components
 from tests.comparison import assert_rows
 from tests.ledgers import each_once, frame, read_table, txn
@@ -177,3 +179,36 @@ def test_communities_of_the_sample_are_far_tighter_than_chance(spark, data_dir):
     ends = Counter(end for edge in edges for end in edge)
     by_chance = sum((count / ends.total()) ** 2 for count in ends.values())
     assert sum(src == dst for src, dst in edges) / len(edges) - by_chance > 0.3
+
+
+def test_large_planted_communities_are_recovered(spark):
+    random, size = Random(2), 1000
+    edges = [
+        (node, random.randrange(8 * size) if random.random() < 0.01 else node - node % size + random.randrange(size), 1)
+        for node in range(8 * size)
+        for _ in range(5)
+    ]
+
+    def modularity(community):
+        ends = Counter(community(end) for edge in edges for end in edge[:2])
+        inner = sum(community(src) == community(dst) for src, dst, _ in edges) / len(edges)
+        return inner - sum((count / ends.total()) ** 2 for count in ends.values())
+
+    found = dict(louvain(frame(spark, "src long, dst long, weight long", edges))[0].collect())
+
+    assert modularity(found.get) > modularity(lambda node: node // size) - 0.03
+    assert sum(members > size / 2 for members in Counter(found.values()).values()) == 8
+
+
+def test_only_the_cyclic_core_of_the_transfers_is_searched_in_python(spark, monkeypatch):
+    searched = []
+
+    def solve(edges, limit, original=strong._solve_small_parts):
+        searched.append((edges.count(), dict(edges.dtypes)["src"]))
+        return original(edges, limit)
+
+    monkeypatch.setattr(strong, "_solve_small_parts", solve)
+    chains = [txn(f"{chain}-{step}", f"{chain}-{step + 1}") for chain in range(50) for step in range(4)]
+    found = groups.circular_flows(frame(spark, "ledger_txns", [*chains, txn("b", "a"), txn("a", "b"), txn("a", "b")]))
+    assert_rows(found, [(1, "a", "a", 2, 3), (1, "b", "a", 2, 3)])
+    assert searched == [(2, "bigint")]
