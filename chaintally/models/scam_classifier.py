@@ -15,11 +15,11 @@ from chaintally.storage.scratch import materialize_measured
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 
 
-def score_recipients(txns: DataFrame, scams: DataFrame) -> DataFrame:
+def score_recipients(txns: DataFrame, scams: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Every recipient with a ``score`` from 0 to 1. Unlisted ones with high scores are worth a look.
 
     The model is a logistic regression on how an address receives and sends. No feature draws on the list, so the
-    listings of held-out addresses can't reach any score.
+    listings of held-out addresses can't reach any score. A fit that needs over ``max_iterations`` is an error.
     """
     known = addresses_of(scams).withColumn("listed", F.lit(True))
     labelled = _behaviour(txns).join(known, "address", "left").select(
@@ -37,7 +37,9 @@ def score_recipients(txns: DataFrame, scams: DataFrame) -> DataFrame:
     examples = recipients.withColumns({"features": array_to_vector("features"), "label": label})
     # With so few features, Newton steps need far fewer passes over the data than LogisticRegression's solver.
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3, predictionCol="score")
-    model = regression.fit(examples.where("NOT held_out"))
+    model = regression.setMaxIter(max_iterations).fit(examples.where("NOT held_out"))
+    if model.summary.numIterations >= max_iterations:
+        raise RuntimeError(f"the scam classifier has not converged in {max_iterations} iterations")
     return model.transform(examples).select("address", "listed", "held_out", "score")
 
 

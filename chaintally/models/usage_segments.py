@@ -12,10 +12,13 @@ from chaintally.functions.text import is_address
 from chaintally.storage.scratch import materialize_measured
 
 
-def usage_segments(txns: DataFrame, contracts: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
+def usage_segments(
+    txns: DataFrame, contracts: DataFrame, segments: int = 6, seed: int = 0, max_iterations: int = 500
+) -> DataFrame:
     """Every called contract with four measures of its use, and its ``segment`` by k-means.
 
     The measures span many orders of magnitude, so their logarithms are clustered, each scaled to the same spread.
+    Centres that still move after ``max_iterations`` are an error.
     """
     usage = received_by(
         txns.where(all_present("value", "gas")),
@@ -35,5 +38,7 @@ def usage_segments(txns: DataFrame, contracts: DataFrame, segments: int = 6, see
 
     point = [(measure - mean) / spread for measure, (mean, spread) in zip(measures, scales) if spread]
     points = usage.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-2, predictionCol="segment").fit(points)
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"k-means has not converged in {max_iterations} iterations")
     return model.transform(points).drop("features")
