@@ -155,16 +155,21 @@ def overpayments(txns: DataFrame, factor: int = 10, min_block_txns: int = 5) ->
     priced = txns.where(all_present("block_number", "gas", "gas_price")).select(
         "hash", "block_number", "from_address", "gas", "gas_price"
     )
-    histogram = once(priced, "block_number", "gas_price").groupBy("block_number", "gas_price").count()
-    suspect_blocks = materialize(
-        rank_histogram(histogram, ["block_number"], "gas_price", "count")
+    copies = priced.groupBy("hash", "block_number", "gas_price").count()
+    histogram = copies.groupBy("block_number", "gas_price").agg(
+        F.count("*").alias("txns"), F.sum("count").alias("rows")
+    )
+    sums = [F.sum(name).alias(name) for name in ("txns", "rows")]
+    blocks = materialize(
+        rank_histogram(histogram, ["block_number"], "gas_price", "txns")
         .groupBy("block_number")
-        .agg(lower_median("gas_price").alias("median"), F.sum("count").alias("txns"), F.max("gas_price").alias("top"))
-        .where((F.col("txns") >= min_block_txns) & (F.col("median") > 0) & _overpays("top", factor))
-        .select("block_number", "median")
+        .agg(lower_median("gas_price").alias("median"), F.max("gas_price").alias("top"), *sums)
     )
+    suspect = (F.col("txns") >= min_block_txns) & (F.col("median") > 0) & _overpays("top", factor)
+    medians = blocks.where(suspect).select("block_number", "median")
+    compared = lookup(priced, medians, "block_number", like=blocks, weight="rows")
     # Repeats are dropped last, from the few rows that are left.
-    found = lookup(priced, suspect_blocks, "block_number").where(_overpays("gas_price", factor)).distinct()
+    found = compared.where(_overpays("gas_price", factor)).distinct()
     return found.select(
         "hash",
         "block_number",

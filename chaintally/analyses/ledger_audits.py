@@ -41,17 +41,17 @@ def missing_block_ranges(blocks: DataFrame, txns: DataFrame) -> DataFrame:
 def nonce_gaps(txns: DataFrame) -> DataFrame:
     """The runs of nonces that each sender skips.
 
-    A sender numbers its transactions without gaps, so these are transactions that the export lacks, even where their
-    blocks are missing too.
+    A sender numbers its transactions from 0 without gaps, so these are transactions that the export lacks, even where
+    their blocks are missing too.
     """
     nonces = txns.where(is_address("from_address") & F.col("nonce").isNotNull()).select("from_address", "nonce")
     steps = with_running(nonces.distinct(), by=["from_address"], order=["nonce"], before=greatest_before("nonce"))
-    nonce, before = F.col("nonce"), F.col("before")
-    return steps.where(nonce - before > 1).select(
+    nonce, before = F.col("nonce"), F.coalesce("before", F.lit(-1))
+    return steps.where(nonce - 1 > before).select(
         "from_address",
         (before + 1).alias("first_missing"),
         (nonce - 1).alias("last_missing"),
-        (nonce - before - 1).alias("missing_count"),
+        (nonce - 1 - before).alias("missing_count"),
     )
 
 

@@ -13,7 +13,6 @@ from chaintally.functions.amounts import ratio
 from chaintally.operators.joins import lookup
 from chaintally.operators.periods import per_month
 from chaintally.operators.ranking import top_k
-from chaintally.operators.running import row_position, with_running
 
 STATUSES = ("Active", "Inactive", "Suspended", "Offline")
 
@@ -73,5 +72,6 @@ def status_summary(takings: DataFrame) -> DataFrame:
 
 
 def _numbered(report: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    numbered = with_running(report, by=by, order=order, position=row_position())
-    return numbered.withColumn("position", F.col("position").cast("int")).orderBy(*by, "position")
+    # The window holds one row per category and month, or per category and status.
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return report.withColumn("position", position).orderBy(*by, "position")

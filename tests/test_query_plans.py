@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chaintally.analyses import queries
 from chaintally.analyses.transactions import WITH_GAS, sent_to, usable
@@ -23,6 +24,30 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def scratch_plans(monkeypatch, plan_of):
+    """The plans of all tables that are written from now on."""
+    plans = []
+
+    def parquet(writer, location, original=DataFrameWriter.parquet):
+        plans.append(plan_of(writer._df))
+        original(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return plans
+
+
+@pytest.mark.parametrize("report", [queries.scam_status_timeline, queries.scam_status_summary])
+def test_small_reports_are_numbered_without_a_scratch_table(spark, odd_folder, scratch_plans, report):
+    report(spark, odd_folder)
+    assert scratch_plans == []
+
+
+def test_overpayments_scan_the_ledger_twice(wide_spark, odd_folder, scratch_plans, plan_of):
+    last = plan_of(queries.gas_price_overpayments(wide_spark, odd_folder))
+    assert sum(plan.count("ledger_txns.parquet") for plan in [*scratch_plans, last]) == 2
+
+
 def test_a_top_ten_reads_only_its_columns_and_sorts_nothing(spark, odd_folder, plan_of):
     plan = plan_of(queries.top_contracts_by_value(spark, odd_folder))
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
@@ -58,4 +83,4 @@ def test_a_line_is_split_once_by_code_that_the_jvm_compiles(spark, odd_folder, p
 def test_a_filter_on_file_names_reaches_a_text_scan(spark, tmp_path, plan_of):
     (tmp_path / "a.csv").write_text("line")
     lines = read_lines(spark, str(tmp_path)).select("file_name", "line").where("file_name IN ('a.csv', 'b.csv')")
-    assert re.search(r"DataFilters: \[[^\]]*file_name", plan_of(lines, "simple"))
+    assert re.search(r"DataFilters: \[[^\]]*file_path", plan_of(lines, "simple"))
