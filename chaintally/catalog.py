@@ -10,6 +10,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +21,18 @@ PACKAGES = ("plans", "analyses", "streaming", "graph", "estimates", "models")
 
 def all_queries() -> dict[str, Query]:
     modules = (import_module(f"chaintally.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions of a module that take a session first."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
     }
 
 

@@ -18,6 +18,7 @@ from chaintally.sources.exports import Exports, read_lines
 from chaintally.sources.feeds import read_feeds
 from chaintally.sources.ledger import SCHEMAS
 from chaintally.sources.object_store import ObjectStore
+from chaintally.storage.scratch import scratch_scope
 from chaintally.storage.tables import VersionedFolder, read_table
 from chaintally.streaming.alerts import ScamAlerts
 from chaintally.streaming.block_completion import BlockCompletion
@@ -129,6 +130,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     live.start(*streams, every=options.every).awaitTermination()
 
 
+@scratch_scope()
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query on a folder of ledger tables, and show its first rows or store all of them."""
     result = all_queries()[options.name](spark, options.input)

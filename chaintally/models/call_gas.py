@@ -12,7 +12,7 @@ from chaintally.functions.amounts import or_zero
 from chaintally.functions.calendar import SECONDS_PER_DAY
 from chaintally.functions.text import method_selector
 from chaintally.operators.joins import lookup
-from chaintally.storage.scratch import materialize, materialize_measured
+from chaintally.storage.scratch import discard, materialize, materialize_measured
 from chaintally.storage.tables import StoredTable
 
 # From general to specific: what all calls share, then a method, a contract, and that method of that contract.
@@ -39,15 +39,16 @@ class GasModel:
             F.count("*").alias("calls"), F.avg(F.log("gas")).alias("rest")
         )
         rest = F.sum(F.col("rest") * F.col("calls"))
-        cells, overall = materialize_measured(cells, rest / F.sum("calls"))
+        stored, overall = materialize_measured(cells, rest / F.sum("calls"))
         effects = calls.sparkSession.range(1).select(
             F.lit(overall).cast("double").alias("effect"), F.lit("overall").alias("level")
         )
-        cells = cells.withColumn("rest", F.col("rest") - F.lit(overall))
+        cells = stored.withColumn("rest", F.col("rest") - F.lit(overall))
         for level, key in LEVELS.items():
             fitted = materialize(cells.groupBy(*key).agg((rest / (F.sum("calls") + PRIOR_CALLS)).alias("effect")))
             effects = effects.unionByName(fitted.withColumn("level", F.lit(level)), allowMissingColumns=True)
             cells = lookup(cells, fitted, key).withColumn("rest", F.col("rest") - F.col("effect")).drop("effect")
+        discard(stored)
         return cls(effects)
 
     @classmethod

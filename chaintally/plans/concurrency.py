@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +14,6 @@ def side_by_side(spark: SparkSession, action: Callable[[str], object], names: It
     If one fails, the others are still finished before its error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name) for name in names]
     for run in runs:
         run.result()

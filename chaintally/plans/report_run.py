@@ -15,6 +15,7 @@ from chaintally.plans.jobs import JOBS, RESULTS, Inputs, load_result, run_job
 from chaintally.sources.exports import Exports
 from chaintally.sources.object_store import ObjectStore
 from chaintally.storage.files import HadoopPath
+from chaintally.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +59,8 @@ def run_reports(spark: SparkSession, exports: Exports, output: str, jobs: Sequen
     }
     readers = Counter(export for name in pending for export in JOBS[name].exports)
     inputs = Inputs(spark, exports, shared=[export for export, count in readers.items() if count > 1])
-    side_by_side(spark, lambda name: run_job(JOBS[name], inputs, output, pending[name], journal.note), pending)
+    with scratch_scope():
+        side_by_side(spark, lambda name: run_job(JOBS[name], inputs, output, pending[name], journal.note), pending)
     journal.note("finished")
     return [name for job in chosen.values() for name in job.results]
 

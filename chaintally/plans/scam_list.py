@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaintally.operators.joins import lookup
 from chaintally.sources.feeds import feed_records, flatten_reports, parse_feeds, unreadable
 from chaintally.sources.layouts import SCAMS
-from chaintally.storage.scratch import discard, materialize, materialize_measured
+from chaintally.storage.scratch import materialize, materialize_measured, scratch_scope
 from chaintally.storage.tables import ASIDE, StoredTable, VersionedFolder, current_files, store, without_notes
 
 logger = logging.getLogger(__name__)
@@ -45,6 +45,7 @@ def read_scam_csv(spark: SparkSession, location: str) -> DataFrame:
     return reader.csv(current_files(spark, location)).toDF(*SCAMS.fields)
 
 
+@scratch_scope()
 def merge_feeds(feeds: DataFrame, output: str, initial: DataFrame | None = None) -> DataFrame:
     """Merge downloads into the list stored at ``<output>/list`` and return it.
 
@@ -76,7 +77,6 @@ def merge_feeds(feeds: DataFrame, output: str, initial: DataFrame | None = None)
     notes = newer.select("id", F.lit(True).alias(ASIDE), F.col("source").alias("_source"))
     unchanged = lookup(current, newer.select("id"), "id", "left_anti")
     table.replace(unchanged.unionByName(listings.unionByName(notes, allowMissingColumns=True)))
-    discard(newer)
     return without_notes(table.read())
 
 

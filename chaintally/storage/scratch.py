@@ -4,6 +4,9 @@ A written table cuts lineage, survives the loss of any executor, and tells Spark
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -19,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Only folders recorded here, each made under a fresh name by this process, are ever removed.
 _application_folders: dict[str, HadoopPath] = {}
 _table_folders: WeakKeyDictionary[DataFrame, HadoopPath] = WeakKeyDictionary()
+_scope_folders: ContextVar[list[HadoopPath]] = ContextVar("scope_folders")
 _creating = Lock()
 
 
@@ -40,6 +44,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(location)
     table = spark.read.schema(frame.schema).parquet(location)
     _table_folders[table] = HadoopPath(spark, location)
+    _scope_folders.get([]).append(_table_folders[table])
     return table
 
 
@@ -62,6 +67,25 @@ def discard(*tables: DataFrame) -> None:
             _table_folders.pop(table).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the tables that were materialized in it. Write out what is to last."""
+    token = _scope_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a function returns, and remove the scratch tables that it needed on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute())
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the application's scratch data ahead of its end. Results that were built on it can't be read any more."""
     if folder := _application_folders.pop(spark.sparkContext.applicationId, None):

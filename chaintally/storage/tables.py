@@ -36,6 +36,13 @@ class Part(NamedTuple):
     def span(self) -> int:
         return self.last - self.first + 1
 
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
+    def supersedes(self, other: "Part") -> bool:
+        return self.name != other.name and self.first <= other.first and other.last <= self.last
+
 
 class VersionedFolder:
     """A folder of finished writes, in any file format."""
@@ -61,11 +68,7 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """The subfolders of earlier states, and of stopped writes that have since been made up for."""
         current = self.parts()
-        return [
-            part.location
-            for part in self._attempts()
-            if any(part != later and later.first <= part.first and part.last <= later.last for later in current)
-        ]
+        return [part.location for part in self._attempts() if any(later.supersedes(part) for later in current)]
 
     def publish(self, writer: DataFrameWriter) -> None:
         """Save what the writer holds in place of the current state."""
@@ -74,9 +77,8 @@ class VersionedFolder:
     def write(self, writer: DataFrameWriter, first: int, last: int) -> str:
         """Save a part for the given versions and return its location. Starting at 0 replaces all before it."""
         attempt = self._folder / f"v{first:08d}-{last:08d}-{uuid4().hex[:12]}"
-        names = [HadoopPath(self.spark, part.location).name for part in self.parts()]
         note = self._folder / f"_{attempt.name}"
-        note.write_text("\n".join([*names, attempt.name]))
+        note.write_text("\n".join(part.name for part in [*self.parts(), attempt]))
         note.publish_as(self._recent)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(attempt.location)
         return attempt.location

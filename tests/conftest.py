@@ -44,6 +44,8 @@ def wide_spark(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample ledgers sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

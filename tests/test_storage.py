@@ -128,6 +128,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert (second_file.exists(), shared.exists()) == (False, True)
 
 
+def test_a_scope_removes_its_own_tables_and_spares_its_result(spark):
+    earlier, inner = scratch.materialize(spark.range(3)), []
+
+    def compute():
+        inner.append(scratch.materialize(earlier))
+        return inner[0]
+
+    result = scratch.materialize_result(compute)
+    assert not Path(urlparse(inner[0].inputFiles()[0]).path).exists()
+    assert earlier.count() == result.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     class Session:
