@@ -7,6 +7,7 @@ from chaintally.analyses import (
     addresses,
     contracts,
     export_audits,
+    forks,
     gas,
     interfaces,
     ledger_audits,
@@ -270,6 +271,12 @@ def missing_block_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_audits.missing_block_ranges(ledger.blocks, ledger.txns)
 
 
+def block_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks whose parent hash isn't that of the block before, which shows a fork or a mixed-up export."""
+    ledger = Ledger(spark, folder)
+    return forks.chain_breaks({name: ledger.table(name) for name in ("ledger_blocks", "block_headers")})
+
+
 def sender_nonce_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The nonces that each sender skips, which are transactions to fetch again."""
     return ledger_audits.nonce_gaps(Ledger(spark, folder).txns)

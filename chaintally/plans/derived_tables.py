@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaintally.analyses.forks import settle_forks
 from chaintally.analyses.overhead import monthly_column_overhead
 from chaintally.analyses.scam_status import status_history
 from chaintally.sources.layouts import HEX_COLUMNS
@@ -22,6 +23,13 @@ def export_slim_blocks(blocks: DataFrame, output: str) -> DataFrame:
     return monthly_column_overhead(blocks)
 
 
+def export_main_chain(headers: DataFrame, output: str) -> DataFrame:
+    """Store one block per number, as a table that the block analyses can read, and return every block's standing."""
+    settled = settle_forks(headers)
+    store(settled.where("is_main").select(*headers.columns), output)
+    return settled.select("hash", "number", "miner", "tip_hash", "confirmations", "is_main")
+
+
 def export_status_history(feeds: DataFrame, output: str) -> DataFrame:
     """Store and return the status history of every scam."""
     return store(status_history(feeds), output)

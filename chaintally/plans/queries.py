@@ -159,6 +159,11 @@ def slim_blocks_export(spark: SparkSession, folder: str, output: str | None = No
     return derived_tables.export_slim_blocks(Ledger(spark, folder).blocks, _output(spark, output))
 
 
+def main_chain_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Settle competing block headers by the longest chain, and store the blocks that were not abandoned."""
+    return derived_tables.export_main_chain(Ledger(spark, folder).table("block_headers"), _output(spark, output))
+
+
 def _output(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 

@@ -20,6 +20,10 @@ SCHEMAS = {
         "difficulty decimal(38,0), total_difficulty decimal(38,0), size bigint, extra_data string, "
         "gas_limit bigint, gas_used bigint, timestamp bigint, transaction_count bigint"
     ),
+    "block_headers": (
+        "hash string, number bigint, parent_hash string, miner string, size bigint, timestamp bigint, "
+        "transaction_count bigint"
+    ),
     "ledger_contracts": (
         "address string, bytecode string, function_sighashes array<string>, is_erc20 boolean, "
         "is_erc721 boolean, block_number bigint"
@@ -37,7 +41,7 @@ SCHEMAS = {
 class Ledger:
     """The tables ``<name>.parquet`` of a folder, each a file, a folder of files, or the output of a load.
 
-    Transactions with one hash are copies of each other, and so are blocks with one number.
+    Transactions or block headers with one hash are copies of each other, and so are blocks with one number.
     """
 
     spark: SparkSession

@@ -52,6 +52,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "block_lines": _export(dice, BLOCKS, blocks),
         "contract_lines": _export(dice, CONTRACTS, raw_contracts),
         "scam_lines": _export(dice, SCAMS, listings),
+        "block_headers": dice.with_repeats(_headers(dice)),
     }
 
 
@@ -101,6 +102,26 @@ def _blocks(dice: Dice, txns: list[dict]) -> list[dict]:
     ]
 
 
+def _headers(dice: Dice) -> list[dict]:
+    """Branches that fork again, one crowded number, gaps, and links to nothing or to the wrong number."""
+    levels = {
+        number: [f"0x{dice.getrandbits(32):x}" for _ in range(60 if number == 30 else dice.choice([1, 2, 2, 3, 4]))]
+        for number in [*BLOCK_NUMBERS, 2**63 - 2, 2**63 - 1]
+    }
+    return [
+        {
+            "hash": name,
+            "number": number,
+            "parent_hash": dice.maybe_one([*levels.get(number - 1, []) * 8, "", "0xcut", name]),
+            "miner": dice.maybe_one(ADDRESSES),
+            "timestamp": dice.maybe_one(TIMES),
+            "transaction_count": dice.maybe(dice.randrange(9)),
+        }
+        for number, names in levels.items()
+        for name in names
+    ]
+
+
 def _contracts(dice: Dice) -> list[dict]:
     addresses = [*dice.choices([*PLAIN[:16], BUSY, BUSY, ""], k=60), "0xnever", "0xidle", "0xnearly idle"]
     return [

@@ -64,13 +64,15 @@ example(
         ("2015-09", 1, "k", 5, 11),
         ("2015-11", 1, "k", 1, None),
     ],
-    ledger_txns=[txn("x", to, time=SEPTEMBER - 1) for to in "abcdefghijk"] + [txn("x", "k", 5), txn("x", "k", 1, NOVEMBER)],
+    ledger_txns=[txn("x", to, time=SEPTEMBER - 1) for to in "abcdefghijk"]
+    + [txn("x", "k", 5), txn("x", "k", 1, NOVEMBER)],
     ledger_contracts=listed(*"abcdefghijk"),
 )
 example(
     "dormant_contracts: exactly 180 days is dormant",
     [("idle", 1, 0, 0, 180), ("never", 0, 0, None, None)],
-    ledger_txns=[txn("a", "idle", None, 0), txn("a", "used", 1, 1), txn("a", "never", 1, None), txn("a", "b", 1, 180 * DAY)],
+    ledger_txns=[txn("a", "idle", None, 0), txn("a", "used", 1, 1), txn("a", "never", 1, None)]
+    + [txn("a", "b", 1, 180 * DAY)],
     ledger_contracts=listed("idle", "used", "never"),
 )
 example(
@@ -258,6 +260,17 @@ example(
     ledger_blocks=[block(number) for number in (2, 4, 4, 5, 2**40)],
     ledger_txns=[txn("a", "b", block_number=number) for number in (1, 3, 4, 2**41)] * 2,
 )
+example(
+    "block_chain_breaks: every finding, and none for a sound link or after a gap",
+    [
+        ("ledger_blocks", 2, "h2", "a", "h1", 1, "unknown_parent"),
+        ("block_headers", 2, "c", "", "a", 1, "no_parent_hash"),
+        ("block_headers", 3, "d", "b", "c", 1, "fork"),
+        ("block_headers", 3, "e", "e", "b", 2, "misplaced_parent"),
+    ],
+    ledger_blocks=[block(1), block(2, parent_hash="a")],
+    block_headers=[("a", 1), ("b", 2, "a"), ("c", 2, ""), ("d", 3, "b"), ("e", 3, "e"), ("f", 5, "x")] * 2,
+)
 example(
     "repeat_inflation_audit: repeats on both sides multiply",
     [("contracts", "2015-09", 6, 30, 1, 5), ("scams", "2015-09", 2, 10, 1, 5)],
