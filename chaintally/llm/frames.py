@@ -60,7 +60,7 @@ def bounded_sample(rows: DataFrame, rows_per_label: int, bytes_per_label: int |
     """At most so many distinct rows, and bytes of whole ``text``, for each non-null ``label``.
 
     Rows are drawn by a hash of their content, so the sample doesn't depend on their order or partitions. Only about
-    twice the sample is shuffled.
+    twice the sample is shuffled. More than :data:`MAX_CLASSES` different labels raise ``ValueError``.
     """
     label = F.col("label").cast("string")
     rows = rows.where(label.isNotNull())

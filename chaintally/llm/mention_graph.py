@@ -158,7 +158,7 @@ class Mentions:
     def _features(self, nodes: np.ndarray, free: np.ndarray) -> np.ndarray:
         lengths = self._tokens.lengths
         # A shape with the exact length of a short number, and the rough length of anything else. Zero is no token.
-        rough = np.digitize(lengths, [2, 4, 14, 20, 32])
+        rough = np.digitize(lengths, [2, 4, 7, 15, 20, 32])
         forms = 1 + self._shapes + 8 * np.where(self._shapes == _NUMBER, np.minimum(lengths, 12), rough)
         form, shape = forms[nodes], self._shapes[nodes]
         forms_around = {offset: self._at(forms, nodes, offset) for offset in (-2, -1, 1, 2)}
@@ -168,6 +168,7 @@ class Mentions:
         previous_word = self._at(self._words, nodes, -1)
         initials = [self._texts.codes[self._tokens.starts[nodes] + place] * (lengths[nodes] >= 16) for place in (0, 1)]
         templates = [
+            [],
             [shape],
             [form],
             [form, *initials],
@@ -180,7 +181,7 @@ class Mentions:
             [form, after[0], forms_around[1], forms_around[2] * (shape == _NUMBER)],
             [form, before[0], after[0], forms_around[-1] * (shape == _NUMBER), forms_around[1] * (shape == _NUMBER)],
             [shape, self._at(free, nodes, -1), self._at(free, nodes, 1)],
-            [shape, cue[1]],
+            [form, cue[1]],
             [shape, cue[1], *before],
             [shape, previous_word * (cue[1] > 0), *before],
             [shape, cue[2]],

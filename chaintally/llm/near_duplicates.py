@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     sieve = KeyFilter(affected, "doc_id")
 
     place = unused_name()
-    in_order = Window.partitionBy("doc_id").orderBy("text", F.to_json(F.struct("*")))
+    in_order = Window.partitionBy("doc_id").orderBy("text", F.xxhash64(F.to_json(F.struct("*"))))
     single = sieve.possible(docs).withColumn(place, F.row_number().over(in_order)).where(F.col(place) == 1).drop(place)
     dropped = affected.where("NOT kept")
     return sieve.excluded(docs).union(single.join(dropped, single["doc_id"] == dropped["doc_id"], "left_anti"))

@@ -20,7 +20,7 @@ from chaintally.llm.patterns import Span
 from chaintally.llm.planted_mentions import planted_examples
 from chaintally.llm.skip_chain import RandomField
 
-EXAMPLES_PER_STEP = 50
+EXAMPLES_PER_STEP = 16
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 

@@ -31,7 +31,7 @@ INTRODUCTIONS = (
     ("Dear {first},|My name is {first} and I agree.|Regards, {first}|Me llamo {first}.", ("first",)),
     (
         'token = "{key}"|api_key={key}|"secret": "{key}"|Authorization: Bearer {key}|The key is {key}.|apikey: {key}'
-        "|secret_key = '{key}'|access_token={key}",
+        "|secret_key = '{key}'|access_token={key}|password={key}",
         ("key",),
     ),
     (
@@ -52,17 +52,24 @@ INTRODUCTIONS = (
 # Where a field stands when it comes again.
 REPETITIONS = "{}|{} was there.|Then {} came up again.|It was {}.|as for {}, who knows|({})"
 
-# Sentences without personal data.
+# Sentences without personal data, and the fields of theirs that are repeated as well.
 DECOYS = (
     "It was {date}.|{date}|version {version}|Version {version}.|Order {number} has shipped.|{number}|{number} {number}"
     "|It costs {number}.{small}.|commit {digest}|Copyright {year} {word} {other}|from {year}-{year}|{word} {small}"
     "|{word} {other}, {small}. {word} again|The name of the {word} is old.|The name is unknown.|a key part of {word}"
-    "|The key is under the mat.|The secret of {word} is out.|a token of thanks|Call it {word}.|Please contact us. {word}"
-    "|The password is wrong.|Reset your password. {word} can wait.|The phone rang {small} times."
-    "|Dear reader, {word} is here.|It took {small} ms to load.|model {word}{small}|signed in {year}"
-    "|{number}.{number}.{small}.{small}|{small} {word} {other} and {word} {other}|le nom de la {word}|{long_number}"
-    "|security in {year}|mobile {word}"
+    "|The key is under the mat.|The secret of {word} is out.|a token of thanks|Call it {word}.|{long_number}"
+    "|Please contact us. {word}|The password is wrong.|Reset your password. {word} can wait.|mobile {word}"
+    "|The phone rang {small} times.|Dear reader, {word} is here.|It took {small} ms to load.|signed in {year}"
+    "|{number}.{number}.{small}.{small}|{small} {word} {other} and {word} {other}|le nom de la {word}"
+    "|model {variable}|{variable} = {identifier}({variable}, {small})|{year} {identifier}|{acronym} {acronym}"
+    "|[{small}, {number}, {small}]|{small} - {number} / {small}|key = {identifier}|key={small}|name: {acronym}"
+    "|{short_code} = {variable}|\"{short_code}\": {short_code}|{short_code}.{short_code}|{acronym}: {short_code}"
 )
+REPEATED_DECOYS = ("word", "other", "variable", "identifier", "acronym", "short_code", "number", "year", "version")
+
+# Cue words are mostly just words. These are what may follow them then, before some harmless field.
+IDLE_CUES = "name contact signed key token secret password call phone mobile security nom nombre"
+AFTER_IDLE_CUES = '. |.\n|\n\n|)\n  |). |". |; |, | of | in | and | for the | is not |, then |" |(|.|] = | was '
 
 # The kind of each field that is personal data.
 _KINDS = {
@@ -77,17 +84,25 @@ _KINDS = {
 def planted_examples(backgrounds: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """So many texts with their spans. Each mixes planted sentences with a few lines of the backgrounds."""
     random = Random(seed)
-    lines = [line for text in backgrounds for line in text.splitlines() if 0 < len(line) <= 2000] or ["and so on"]
+    lines = [line for text in backgrounds for line in text.splitlines() if _is_plain(line)] or ["and so on"]
     for _ in range(count):
-        sentences = random.choices(DECOYS.split("|"), k=3)
-        for introductions, fields in random.sample(INTRODUCTIONS, 2):
+        idle = [random.choice(IDLE_CUES.split()) + random.choice(AFTER_IDLE_CUES.split("|")) for _ in range(2)]
+        decoys = random.choices(REPEATED_DECOYS, k=len(idle))
+        sentences = [f"{cue}{{{field}}}" for cue, field in zip(idle, decoys)] + random.choices(DECOYS.split("|"), k=3)
+        repeated = decoys * random.choice((0, 1, 2, 6))
+        for introductions, fields in random.sample(INTRODUCTIONS, 3):
             sentences.append(random.choice(introductions.split("|")))
-            for field in random.choices(fields, k=random.choice((0, 1, 2, 3, 8)) if fields else 0):
-                sentences.append(random.choice(REPETITIONS.split("|")).format(f"{{{field}}}"))
+            repeated += random.choices(fields, k=random.choice((0, 0, 0, 1, 2, 3, 8)) if fields else 0)
+        sentences += [random.choice(REPETITIONS.split("|")).format(f"{{{field}}}") for field in repeated]
         random.shuffle(sentences)
         yield _fill(sentences, _made_up_fields(random), lines, random)
 
 
+def _is_plain(line: str) -> bool:
+    """Whether a line can serve as ordinary text. One that may hold a real credential would teach the opposite."""
+    return 0 < len(line) <= 2000 and not re.search(r"\b(?=\w*[0-9])\w{16}", line)
+
+
 def _fill(sentences: list[str], values: dict[str, str], lines: list[str], random: Random) -> tuple[str, list[Span]]:
     text, spans = "", []
     for sentence in sentences:
@@ -112,18 +127,18 @@ def _made_up_fields(random: Random) -> dict[str, str]:
     first, last, hexadecimal = word(), word(), digits + "abcdef"
     local = random.choice(("{}-{}-{}", "({}) {}-{}", "{} {} {}", "{}.{}.{}", "0{} {}{}"))
     local = local.format(draw(digits, 3), draw(digits, 3), draw(digits, 4))
-    card = "4" + draw(digits, 14)
+    card, small = "4" + draw(digits, 14), str(random.randrange(100))
     return {
         "first": first,
         "last": last,
         "name": f"{first} {last}",
         "email": f"{first}.{last}@example.org".lower(),
         "handle": f"{word()}.{draw(digits, 2)}@mail.example.com".lower(),
-        "key": draw(random.choice((hexadecimal, ascii_letters + digits)), random.choice((16, 24, 32, 40, 64))),
+        "key": draw(random.choice((hexadecimal, ascii_letters + digits)), random.choice((16, 18, 24, 32, 40, 64))),
         "prefixed_key": random.choice(
             ("AKIA" + draw(ascii_uppercase + digits, 16), "ghp_" + draw(ascii_letters + digits, 36))
         ),
-        "password": random.choice((str.lower, str.title))(word()) + draw(digits, random.randint(1, 4)),
+        "password": random.choice((str.lower, str.title))(word().ljust(6, "x")) + draw(digits, random.randint(1, 4)),
         "local": local,
         "phone": f"+{random.randint(1, 49)} {local}",
         "ssn": f"{draw(digits, 3)}-{draw(digits, 2)}-{draw(digits, 4)}",
@@ -135,9 +150,13 @@ def _made_up_fields(random: Random) -> dict[str, str]:
         "version": ".".join(str(random.randrange(20)) for _ in range(random.randint(2, 3))),
         "number": str(random.randrange(300, 10 ** random.randint(3, 7))),
         "long_number": draw(digits, random.choice((9, 10, 11, 20, 24))),
-        "small": str(random.randrange(100)),
+        "small": small,
         "year": str(random.randint(1900, 2100)),
         "digest": draw(hexadecimal, random.choice((7, 12, 40))),
+        "variable": random.choice((str.lower, str.upper))(random.choice((word(), f"{word()}_{word()}"))) + small,
+        "identifier": word() + random.choice((word(), draw(ascii_uppercase, 2))),
+        "short_code": "".join(random.sample([*small, *draw(ascii_letters, 4)], random.randint(2, 5))),
+        "acronym": word().upper(),
         "word": word(),
         "other": word(),
     }

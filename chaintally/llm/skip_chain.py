@@ -41,18 +41,18 @@ class RandomField:
         examples: Sequence[tuple[Graph, np.ndarray]],
         labels: int,
         edge_kinds: int,
-        epochs: int = 6,
-        rate: float = 0.4,
+        epochs: int = 4,
+        rate: float = 0.6,
     ) -> RandomField:
-        """Raise the likelihood of graphs with their true labels by AdaGrad, one graph at a time."""
+        """Raise the likelihood of graphs with their true labels by RMSProp, one graph at a time."""
         field = cls(np.zeros((1 << FEATURE_BITS, labels)), np.zeros((edge_kinds, labels, labels)))
-        node_squares, edge_squares = np.ones_like(field.node_weights), np.ones_like(field.edge_weights)
-        for graph, truth in list(examples) * epochs:
+        node_squares, edge_squares = np.zeros_like(field.node_weights), np.zeros_like(field.edge_weights)
+        for (graph, truth), step in zip(list(examples) * epochs, np.linspace(rate, 0, len(examples) * epochs)):
             used, by_feature, by_edge = field._gradient(graph, truth)
-            node_squares[used] += np.square(by_feature)
-            edge_squares += np.square(by_edge)
-            field.node_weights[used] += rate * by_feature / np.sqrt(node_squares[used])
-            field.edge_weights[:] += rate * by_edge / np.sqrt(edge_squares)
+            node_squares[used] = 0.9 * node_squares[used] + np.square(by_feature)
+            edge_squares = 0.9 * edge_squares + np.square(by_edge)
+            field.node_weights[used] += step * by_feature / np.sqrt(node_squares[used] + 1)
+            field.edge_weights[:] += step * by_edge / np.sqrt(edge_squares + 1)
         return field
 
     def marginals(self, graph: Graph) -> np.ndarray:

@@ -22,6 +22,7 @@ STEM_LENGTHS = (4, 5, 7)
 RARE_TEXTS = 8
 # A small sample is gone through more often, until it has had about so many steps.
 LEAST_STEPS = 8000
+WORDS_AT_ONCE = 1 << 13
 
 _REACH = max(WIDTHS)
 # All filters read a window of the greatest width, and the narrower ones are zero beyond their own.
@@ -86,7 +87,10 @@ class Network:
 
     def logit(self, rows: np.ndarray) -> float:
         """The log-odds of label 1 for one whole text."""
-        pooled = (self.filters @ self._windows(rows).T).max(axis=1)
+        pooled = -np.inf
+        for start in range(0, max(rows.shape[1], 1), WORDS_AT_ONCE):
+            windows = self._windows(rows[:, start : start + WORDS_AT_ONCE + _REACH])[:WORDS_AT_ONCE]
+            pooled = np.maximum(pooled, (self.filters @ windows.T).max(axis=1))
         return float(np.maximum(pooled + self.filter_bias, 0) @ self.output + self.output_bias)
 
     def learn(

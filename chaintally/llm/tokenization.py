@@ -10,6 +10,7 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from chaintally.llm.prefix_table import PrefixTableEncoder
 SPACE_MARK = "▁"
 
 CHUNK_BYTES = 2 << 20
-CACHED_WORDS = 400_000
+# What a task may spend on remembering encoded words.
+CACHE_BYTES = 96 << 20
 
 # Comes out differently under any normalisation, any other handling of spaces, or another type of model.
 _PROBE = "  Ｕnﬁnished   tokenizations\tof 12345 élèves,\r\n\U0001d538 antidisestablishmentarianism "
@@ -107,7 +109,7 @@ def round_trip(docs: DataFrame, model: PieceModel, add_start: bool = False, add_
 
 
 class _Encoder:
-    """Builds its automaton on first use, which is in the task, and remembers a bounded number of words."""
+    """Builds its automaton on first use, which is in the task, and remembers as many words as fit its cache."""
 
     def __init__(self, model: PieceModel, add_start: bool, add_end: bool):
         self._model = model
@@ -115,6 +117,7 @@ class _Encoder:
         self._table: PrefixTableEncoder | None = None
         self._packed_pieces: dict[str, bytes] = {}
         self._packed_words: dict[str, bytes] = {}
+        self._cached_bytes = 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         word_bounds, words = _split(texts)
@@ -133,8 +136,8 @@ class _Encoder:
         if self._table is None:
             self._table = PrefixTableEncoder(self._model.scores)
             self._packed_pieces = {piece: array("i", [id_]).tobytes() for piece, id_ in self._model.ids.items()}
-        if len(self._packed_words) > CACHED_WORDS:
-            self._packed_words.clear()
+        if self._cached_bytes > CACHE_BYTES:
+            self._packed_words, self._cached_bytes = {}, 0
         known = self._packed_words.get
         return [known(word) or self._pack_new(word) for word in words]
 
@@ -142,6 +145,7 @@ class _Encoder:
         known = self._packed_pieces.get
         packed = b"".join([known(piece) or self._pack_bytes(piece) for piece in self._table.encode(word)])
         self._packed_words[word] = packed
+        self._cached_bytes += getsizeof(word) + getsizeof(packed)
         return packed
 
     def _pack_bytes(self, character: str) -> bytes:

@@ -72,7 +72,7 @@ def _fit(
     chosen = materialize(bounded_sample(eligible, sample_rows))
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = bounded_sample(examples.select("label", "text"), sample_rows, sample_bytes)
-    sample = sample.withColumn("lot", F.hash("text")).toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
+    sample = sample.withColumn("lot", F.xxhash64("text", "label")).toArrow().sort_by("lot")
 
     texts = sample["text"].combine_chunks()
     hashed = [rows for chunk in chunks(texts) for rows in hashed_words(chunk)]

@@ -1,6 +1,7 @@
 """Language identification on made-up languages."""
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -24,7 +25,7 @@ def known_texts(count=60):
 def test_ngram_counts_depend_on_the_letters_of_one_text_alone():
     texts = ["Ab, AB ab", "", "123 ?", "ab\nab.ab", "é"]
     together = ngram_counts(pa.array(texts), 3, 15)
-    rows = [dict(zip(together.buckets[a:b], together.values[a:b])) for a, b in zip(together.bounds, together.bounds[1:])]
+    rows = [dict(zip(together.buckets[a:b], together.values[a:b])) for a, b in pairwise(together.bounds)]
     alone = ngram_counts(pa.array(["é"]), 3, 15)
     assert rows[0] == rows[3] and Counter(rows[0].values()) == {3: 9}
     assert rows[1] == rows[2] == {} and rows[4] == dict(zip(alone.buckets, alone.values))

@@ -61,15 +61,16 @@ def test_belief_propagation_comes_close_to_the_exact_marginals_of_a_loop():
     heads, tails, kinds = np.array([0, 1, 2, 3, 0]), np.array([1, 2, 3, 4, 4]), np.array([0, 0, 0, 0, 1])
     exact = np.zeros((3, 5))
     for states in map(np.array, product(range(3), repeat=5)):
-        energy = field.node_weights[range(5), states].sum() + field.edge_weights[kinds, states[heads], states[tails]].sum()
-        exact[states, range(5)] += np.exp(energy)
+        energies = field.node_weights[range(5), states] + field.edge_weights[kinds, states[heads], states[tails]]
+        exact[states, range(5)] += np.exp(energies.sum())
     graph = Graph(np.arange(5)[None, :], np.full(5, OPEN), heads, tails, kinds)
     assert field.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=0.01)
 
 
 def test_one_telling_mention_labels_the_distant_ones_of_its_document(spark, tagger):
     bare = f"Okafor was late. {FILLER} Nobody had told Okafor about it."
-    assert tagged(spark, tagger, bare, f"{bare} {FILLER} We thank Dr. Okafor for this.", f"ada.okafor@example.org {bare}") == [
+    titled, addressed = f"{bare} {FILLER} We thank Dr. Okafor for this.", f"ada.okafor@example.org {bare}"
+    assert tagged(spark, tagger, bare, titled, addressed) == [
         [],
         [("person", "Okafor")] * 3,
         [("email", "ada.okafor@example.org"), ("person", "Okafor"), ("person", "Okafor")],

@@ -10,10 +10,12 @@ import pytest
 
 import corpus_pipeline
 from chaintally.llm import queries
+from chaintally.llm.__main__ import main
 from chaintally.llm.corpus import Corpus
 from chaintally.llm.patterns import pattern_spans
 from chaintally.llm.tokenization import decode, default_model
 from chaintally.storage.scratch import materialize
+from chaintally.storage.tables import read_table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpora import SCHEMAS, prose, with_clashes, write_corpus
 
@@ -103,11 +105,18 @@ def test_digests_stand_for_the_spans_and_the_decoded_texts(with_truth):
     spans = rows.text.map(lambda text: ",".join(":".join(map(str, span)) for span in pattern_spans(text)))
     assert rows.base_sha256.equals(spans.map(digest)) and rows.n_ip.equals(spans.str.count("ip:"))
     assert rows.spans.str.contains("secret").equals(rows.text.str.contains("token = "))
-    assert (rows.spans == spans)[~rows.text.str.contains("token = ")].all()
+    assert all(set(base.split(",")) <= {"", *found.split(",")} for base, found in zip(spans, rows.spans))
+    assert (rows.spans == spans)[~rows.text.str.contains("token = |[0-9]{16}")].all()
     rows = with_truth("piece_round_trip")
     assert rows.decoded_sha256.equals(rows.text.map(digest))
 
 
+def test_the_command_line_stores_a_result(spark, sample, tmp_path):
+    main(["nearest_embeddings", "--input", sample, "--output", str(tmp_path)], spark)
+    stored = read_table(spark, str(tmp_path))
+    assert assert_matches_sql(stored, queries.sql_definition("nearest_embeddings"), sample, SCHEMAS)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     random = Random(0)
     item = prose(random, 20)
@@ -127,6 +136,6 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     kept = [*good.items(), (300, original), (304, None), (None, f"{private} [EMAIL]")]
     assert_rows(
-        decode(docs, default_model()).select("doc_id", "text", "decoded", "n_chars", "score"),
-        [(doc_id, text, text or "", None if text is None else len(text), "extra") for doc_id, text in kept],
+        decode(docs, default_model()).select("doc_id", "text", "decoded", "n_chars", "score", "lossless"),
+        [(doc_id, text, text or "", None if text is None else len(text), "extra", True) for doc_id, text in kept],
     )

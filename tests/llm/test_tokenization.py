@@ -71,7 +71,7 @@ def test_start_and_end_ids_are_optional(spark, library, model):
 
 def test_any_ids_decode_as_in_the_library(spark, library, model):
     random = Random(1)
-    names = ["<unk>", "<s>", "</s>", "▁", "▁▁", "▁the", "a", "<0x20>", "<0xC3>", "<0xA9>", "<0xE2>", "<0x82>", "<0xFF>"]
+    names = "<unk> <s> </s> ▁ ▁▁ ▁the a <0x20> <0xC3> <0xA9> <0xE2> <0x82> <0xFF>".split()
     lists = [library.piece_to_id(random.choices(names, k=random.randrange(1, 7))) for _ in range(2000)]
     table = frame(spark, "ids array<int>", [(ids,) for ids in [*lists, [], None, [None]]])
     assert [row.decoded for row in decode(table, model).collect()] == [*map(library.decode, lists), "", "", ""]
