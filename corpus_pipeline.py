@@ -6,15 +6,17 @@ labels and the benchmark. All but the last return the columns that they were giv
 A null or empty text is judged like any other, has no duplicates, benchmark passages or personal data, and is encoded
 as the end id alone. Repeated rows and rows that share an id are reduced to one by the second stage. Rows with a null id
 are never taken for duplicates. Nulls in other columns and extra columns pass through, except that the last stage
-replaces any called ``ids`` or ``n_tokens``. An empty table stays empty.
+takes the names ``ids``, ``n_tokens``, ``decoded`` and ``lossless`` for itself. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.llm import decontamination, near_duplicates, personal_data, quality, tokenization
 from chaintally.llm.corpus import Corpus
-from chaintally.storage.scratch import discard, materialize
+from chaintally.storage.scratch import discard, materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +42,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ``ids``, which close with the end id, and their number ``n_tokens``."""
-    return tokenization.encode(docs, tokenization.default_model()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add the token ``ids`` with the end id, their number ``n_tokens``, and whether decoding them is ``lossless``."""
+    coded = tokenization.round_trip(docs, tokenization.default_model())
+    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return coded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": lossless}).drop("decoded")
 
 
 STAGES = [
@@ -57,6 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = Corpus(spark, sf_dir).documents
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir))
         discard(earlier)
     return docs
