@@ -22,7 +22,7 @@ SHARES_PER_TASK = 2
 # A broadcast row takes at least so much memory, however well its files are compressed.
 LEAST_ROW_BYTES = 16
 # Files that are this many times smaller than the broadcast limit aren't worth a job to count their rows.
-NEGLIGIBLE = 256
+NEGLIGIBLE = 100
 
 _SHARE = "_share"
 
