@@ -36,6 +36,7 @@ CUES = {
     "ssn": "ssn security",
 }
 CUE_REACH = 3
+NODES_AT_ONCE = 1 << 14
 
 _LOWER, _CAPITALISED, _CAPITALS, _MIXED_CASE, _NUMBER, _CODE = range(6)
 
@@ -50,6 +51,7 @@ class Mentions:
         self._owners = self._tokens.owners
         self._words = _folded_hashes(column, self._tokens.starts, self._tokens.ends)
         self._shapes = self._shapes_of(classes)
+        self._forms = self._with_lengths(self._shapes)
         self._cues = _cue_classes(self._words)
 
         promising = np.logical_or.reduceat((classes == DIGIT) | (texts.codes == ord("@")), texts.bounds[:-1])
@@ -68,8 +70,9 @@ class Mentions:
         self._link_after = np.full(len(nodes), BROKEN)
         self._link_after[chained] = self._link_kinds(nodes[chained])
         skip_kinds = np.where(self._shapes[hubs] == self._shapes[spokes], REPEATED, SIMILAR)
+        blocks = 1 + len(nodes) // NODES_AT_ONCE
         self.graph = Graph(
-            features=self._features(nodes, free),
+            features=np.hstack([self._features(some, free) for some in np.array_split(nodes, blocks)]),
             given=given[nodes],
             heads=np.concatenate([chained, np.searchsorted(nodes, hubs)]),
             tails=np.concatenate([chained + 1, np.searchsorted(nodes, spokes)]),
@@ -116,6 +119,12 @@ class Mentions:
         tests = [digits == lengths, digits > 0, initial, capitals == lengths, capitals > 0]
         return np.select(tests, [_NUMBER, _CODE, _CAPITALISED, _CAPITALS, _MIXED_CASE], _LOWER).astype(np.uint8)
 
+    def _with_lengths(self, shapes: np.ndarray) -> np.ndarray:
+        """Each shape with the exact length of a short number, or the rough length of anything else. None is zero."""
+        lengths = self._tokens.lengths
+        rough = np.digitize(lengths, [2, 4, 7, 15, 20, 32])
+        return (1 + shapes + 8 * np.where(shapes == _NUMBER, np.minimum(lengths, 12), rough)).astype(np.uint8)
+
     def _evidence(self, given: np.ndarray) -> np.ndarray:
         """A rank of each token's own claim to be personal data, which is zero for most."""
         evidence = (self._shapes >= _NUMBER).astype(np.int8)
@@ -156,17 +165,13 @@ class Mentions:
         return np.select([spaced, joined], [SPACED, JOINED], BROKEN)
 
     def _features(self, nodes: np.ndarray, free: np.ndarray) -> np.ndarray:
-        lengths = self._tokens.lengths
-        # A shape with the exact length of a short number, and the rough length of anything else. Zero is no token.
-        rough = np.digitize(lengths, [2, 4, 7, 15, 20, 32])
-        forms = 1 + self._shapes + 8 * np.where(self._shapes == _NUMBER, np.minimum(lengths, 12), rough)
-        form, shape = forms[nodes], self._shapes[nodes]
-        forms_around = {offset: self._at(forms, nodes, offset) for offset in (-2, -1, 1, 2)}
+        form, shape, starts = self._forms[nodes], self._shapes[nodes], self._tokens.starts[nodes]
+        forms_around = {offset: self._at(self._forms, nodes, offset) for offset in (-2, -1, 1, 2)}
         after = self._gap_after(nodes)
         before = [part * (forms_around[-1] > 0) for part in self._gap_after(np.maximum(nodes - 1, 0))]
         cue = {distance: self._at(self._cues, nodes, -distance) for distance in range(1, CUE_REACH + 1)}
         previous_word = self._at(self._words, nodes, -1)
-        initials = [self._texts.codes[self._tokens.starts[nodes] + place] * (lengths[nodes] >= 16) for place in (0, 1)]
+        initials = [self._texts.codes[starts + place] * (self._tokens.ends[nodes] - starts >= 16) for place in (0, 1)]
         templates = [
             [],
             [shape],

@@ -13,6 +13,7 @@ import numpy as np
 FEATURE_BITS = 16
 SWEEPS = 10
 DAMPING = 0.25
+EDGES_AT_ONCE = 1 << 14
 # Stands for a label that is not given.
 OPEN = -1
 
@@ -66,21 +67,24 @@ class RandomField:
         """
         labels = np.arange(self.node_weights.shape[1])[:, None]
         local = sum(self.node_weights[feature] for feature in graph.features).T
-        local = np.where((graph.given == OPEN) | (graph.given == labels), local, -np.inf)
-        kinds = [(np.flatnonzero(graph.edge_kinds == kind), np.exp(own)) for kind, own in enumerate(self.edge_weights)]
-
-        beliefs = local
-        to_tail, to_head = np.zeros((2, len(labels), len(graph.heads)))
+        local = np.ascontiguousarray(np.where((graph.given == OPEN) | (graph.given == labels), local, -np.inf))
+        blocks = [
+            (edges, potential)
+            for kind, potential in enumerate(np.exp(self.edge_weights))
+            for edges in np.array_split(np.flatnonzero(graph.edge_kinds == kind), 1 + len(graph.heads) // EDGES_AT_ONCE)
+        ]
+
+        beliefs, nodes = local, len(graph.given)
+        to_tail, to_head = np.zeros((2, len(labels), len(graph.heads)), np.float32)
         for _ in range(SWEEPS):
-            from_head = _softmax(beliefs.take(graph.heads, axis=1) - to_head)
-            from_tail = _softmax(beliefs.take(graph.tails, axis=1) - to_tail)
-            for edges, potential in kinds:
-                from_head[:, edges] = potential.T @ from_head[:, edges]
-                from_tail[:, edges] = potential @ from_tail[:, edges]
-            to_tail = DAMPING * to_tail + (1 - DAMPING) * np.log(from_head)
-            to_head = DAMPING * to_head + (1 - DAMPING) * np.log(from_tail)
-            nodes = len(graph.given)
-            beliefs = local + _sum_at(graph.tails, to_tail, nodes) + _sum_at(graph.heads, to_head, nodes)
+            for edges, potential in blocks:
+                forward, backward = to_tail.take(edges, axis=1), to_head.take(edges, axis=1)
+                from_head = _softmax(beliefs.take(graph.heads[edges], axis=1) - backward)
+                from_tail = _softmax(beliefs.take(graph.tails[edges], axis=1) - forward)
+                to_tail[:, edges] = DAMPING * forward + (1 - DAMPING) * np.log(potential.T @ from_head)
+                to_head[:, edges] = DAMPING * backward + (1 - DAMPING) * np.log(potential @ from_tail)
+            beliefs = _sum_at(graph.tails, to_tail, nodes)
+            beliefs += _sum_at(graph.heads, to_head, nodes) + local
         return beliefs, to_tail, to_head
 
     def _gradient(self, graph: Graph, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
