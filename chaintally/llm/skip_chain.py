@@ -83,8 +83,8 @@ class RandomField:
                 from_tail = _softmax(beliefs.take(graph.tails[edges], axis=1) - forward)
                 to_tail[:, edges] = DAMPING * forward + (1 - DAMPING) * np.log(potential.T @ from_head)
                 to_head[:, edges] = DAMPING * backward + (1 - DAMPING) * np.log(potential @ from_tail)
-            beliefs = _sum_at(graph.tails, to_tail, nodes)
-            beliefs += _sum_at(graph.heads, to_head, nodes) + local
+            beliefs = local + _sum_at(graph.tails, to_tail, nodes)
+            beliefs += _sum_at(graph.heads, to_head, nodes)
         return beliefs, to_tail, to_head
 
     def _gradient(self, graph: Graph, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
