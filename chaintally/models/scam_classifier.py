@@ -1,6 +1,7 @@
 """Scoring recipients by how much they behave like the listed scam addresses."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from chaintally.storage.scratch import materialize_measured
 
 # Addresses that end in one of these are kept out of training, so that the scores can be checked on them.
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
+NEWTON_STEPS = 25
 
 
 def score_recipients(txns: DataFrame, scams: DataFrame, max_iterations: int = 100) -> DataFrame:
@@ -35,12 +37,19 @@ def score_recipients(txns: DataFrame, scams: DataFrame, max_iterations: int = 10
         return recipients.select("address", "listed", "held_out", F.lit(listed_share or 0.0).alias("score"))
 
     examples = recipients.withColumns({"features": array_to_vector("features"), "label": label})
-    # With so few features, Newton steps need far fewer passes over the data than LogisticRegression's solver.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3, predictionCol="score")
-    model = regression.setMaxIter(max_iterations).fit(examples.where("NOT held_out"))
-    if model.summary.numIterations >= max_iterations:
+    return _scored(examples, max_iterations).select("address", "listed", "held_out", "score")
+
+
+def _scored(examples: DataFrame, max_iterations: int) -> DataFrame:
+    """With so few features, Newton steps need the fewest passes. Where the classes separate, they never settle."""
+    training, newton_steps = examples.where("NOT held_out"), min(NEWTON_STEPS, max_iterations)
+    newton = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3, maxIter=newton_steps).fit(training)
+    if newton.summary.numIterations < newton_steps:
+        return newton.transform(examples).withColumnRenamed("prediction", "score")
+    patient = LogisticRegression(regParam=1e-2, maxIter=max_iterations).fit(training)
+    if patient.summary.totalIterations >= max_iterations:
         raise RuntimeError(f"the scam classifier has not converged in {max_iterations} iterations")
-    return model.transform(examples).select("address", "listed", "held_out", "score")
+    return patient.transform(examples).withColumn("score", vector_to_array("probability")[1])
 
 
 def _behaviour(txns: DataFrame) -> DataFrame:

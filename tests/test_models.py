@@ -204,3 +204,10 @@ def test_anomalies_depend_on_recipient_month_and_combination(wide_spark):
     flagged = {row.hash: row.most_unusual for row in scores if row.needs_review}
     assert flagged.pop("usual numbers that don't go together") in ("value", "gas")
     assert flagged == {"price of another month": "gas_price", "gas of another recipient": "gas"}
+
+
+@pytest.mark.parametrize(("fit", "table"), [(score_recipients, "scam_listings"), (usage_segments, "ledger_contracts")])
+def test_a_fit_that_has_not_converged_is_an_error(spark, odd_folder, fit, table):
+    ledger = Ledger(spark, odd_folder)
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit(ledger.txns, ledger.table(table), max_iterations=1)
