@@ -12,64 +12,64 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from chaintally.llm.patterns import Span, luhn_sum
 
-# Sentences that introduce personal data, and the fields that may come again later without a cue.
-INTRODUCTIONS = (
-    (
-        "My name is {name}.|Name: {name}|Dear {name},|Signed by {name}.|Regards, {name}|Sincerely, {name}"
-        "|Please contact {name} today.|Dr. {name} agreed.|Mr. {name} said so.|Ask Ms {name}.|Prof. {name} wrote it."
-        "|Ich heiße {name}.|Mein Name ist {name}.|Viele Grüße, {name}|Je m'appelle {name}.|Mon nom est {name}."
-        "|Cordialement, {name}|Me llamo {name}.|Mi nombre es {name}.|Saludos, {name}"
-        "|Write to {email} for more.|{email}",
-        ("name", "first", "last"),
+# For the fields that may come again later without a cue, the sentences that introduce them.
+INTRODUCTIONS = {
+    ("name", "first", "last"): (
+        "My name is {name}.", "Name: {name}", "Dear {name},", "Signed by {name}.", "Regards, {name}",
+        "Sincerely, {name}", "Please contact {name} today.", "Dr. {name} agreed.", "Mr. {name} said so.",
+        "Ask Ms {name}.", "Prof. {name} wrote it.", "Ich heiße {name}.", "Mein Name ist {name}.",
+        "Viele Grüße, {name}", "Je m'appelle {name}.", "Mon nom est {name}.", "Cordialement, {name}",
+        "Me llamo {name}.", "Mi nombre es {name}.", "Saludos, {name}", "Write to {email} for more.", "{email}",
     ),
-    (
-        "Mr. {last} left.|We met Mrs. {last} there.|Dr {last} knows.|Ms. {last}, our host"
-        "|Herr {last} kam.|mit Frau {last}|Monsieur {last} est là.|chez Madame {last}|Mme {last} arrive."
-        "|el señor {last} vino|la señora {last}|Sra. {last}",
-        ("last",),
+    ("last",): (
+        "Mr. {last} left.", "We met Mrs. {last} there.", "Dr {last} knows.", "Ms. {last}, our host",
+        "Herr {last} kam.", "mit Frau {last}", "Monsieur {last} est là.", "chez Madame {last}", "Mme {last} arrive.",
+        "el señor {last} vino", "la señora {last}", "Sra. {last}",
     ),
-    ("Dear {first},|My name is {first} and I agree.|Regards, {first}|Me llamo {first}.", ("first",)),
-    (
-        'token = "{key}"|api_key={key}|"secret": "{key}"|Authorization: Bearer {key}|The key is {key}.|apikey: {key}'
-        "|secret_key = '{key}'|access_token={key}|password={key}",
-        ("key",),
+    ("first",): ("Dear {first},", "My name is {first} and I agree.", "Regards, {first}", "Me llamo {first}."),
+    ("key",): (
+        'token = "{key}"', "api_key={key}", '"secret": "{key}"', "Authorization: Bearer {key}", "The key is {key}.",
+        "apikey: {key}", "secret_key = '{key}'", "access_token={key}", "password={key}",
     ),
-    (
-        'password: {password}|My password is {password}.|passwd={password}|password = "{password}"|Passwort: {password}'
-        "|mot de passe : {password}|contraseña: {password}",
-        ("password",),
+    ("password",): (
+        "password: {password}", "My password is {password}.", "passwd={password}", 'password = "{password}"',
+        "Passwort: {password}", "mot de passe : {password}", "contraseña: {password}",
     ),
-    ("{prefixed_key}|It uses {prefixed_key} now.|key = {prefixed_key}", ("prefixed_key",)),
-    (
-        "Phone: {local}|Call {local} now.|Call me at {local}.|Tel. {local}|mobile {local}|Fax: {local}|Telefon: {local}"
-        "|Téléphone : {local}|Teléfono: {local}|{phone}",
-        ("local",),
+    ("prefixed_key",): ("{prefixed_key}", "It uses {prefixed_key} now.", "key = {prefixed_key}"),
+    ("local",): (
+        "Phone: {local}", "Call {local} now.", "Call me at {local}.", "Tel. {local}", "mobile {local}",
+        "Fax: {local}", "Telefon: {local}", "Téléphone : {local}", "Teléfono: {local}", "{phone}",
     ),
-    ("SSN: {ssn}|My social security number is {ssn}.|{ssn}", ("ssn",)),
-    ("{card}|from {ip}|{handle}", ()),
-)
+    ("ssn",): ("SSN: {ssn}", "My social security number is {ssn}.", "{ssn}"),
+    (): ("{card}", "from {ip}", "{handle}"),
+}
 
 # Where a field stands when it comes again.
-REPETITIONS = "{}|{} was there.|Then {} came up again.|It was {}.|as for {}, who knows|({})"
+REPETITIONS = ("{}", "{} was there.", "Then {} came up again.", "It was {}.", "as for {}, who knows", "({})")
 
 # Sentences without personal data, and the fields of theirs that are repeated as well.
 DECOYS = (
-    "It was {date}.|{date}|version {version}|Version {version}.|Order {number} has shipped.|{number}|{number} {number}"
-    "|It costs {number}.{small}.|commit {digest}|Copyright {year} {word} {other}|from {year}-{year}|{word} {small}"
-    "|{word} {other}, {small}. {word} again|The name of the {word} is old.|The name is unknown.|a key part of {word}"
-    "|The key is under the mat.|The secret of {word} is out.|a token of thanks|Call it {word}.|{long_number}"
-    "|Please contact us. {word}|The password is wrong.|Reset your password. {word} can wait.|mobile {word}"
-    "|The phone rang {small} times.|Dear reader, {word} is here.|It took {small} ms to load.|signed in {year}"
-    "|{number}.{number}.{small}.{small}|{small} {word} {other} and {word} {other}|le nom de la {word}"
-    "|model {variable}|{variable} = {identifier}({variable}, {small})|{year} {identifier}|{acronym} {acronym}"
-    "|[{small}, {number}, {small}]|{small} - {number} / {small}|key = {identifier}|key={small}|name: {acronym}"
-    "|{short_code} = {variable}|\"{short_code}\": {short_code}|{short_code}.{short_code}|{acronym}: {short_code}"
+    "It was {date}.", "{date}", "version {version}", "Version {version}.", "Order {number} has shipped.", "{number}",
+    "{number} {number}", "It costs {number}.{small}.", "commit {digest}", "Copyright {year} {word} {other}",
+    "from {year}-{year}", "{word} {small}", "{word} {other}, {small}. {word} again", "The name of the {word} is old.",
+    "The name is unknown.", "a key part of {word}", "The key is under the mat.", "The secret of {word} is out.",
+    "a token of thanks", "Call it {word}.", "{long_number}", "Please contact us. {word}", "The password is wrong.",
+    "Reset your password. {word} can wait.", "mobile {word}", "The phone rang {small} times.",
+    "Dear reader, {word} is here.", "It took {small} ms to load.", "signed in {year}",
+    "{number}.{number}.{small}.{small}", "{small} {word} {other} and {word} {other}", "le nom de la {word}",
+    "model {variable}", "{variable} = {identifier}({variable}, {small})", "{year} {identifier}",
+    "{acronym} {acronym}", "[{small}, {number}, {small}]", "{small} - {number} / {small}", "key = {identifier}",
+    "key={small}", "name: {acronym}", "{short_code} = {variable}", '"{short_code}": {short_code}',
+    "{short_code}.{short_code}", "{acronym}: {short_code}",
 )
 REPEATED_DECOYS = ("word", "other", "variable", "identifier", "acronym", "short_code", "number", "year", "version")
 
 # Cue words are mostly just words. These are what may follow them then, before some harmless field.
 IDLE_CUES = "name contact signed key token secret password call phone mobile security nom nombre"
-AFTER_IDLE_CUES = '. |.\n|\n\n|)\n  |). |". |; |, | of | in | and | for the | is not |, then |" |(|.|] = | was '
+AFTER_IDLE_CUES = (
+    ". ", ".\n", "\n\n", ")\n  ", "). ", '". ', "; ", ", ", " of ", " in ", " and ", " for the ", " is not ",
+    ", then ", '" ', "(", ".", "] = ", " was ",
+)
 
 # The kind of each field that is personal data.
 _KINDS = {
@@ -86,14 +86,14 @@ def planted_examples(backgrounds: Sequence[str], count: int, seed: int = 0) -> I
     random = Random(seed)
     lines = [line for text in backgrounds for line in text.splitlines() if _is_plain(line)] or ["and so on"]
     for _ in range(count):
-        idle = [random.choice(IDLE_CUES.split()) + random.choice(AFTER_IDLE_CUES.split("|")) for _ in range(2)]
+        idle = [random.choice(IDLE_CUES.split()) + random.choice(AFTER_IDLE_CUES) for _ in range(2)]
         decoys = random.choices(REPEATED_DECOYS, k=len(idle))
-        sentences = [f"{cue}{{{field}}}" for cue, field in zip(idle, decoys)] + random.choices(DECOYS.split("|"), k=3)
+        sentences = [f"{cue}{{{field}}}" for cue, field in zip(idle, decoys)] + random.choices(DECOYS, k=3)
         repeated = decoys * random.choice((0, 1, 2, 6))
-        for introductions, fields in random.sample(INTRODUCTIONS, 3):
-            sentences.append(random.choice(introductions.split("|")))
+        for fields, introductions in random.sample(list(INTRODUCTIONS.items()), 3):
+            sentences.append(random.choice(introductions))
             repeated += random.choices(fields, k=random.choice((0, 0, 0, 1, 2, 3, 8)) if fields else 0)
-        sentences += [random.choice(REPETITIONS.split("|")).format(f"{{{field}}}") for field in repeated]
+        sentences += [random.choice(REPETITIONS).format(f"{{{field}}}") for field in repeated]
         random.shuffle(sentences)
         yield _fill(sentences, _made_up_fields(random), lines, random)
 

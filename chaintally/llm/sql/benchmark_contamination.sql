@@ -4,7 +4,11 @@ WITH texts AS (
             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL
+        SELECT true, item_id, text FROM benchmark
+    )
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), phrases AS (
@@ -19,7 +23,9 @@ WITH texts AS (
     FROM phrases d JOIN phrases i USING (phrase)
     WHERE i.is_item AND NOT d.is_item
 ), totals AS (
-    SELECT id, list_unique(flatten(list(range(place, place + width)))) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
+    SELECT id,
+        list_unique(flatten(list(range(place, place + width)))) AS n_hit,
+        list_sort(list(DISTINCT item_id)) AS items
     FROM hits
     GROUP BY id
 ), longest AS (

@@ -43,8 +43,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **sample: int) -> DataFra
 
     The score is the network's log-odds less the language's threshold, as a probability: a document is toxic from 0.5
     on. A null or empty text is scored as one without words. Repeated rows get equal scores, and a null id is scored but
-    teaches nothing. Without examples of both classes all documents get the same verdict, which is clean if there are
-    no labels. ``sample`` is passed on to :func:`fit_toxicity`.
+    teaches nothing. Without examples of both classes all documents get the same score, which is below 0.5 if there
+    are no labels. ``sample`` is passed on to :func:`fit_toxicity`.
     """
     return _calibrated(*_fit(docs, labels, **sample))
 
