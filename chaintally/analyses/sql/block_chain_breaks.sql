@@ -9,7 +9,8 @@ SELECT b.source, b.number, b.hash, b.parent_hash,
     CASE
         WHEN coalesce(b.parent_hash, '') = '' THEN 'no_parent_hash'
         WHEN bool_or(p.hash = b.parent_hash) THEN 'fork'
-        WHEN EXISTS (SELECT 1 FROM blocks k WHERE k.source = b.source AND k.hash = b.parent_hash) THEN 'misplaced_parent'
+        WHEN EXISTS (SELECT 1 FROM blocks k WHERE k.source = b.source AND k.hash = b.parent_hash)
+            THEN 'misplaced_parent'
         ELSE 'unknown_parent'
     END AS finding
 FROM blocks b JOIN blocks p ON p.source = b.source AND p.number = b.number - 1
