@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.text import is_address
 
+# At most one bucket in so many can be heavy.
+BUCKETS_PER_HEAVY_ADDRESS = 32
+
 
 def heavy_recipients(txns: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The addresses that receive at least ``min_share`` of all rows, with their count and the total.
 
-    A frequent-items summary names at most ``2 / min_share`` candidates, among them every heavy address. A second scan
-    counts just those, so the broadcast and the window below are bounded by that number.
+    A first scan counts rows by a hash bucket of their address, and a heavy address makes its bucket heavy. A second
+    scan counts only the addresses of those buckets. The window and the broadcast hold at most one row per bucket.
     """
-    recipients = txns.where(is_address("to_address")).select(F.col("to_address").alias("address"))
-    summary = recipients.freqItems(["address"], min_share / 2)
-    candidates = summary.select(F.explode("address_freqItems").alias("candidate"))
-    return (
-        recipients.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("address"))
-        .agg(F.count("*").alias("est_count"))
-        .withColumn("total_count", F.sum("est_count").over(Window.partitionBy()))
-        .where(F.col("address").isNotNull() & (F.col("est_count") / F.col("total_count") >= min_share))
-    )
+    bucket = F.pmod(F.xxhash64("to_address"), F.lit(round(BUCKETS_PER_HEAVY_ADDRESS / min_share))).alias("bucket")
+    recipients = txns.where(is_address("to_address")).select(F.col("to_address").alias("address"), bucket)
+    count, is_heavy = F.count("*").alias("est_count"), F.col("est_count") / F.col("total_count") >= min_share
+    buckets = recipients.groupBy("bucket").agg(count)
+    heavy = buckets.withColumn("total_count", F.sum("est_count").over(Window.partitionBy())).where(is_heavy)
+    candidates = recipients.join(F.broadcast(heavy.drop("est_count")), "bucket").groupBy("address", "total_count")
+    return candidates.agg(count).where(is_heavy).select("address", "est_count", "total_count")
