@@ -10,6 +10,7 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
+from itertools import pairwise
 from sys import getsizeof
 
 import numpy as np
@@ -179,8 +180,11 @@ class _Decoder:
         first_visible = np.searchsorted(byte_bounds, bounds[:-1], side="right") - 1
         # The space that encoding added is dropped, but not one that was never a space mark.
         spelt = np.isin(np.append(ids.to_numpy(), -1)[first_visible], self._literal_spaces)
-        raw = binary_array(bounds, data).to_pylist()
-        return pa.array([_as_text(text if own else text.removeprefix(b" ")) for text, own in zip(raw, spelt)], "string")
+        # Bytes don't combine into a character across a control id.
+        cuts = np.union1d(bounds, byte_bounds[:-1][np.diff(byte_bounds) == 0])
+        runs = [_as_text(raw) for raw in binary_array(cuts, data).to_pylist()]
+        texts = ("".join(runs[first:last]) for first, last in pairwise(np.searchsorted(cuts, bounds)))
+        return pa.array([text if own else text.removeprefix(" ") for text, own in zip(texts, spelt)], pa.string())
 
 
 def _as_text(raw: bytes) -> str:
