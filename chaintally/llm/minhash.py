@@ -63,19 +63,12 @@ class Likeness:
 
 def sketch(column: pa.Array, likeness: Likeness) -> list:
     """Each text's number of different shingles, and its signature."""
-    texts = Texts.of_bytes(pc.ascii_lower(column))
-    words = texts.runs(texts.not_blank())
-    bounds, parts = _shingles(RangeHasher(texts.codes)(words.starts, words.ends), words.bounds, likeness.shingle_words)
-    hashes = np.zeros(bounds[-1], np.uint64)
-    for part in parts:
-        hashes = scramble(hashes + part)
-
     # Multiplying by an odd number permutes the odd 32-bit numbers.
     multipliers = scramble(np.arange(1, likeness.bands * BAND_HASHES + 1)).astype(np.uint32)[:, None] | np.uint32(1)
     sizes = np.zeros(len(column), np.int64)
     minima = np.full((len(column), len(multipliers)), np.iinfo(np.uint32).max, np.uint32)
-    for row, own in enumerate(np.split(hashes, bounds[1:-1])):
-        shingles = _distinct(own).astype(np.uint32) | np.uint32(1)
+    for row, hashes in enumerate(_hashed_sets(column, likeness.shingle_words)):
+        shingles = hashes.astype(np.uint32) | np.uint32(1)
         sizes[row] = len(shingles)
         for start in range(0, len(shingles), SHINGLES_AT_ONCE):
             permuted = multipliers * shingles[start : start + SHINGLES_AT_ONCE]
@@ -84,6 +77,12 @@ def sketch(column: pa.Array, likeness: Likeness) -> list:
     return [sizes, binary_array(np.arange(len(column) + 1) * signatures.shape[1], signatures.ravel())]
 
 
+def shingle_hashes(column: pa.Array, likeness: Likeness) -> list:
+    """Each text's different shingles, as 64-bit hashes."""
+    sets = _hashed_sets(column, likeness.shingle_words)
+    return [list_array(bounds_of([len(hashes) for hashes in sets]), np.concatenate(sets).view(np.int64))]
+
+
 def screen(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     """Compare the signatures of each tile's ``left`` rows with those of its ``right`` rows.
 
@@ -162,6 +161,16 @@ def _spanning_links(rows: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
     return pa.record_batch(list(ends), ["src", "dst"])
 
 
+def _hashed_sets(column: pa.Array, width: int) -> list[np.ndarray]:
+    texts = Texts.of_bytes(pc.ascii_lower(column))
+    words = texts.runs(texts.not_blank())
+    bounds, parts = _shingles(RangeHasher(texts.codes)(words.starts, words.ends), words.bounds, width)
+    hashes = np.zeros(bounds[-1], np.uint64)
+    for part in parts:
+        hashes = scramble(hashes + part)
+    return list(map(_distinct, np.split(hashes, bounds[1:-1])))
+
+
 def _exact_sets(column: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
     """Each text's set of shingles as numbers, equal only for equal words, and how many numbers there are."""
     texts = Texts.of_bytes(pc.ascii_lower(column))

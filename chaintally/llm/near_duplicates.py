@@ -7,6 +7,10 @@ survive are fetched to be compared exactly.
 In a small bucket every pair is screened. A crowded one, such as a family of thousands of near copies makes, takes two
 steps. First everyone is compared with its most central member only, which unites a family at linear cost. Then
 whoever is still outside the bucket's largest component is compared with everyone, so no link is lost.
+
+A passage that many unrelated documents share would leave nearly all of them outside. Such buckets are *sifted* between
+the two steps: an exact prefix filter regroups their members by rare shingles, and only those go on whom it can neither
+link nor rule out.
 """
 
 from functools import partial, reduce
@@ -17,23 +21,32 @@ from pyspark.sql import functions as F
 from chaintally.llm import minhash
 from chaintally.llm.frames import from_texts, unused_name, whole_text
 from chaintally.llm.minhash import ANY_BAND, BAND_BYTES, Likeness
+from chaintally.llm.prefix_filter import prefix_buckets
 from chaintally.operators.components import connected_components
 from chaintally.operators.joins import lookup
 from chaintally.operators.key_filter import KeyFilter
-from chaintally.storage.scratch import discard, materialize, materialize_measured
+from chaintally.storage.scratch import discard, materialize, materialize_measured, materialize_result
 
 # The most members that a bucket may have for all its pairs to be screened at once.
 SMALL_BUCKET = 8
 # A tile is two blocks, each with about so many bytes of text and at most about so many members.
 BLOCK_BYTES = 1 << 20
 BLOCK_MEMBERS = 1024
+# A bucket with more members outside its largest component is sifted, which shuffles their shingles.
+MOST_OUTSIDERS = 4096
 
 
-def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame,
+    likeness: Likeness = Likeness(),
+    block_bytes: int = BLOCK_BYTES,
+    most_outsiders: int = MOST_OUTSIDERS,
+) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is the one ``kept``.
 
     Words lie between ASCII white space, with A-Z in lower case, and a text of too few words is a single shingle. A
-    component is everything that links connect, and is named after its smallest id.
+    component is everything that links connect, and is named after its smallest id. ``block_bytes`` and
+    ``most_outsiders`` change only the plan.
 
     A null text or one without words has no shingles and no links. Rows that share an id are one document, linked
     through any of their texts. A row with a null id has no links, a null component, and is kept.
@@ -51,7 +64,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block
     originals = nodes.where("copied").select("fingerprint", F.col("doc_id").alias("dst"))
     copies = lookup(linkable.select("fingerprint", F.col("doc_id").alias("src")), originals, "fingerprint")
 
-    with _Search(docs, nodes, likeness, block_bytes) as search:
+    with _Search(docs, nodes, likeness, block_bytes, most_outsiders) as search:
         components = connected_components(search.links().union(copies.select("src", "dst")))
     discard(nodes)
 
@@ -85,8 +98,9 @@ def _fingerprint() -> Column:
 class _Search:
     """Finds links between nodes. Its scratch tables last until the ``with`` block ends."""
 
-    def __init__(self, docs: DataFrame, nodes: DataFrame, likeness: Likeness, block_bytes: int):
-        self._docs, self._nodes, self._likeness, self._block_bytes = docs, nodes, likeness, block_bytes
+    def __init__(self, docs: DataFrame, nodes: DataFrame, likeness: Likeness, block_bytes: int, most_outsiders: int):
+        self._docs, self._nodes, self._likeness = docs, nodes, likeness
+        self._block_bytes, self._most_outsiders = block_bytes, most_outsiders
         self._stored: list[DataFrame] = []
 
     def __enter__(self):
@@ -101,17 +115,17 @@ class _Search:
         self._stored.append(members)
         texts = self._texts_of(members)
         members = members.withColumn("component", F.col("doc_id"))
-        small = members.where(F.col("size") <= SMALL_BUCKET).withColumns(
-            {"tile": F.col("bucket"), "leads": F.lit(True), "left": F.lit(True), "right": F.lit(True)}
-        )
         if (largest or 0) <= SMALL_BUCKET:
-            return self._verify([small], texts)
+            return self._verify([_small_tiles(members)], texts)
 
-        crowded = members.where(F.col("size") > SMALL_BUCKET)
-        united = self._store(connected_components(self._verify([small, self._tiles(self._stars(crowded))], texts)))
-        known = lookup(crowded.drop("component"), united.toDF("doc_id", "component"), "doc_id", "left")
-        known = self._store(known.withColumn("component", F.coalesce("component", "doc_id")))
-        return united.toDF("src", "dst").union(self._verify([self._tiles(self._outsiders_lead(known))], texts))
+        stars = self._stars(_crowded(members), centrality=F.sum("size").over(Window.partitionBy("node")))
+        united = self._store(connected_components(self._verify([_small_tiles(members), self._tiles(stars)], texts)))
+        unsettled = self._outsiders_lead(_crowded(members), united)
+        costly = F.col("outsiders") > self._most_outsiders
+        if not unsettled.where(costly).isEmpty():
+            united, remaining = self._sift(unsettled.where(costly), united, texts)
+            unsettled = self._outsiders_lead(unsettled.where(~costly).unionByName(remaining), united)
+        return united.toDF("src", "dst").union(self._verify([self._tiles(unsettled)], texts))
 
     def _members(self) -> DataFrame:
         """The nodes of every bucket that has several, with its ``size``."""
@@ -129,24 +143,42 @@ class _Search:
         texts = lookup(likely, wanted, "doc_id", "left_semi").select(_fingerprint(), whole_text().alias("text"))
         return self._store(texts.distinct())
 
-    def _stars(self, crowded: DataFrame) -> DataFrame:
+    def _stars(self, crowded: DataFrame, centrality: Column) -> DataFrame:
         """Regroup crowded buckets around their most central members, who lead. Many buckets have the same one."""
-        ranked = crowded.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
-        centres = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
+        ranked = crowded.withColumn("centrality", centrality)
+        centres = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("centre"))
         stars = lookup(crowded, self._store(centres), "bucket").withColumn("bucket", F.col("centre"))
         stars = stars.select("bucket", "node", "component", "bytes").distinct()
-        return stars.withColumns({"band": F.lit(ANY_BAND), "leads": F.col("node") == F.col("bucket")})
+        return self._store(stars.withColumns({"band": F.lit(ANY_BAND), "leads": F.col("node") == F.col("bucket")}))
 
-    def _outsiders_lead(self, members: DataFrame) -> DataFrame:
-        """The buckets that hold several components, led by all but the largest."""
-        sizes = members.groupBy("bucket", "component").count()
+    def _outsiders_lead(self, members: DataFrame, united: DataFrame) -> DataFrame:
+        """The buckets that hold several of the ``united`` components, led by the ``outsiders`` of the largest."""
+        members = members.drop("component", "largest", "outsiders", "leads")
+        known = lookup(members, united.toDF("doc_id", "component"), "doc_id", "left")
+        known = self._store(known.withColumn("component", F.coalesce("component", "doc_id")))
+        sizes = known.groupBy("bucket", "component").count()
         largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-        mixed = self._store(sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n"))
-        return lookup(members, mixed, "bucket").withColumn("leads", F.col("component") != F.col("largest"))
+        outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+        mixed = self._store(sizes.groupBy("bucket").agg(largest, outsiders).where("outsiders > 0"))
+        return self._store(lookup(known, mixed, "bucket").withColumn("leads", F.col("component") != F.col("largest")))
+
+    def _sift(self, members: DataFrame, united: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The components after a search by rare shingles, and the members that may have a link beyond them."""
+        nodes = self._nodes.join(members.select("node"), "node", "left_semi").join(texts, "fingerprint")
+        hashed = from_texts(partial(minhash.shingle_hashes, likeness=self._likeness), "items array<long>")
+        sets = nodes.select("node", hashed["items"].alias("items"))
+        self._stored.append(buckets := materialize_result(partial(prefix_buckets, sets, self._likeness.percent)))
+        regrouped = buckets.join(self._nodes.select("node", "doc_id", "bytes", F.lit(ANY_BAND).alias("band")), "node")
+        regrouped = self._outsiders_lead(regrouped, united)
+
+        stars = self._stars(_crowded(regrouped), centrality=-F.col("rarer"))
+        links = self._verify([_small_tiles(regrouped), self._tiles(stars)], texts)
+        united = self._store(connected_components(united.toDF("src", "dst").union(links)))
+        undecided = self._outsiders_lead(_crowded(regrouped), united).select("node").distinct()
+        return united, members.join(undecided, "node", "left_semi")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Cut buckets so that each member who ``leads`` meets each other member in exactly one tile."""
-        members = self._store(members)
+        """Cut stored buckets so that each member who ``leads`` meets each other member in exactly one tile."""
         share = F.greatest(F.least(F.col("bytes") / self._block_bytes, F.lit(1.0)), F.lit(1 / BLOCK_MEMBERS))
         shapes = members.groupBy("bucket").agg(
             F.ceil(F.sum(F.when(F.col("leads"), share))).alias("rows"), F.ceil(F.sum(share)).alias("columns")
@@ -183,5 +215,15 @@ class _Search:
         return self._stored[-1]
 
 
+def _crowded(members: DataFrame) -> DataFrame:
+    return members.where(F.col("size") > SMALL_BUCKET)
+
+
+def _small_tiles(members: DataFrame) -> DataFrame:
+    """Each small bucket as one tile, in which all its members meet."""
+    roles = dict.fromkeys(("leads", "left", "right"), F.lit(True))
+    return members.where(F.col("size") <= SMALL_BUCKET).withColumns({"tile": F.col("bucket"), **roles})
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile")

@@ -10,7 +10,9 @@ import pytest
 from chaintally.llm import near_duplicates
 from chaintally.llm.minhash import Likeness, sketch
 from chaintally.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from chaintally.llm.prefix_filter import prefix_buckets
 from tests.comparison import assert_rows
+from tests.ledgers import frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -30,6 +32,21 @@ def numbered(count, prefix):
     return " ".join(f"{prefix}{number}" for number in range(count))
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """Fills with the number of pairs in each tile that a search screens."""
+    sizes = []
+
+    def verify(search, tilings, texts, unchanged=near_duplicates._Search._verify):
+        for tiles in tilings:
+            sides = tiles.toPandas().groupby("tile")[["left", "right"]].sum()
+            sizes.extend(sides["left"] * sides["right"])
+        return unchanged(search, tilings, texts)
+
+    monkeypatch.setattr(near_duplicates._Search, "_verify", verify)
+    return sizes
+
+
 def test_pruning_bounds_follow_the_posterior():
     likeness, similarity = Likeness(miss_probability=1e-4), (np.arange(100_000) + 0.5) / 100_000
 
@@ -51,7 +68,19 @@ def test_signatures_agree_like_independent_trials_at_the_jaccard_similarity():
     assert matches.mean() == pytest.approx(128 * 0.8, abs=1) and matches.var() == pytest.approx(128 * 0.16, rel=0.25)
 
 
-def test_components_equal_those_of_all_pairs(wide_spark):
+def test_similar_sets_share_a_prefix_bucket(spark):
+    random = Random(3)
+    sets = [set(random.sample(range(14), random.randrange(15))) for _ in range(400)]
+    table = frame(spark, "node long, items array<long>", [*enumerate(map(sorted, sets)), (len(sets), None)])
+    buckets = prefix_buckets(table, 80).toPandas().groupby("node")["bucket"].agg(set)
+    for (m, one), (n, other) in combinations(enumerate(sets), 2):
+        if one and 100 * len(one & other) >= 80 * len(one | other):
+            assert buckets[m] & buckets[n]
+    assert all(sets[node] for node in buckets.index)
+
+
+@pytest.mark.parametrize("most_outsiders", [near_duplicates.MOST_OUTSIDERS, 3])
+def test_components_equal_those_of_all_pairs(wide_spark, most_outsiders):
     random = Random(0)
     original, loose, passage = (prose(random, words) for words in (200, 100, 60))
     chain = [prose(random, 100)]
@@ -74,27 +103,30 @@ def test_components_equal_those_of_all_pairs(wide_spark):
             component[np.isin(component, component[[m, n]])] = component[[m, n]].min()
 
     assert_rows(
-        find_near_duplicates(documents(wide_spark, texts), block_bytes=6000),
+        find_near_duplicates(documents(wide_spark, texts), block_bytes=6000, most_outsiders=most_outsiders),
         [(n, len(sets[n]), int(first), bool(first == n)) for n, first in enumerate(component)],
     )
 
 
-def test_a_large_family_costs_a_few_comparisons_for_each_member(spark, monkeypatch):
-    random, compared = Random(1), []
+def test_a_large_family_costs_a_few_comparisons_for_each_member(spark, compared):
+    random = Random(1)
     original = prose(random, 200)
-
-    def verify(search, tilings, texts, unchanged=near_duplicates._Search._verify):
-        for tiles in tilings:
-            sides = tiles.toPandas().groupby("tile")[["left", "right"]].sum()
-            compared.extend(sides["left"] * sides["right"])
-        return unchanged(search, tilings, texts)
-
-    monkeypatch.setattr(near_duplicates._Search, "_verify", verify)
     result = find_near_duplicates(documents(spark, [edited(random, original, 1) for _ in range(3000)]))
     assert result.where("component_id != 0").isEmpty()
     assert sum(compared) < 20 * 3000
 
 
+def test_a_shared_passage_costs_a_few_comparisons_for_each_document(spark, compared):
+    # The passage has 60 shingles, so two documents are alike if they add at most 15 words between them.
+    added = [2, *(5 + number % 30 for number in range(3000))]
+    texts = [f"{numbered(64, 'shared')} {numbered(words, f'own{doc_id}-')}" for doc_id, words in enumerate(added)]
+    assert_rows(
+        find_near_duplicates(documents(spark, texts), most_outsiders=20).select("doc_id", "component_id"),
+        [(doc_id, 0 if words <= 13 else doc_id) for doc_id, words in enumerate(added)],
+    )
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_length_or_columns(spark):
     long = prose(Random(2), 150_000)
     rows = [(5, long), (4, f"{long} end"), (1, "a b"), (1, "a b"), (1, "c d"), (2, "C D"), (3, None), (6, None)]
