@@ -32,6 +32,8 @@ SMALL_BUCKET = 8
 # A tile is two blocks, each with about so many bytes of text and at most about so many members.
 BLOCK_BYTES = 1 << 20
 BLOCK_MEMBERS = 1024
+# Few leaders are cheap to copy, so they meet narrower blocks, down to about so many members.
+NARROW_BLOCK_MEMBERS = 64
 # A bucket with more members outside its largest component is sifted, which shuffles their shingles.
 MOST_OUTSIDERS = 4096
 
@@ -180,8 +182,10 @@ class _Search:
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Cut stored buckets so that each member who ``leads`` meets each other member in exactly one tile."""
         share = F.greatest(F.least(F.col("bytes") / self._block_bytes, F.lit(1.0)), F.lit(1 / BLOCK_MEMBERS))
+        narrow_blocks = F.count("*") / F.greatest(F.count_if("leads"), F.lit(NARROW_BLOCK_MEMBERS))
         shapes = members.groupBy("bucket").agg(
-            F.ceil(F.sum(F.when(F.col("leads"), share))).alias("rows"), F.ceil(F.sum(share)).alias("columns")
+            F.ceil(F.sum(F.when(F.col("leads"), share))).alias("rows"),
+            F.ceil(F.greatest(F.sum(share), narrow_blocks)).alias("columns"),
         )
         own_row, own_column = (F.pmod(F.xxhash64("node", F.lit(side)), F.col(side)) for side in ("rows", "columns"))
 
