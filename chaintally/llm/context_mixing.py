@@ -1,8 +1,9 @@
 """Logistic mixing of bit predictors (Mahoney, 2005), for strings of bytes whose first few are given.
 
-Every context has a hashed table of how often a one and a zero came next. The predictions are stretched to log-odds
-and added up with weights that gates choose: by the place in the string, and by how much each predictor has seen. An
-adaptive probability map, selected by the bits of the byte so far, then refines the sum.
+Every predictor counts how often a one and a zero came after each hashed context. Short contexts share tables of a fixed
+size, while the longest, the whole string so far, has a bucket for each that occurs. The predictions are stretched to
+log-odds and added up with weights that gates choose: by the place in the string, and by how much the predictor itself
+and the longest one have seen. An adaptive probability map, selected by the bits of the byte so far, refines the sum.
 """
 
 from __future__ import annotations
@@ -11,15 +12,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from chaintally.llm.arrays import scramble, sigmoid, spell_out
+from chaintally.llm.arrays import binary_parts, scramble, sigmoid, spell_out
 from chaintally.llm.texts import RangeHasher
 
-# How many earlier bytes each context takes in, and its number of buckets as a power of two.
-CONTEXTS = ((1, 13), (2, 14), (3, 15), (4, 15), (6, 16), (32, 17))
+# How many earlier bytes each short context takes in, and its number of buckets as a power of two.
+CONTEXTS = ((1, 13), (2, 14), (3, 15), (4, 15), (6, 16))
 BUCKETS = sum(1 << bits for _, bits in CONTEXTS)
 # A bucket serves half a byte, so it counts sixteen values and holds the fifteen decisions that lead to them.
 SLOTS = 16 * BUCKETS
+# Beyond so many bytes, a string is predicted from the short contexts alone.
+LONGEST_PREFIX = 32
+PREDICTORS = len(CONTEXTS) + 1
 
 PLACES = 8
 CONFIDENCE_LEVELS = 12
@@ -37,6 +43,12 @@ class Strings:
     bounds: np.ndarray
     given: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> Strings:
+        """From the columns ``string`` and ``given``."""
+        bounds, data = binary_parts(rows["string"])
+        return cls(data, bounds, rows["given"].to_numpy())
+
     def halves(self) -> Iterator[Halves]:
         """The half bytes to predict, a bounded number at a time."""
         hasher = RangeHasher(self.data)
@@ -44,30 +56,31 @@ class Strings:
         for first in range(0, len(all_owners), BYTES_AT_ONCE):
             owners, positions = all_owners[first : first + BYTES_AT_ONCE], all_positions[first : first + BYTES_AT_ONCE]
             known = positions - self.bounds[owners]
-            high, low = self.data[positions] >> 4, self.data[positions] & 15
+            coming = self.data[positions]
             buckets, offset = [], 0
             for order, bits in CONTEXTS:
-                context = hasher(positions - np.minimum(known, order), positions)
-                both = np.concatenate([context, scramble(context + high)])
+                both = _half_contexts(hasher(positions - np.minimum(known, order), positions), coming)
                 buckets.append((both >> np.uint64(64 - bits)).astype(np.int32) + offset)
                 offset += 1 << bits
             place = 2 * (np.minimum(known, PLACES).astype(np.int32) - 1)
             yield Halves(
                 owners=np.tile(owners, 2),
-                values=np.concatenate([high, low]).astype(np.int32),
+                values=_half_values(coming),
                 buckets=np.stack(buckets),
+                prefixes=_half_contexts(hasher(positions - known, positions), coming),
                 gates=np.concatenate([place, place + 1]),
-                preceding=np.concatenate([np.full_like(high, 16), high]).astype(np.int32),
+                preceding=np.concatenate([np.full_like(coming, 16), coming >> 4]).astype(np.int32),
             )
 
 
 @dataclass(frozen=True)
 class Halves:
-    """Half bytes with their string, their bucket in every context, and the upper half before them (16 for none)."""
+    """Half bytes with their string, their hashed contexts, and the upper half before them (16 for none)."""
 
     owners: np.ndarray
     values: np.ndarray
     buckets: np.ndarray
+    prefixes: np.ndarray
     gates: np.ndarray
     preceding: np.ndarray
 
@@ -80,6 +93,41 @@ def add_counts(counts: np.ndarray, strings: Strings, occurrences: np.ndarray) ->
             np.add.at(counts, 16 * buckets + halves.values, weights)
 
 
+class PrefixPredictor:
+    """What came after each prefix of strings that occur so many times each. It knows nothing of other prefixes."""
+
+    def __init__(self, strings: Strings, occurrences: np.ndarray):
+        starts, ends = strings.bounds[:-1], strings.bounds[1:]
+        owners, positions = spell_out(starts + strings.given, np.minimum(ends, starts + LONGEST_PREFIX + 1))
+        coming = strings.data[positions]
+        buckets, prefixes = pd.factorize(_half_contexts(RangeHasher(strings.data)(starts[owners], positions), coming))
+        slots, weights = 16 * buckets + _half_values(coming), np.tile(occurrences[owners], 2)
+        self._prefixes = pd.Index(prefixes)
+        # An unknown prefix gets the index -1, and so the empty bucket at the end.
+        self._outcomes = _decisions(np.bincount(slots, weights, 16 * (len(prefixes) + 1)))
+
+    def outcomes(self, prefixes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return self._outcomes.take(16 * self._prefixes.get_indexer(prefixes) + nodes, axis=0)
+
+
+def _half_contexts(contexts: np.ndarray, coming: np.ndarray) -> np.ndarray:
+    """The hashed contexts of the coming bytes' upper halves, and then those of their lower halves."""
+    return np.concatenate([contexts, scramble(contexts + (coming >> 4))])
+
+
+def _half_values(coming: np.ndarray) -> np.ndarray:
+    return np.concatenate([coming >> 4, coming & 15]).astype(np.int32)
+
+
+def _decisions(counts: np.ndarray) -> np.ndarray:
+    """Each bucket as a binary heap: row ``16 * bucket + node`` holds how often a zero and a one followed that node."""
+    heaps = np.zeros((len(counts) // 16, 32), np.float32)
+    heaps[:, 16:] = counts.reshape(-1, 16)
+    for level in (8, 4, 2):
+        heaps[:, level : 2 * level] = heaps[:, 2 * level : 4 * level : 2] + heaps[:, 2 * level + 1 : 4 * level : 2]
+    return heaps.reshape(-1, 2)
+
+
 class _Adaptive:
     """Parameters that learn online, each at a rate that falls as it is used (AdaGrad)."""
 
@@ -96,41 +144,38 @@ class _Adaptive:
 
 class ContextMixer:
     def __init__(self, counts: np.ndarray):
-        # Each bucket is a binary heap: node n was followed by a zero ``[2n]`` times and by a one ``[2n + 1]`` times.
-        heaps = np.zeros((BUCKETS, 32), np.float32)
-        heaps[:, 16:] = counts.reshape(BUCKETS, 16)
-        for level in (8, 4, 2):
-            heaps[:, level : 2 * level] = heaps[:, 2 * level : 4 * level : 2] + heaps[:, 2 * level + 1 : 4 * level : 2]
-        self._outcomes = heaps.reshape(-1, 2)
-        self._weights = _Adaptive(len(CONTEXTS) * CONFIDENCE_LEVELS * 2 * PLACES, 1 / len(CONTEXTS), 0.05)
+        self._outcomes = _decisions(counts)
+        self._weights = _Adaptive(2 * PLACES * PREDICTORS * CONFIDENCE_LEVELS**2, 1 / PREDICTORS, 0.05)
         self._map = _Adaptive(17 * 16 * (2 * MAP_REACH + 2), 0.0, 0.1)
 
-    def learn(self, strings: Strings) -> None:
+    def learn(self, strings: Strings, longest: PrefixPredictor) -> None:
         """Predict strings that are among the counted ones, and adapt the weights and the map to the errors.
 
         Each is predicted without its own count, or the longest contexts would seem to know every string.
         """
         for halves in strings.halves():
-            self._code(halves, learning=True)
+            self._code(halves, longest, learning=True)
 
-    def bits(self, strings: Strings) -> np.ndarray:
+    def bits(self, strings: Strings, longest: PrefixPredictor) -> np.ndarray:
         """The code length of each string."""
         total = np.zeros(len(strings.given))
         for halves in strings.halves():
-            np.add.at(total, halves.owners, self._code(halves, learning=False).sum(axis=0, dtype=np.float64))
+            np.add.at(total, halves.owners, self._code(halves, longest, learning=False).sum(axis=0, dtype=np.float64))
         return total / np.log(2)
 
-    def _code(self, halves: Halves, learning: bool) -> np.ndarray:
+    def _code(self, halves: Halves, longest: PrefixPredictor, learning: bool) -> np.ndarray:
         """The cost of each bit in nats. Arrays run over contexts, the four bits of a half, and the halves."""
         shifts = np.arange(3, -1, -1, dtype=np.int32)[:, None]
         nodes, bit = (16 + halves.values) >> (shifts + 1), ((halves.values >> shifts) & 1).astype(np.float32)
-        zeros, ones = np.moveaxis(self._outcomes.take(16 * halves.buckets[:, None, :] + nodes, axis=0), -1, 0)
+        short = self._outcomes.take(16 * halves.buckets[:, None, :] + nodes, axis=0)
+        zeros, ones = np.moveaxis(np.concatenate([short, longest.outcomes(halves.prefixes, nodes)[None]]), -1, 0)
         if learning:
-            zeros, ones = zeros - (1 - bit), ones - bit
+            zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
         stretched = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        confidence = np.minimum(np.log(zeros + ones + 1), CONFIDENCE_LEVELS - 1).astype(np.int32)
-        contexts = np.arange(len(CONTEXTS), dtype=np.int32)[:, None, None]
-        gated = (halves.gates * len(CONTEXTS) + contexts) * CONFIDENCE_LEVELS + confidence
+        confidence = np.minimum(np.ceil(np.log(zeros + ones + 1)), CONFIDENCE_LEVELS - 1).astype(np.int32)
+        gates = halves.gates * CONFIDENCE_LEVELS + confidence[-1]
+        predictors = np.arange(PREDICTORS, dtype=np.int32)[:, None, None]
+        gated = (gates * PREDICTORS + predictors) * CONFIDENCE_LEVELS + confidence
         mixed = (self._weights.values.take(gated) * stretched).sum(axis=0)
 
         on_map = np.clip(mixed, -MAP_REACH, MAP_REACH) + MAP_REACH
