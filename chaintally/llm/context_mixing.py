@@ -44,11 +44,19 @@ class Strings:
     given: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch) -> Strings:
+    def of(cls, rows: pa.Table) -> Strings:
         """From the columns ``string`` and ``given``."""
-        bounds, data = binary_parts(rows["string"])
+        bounds, data = binary_parts(rows["string"].combine_chunks())
         return cls(data, bounds, rows["given"].to_numpy())
 
+    def tallies(self, occurrences: np.ndarray) -> pa.Table:
+        """Each half byte within :data:`LONGEST_PREFIX`: its hashed ``prefix``, its ``value`` and its ``count``."""
+        starts, ends = self.bounds[:-1], self.bounds[1:]
+        owners, positions = spell_out(starts + self.given, np.minimum(ends, starts + LONGEST_PREFIX + 1))
+        coming, counts = self.data[positions], np.tile(occurrences[owners], 2)
+        prefixes = _half_contexts(RangeHasher(self.data)(starts[owners], positions), coming).view(np.int64)
+        return pa.table({"prefix": prefixes, "value": _half_values(coming), "count": counts})
+
     def halves(self) -> Iterator[Halves]:
         """The half bytes to predict, a bounded number at a time."""
         hasher = RangeHasher(self.data)
@@ -67,7 +75,7 @@ class Strings:
                 owners=np.tile(owners, 2),
                 values=_half_values(coming),
                 buckets=np.stack(buckets),
-                prefixes=_half_contexts(hasher(positions - known, positions), coming),
+                prefixes=_half_contexts(hasher(positions - known, positions), coming).view(np.int64),
                 gates=np.concatenate([place, place + 1]),
                 preceding=np.concatenate([np.full_like(coming, 16), coming >> 4]).astype(np.int32),
             )
@@ -94,17 +102,14 @@ def add_counts(counts: np.ndarray, strings: Strings, occurrences: np.ndarray) ->
 
 
 class PrefixPredictor:
-    """What came after each prefix of strings that occur so many times each. It knows nothing of other prefixes."""
-
-    def __init__(self, strings: Strings, occurrences: np.ndarray):
-        starts, ends = strings.bounds[:-1], strings.bounds[1:]
-        owners, positions = spell_out(starts + strings.given, np.minimum(ends, starts + LONGEST_PREFIX + 1))
-        coming = strings.data[positions]
-        buckets, prefixes = pd.factorize(_half_contexts(RangeHasher(strings.data)(starts[owners], positions), coming))
-        slots, weights = 16 * buckets + _half_values(coming), np.tile(occurrences[owners], 2)
+    """What came after each prefix, from :meth:`Strings.tallies`. It knows nothing of other prefixes."""
+
+    def __init__(self, tallies: pa.Table):
+        buckets, prefixes = pd.factorize(tallies["prefix"].to_numpy())
+        slots = 16 * buckets + tallies["value"].to_numpy()
         self._prefixes = pd.Index(prefixes)
         # An unknown prefix gets the index -1, and so the empty bucket at the end.
-        self._outcomes = _decisions(np.bincount(slots, weights, 16 * (len(prefixes) + 1)))
+        self._outcomes = _decisions(np.bincount(slots, tallies["count"].to_numpy(), 16 * (len(prefixes) + 1)))
 
     def outcomes(self, prefixes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return self._outcomes.take(16 * self._prefixes.get_indexer(prefixes) + nodes, axis=0)

@@ -13,11 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm.arrays import binary_parts
-from chaintally.llm.context_mixing import LONGEST_PREFIX
+from chaintally.llm.context_mixing import LONGEST_PREFIX, Strings
 from chaintally.llm.texts import chunk_rows
 from chaintally.operators.joins import lookup
 from chaintally.storage.scratch import materialize
@@ -40,13 +41,25 @@ def in_blocks(strings: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     everywhere = lookup(own.select("block", "prefix").distinct(), materialize(_summed(own)), "prefix")
     elsewhere = _summed(everywhere.unionByName(own.withColumn("count", -F.col("count"))), "block").where("count > 0")
     members = blocks.drop("shared").withColumn("elsewhere", F.lit(False))
-    return members.unionByName(elsewhere.drop("prefix").withColumn("elsewhere", F.lit(True)))
+    return members.unionByName(materialize(elsewhere.drop("prefix")).withColumn("elsewhere", F.lit(True)))
 
 
-def steps_along(strings: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The steps that all the ``strings`` take from any prefix of the ``chosen`` ones."""
-    wanted = materialize(_steps(chosen, F.lit(LONGEST_PREFIX)).select("prefix").distinct())
-    return _summed(lookup(_steps(strings, F.lit(LONGEST_PREFIX)), wanted, "prefix", "left_semi")).drop("prefix")
+def tallies_of(rows: pa.Table) -> pa.Table:
+    return Strings.of(rows).tallies(rows["count"].to_numpy())
+
+
+def tallies_along(blocks: DataFrame, chosen: Column) -> DataFrame:
+    """The tallies of all strings :func:`in_blocks`, but only for the prefixes of the ``chosen`` ones."""
+
+    def gather(block: pa.Table) -> pa.Table:
+        tallies, wanted = tallies_of(block), tallies_of(block.filter(block["chosen"]))
+        along = tallies.filter(pc.is_in(tallies["prefix"], value_set=wanted["prefix"]))
+        totals = along.group_by(["prefix", "value"], use_threads=False).aggregate([("count", "sum")])
+        return totals.rename_columns({"count_sum": "count"})
+
+    marked = blocks.withColumn("chosen", chosen & ~F.col("elsewhere")).groupBy("block")
+    # Blocks that share a prefix report the same totals for it.
+    return marked.applyInArrow(gather, "prefix long, value int, count long").where("count > 0").distinct()
 
 
 def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

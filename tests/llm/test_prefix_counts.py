@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chaintally.llm.context_mixing import LONGEST_PREFIX
-from chaintally.llm.prefix_counts import in_blocks, steps_along
-from tests.ledgers import frame
+from chaintally.llm.prefix_counts import in_blocks, tallies_along, tallies_of
+from tests.comparison import assert_rows
+from tests.ledgers import arrow_table, frame
 
 SCHEMA = "string binary, given int, count long"
 
@@ -18,7 +20,7 @@ def rows():
     random = Random(0)
     beginnings = [b"", b"http://", b"x" * 40] * 500
     strings = {start + bytes(random.choices(b"\x00 ab\xff", k=random.randint(1, 7))) for start in beginnings}
-    return [(string, random.choice((1, 3)), random.randrange(4)) for string in sorted(strings)]
+    return [(string, min(random.choice((1, 3)), len(string)), random.randrange(4)) for string in sorted(strings)]
 
 
 def followers(rows):
@@ -42,11 +44,15 @@ def test_every_block_is_small_and_knows_all_about_its_prefixes(wide_spark, rows)
         assert all(known[prefix] == expected[prefix] for prefix in followers(own))
 
 
-def test_steps_are_gathered_along_the_chosen_strings_only(wide_spark, rows):
-    chosen, expected = rows[::100], followers(rows)
-    steps = steps_along(frame(wide_spark, SCHEMA, rows), frame(wide_spark, SCHEMA, chosen)).collect()
-    gathered = followers((bytes(string), given, count) for string, given, count in steps)
-    assert gathered == {prefix: expected[prefix] for prefix in followers(chosen)}
+def test_whole_tallies_are_gathered_along_the_chosen_strings_only(wide_spark, rows):
+    chosen = rows[::100]
+    wanted, expected = set(tallies_of(arrow_table(SCHEMA, chosen))["prefix"].to_pylist()), Counter()
+    for tally in tallies_of(arrow_table(SCHEMA, rows)).to_pylist():
+        expected[tally["prefix"], tally["value"]] += tally["count"] * (tally["prefix"] in wanted)
+
+    blocks = in_blocks(frame(wide_spark, SCHEMA, rows), 1000)
+    gathered = tallies_along(blocks, F.col("string").isin([string for string, _, _ in chosen]))
+    assert_rows(gathered, [(*half, count) for half, count in expected.items() if count])
 
 
 def test_no_strings_make_no_blocks(spark):
