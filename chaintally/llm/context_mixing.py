@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,17 @@ CONFIDENCE_LEVELS = 12
 MAP_REACH = 12
 BYTES_AT_ONCE = 4096
 
+GATES = 2 * PLACES * CONFIDENCE_LEVELS
+GATE_WEIGHTS = PREDICTORS * CONFIDENCE_LEVELS
+KNOTS = 17 * 16 * (2 * MAP_REACH + 2)
+
 _PRIOR_COUNT = 0.2
+# Added to every curvature, so that a parameter with few examples moves little.
+_DAMPING = 10.0
+_PAIRS = list(combinations_with_replacement(range(PREDICTORS), 2))
+# The number of bytes, the slopes and curvatures of the weights, and those of the map.
+_ERROR_SIZES = (1, GATES * GATE_WEIGHTS, len(_PAIRS) * GATES * CONFIDENCE_LEVELS**2, KNOTS, KNOTS)
+ERROR_SLOTS = sum(_ERROR_SIZES)
 
 
 @dataclass(frozen=True)
@@ -133,6 +144,42 @@ def _decisions(counts: np.ndarray) -> np.ndarray:
     return heaps.reshape(-1, 2)
 
 
+def _inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What counts tell the mixer: the log-odds of a one, and a level of confidence."""
+    confidence = np.minimum(np.ceil(np.log(zeros + ones + 1)), CONFIDENCE_LEVELS - 1).astype(np.int8)
+    return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), confidence
+
+
+def _without(outcomes: np.ndarray, bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of zeros and of ones, less one occurrence of the bit."""
+    return np.maximum(outcomes[..., 0] - (1 - bit), 0), np.maximum(outcomes[..., 1] - bit, 0)
+
+
+@dataclass(frozen=True)
+class _Prediction:
+    """How bits were predicted. Arrays run over predictors or knots, the four bits of a half, and the halves."""
+
+    bit: np.ndarray
+    stretched: np.ndarray
+    confidence: np.ndarray
+    gates: np.ndarray
+    gated: np.ndarray
+    mixed: np.ndarray
+    knots: np.ndarray
+    shares: np.ndarray
+    refined: np.ndarray
+
+    def nats(self) -> np.ndarray:
+        against = self.refined * (1 - 2 * self.bit)
+        return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+
+    def errors(self, logits: np.ndarray, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slope and curvature of the log likelihood. A confident miss counts as curved, or steps overshoot."""
+        chance = sigmoid(logits)
+        error = self.bit - chance
+        return error * occurrences, np.maximum(chance * (1 - chance), np.square(error) / 4) * occurrences
+
+
 class _Adaptive:
     """Parameters that learn online, each at a rate that falls as it is used (AdaGrad)."""
 
@@ -150,8 +197,13 @@ class _Adaptive:
 class ContextMixer:
     def __init__(self, counts: np.ndarray):
         self._outcomes = _decisions(counts)
-        self._weights = _Adaptive(2 * PLACES * PREDICTORS * CONFIDENCE_LEVELS**2, 1 / PREDICTORS, 0.05)
-        self._map = _Adaptive(17 * 16 * (2 * MAP_REACH + 2), 0.0, 0.1)
+        self._weights = _Adaptive(GATES * GATE_WEIGHTS, 1 / PREDICTORS, 0.05)
+        self._map = _Adaptive(KNOTS, 0.0, 0.1)
+        self._damping, self._gain = _DAMPING, np.inf
+        self._tables = {}
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "_tables": {}}
 
     def learn(self, strings: Strings, longest: PrefixPredictor) -> None:
         """Predict strings that are among the counted ones, and adapt the weights and the map to the errors.
@@ -159,28 +211,76 @@ class ContextMixer:
         Each is predicted without its own count, or the longest contexts would seem to know every string.
         """
         for halves in strings.halves():
-            self._code(halves, longest, learning=True)
+            guess = self._predict(halves, longest, learning=True)
+            self._weights.update(guess.gated, (guess.bit - sigmoid(guess.mixed)) * guess.stretched)
+            self._map.update(guess.knots, (guess.bit - sigmoid(guess.refined)) * guess.shares)
+
+    def add_errors(self, sums: np.ndarray, strings: Strings, occurrences: np.ndarray, longest: PrefixPredictor) -> None:
+        """Predict as :meth:`learn` does, but only add the errors to :data:`ERROR_SLOTS` sums for :meth:`correct`."""
+        size, slopes, curvatures, map_slopes, map_curvatures = np.split(sums, np.cumsum(_ERROR_SIZES)[:-1])
+        by_pair = dict(zip(_PAIRS, curvatures.reshape(len(_PAIRS), -1)))
+        for halves in strings.halves():
+            guess, times = self._predict(halves, longest, learning=True), occurrences[halves.owners].astype(np.float64)
+            size += times.sum() / 2
+            slope, curvature = guess.errors(guess.mixed, times)
+            for first, stretched in enumerate(guess.stretched):
+                np.add.at(slopes, guess.gated[first].ravel(), (slope * stretched).ravel())
+                row = (guess.gates * CONFIDENCE_LEVELS + guess.confidence[first]) * CONFIDENCE_LEVELS
+                scaled = curvature * stretched
+                for second in range(first, PREDICTORS):
+                    cells, products = row + guess.confidence[second], scaled * guess.stretched[second]
+                    np.add.at(by_pair[first, second], cells.ravel(), products.ravel())
+            for total, terms in zip((map_slopes, map_curvatures), guess.errors(guess.refined, times)):
+                np.add.at(total, guess.knots.ravel(), (terms * guess.shares).ravel())
+
+    def correct(self, sums: np.ndarray) -> float:
+        """Take a damped Newton step against summed errors, and tell how many bits a byte it should save."""
+        size, slopes, curvatures, map_slopes, map_curvatures = np.split(sums, np.cumsum(_ERROR_SIZES)[:-1])
+        # A bit uses the weights of one gate only, so each gate has a small system of its own.
+        systems = np.zeros((GATES, PREDICTORS, CONFIDENCE_LEVELS, PREDICTORS, CONFIDENCE_LEVELS))
+        for (first, second), cells in zip(_PAIRS, curvatures.reshape(len(_PAIRS), GATES, CONFIDENCE_LEVELS, -1)):
+            systems[:, first, :, second], systems[:, second, :, first] = cells, cells.swapaxes(1, 2)
+        slopes = slopes.reshape(GATES, GATE_WEIGHTS, 1)
+        damping = np.eye(GATE_WEIGHTS) * (self._damping + np.abs(slopes))
+        step = np.linalg.solve(systems.reshape(damping.shape) + damping, slopes)
+        # The map goes only half the way, since the weights correct some of the same errors.
+        map_step = map_slopes / (2 * map_curvatures + self._damping)
+        self._weights.values += step.ravel()
+        self._map.values += map_step
+        gain = ((step * slopes).sum() + (map_step * map_slopes).sum()) / (2 * np.log(2) * max(size[0], 1))
+        # Steps that fail to shrink are damped more, so that a fit can't swing back and forth for ever.
+        self._damping *= 4 if gain > 0.9 * self._gain else 1
+        self._gain = gain
+        return gain
 
     def bits(self, strings: Strings, longest: PrefixPredictor) -> np.ndarray:
         """The code length of each string."""
         total = np.zeros(len(strings.given))
         for halves in strings.halves():
-            np.add.at(total, halves.owners, self._code(halves, longest, learning=False).sum(axis=0, dtype=np.float64))
+            nats = self._predict(halves, longest, learning=False).nats()
+            np.add.at(total, halves.owners, nats.sum(axis=0, dtype=np.float64))
         return total / np.log(2)
 
-    def _code(self, halves: Halves, longest: PrefixPredictor, learning: bool) -> np.ndarray:
-        """The cost of each bit in nats. Arrays run over contexts, the four bits of a half, and the halves."""
-        shifts = np.arange(3, -1, -1, dtype=np.int32)[:, None]
-        nodes, bit = (16 + halves.values) >> (shifts + 1), ((halves.values >> shifts) & 1).astype(np.float32)
-        short = self._outcomes.take(16 * halves.buckets[:, None, :] + nodes, axis=0)
-        zeros, ones = np.moveaxis(np.concatenate([short, longest.outcomes(halves.prefixes, nodes)[None]]), -1, 0)
-        if learning:
-            zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
-        stretched = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        confidence = np.minimum(np.ceil(np.log(zeros + ones + 1)), CONFIDENCE_LEVELS - 1).astype(np.int32)
-        gates = halves.gates * CONFIDENCE_LEVELS + confidence[-1]
-        predictors = np.arange(PREDICTORS, dtype=np.int32)[:, None, None]
-        gated = (gates * PREDICTORS + predictors) * CONFIDENCE_LEVELS + confidence
+    def _short_inputs(self, learning: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs at every node of the short contexts. For learning there are two a node, one without each bit."""
+        if learning not in self._tables:
+            counts = _without(self._outcomes[:, None], np.float32([0, 1])) if learning else self._outcomes.T
+            self._tables = {learning: _inputs(*counts)}
+        return self._tables[learning]
+
+    def _predict(self, halves: Halves, longest: PrefixPredictor, learning: bool) -> _Prediction:
+        shifts = np.arange(3, -1, -1)[:, None]
+        children = (16 + halves.values) >> shifts
+        nodes, bit = children >> 1, (children & 1).astype(np.float32)
+        slots = 32 * halves.buckets[:, None] + children if learning else 16 * halves.buckets[:, None] + nodes
+        outcomes = longest.outcomes(halves.prefixes, nodes)
+        last = _inputs(*(_without(outcomes, bit) if learning else np.moveaxis(outcomes, -1, 0)))
+        stretched, confidence = (
+            np.concatenate([table.take(slots), own[None]]) for table, own in zip(self._short_inputs(learning), last)
+        )
+        gates = halves.gates.astype(np.intp) * CONFIDENCE_LEVELS + confidence[-1]
+        offsets = CONFIDENCE_LEVELS * np.arange(PREDICTORS, dtype=np.int16)[:, None, None]
+        gated = gates * GATE_WEIGHTS + (offsets + confidence)
         mixed = (self._weights.values.take(gated) * stretched).sum(axis=0)
 
         on_map = np.clip(mixed, -MAP_REACH, MAP_REACH) + MAP_REACH
@@ -188,9 +288,4 @@ class ContextMixer:
         lower_knot = (16 * halves.preceding + nodes) * (2 * MAP_REACH + 2) + on_map.astype(np.int32)
         knots, shares = np.stack([lower_knot, lower_knot + 1]), np.stack([1 - upper_share, upper_share])
         refined = mixed + (self._map.values.take(knots) * shares).sum(axis=0)
-
-        if learning:
-            self._weights.update(gated, (bit - sigmoid(mixed)) * stretched)
-            self._map.update(knots, (bit - sigmoid(refined)) * shares)
-        against = refined * (1 - 2 * bit)
-        return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+        return _Prediction(bit, stretched, confidence, gates, gated, mixed, knots, shares, refined)

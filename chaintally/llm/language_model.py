@@ -12,7 +12,7 @@ its block of the sorted pieces needs. The prices of a bounded number of the comm
 others are joined in.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import sum_or_zero
 from chaintally.llm.arrays import binary_array, bounds_of, list_array, owners_of
-from chaintally.llm.context_mixing import SLOTS, ContextMixer, PrefixPredictor, Strings, add_counts
+from chaintally.llm.context_mixing import ERROR_SLOTS, SLOTS, ContextMixer, PrefixPredictor, Strings, add_counts
 from chaintally.llm.frames import from_texts, whole_text
-from chaintally.llm.prefix_counts import BLOCK_BYTES, in_blocks, tallies_along, tallies_of
+from chaintally.llm.prefix_counts import BLOCK_BYTES, each_block, in_blocks, tallies_along, tallies_of
 from chaintally.llm.texts import Texts, chunk_rows, chunks
 from chaintally.operators.joins import lookup
 from chaintally.storage.scratch import discard, materialize, materialize_result
@@ -36,8 +36,10 @@ SMOOTHING = 0.1
 CHUNK_BYTES = 2 << 20
 PAGE_SLOTS = 1 << 14
 PIECES_PER_UPDATE = 128
-# Longer pieces are counted and scored like all others, but aren't drawn into the mixer's stream.
+# Longer pieces are counted, learnt and scored like all others, but aren't drawn for the mixer's starting point.
 LONGEST_STREAM_PIECE = 256
+# The mixer is fitted until a pass over all training pieces saves fewer bits a byte than this.
+TOLERANCE = 0.02
 
 _END, _SPACE = ord("\n"), ord(" ")
 _PRICES = ("bits", "log_count", "known")
@@ -52,9 +54,10 @@ def score_texts(
 ) -> DataFrame:
     """Score all documents with models learnt from those for which ``training`` is true.
 
-    The bit predictors count every training text. The mixer then learns online, from a shuffled stream of about
-    ``stream_pieces`` pieces drawn by their frequency. It stands still while scoring, so that a score doesn't depend on
-    the order of the documents. ``common_pieces`` and ``block_bytes`` change only the plan.
+    The bit predictors count every training text, and the mixer is fitted to every training text, by Newton steps whose
+    sums the tasks share. Online learning on about ``stream_pieces`` pieces gives that fit a starting point, which saves
+    passes. The mixer stands still while scoring, so that a score doesn't depend on the order of the documents.
+    ``common_pieces`` and ``block_bytes`` change only the plan.
 
     The result has ``doc_id``, the text's log10 probability ``score``, and its ``bits`` and ``bits_per_byte``. For the
     unigram model it has ``n_tokens`` (the words and one end), the ``n_known`` of them that occur in training, the
@@ -124,6 +127,22 @@ def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _trained_mixer(counted: DataFrame, blocks: DataFrame, stream_share: float) -> ContextMixer:
+    """Fit the mixer to all training pieces, each weighted by its count."""
+    mixer = _starting_mixer(counted, blocks, stream_share)
+
+    def add_errors(sums: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        for block in each_block(batches):
+            members = block.filter(pc.invert(block["elsewhere"]))
+            mixer.add_errors(sums, Strings.of(members), members["count"].to_numpy(), PrefixPredictor(tallies_of(block)))
+
+    training = blocks.where("count > 0").repartition("block").sortWithinPartitions("block")
+    gain = np.inf
+    while gain >= TOLERANCE:
+        gain = mixer.correct(_added_up(training, add_errors, ERROR_SLOTS))
+    return mixer
+
+
+def _starting_mixer(counted: DataFrame, blocks: DataFrame, stream_share: float) -> ContextMixer:
     mixer = ContextMixer(_context_counts(counted))
     copies = F.floor(F.col("count") * stream_share + F.pmod(F.xxhash64("string"), F.lit(1 << 40)) / (1 << 40))
     drawn = (copies > 0) & (F.length("string") <= LONGEST_STREAM_PIECE)
@@ -136,21 +155,29 @@ def _trained_mixer(counted: DataFrame, blocks: DataFrame, stream_share: float) -
 
 
 def _context_counts(counted: DataFrame) -> np.ndarray:
-    """The predictors' tables. Each task fills a copy, and the copies are added up page by page."""
+    """The predictors' tables."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
+    def count(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in batches:
             for rows in chunk_rows(batch["string"]):
-                add_counts(counts, Strings.of(pa.table(batch[rows])), batch["count"][rows].to_numpy())
-        yield _as_pages(counts)
+                add_counts(counts, Strings.of(pa.table(batch[rows])), batch["count"][rows].to_numpy().astype(float))
+
+    return _added_up(counted, count, SLOTS)
+
+
+def _added_up(rows: DataFrame, add: Callable[[np.ndarray, Iterator[pa.RecordBatch]], None], size: int) -> np.ndarray:
+    """An array of sums over all rows. Each task fills a copy, and the copies are added up page by page."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        add(sums := np.zeros(size), batches)
+        yield _as_pages(sums)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_pages(_from_pages(batches))
+        yield _as_pages(_from_pages(batches, size))
 
-    schema = "page long, slots array<int>, counts array<long>"
-    pages = counted.mapInArrow(count, schema).repartition("page").mapInArrow(add_up, schema)
-    return _from_pages(pages.toArrow().to_batches())
+    schema = "page long, slots array<int>, counts array<double>"
+    pages = rows.mapInArrow(fill, schema).repartition("page").mapInArrow(add_up, schema)
+    return _from_pages(pages.toArrow().to_batches(), size)
 
 
 def _as_pages(counts: np.ndarray) -> pa.RecordBatch:
@@ -160,8 +187,8 @@ def _as_pages(counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pages, *contents], ["page", "slots", "counts"])
 
 
-def _from_pages(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros(SLOTS, np.int64)
+def _from_pages(batches: Iterator[pa.RecordBatch], size: int) -> np.ndarray:
+    counts = np.zeros(size)
     for batch in batches:
         np.add.at(counts, batch["slots"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
     return counts

@@ -10,6 +10,7 @@ is such a row for one prefix and the byte after it.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm.arrays import binary_parts
+from chaintally.llm.arrays import binary_parts, run_heads
 from chaintally.llm.context_mixing import LONGEST_PREFIX, Strings
 from chaintally.llm.texts import chunk_rows
 from chaintally.operators.joins import lookup
@@ -44,6 +45,16 @@ def in_blocks(strings: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return members.unionByName(materialize(elsewhere.drop("prefix")).withColumn("elsewhere", F.lit(True)))
 
 
+def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``block``, one whole block at a time."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(run_heads(batch["block"].to_numpy())), len(batch)])
+    )
+    return (pa.Table.from_batches(list(rows)) for _, rows in groupby(runs, lambda run: run["block"][0].as_py()))
+
+
 def tallies_of(rows: pa.Table) -> pa.Table:
     return Strings.of(rows).tallies(rows["count"].to_numpy())
 

@@ -78,6 +78,26 @@ def test_scores_do_not_depend_on_partitions_blocks_or_what_is_broadcast(docs, sc
     assert_rows(replanned, rows_of(scores))
 
 
+def test_the_mixer_is_fitted_to_every_training_byte_wherever_it_starts(docs, scores, monkeypatch):
+    sizes = []
+
+    def correct(mixer, sums, original=ContextMixer.correct):
+        sizes.append(sums[0])
+        return original(mixer, sums)
+
+    monkeypatch.setattr(ContextMixer, "correct", correct)
+    cold = score_texts(docs, F.col("doc_id") < 103, stream_pieces=1).where("doc_id = 106").first()
+    assert set(sizes) == {sum(len(token or b"") + 1 for text in TEXTS[:103] for token in tokens(text))}
+    assert cold.bits == pytest.approx(scores.where("doc_id = 106").first().bits, rel=0.03)
+
+
+def test_the_mixer_learns_from_very_long_words(spark):
+    random = Random(0)
+    texts = ["".join(random.choices(ascii_lowercase, k=1000)) for _ in range(20)]
+    held_out = score_texts(documents(spark, texts * 4), F.col("doc_id") > 0).where("doc_id = 0").first()
+    assert held_out.bits_per_byte < 1
+
+
 def test_a_vocabulary_far_beyond_the_fixed_tables_is_still_learnt(spark):
     random = Random(0)
     words = ["".join(random.choices(ascii_lowercase, k=15)) for _ in range(1 << 16)]
