@@ -1,10 +1,15 @@
 """Where blocks fail to link up, and which of several competing blocks belong to the chain."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.operators import local_graphs
 from chaintally.operators.forests import subtree_minima
 from chaintally.operators.joins import lookup
 from chaintally.storage.scratch import discard, materialize
@@ -55,19 +60,50 @@ def settle_forks(headers: DataFrame) -> DataFrame:
     descendants, ``confirmations`` numbers further on. Of the blocks with one number the one with the highest tip is the
     main one, and ties go to the smaller ``tip_hash`` throughout.
     """
-    blocks = materialize(headers.distinct())
-    wanted = blocks.select("hash", "number", "parent_hash", (F.col("number") - 1).alias("previous"))
-    parents = blocks.select("hash", "number", "hash").toDF("parent_hash", "previous", "parent")
-    # The least of these is the highest block, and of equally high ones that with the smallest hash.
-    tip = F.struct((-F.col("number")).alias("lowness"), "hash").alias("value")
+    # Blocks are numbered from the highest down, and equally high ones by hash: a subtree's least node is its tip.
+    order = [F.desc("number"), "hash"]
+    ordered = headers.dropna(subset=["hash", "number"]).repartitionByRange(*order).distinct()
+    numbered = ordered.sortWithinPartitions(*order).withColumn("_node", F.monotonically_increasing_id())
+    blocks = materialize(_follow_stretches(numbered))
+
+    joints = materialize(blocks.where("_joint = _node"))
+    wanted = joints.select("_node", "_above", "_tip", "number", "parent_hash", (F.col("number") - 1).alias("previous"))
+    parents = joints.select("hash", "number", "_node").toDF("parent_hash", "previous", "parent")
     forest = lookup(wanted, parents, ["parent_hash", "previous"], "left").select(
-        F.col("hash").alias("node"), "parent", F.col("number").alias("depth"), tip
+        "_node", F.coalesce("_above", "parent"), "number", "_tip"
     )
-    tipped = materialize(blocks.join(subtree_minima(forest).toDF("hash", "tip"), "hash"))
-    discard(blocks)
-    return lookup(tipped, tipped.groupBy("number").agg(F.min("tip").alias("best")), "number").select(
+    far_tips = materialize(subtree_minima(forest.toDF("node", "parent", "depth", "value")).toDF("_joint", "_far_tip"))
+    discard(joints)
+
+    tipped = lookup(blocks, far_tips, "_joint", "left").withColumn("_tip", F.least("_tip", "_far_tip"))
+    levels = tipped.groupBy("number").agg(F.min("_tip.node").alias("_best"), F.count("*").alias("rivals"))
+    contests = materialize(levels.where("rivals > 1").drop("rivals"))
+    return lookup(tipped, contests, "number", "left", like=blocks).select(
         *headers.columns,
-        F.col("tip.hash").alias("tip_hash"),
-        (-F.col("tip.lowness") - F.col("number")).alias("confirmations"),
-        (F.col("tip") == F.col("best")).alias("is_main"),
+        F.col("_tip.hash").alias("tip_hash"),
+        (F.col("_tip.number") - F.col("number")).alias("confirmations"),
+        (F.col("_tip.node") == F.coalesce("_best", "_tip.node")).alias("is_main"),
     )
+
+
+def _follow_stretches(blocks: DataFrame) -> DataFrame:
+    """Follow the chains inside each batch of the sorted blocks, so that only their joints remain to be linked up.
+
+    A joint may have a parent or child in another batch, or is where the chains to two joints part. Each block gets its
+    ``_tip`` within the batch, the first ``_joint`` among itself and its descendants, and the next joint ``_above`` it.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            nodes, numbers = batch["_node"], batch["number"].to_numpy()
+            named = pc.index_in(batch["parent_hash"], value_set=batch["hash"]).fill_null(-1).to_numpy()
+            at_ends = (numbers >= numbers[0].item() - 1) | (numbers <= numbers[-1].item() + 1)
+            tips, *joints = local_graphs.skeleton(np.where(numbers[named] == numbers - 1, named, -1), at_ends)
+            as_tips = pa.StructArray.from_arrays([nodes, batch["hash"], batch["number"]], ["node", "hash", "number"])
+            added = [as_tips.take(tips), *(nodes.take(pa.array(rows, mask=rows < 0)) for rows in joints)]
+            yield pa.record_batch([*batch.columns, *added], schema.names)
+
+    node = F.lit(None).cast("long")
+    tip = F.struct(node.alias("node"), "hash", "number")
+    schema = blocks.withColumns({"_tip": tip, "_joint": node, "_above": node}).schema
+    return blocks.mapInArrow(follow, schema)

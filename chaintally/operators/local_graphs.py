@@ -41,6 +41,24 @@ def cycles(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes[on_cycle], "root": nodes[root[on_cycle]]})
 
 
+def skeleton(parents: np.ndarray, pinned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Reduce a forest to its joints: the ``pinned`` nodes, and those where the paths to two joints part.
+
+    Nodes are positions, children come before their ``parents``, and -1 is none. For each node this gives the least node
+    of its subtree, the topmost joint of its subtree, and the nearest joint among its ancestors.
+    """
+    links = [(child, parent) for child, parent in enumerate(parents.tolist()) if parent >= 0]
+    least, above = list(range(len(parents))), [-1] * len(parents)
+    joint = np.where(pinned, least, -1).tolist()
+    for child, parent in links:
+        least[parent] = min(least[parent], least[child])
+        if joint[child] >= 0:
+            joint[parent] = joint[child] if joint[parent] < 0 else parent
+    for child, parent in reversed(links):
+        above[child] = parent if joint[parent] == parent else above[parent]
+    return np.array(least), np.array(joint), np.array(above)
+
+
 def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     ends = np.concatenate([edges["src"], edges["dst"]])
     by_priority = np.argsort(np.concatenate([edges["src_priority"], edges["dst_priority"]]))

@@ -1,12 +1,17 @@
 """Settling forks against a walk down the chain, on made-up block headers."""
 
+from random import Random
+
 import pytest
 
+from chaintally.analyses import forks
 from chaintally.analyses.queries import monthly_transaction_count
 from chaintally.plans.queries import main_chain_job
 from chaintally.sources.ledger import Ledger
 from tests.comparison import assert_rows
-from tests.ledgers import read_table
+from tests.ledgers import frame, read_table
+
+LINKS = "hash string, number long, parent_hash string"
 
 
 @pytest.mark.parametrize("ledger", ["odd", "sample"])
@@ -35,3 +40,39 @@ def test_the_longest_chain_wins_and_is_stored_for_the_block_analyses(
     assert_rows(Ledger(spark, str(tmp_path)).blocks.select("number", "hash"), main)
     counted = sum(blocks[key]["transaction_count"] or 0 for key in main if blocks[key]["timestamp"] is not None)
     assert sum(count for _, count in monthly_transaction_count(spark, str(tmp_path)).collect()) == counted
+
+
+def test_only_the_joints_of_a_long_chain_are_linked_between_tasks(spark, monkeypatch):
+    linked = []
+
+    def minima(nodes, original=forks.subtree_minima):
+        linked.append(nodes.count())
+        return original(nodes)
+
+    monkeypatch.setattr(forks, "subtree_minima", minima)
+    chain = [(f"m{number}", number, f"m{number - 1}") for number in range(5000)]
+    stale = [(f"a{number}", number, f"m{number - 1}") for number in range(1, 4999, 7)]
+    assert_rows(
+        forks.settle_forks(frame(spark, LINKS, chain + stale * 2)),
+        [*((*row, "m4999", 4999 - row[1], True) for row in chain), *((*row, row[0], 0, False) for row in stale)],
+    )
+    assert linked[0] < 100
+
+
+def test_bushy_forks_are_settled_across_small_batches(spark):
+    session, random = spark.newSession(), Random(0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    rows = [
+        (f"{place}-{number}", number, f"{random.randrange(3)}-{number - random.choice([1] * 30 + [0, 2])}")
+        for number in range(120)
+        for place in range(70 if number == 60 else 3)
+    ]
+    tips, best = {(number, name): (-number, name) for name, number, _ in rows}, {}
+    for name, number, parent in reversed(rows):
+        best[number] = min(best.get(number, tips[number, name]), tips[number, name])
+        if (number - 1, parent) in tips:
+            tips[number - 1, parent] = min(tips[number - 1, parent], tips[number, name])
+    assert_rows(
+        forks.settle_forks(frame(session, LINKS, rows)).drop("parent_hash"),
+        [(name, number, tip[1], -tip[0] - number, tip == best[number]) for (number, name), tip in tips.items()],
+    )
