@@ -3,36 +3,46 @@
 Nodes move to the neighbouring community that raises modularity most. Then each community becomes one node and the
 same is done again, until modularity stops rising. Unlike label propagation, this doesn't let a few hubs pull the whole
 graph into one community.
+
+A level deals its ties out to parts of bounded size, once. A sweep then moves only what the nodes tell their neighbours.
 """
 
+from contextlib import AbstractContextManager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.joins import RepeatedLookup, lookup, lookup_ends
+from chaintally.operators import neighbourhoods
+from chaintally.operators.joins import lookup, lookup_ends
 from chaintally.storage.scratch import discard, materialize, materialize_measured
 
 # A level ends when a whole cycle of sweeps raises modularity by less than this.
 TOLERANCE = 0.005
+# About how many ties a task weighs at a time.
+TIES_IN_MEMORY = 500_000
+# Fewer ties than this aren't worth a task of their own.
+_LEAST_TIES = 100_000
 # In a cycle, each half of the nodes first has a turn to move freely, and then small communities gather.
 _CYCLE = 3
 # Gains that are closer than this count as equal.
 _TIE = 1e-9
 
 
-def louvain(edges: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
+def louvain(
+    edges: DataFrame, tolerance: float = TOLERANCE, ties_in_memory: int = TIES_IN_MEMORY
+) -> tuple[DataFrame, DataFrame]:
     """Divide the undirected edges ``src, dst, weight`` (all integers) into communities.
 
     Returns each ``node`` with its ``community``, and each ``community`` with the summed ``degree`` of its members and
-    the part of that which is ``inner``.
+    the part of that which is ``inner``. ``ties_in_memory`` changes only the plan.
     """
     both_ways = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
     links, total_weight = materialize_measured(_merged(both_ways), F.sum("weight"))
     communities, modularity = _degrees(links, total_weight or 1)
     members = communities.select(F.col("community").alias("node"), "community")
     while total_weight:
-        moves = _level(links, communities, total_weight, tolerance)
+        moves = _level(links, communities, total_weight, tolerance, ties_in_memory)
         collapsed = lookup_ends(links, moves).select("src_community", "dst_community", "weight")
         previous, links = links, materialize(_merged(collapsed.toDF(*links.columns)))
         discard(previous)
@@ -44,7 +54,7 @@ def louvain(edges: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame,
         onward = lookup(members, moves.toDF("community", "next"), "community")
         members = materialize(onward.select("node", F.col("next").alias("community")))
     discard(links)
-    return members, communities
+    return members, communities.drop("ties")
 
 
 def _merged(links: DataFrame) -> DataFrame:
@@ -56,65 +66,126 @@ def _degrees(links: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     communities = links.groupBy(F.col("src").alias("community")).agg(
         F.sum("weight").alias("degree"),
         F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)).alias("inner"),
+        F.count("*").alias("ties"),
     )
     modularity = F.sum(F.col("inner") / total_weight - (F.col("degree") / total_weight) ** 2)
     return materialize_measured(communities, modularity)
 
 
-def _level(links: DataFrame, singletons: DataFrame, total_weight: int, tolerance: float) -> DataFrame:
+class _Parts(AbstractContextManager):
+    """The ties of one level, kept in the part of the node that they start from.
+
+    A hub has too many ties for that. It belongs to every part, and each of its ties is kept with the other end.
+    """
+
+    def __init__(self, links: DataFrame, nodes: DataFrame, ties_in_memory: int):
+        is_hub = F.col("ties") > ties_in_memory
+        size, self._hubs = nodes.agg(F.sum("ties"), F.collect_list(F.when(is_hub, F.col("node")))).first()
+        cores, size = links.sparkSession.sparkContext.defaultParallelism, size or 0
+        self._count = max(min(cores, 1 + size // _LEAST_TIES), 1 + size // ties_in_memory)
+        keeper = F.when(F.col("src").isin(self._hubs), F.col("dst")).otherwise(F.col("src"))
+        ends = [F.col(end).cast("long") for end in ("src", "dst")]
+        places = [self._part(keeper).alias("part"), self._part(F.col("dst")).alias("dst_part")]
+        loops = self._placed(nodes).select("part", "part", "node", "node", "degree")
+        self._ties = self._sent(links.where("src != dst").select(*places, *ends, "weight").union(loops)).persist()
+        # Spark relies on the partitioning of a cache only once it is filled.
+        self._ties.count()
+
+    def choices(self, nodes: DataFrame, total_weight: int) -> DataFrame:
+        """Add to ``node, degree, community`` its ``volume``, the ``weight`` of ties to it, and the ``best`` option."""
+        placed = self._placed(nodes)
+        volumes = placed.groupBy("community").agg(
+            F.sum(F.when(F.col("part") == self._part(F.col("node")), F.col("degree"))).alias("volume"),
+            F.collect_set("part").alias("part"),
+        )
+        states = placed.select("part", "node", "community").unionByName(
+            volumes.withColumn("part", F.explode("part")), allowMissingColumns=True
+        )
+        states = states.withColumns({name: F.col(name).cast("long") for name in ("node", "community")})
+        ties = self._ties.groupBy("part")
+        at_home = ties.cogroup(self._sent(states).groupBy("part"))
+        announced = at_home.applyInArrow(neighbourhoods.announcements, neighbourhoods.PARCELS)
+        informed = ties.cogroup(announced.repartitionById(self._count, "part").groupBy("part"))
+        return self._best(informed.applyInArrow(neighbourhoods.options, neighbourhoods.OPTIONS), total_weight)
+
+    def __exit__(self, *error) -> None:
+        self._ties.unpersist()
+
+    def _best(self, nodes: DataFrame, total_weight: int) -> DataFrame:
+        state, is_hub = ["node", "degree", "community", "volume"], F.col("node").isin(self._hubs)
+        measures = {"weight": _own_weight, "best": lambda option: _rated(option, total_weight)}
+        choices = nodes.where(~is_hub).select(
+            *state, *(F.array_max(F.transform("options", measure)).alias(name) for name, measure in measures.items())
+        )
+        if not self._hubs:
+            return choices
+        shares = nodes.where(is_hub).select(*state, F.inline("options").alias("other", "other_volume", "share"))
+        sums = shares.groupBy(*state, "other", "other_volume").agg(F.sum("share").alias("weight"))
+        whole = F.struct(F.col("other").alias("community"), F.col("other_volume").alias("volume"), "weight")
+        greatest = (F.max(measure(whole)).alias(name) for name, measure in measures.items())
+        return choices.union(sums.groupBy(*state).agg(*greatest))
+
+    def _part(self, node: Column) -> Column:
+        return F.pmod(F.xxhash64(node.cast("long")), F.lit(self._count)).cast("int")
+
+    def _placed(self, nodes: DataFrame) -> DataFrame:
+        node, everywhere = F.col("node"), F.sequence(F.lit(0), F.lit(self._count - 1))
+        homes = F.when(node.isin(self._hubs), everywhere).otherwise(F.array(self._part(node)))
+        return nodes.withColumn("part", F.explode(homes))
+
+    def _sent(self, rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(neighbourhoods.parcels, neighbourhoods.PARCELS).repartitionById(self._count, "part")
+
+
+def _own_weight(option: Column) -> Column:
+    return F.when(option["community"] == F.col("community"), option["weight"])
+
+
+def _rated(option: Column, total_weight: int) -> Column:
+    """A node's option, led by what the node gains from being in that community."""
+    own = option["community"] == F.col("community")
+    others = option["volume"] - F.when(own, F.col("degree")).otherwise(0)
+    # A tie goes to staying, or else to a fixed choice that looks random.
+    tie_break = F.when(own, 1.0).otherwise(F.hash("node", option["community"]) / 2**32)
+    gain = option["weight"] - F.col("degree") * (others / total_weight) + _TIE * tie_break
+    return F.struct(gain.alias("gain"), *(option[name].alias(name) for name in ("volume", "community")))
+
+
+def _level(
+    links: DataFrame, singletons: DataFrame, total_weight: int, tolerance: float, ties_in_memory: int
+) -> DataFrame:
     """The ``community`` of each ``node`` in the best division that the sweeps reach."""
-    nodes = singletons.select(F.col("community").alias("node"), "degree", "community", F.col("degree").alias("volume"))
-    degrees = singletons.select(F.col("community").alias("src"), "degree")
-    ties = materialize(lookup(links.where("src != dst"), degrees, "src"))
+    nodes = singletons.where("community IS NOT NULL").withColumn("node", F.col("community"))
     state = F.struct(F.sum("modularity"), F.bool_or("restless"))
     best, history = nodes, []
-    with RepeatedLookup(ties, "dst") as neighbours:
+    with _Parts(links, nodes, ties_in_memory) as parts:
         for sweep in count():
-            moved, (modularity, restless) = materialize_measured(_sweep(nodes, neighbours, total_weight, sweep), state)
+            choices = parts.choices(nodes, total_weight)
+            moved, (modularity, restless) = materialize_measured(_sweep(choices, total_weight, sweep), state)
             best, beaten = (nodes, best) if all(modularity > earlier for earlier in history) else (best, nodes)
             discard(beaten)
             history.append(modularity)
             if not restless or (sweep >= _CYCLE and max(history) < max(history[:-_CYCLE]) + tolerance):
-                discard(ties, moved)
+                discard(moved)
                 return best.select("node", "community")
-            volumes = moved.groupBy("community").agg(F.sum("degree").alias("volume"))
-            nodes = materialize(lookup(moved.select("node", "degree", "community"), volumes, "community"))
-            discard(moved)
+            nodes = moved
 
 
-def _sweep(nodes: DataFrame, neighbours: RepeatedLookup, total_weight: int, sweep: int) -> DataFrame:
+def _sweep(choices: DataFrame, total_weight: int, sweep: int) -> DataFrame:
     """Let nodes move to their best ``community``.
 
     If all moved freely at once, neighbours would just swap places. So either it is one half's turn, or all may move but
     only to a larger community. Of the division before the move, a node also tells its part in the ``modularity`` (less
     that of its loops, which never changes) and whether it was ``restless`` to leave.
     """
-    offers = neighbours.join(nodes.select(F.col("node").alias("dst"), "community", "volume"))
-    options = (
-        offers.withColumnRenamed("src", "node")
-        .unionByName(nodes.withColumns({"weight": F.lit(0), "own": F.lit(True)}), allowMissingColumns=True)
-        .groupBy("node", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
-    )
-
-    own = F.col("own")
-    others = F.col("volume") - F.when(own, F.col("degree")).otherwise(0)
-    # A tie goes to staying, or else to a fixed choice that looks random.
-    tie_break = F.when(own, 1.0).otherwise(F.hash("node", "community") / 2**32)
-    gain = F.col("weight") - F.col("degree") * (others / total_weight) + _TIE * tie_break
-    choices = options.groupBy("node", "degree").agg(
-        *(F.max_by(name, gain).alias(f"best_{name}") for name in ("volume", "community")),
-        *(F.max(F.when(own, F.col(name))).alias(name) for name in ("volume", "community", "weight")),
-    )
-
     cycle, turn = divmod(sweep, _CYCLE)
     has_turn = F.pmod(F.hash("node", F.lit(cycle)), F.lit(2)) == turn
-    upward = F.array("best_volume", "best_community") > F.array("volume", "community")
-    chosen = F.when(has_turn if turn < 2 else upward, F.col("best_community")).otherwise(F.col("community"))
+    upward = F.array("best.volume", "best.community") > F.array("volume", "community")
+    chosen = F.when(has_turn if turn < 2 else upward, F.col("best.community")).otherwise(F.col("community"))
     return choices.select(
         "node",
         "degree",
         chosen.alias("community"),
         ((F.col("weight") - F.col("degree") * (F.col("volume") / total_weight)) / total_weight).alias("modularity"),
-        (F.col("best_community") != F.col("community")).alias("restless"),
+        (F.col("best.community") != F.col("community")).alias("restless"),
     )

@@ -1,5 +1,6 @@
 """The graph analyses against brute force."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
@@ -7,6 +8,7 @@ from random import Random
 import pytest
 
 from chaintally.graph import groups, queries, scam_flows
+from chaintally.operators import modularity as modularity_module
 from chaintally.operators import strong_components as strong
 from chaintally.operators.components import connected_components
 from chaintally.operators.modularity import louvain
@@ -200,6 +202,28 @@ def test_large_planted_communities_are_recovered(spark):
     assert sum(members > size / 2 for members in Counter(found.values()).values()) == 8
 
 
+def test_communities_do_not_depend_on_parts_or_on_hubs_being_split(spark):
+    random = Random(3)
+    edges = [(node, node - node % 10 + random.randrange(10), 2) for node in range(60) for _ in range(3)]
+    edges += [(hub, node, 1) for hub in (60, 61) for node in range(62)]
+    graph = frame(spark, "src long, dst long, weight long", edges)
+    for split, whole in zip(louvain(graph, ties_in_memory=60), louvain(graph)):
+        assert sorted(split.collect()) == sorted(whole.collect())
+
+
+def test_sweeps_shuffle_only_parcels_and_community_totals(spark, monkeypatch, capsys):
+    def sweep(*arguments, original=modularity_module._sweep):
+        (moved := original(*arguments)).explain("formatted")
+        shuffled.update(re.findall(r"\) Exchange\nInput \[\d+\]: \[(\w+)", capsys.readouterr().out))
+        return moved
+
+    shuffled = set()
+    monkeypatch.setattr(modularity_module, "_sweep", sweep)
+    edges = [(*pair, 1) for first in (0, 4) for pair in combinations(range(first, first + 4), 2)]
+    assert louvain(frame(spark, "src long, dst long, weight long", edges))[1].count() == 2
+    assert shuffled == {"community", "part"}
+
+
 def test_only_the_cyclic_core_of_the_transfers_is_searched_in_python(spark, monkeypatch):
     searched = []
 
