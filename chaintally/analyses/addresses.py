@@ -30,7 +30,7 @@ def both_sides(rows: DataFrame) -> DataFrame:
 def flow_profiles(txns: DataFrame, contracts: DataFrame) -> DataFrame:
     """For every address: what it received and sent, from and to how many others, and when it was active."""
     relations = (
-        once(txns, "from_address", "to_address", "value", TIME)
+        once(txns, "from_address", "to_address", "value", TIME, sift=True)
         .groupBy("from_address", "to_address")
         .agg(
             F.count("*").alias("txns"),

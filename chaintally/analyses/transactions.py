@@ -12,6 +12,7 @@ from chaintally.functions.calendar import month_start
 from chaintally.functions.columns import all_present
 from chaintally.functions.text import is_address
 from chaintally.operators.joins import fits_broadcast, lookup, prefilter
+from chaintally.operators.repeats import split_repeats
 
 MEASURES = ("value", "gas", "gas_price")
 TIME = "block_timestamp"
@@ -86,11 +87,19 @@ def recipient() -> Column:
     return F.col("to_address").alias("address")
 
 
-def once(txns: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each transaction once, with its ``hash`` and the given columns."""
+def once(txns: DataFrame, *columns: Column | str, sift: bool = False) -> DataFrame:
+    """Each transaction once, with its ``hash`` and the given columns.
+
+    With ``sift``, only the transactions that may have a copy are shuffled. That takes two more passes over ``txns``,
+    so it suits a stored table and not the result of a join.
+    """
     rows = txns.select("hash", *columns)
     # Rows with one hash are copies, so more keys change nothing. Text that isn't a key would make Spark sort.
-    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind == "string"])
+    keys = [name for name, kind in rows.dtypes if kind == "string"]
+    if not sift:
+        return rows.dropDuplicates(keys)
+    single, others = split_repeats(rows, "hash")
+    return single.union(others.dropDuplicates(keys))
 
 
 def addresses_of(listed: DataFrame, name: str = "address") -> DataFrame:

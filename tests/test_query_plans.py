@@ -10,6 +10,7 @@ from chaintally.analyses.transactions import WITH_GAS, sent_to, usable
 from chaintally.sources.exports import parse_lines, read_lines
 from chaintally.sources.layouts import TRANSACTIONS
 from chaintally.sources.ledger import Ledger
+from tests.ledgers import txn, write_ledger
 
 # The JVM leaves a method with more bytecode than this to its interpreter.
 JIT_LIMIT = 8000
@@ -72,6 +73,16 @@ def test_a_small_list_filters_transactions_before_repeats_are_dropped(spark, odd
     assert "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize("report", [queries.address_flow_profiles])
+def test_only_repeated_transactions_are_shuffled_with_their_hash(wide_spark, tmp_path, plan_of, report):
+    txns = [txn("a", "b") for _ in range(500)]
+    result = report(wide_spark, write_ledger(tmp_path, ledger_txns=txns + txns[:7]))
+    result.collect()
+    plan = plan_of(result)
+    (stage,) = re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput .*\bhash#", plan)
+    assert re.search(rf"ShuffleQueryStage \({stage}\), .*rowCount=(\d+)\)", plan)[1] == "7"
+
+
 def test_a_line_is_split_once_by_code_that_the_jvm_compiles(spark, odd_folder, plan_of):
     txns = usable(parse_lines(Ledger(spark, odd_folder).table("txn_lines"), TRANSACTIONS), WITH_GAS)
     plan = plan_of(txns)

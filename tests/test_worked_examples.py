@@ -156,6 +156,12 @@ example(
     ledger_txns=[txn("a", "a", 2, 5), txn("a", "", 4, 9), txn("a", "c", None, None)] * 2,
     ledger_contracts=listed("c"),
 )
+example(
+    "address_flow_profiles: repeated and single transfers make one partner, and null hashes are copies",
+    [("a", False, 0, 0, 3, 7, 0, 1, 5, 9), ("b", False, 4, 15, 0, 0, 1, 0, 3, 9)],
+    ledger_txns=[txn("a", "b", 1, 5), txn("a", "b", 2, 7, hash=None)] * 2
+    + [txn("a", "b", 4, 9), txn(None, "b", 8, 3), txn("", None)],
+)
 example(
     "address_running_balance: flows that cancel still give a row",
     [("a", date(2015, 8, 31), -5, -5), ("a", date(2015, 9, 1), 0, -5), ("b", date(2015, 8, 31), 7, 7)],
