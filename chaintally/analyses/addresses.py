Shuffle only possible repeats for running balances

Symptom: address_running_balance wrote and read 148 MB of shuffle for 42 MB of input.
Evidence: Dropping repeats sent every transaction with its hash through a 71 MB shuffle, and scattered the rows so that the daily sums took another 45 MB.
Fix: Sift out the transactions that surely have no copy and sum them where they are read; only the rest are compared by their full hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 236 -> 267 s, shuffle 1.50 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.91 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 285 -> 88 MB; at 6 GB of input CPU 656 -> 650 s, shuffle 9.33 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 5.47 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 176 MB; with hot keys, at 1 GB of input CPU 232 -> 259 s, shuffle 1.43 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.90 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 285 -> 88 MB.

@@ -58,7 +58,7 @@ def flow_profiles(txns: DataFrame, contracts: DataFrame) -> DataFrame:
 def running_balance(txns: DataFrame) -> DataFrame:
     """Each address's received minus sent value per day, and its running total. Fees and rewards are ignored."""
     moving = txns.where(F.col(TIME).isNotNull() & (F.col("value") > 0))
-    sides = both_sides(once(moving, "from_address", "to_address", "value", utc_day(TIME).alias("day")))
+    sides = both_sides(once(moving, "from_address", "to_address", "value", utc_day(TIME).alias("day"), sift=True))
     # Spark's unary minus keeps only 34 digits of a decimal; subtraction keeps all.
     signed = F.when(F.col("incoming"), F.col("value")).otherwise(0 - F.col("value"))
     days = sides.groupBy("address", "day").agg(F.sum(signed).alias("net_value"))

@@ -167,6 +167,12 @@ example(
     [("a", date(2015, 8, 31), -5, -5), ("a", date(2015, 9, 1), 0, -5), ("b", date(2015, 8, 31), 7, 7)],
     ledger_txns=[txn("a", "b", 5, SEPTEMBER - 1), txn(None, "b", 2, SEPTEMBER - 1), txn("a", "a", 3), txn("b", "c", 0)],
 )
+example(
+    "address_running_balance: repeated and single transfers share a day, and null hashes are copies",
+    [("a", date(2015, 9, 1), -7, -7), ("a", date(2015, 9, 2), -8, -15), ("b", date(2015, 9, 1), 23, 23)],
+    ledger_txns=[txn("a", "b", 1), txn("a", "b", 2, hash=None), txn("a", "", 8, SEPTEMBER + DAY)] * 2
+    + [txn("a", "b", 4), txn(None, "b", 16, hash=None), txn("a", "b", None), txn("a", "b", time=None), txn("", None)],
+)
 example(
     "sender_cohort_retention: months are the calendar's",
     [("2015-08", 0, 2, 2, 1.0), ("2015-08", 1, 1, 2, 0.5), ("2015-08", 3, 1, 2, 0.5)],
