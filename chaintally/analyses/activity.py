@@ -43,7 +43,7 @@ def monthly_series(blocks: DataFrame, txns: DataFrame, contracts: DataFrame, sca
 
 def monthly_traffic_mix(txns: DataFrame, contracts: DataFrame, scams: DataFrame) -> DataFrame:
     """Each month's transactions split into contract creations, scam payments, contract calls and plain transfers."""
-    each = usable(once(txns, "to_address", *WITH_GAS), (), *WITH_GAS)
+    each = usable(once(txns, "to_address", *WITH_GAS, sift=True), (), *WITH_GAS)
     kind = (
         F.when(~is_address("to_address"), "creation")
         .when(F.col("scam_rows").isNotNull(), "scam")

@@ -73,7 +73,9 @@ def test_a_small_list_filters_transactions_before_repeats_are_dropped(spark, odd
     assert "SortAggregate" not in plan
 
 
-@pytest.mark.parametrize("report", [queries.address_flow_profiles, queries.address_running_balance])
+@pytest.mark.parametrize(
+    "report", [queries.address_flow_profiles, queries.address_running_balance, queries.monthly_traffic_mix]
+)
 def test_only_repeated_transactions_are_shuffled_with_their_hash(wide_spark, tmp_path, plan_of, report):
     txns = [txn("a", "b") for _ in range(500)]
     result = report(wide_spark, write_ledger(tmp_path, ledger_txns=txns + txns[:7]))

@@ -51,6 +51,13 @@ example(
     ledger_contracts=listed("c", "s"),
     scam_listings=[("s", "1"), ("s", "2")],
 )
+example(
+    "monthly_traffic_mix: repeated and single transactions add up, and null hashes are copies",
+    [("2015-09", "contract", 3, 7, 63_000, 25.0, 0.6), ("2015-09", "creation", 2, 24, 42_000, 10.0, 0.4)],
+    ledger_txns=[txn("a", "c", 1, gas_price=40), txn("a", "c", 2, hash=None), txn("a", None, 8, hash=None)] * 2
+    + [txn("a", "c", 4, gas_price=None), txn(None, "", 16, hash="")],
+    ledger_contracts=listed("c", "c", "", None),
+)
 example(
     "contract_value_ranking: repeats multiply, ties go by address, and uncalled contracts count",
     [("c", 1, 4, 4, 0.5), ("d", 2, 4, 8, 1.0), ("b", 3, 0, 8, 1.0)],
